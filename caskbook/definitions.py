@@ -1,0 +1,23 @@
+"""Plain-SQL statements of what the jobs compute, in DuckDB's dialect.
+
+Each package keeps them in its ``sql`` folder, one file per job. They are written for clarity with no thought of scale,
+read the five input tables as views, and serve as a second opinion: the tests hold each job against its statement.
+``{{name}}`` in a file stands for the shared piece ``operators/sql/name.sql``.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Callable
+from importlib import resources
+
+
+def sql_definition(job: Callable) -> str | None:
+    """The statement that returns what ``job`` does with its default arguments, or None if SQL cannot say it."""
+    file = resources.files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
+    return _expand(file.read_text(encoding="utf-8")) if file.is_file() else None
+
+
+def _expand(sql: str) -> str:
+    pieces = resources.files("caskbook.operators") / "sql"
+    return re.sub(r"\{\{(\w+)\}\}", lambda match: _expand((pieces / f"{match[1]}.sql").read_text(encoding="utf-8")), sql).strip()
