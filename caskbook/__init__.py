@@ -1 +1,26 @@
 """Incremental loading and analysis of wholesale invoice lines on Spark."""
+
+from caskbook.operators.window import DateWindow
+from caskbook.plans.load import LoadError, LoadRequest, RunSummary, backfill, load_history, run_load
+from caskbook.plans.schedule import warehouse_status
+from caskbook.plans.warehouse import Warehouse
+from caskbook.session import build_session
+from caskbook.sources.pages import read_extraction
+from caskbook.sources.store import ConcurrentWriteError
+from caskbook.sources.tables import read_records
+
+__all__ = [
+    "ConcurrentWriteError",
+    "DateWindow",
+    "LoadError",
+    "LoadRequest",
+    "RunSummary",
+    "Warehouse",
+    "backfill",
+    "build_session",
+    "load_history",
+    "read_extraction",
+    "read_records",
+    "run_load",
+    "warehouse_status",
+]

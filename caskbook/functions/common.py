@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -45,11 +45,14 @@ def month_of(column: str = "sale_date") -> Column:
     return F.trunc(column, "month")
 
 
+def as_utc(moment: datetime) -> datetime:
+    """A moment in UTC, without zone. Naive input is taken to be in UTC already."""
+    return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
+
+
 def utc_timestamp(moment: datetime) -> Column:
-    """A literal without zone that means UTC, whatever the zone of the host or session. Naive input is UTC."""
-    if moment.tzinfo:
-        moment = moment.astimezone(timezone.utc).replace(tzinfo=None)
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    """A literal without zone that means UTC, whatever the zone of the host or session."""
+    return F.lit(as_utc(moment).isoformat()).cast("timestamp_ntz")
 
 
 def struct_sql(columns: Iterable[str]) -> str:

@@ -1,7 +1,7 @@
 """From the source's text to typed values: lenient dates, strict numbers and GeoJSON points.
 
 No expression here raises, with or without ANSI mode. Text that cannot be converted gives null, and
-:func:`fault_sql` says whether that is a fault of the record.
+:func:`is_faulty_sql` says whether that is a fault of the record.
 """
 
 from __future__ import annotations
@@ -64,11 +64,11 @@ def location_sql(text: str) -> str:
     """
     is_pair = rf"get_json_object({text}, '$.coordinates') RLIKE r'\A\[[-\d.E]++,[-\d.E]++\]\z'"
     x, y = (_without_exponent(f"get_json_object({text}, '$.coordinates[{axis}]')") for axis in (0, 1))
-    return f"""CASE
-        WHEN {text} RLIKE r'{_USUAL_POINT}' THEN regexp_replace({text}, r'{_USUAL_POINT}', 'POINT ($1 $2)')
+    usual = f"nullif(regexp_replace({text}, r'{_USUAL_POINT}', 'POINT ($1 $2)'), {text})"
+    return f"""coalesce({usual}, CASE
         WHEN NOT startswith({text}, '{{') THEN {text}
         WHEN {is_pair} AND {is_json_sql(text)} THEN concat('POINT (', {x}, ' ', {y}, ')')
-    END"""
+    END)"""
 
 
 def typed_sql(column: FactColumn) -> str:
@@ -93,18 +93,23 @@ def possible_faults(column: FactColumn) -> tuple[str, ...]:
     return ("too_long",) if column.limit else ()
 
 
-def fault_sql(column: FactColumn, typed: str) -> str:
-    """Which of :data:`FAULTS` a field has, given its ``typed`` value; null for a sound field."""
+def is_faulty_sql(column: FactColumn, typed: str) -> str:
+    """True if a field has a fault, given its ``typed`` value; otherwise false or null."""
     if column.is_number:
-        spelling = _INTEGER if column.is_integer else f"{_DECIMAL}{_EXPONENT}?"
-        reason = f"IF({_is_spelled(column.raw, spelling)}, 'overflow', 'bad_number')"
-        return f"IF({typed} IS NULL AND {column.raw} != '', {reason}, NULL)"
+        return f"({typed} IS NULL AND {column.raw} != '')"
     if not possible_faults(column):
-        return "string(NULL)"
+        return "false"
     # Bytes are counted at no cost and conversion only shortens text, so the raw size settles nearly every record.
-    is_too_long = f"octet_length({column.raw}) > {column.limit} AND length({typed_sql(column)}) > {column.limit}"
-    too_long = f"IF({is_too_long}, 'too_long', NULL)"
-    return f"IF({is_blank_sql(column.raw)}, 'missing_key', {too_long})" if column.name == KEY else too_long
+    is_too_long = f"(octet_length({column.raw}) > {column.limit} AND length({typed}) > {column.limit})"
+    return f"({is_blank_sql(column.raw)} OR {is_too_long})" if column.name == KEY else is_too_long
+
+
+def reason_sql(column: FactColumn) -> str:
+    """Which of :data:`FAULTS` a faulty field has."""
+    if column.is_number:
+        spelling = _INTEGER if column.is_integer else f"{_DECIMAL}{_EXPONENT}?"
+        return f"IF({_is_spelled(column.raw, spelling)}, 'overflow', 'bad_number')"
+    return f"IF({is_blank_sql(column.raw)}, 'missing_key', 'too_long')" if column.name == KEY else "'too_long'"
 
 
 def _is_spelled(text: str, pattern: str) -> str:

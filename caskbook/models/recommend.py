@@ -1,80 +1,89 @@
-"""Recommend items to stores in two steps: shortlist what sells widely, then rank it by what similar stores buy.
+"""Recommend to each store what its peers buy: the stores that order a similar mix of categories.
 
-Similarity is learned by implicit-feedback matrix factorisation (Hu, Koren and Volinsky, "Collaborative Filtering for
-Implicit Feedback Datasets", 2008). The shortlist keeps the work proportional to the purchases; scoring every item for
-every store would be a cross join.
+Every item is ranked once per peer group. A store's best new items are then among the first of its group's ranking, as
+many as it has bought plus as many as it wants. So the result is exact although no store meets the whole catalog.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caskbook.functions.common import is_filled
-from caskbook.operators.joins import lookup
+from caskbook.models.segments import category_profiles, cluster_profiles
+from caskbook.operators.joins import lookup, sized
 from caskbook.operators.ordered import OrderedGroups
 from caskbook.operators.window import date_literal
 from caskbook.sources.scratch import Saved, Scratch
 
-# Items on a store's shortlist for each one to recommend, not counting those that it already has.
-_SHORTLIST_FACTOR = 10
-# The part of the score that comes from the store's own taste; the rest is the share of all stores that buy the item.
-_TASTE_WEIGHT = 0.5
-_PAIRS_PER_BLOCK = 200_000
+_PAIR = ["store_number", "item_number"]
+# A group's habits are blended with those of all stores, as if it had this many average members more.
+_PRIOR_STORES = 10
+_CLUSTER_PASSES = 10
 
 
-def recommend_items(facts: DataFrame, train_before: date, count: int = 10) -> DataFrame:
-    """For each store that bought before ``train_before``, items that it had not, and whether it ``bought_later``."""
+def recommend_items(facts: DataFrame, train_before: date, count: int = 10, peer_groups: int = 12) -> DataFrame:
+    """For each store that bought before ``train_before``, items that it had not, and whether it ``bought_later``.
+
+    The ``score`` is the chance that a peer who orders as often as this store carries the item.
+    """
     scratch, day = Scratch(facts.sparkSession), F.col("sale_date")
-    purchases = facts.where(is_filled("store_number") & is_filled("item_number") & day.isNotNull()).where("bottles_sold > 0")
-    is_early = day < date_literal(train_before)
-    pairs = purchases.groupBy("store_number", "item_number").agg(
-        F.count_if(is_early).alias("orders"), F.bool_or(~is_early).alias("bought_later")
-    )
+    is_purchase = is_filled("store_number") & is_filled("item_number") & day.isNotNull() & (F.col("bottles_sold") > 0)
+    purchases, is_early = facts.where(is_purchase), day < date_literal(train_before)
+    pairs = purchases.groupBy(_PAIR).agg(F.bool_or(is_early).alias("owned"), F.bool_or(~is_early).alias("bought_later"))
     pairs = scratch.save(pairs).rows
-    owned = pairs.where("orders > 0")
-    stores, items = (_numbered_by_pairs(owned, kind, scratch) for kind in ("store", "item"))
-    ratings = scratch.save(_with_both(owned, stores, items, "number").select("store_id", "item_id", "orders"))
+    owned = pairs.where("owned").select(_PAIR)
 
-    # Items are numbered by popularity, so a range of numbers is a shortlist that is long enough for any store.
-    last_item = F.least(F.col("store_pairs") + _SHORTLIST_FACTOR * count, F.lit(items.size)).cast("int")
-    shortlists = stores.rows.select("store_id", F.explode(F.sequence(F.lit(1), last_item)).alias("item_id"))
-    unseen = shortlists.join(ratings.rows, ["store_id", "item_id"], "left_anti")
+    stores = scratch.save(_peers(purchases.where(is_early), owned, peer_groups))
+    ranking = scratch.save(_rank_items(owned, stores, peer_groups, scratch))
 
-    score = _TASTE_WEIGHT * F.col("taste") + (1 - _TASTE_WEIGHT) * F.col("item_pairs") / max(stores.size, 1)
-    best_first = Window.partitionBy("store_number").orderBy(F.desc("score"), "item_number")
+    slot = F.struct("segment", "position").alias("slot")
+    positions = F.explode(F.sequence(F.lit(1), F.col("items") + count)).alias("position")
+    wanted = stores.rows.select("*", positions).select("store_number", "orders", slot)
+    offers = ranking.rows.select(slot, "item_number", "rate", (-F.col("position")).alias("demand"))
+    best_first = Window.partitionBy("store_number").orderBy("slot.position")
     return (
-        _with_both(_with_taste(unseen, ratings), stores, items, "id")
-        .withColumn("score", score)
-        .withColumn("item_rank", F.row_number().over(best_first))
+        lookup(wanted, offers, "slot", size=ranking.size, weight="demand", spread="store_number")
+        .where("item_number IS NOT NULL")
+        .join(pairs, _PAIR, "left")
+        .where("owned IS NOT TRUE")
+        .select(
+            "store_number",
+            F.row_number().over(best_first).alias("item_rank"),
+            "item_number",
+            (-F.expm1(-F.col("rate") * F.col("orders"))).alias("score"),
+            F.coalesce("bought_later", F.lit(False)).alias("bought_later"),
+        )
         .where(F.col("item_rank") <= count)
-        .join(pairs.where("orders = 0"), ["store_number", "item_number"], "left")
-        .fillna(False, "bought_later")
-        .select("store_number", "item_rank", "item_number", "score", "bought_later")
     )
 
 
-def _numbered_by_pairs(owned: DataFrame, kind: str, scratch: Scratch) -> Saved:
-    """Each store or item with its number of pairs and a dense id from 1, most pairs first."""
-    number, pairs = f"{kind}_number", f"{kind}_pairs"
-    counts = owned.groupBy(number).agg(F.count("*").alias(pairs)).withColumn("rarity", -F.col(pairs))
-    numbered = OrderedGroups(counts, keys=[], order=["rarity", number]).number(counts, "id")
-    return scratch.save(numbered.selectExpr(number, pairs, f"int(id) AS {kind}_id"))
-
-
-def _with_both(rows: DataFrame, stores: Saved, items: Saved, by: str) -> DataFrame:
-    """Join pairs to their store and item, ``by`` number or id."""
-    rows = lookup(rows, stores.rows, f"store_{by}", size=stores.size, weight="store_pairs", spread=f"item_{by}")
-    return lookup(rows, items.rows, f"item_{by}", size=items.size, weight="item_pairs", spread=f"store_{by}")
-
-
-def _with_taste(pairs: DataFrame, ratings: Saved) -> DataFrame:
-    if not ratings.size:
-        return pairs.withColumn("taste", F.lit(0.0))
-    blocks = ratings.size // _PAIRS_PER_BLOCK + 1
-    als = ALS(rank=8, maxIter=5, regParam=0.1, implicitPrefs=True, userCol="store_id", itemCol="item_id", seed=0)
-    model = als.setNumBlocks(blocks).fit(ratings.rows.withColumn("rating", F.log1p("orders")))
-    return model.setPredictionCol("taste").transform(pairs)
+def _peers(purchases: DataFrame, owned: DataFrame, peer_groups: int) -> DataFrame:
+    """Each store's ``segment``, with its numbers of ``orders`` and of different ``items``."""
+    lines = purchases.selectExpr("store_number", "coalesce(category, '') AS category", "1 AS orders")
+    # Square roots of the shares keep a store's main category from drowning out the others.
+    profiles = category_profiles(lines, "orders").withColumn("profile", F.transform("profile", F.sqrt))
+    stores = cluster_profiles(profiles, peer_groups, max_passes=_CLUSTER_PASSES)
+    breadth = owned.groupBy("store_number").agg(F.count("*").alias("items"))
+    return stores.selectExpr("store_number", "segment", "bigint(total) AS orders").join(breadth, "store_number")
+
+
+def _rank_items(owned: DataFrame, stores: Saved, peer_groups: int, scratch: Scratch) -> DataFrame:
+    """Each item's ``position`` in each segment, by the ``rate`` per order at which the segment's stores take it up."""
+    placed = lookup(owned, stores.rows, "store_number", size=stores.size, weight="items", spread="item_number")
+    by_segment = F.array(*(F.count_if(F.col("segment") == segment) for segment in range(peer_groups)))
+    buyers = placed.groupBy("item_number").agg(F.count("*").alias("all_buyers"), by_segment.alias("buyers"))
+    groups = stores.rows.groupBy("segment").agg(F.count("*").alias("peers"), F.avg("orders").alias("usual_orders"))
+
+    # One imagined peer who buys nothing keeps the share below 1, and the rate finite.
+    expected_buyers = F.col("buyers") + _PRIOR_STORES * F.col("all_buyers") / max(stores.size, 1)
+    share = expected_buyers / (F.col("peers") + _PRIOR_STORES + 1)
+    rates = (
+        buyers.selectExpr("item_number", "all_buyers", "posexplode(buyers) AS (segment, buyers)")
+        .join(sized(groups, peer_groups), "segment")
+        .select("segment", "item_number", (-F.log1p(-share) / F.col("usual_orders")).alias("rate"))
+    )
+    rates = scratch.save(rates).rows.withColumn("descending", -F.col("rate"))
+    return OrderedGroups(rates, ["segment"], ["descending", "item_number"]).number(rates, "position")

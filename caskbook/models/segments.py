@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caskbook.functions.common import is_filled, total
+from caskbook.operators.joins import sized
 from caskbook.sources.scratch import materialize
 
 # A profile has a dimension per category. Beyond this many, the column does not hold categories and the job is refused.
@@ -16,47 +20,57 @@ MAX_CATEGORIES = 10_000
 _STORES_PER_TASK = 50_000
 
 
-def store_profiles(facts: DataFrame) -> DataFrame:
-    """Per store, its dollars and its ``profile``: the share of them in each category, in order of category code."""
-    lines = facts.where(is_filled("store_number")).where("category IS NOT NULL AND sale_dollars > 0")
-    mix = materialize(lines.groupBy("store_number", "category").agg(F.sum("sale_dollars").alias("dollars"))).rows
+def category_profiles(lines: DataFrame, amount: str) -> DataFrame:
+    """Per store, the ``total`` of a positive amount and its ``profile``: the share in each category, by code."""
+    mix = materialize(lines.groupBy("store_number", "category").agg(F.sum(amount).alias("amount"))).rows
     categories = sorted(row.category for row in mix.select("category").distinct().limit(MAX_CATEGORIES + 1).collect())
     if len(categories) > MAX_CATEGORIES:
         raise ValueError(f"more than {MAX_CATEGORIES} category codes")
 
     stores = mix.groupBy("store_number").agg(
-        total("dollars").alias("total_sale_dollars"),
-        F.map_from_entries(F.collect_list(F.struct("category", "dollars"))).alias("mix"),
+        total("amount").alias("total"), F.map_from_entries(F.collect_list(F.struct("category", "amount"))).alias("mix")
     )
-    # Whole cents are exact as doubles, so equal proportions give equal shares.
-    all_cents = (F.col("total_sale_dollars") * 100).cast("double")
+    # Whole hundredths are exact as doubles, so equal proportions give equal shares.
+    whole = (F.col("total") * 100).cast("double")
     profile = F.transform(
         F.lit(categories).cast("array<string>"),
-        lambda code: F.coalesce((F.try_element_at("mix", code) * 100).cast("double") / all_cents, F.lit(0.0)),
+        lambda code: F.coalesce((F.try_element_at("mix", code) * 100).cast("double") / whole, F.lit(0.0)),
     )
-    return stores.select("store_number", "total_sale_dollars", profile.alias("profile"))
+    return stores.select("store_number", "total", profile.alias("profile"))
 
 
-def segment_stores(facts: DataFrame, segments: int = 5, starts: int = 3) -> DataFrame:
-    """Each store's segment, from the best of several k-means ``starts``, and its distance to the segment's mean."""
-    profiles = materialize(store_profiles(facts))
-    if not profiles.size:
-        return profiles.rows.selectExpr("* EXCEPT (profile)", "0 AS segment", "0D AS distance")
+def cluster_profiles(profiles: DataFrame, segments: int, starts: int = 1, max_passes: int = 100) -> DataFrame:
+    """Add each store's ``segment``, from the best of several k-means ``starts``. The same input gives the same."""
+    saved = materialize(profiles)
+    if not saved.size:
+        return saved.rows.withColumn("segment", F.lit(0))
 
     # The seeding samples by position, so rows are laid out in a way that depends on nothing but the stores.
-    stores = profiles.rows.withColumn("features", array_to_vector("profile"))
-    tasks = profiles.size // _STORES_PER_TASK + 1
+    stores = saved.rows.withColumn("features", array_to_vector("profile"))
+    tasks = saved.size // _STORES_PER_TASK + 1
     training = stores.repartition(tasks, "store_number").sortWithinPartitions("store_number").persist()
+
+    @inheritable_thread_target(profiles.sparkSession)
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=segments, seed=seed, maxIter=max_passes, tol=1e-5).fit(training)
+
     try:
-        fits = [KMeans(k=segments, seed=seed, maxIter=100, tol=1e-5).fit(training) for seed in range(starts)]
+        with ThreadPoolExecutor(starts) as pool:
+            models = list(pool.map(fit, range(starts)))
     finally:
         training.unpersist()
-    model = min(fits, key=lambda fit: float(f"{fit.summary.trainingCost:.9g}"))
+    # Costs are rounded so that the order in which tasks finish cannot break a tie.
+    best = min(models, key=lambda model: float(f"{model.summary.trainingCost:.9g}"))
+    return best.setPredictionCol("segment").transform(stores).drop("features")
+
 
-    assigned = model.transform(stores).withColumnRenamed("prediction", "segment")
-    means = assigned.groupBy("segment").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("mean"))
+def segment_stores(facts: DataFrame, segments: int = 5, starts: int = 4) -> DataFrame:
+    """Each store's dollars, its segment, and the distance of its profile to the segment's mean."""
+    lines = facts.where(is_filled("store_number")).where("category IS NOT NULL AND sale_dollars > 0")
+    assigned = cluster_profiles(category_profiles(lines, "sale_dollars"), segments, starts)
+    means = assigned.groupBy("segment").agg(vector_to_array(Summarizer.mean(array_to_vector("profile"))).alias("mean"))
     squares = F.zip_with("profile", "mean", lambda share, mean: F.pow(share - mean, 2))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
-    return assigned.join(F.broadcast(means), "segment").select(
-        "store_number", "total_sale_dollars", "segment", distance.alias("distance")
+    return assigned.join(sized(means, segments), "segment").select(
+        "store_number", F.col("total").alias("total_sale_dollars"), "segment", distance.alias("distance")
     )

@@ -13,7 +13,8 @@ from caskbook.operators.window import date_literal
 
 def mark_of(marks: DataFrame, feed: str) -> date | None:
     """A feed's mark. A feed without a row, or with a null date, has none."""
-    return marks.where(F.col("feed_name") == feed).agg(F.max("last_loaded_date")).first()[0]
+    row = marks.where(F.col("feed_name") == feed).select("last_loaded_date").first()
+    return row.last_loaded_date if row else None
 
 
 def with_mark(marks: DataFrame, feed: str, mark: date, run_at: datetime, records_loaded: int) -> DataFrame:
@@ -24,4 +25,4 @@ def with_mark(marks: DataFrame, feed: str, mark: date, run_at: datetime, records
         utc_timestamp(run_at).alias("last_run_at"),
         F.lit(records_loaded).try_cast(marks.schema["records_loaded"].dataType).alias("records_loaded"),
     )
-    return marks.where(F.col("feed_name") != feed).unionByName(row)
+    return marks.where(F.col("feed_name") != feed).unionByName(row).coalesce(1)

@@ -15,32 +15,45 @@ from caskbook.schema import AMENDABLE, FACT_NAMES, KEPT, KEY, LOADED_AT
 AMEND = dict.fromkeys((*AMENDABLE, LOADED_AT), "true")
 
 
-def fold(records: DataFrame, arrival: str = "record_id", sparse: Sequence[str] = ()) -> DataFrame:
+def fold(
+    records: DataFrame, arrival: str = "record_id", *, sparse: Sequence[str] = (), counted: Sequence[str] = ()
+) -> DataFrame:
     """Collapse typed records to one row per key, with the effect of merging them one by one in ``arrival`` order.
 
     Kept columns come from the first record; amendable ones, and ``_loaded_at`` if present, from the last. Columns in
-    ``sparse`` take their last value that is not null. ``first_arrival``, ``last_arrival`` and ``record_count`` are
-    added. This is an aggregate, not a window, so a key that is delivered very often shrinks before the shuffle.
+    ``sparse`` take their last value that is not null, and the flags in ``counted`` become counts. ``first_arrival``,
+    ``last_arrival`` and ``record_count`` are added. This is an aggregate, not a window, so a key that is delivered very
+    often shrinks before the shuffle.
     """
     stamp = [LOADED_AT] if LOADED_AT in records.columns else []
-    sparse = [quoted_sql(name) for name in sparse]
-    aggregates = [
-        f"min_by({struct_sql(KEPT)}, {arrival}) AS _first",
-        f"max_by({struct_sql([*AMENDABLE, *stamp])}, {arrival}) AS _last",
-        *(f"max_by({name}, {arrival}) FILTER (WHERE {name} IS NOT NULL) AS {name}" for name in sparse),
-        f"min({arrival}) AS first_arrival",
-        f"max({arrival}) AS last_arrival",
-        "count(*) AS record_count",
-    ]
+    extras = {
+        **{name: f"max_by({name}, _arrival) FILTER (WHERE {name} IS NOT NULL)" for name in sparse},
+        **{name: f"count_if({name})" for name in counted},
+        "first_arrival": "min(_arrival)",
+        "last_arrival": "max(_arrival)",
+        "record_count": "count(*)",
+    }
+    aggregates = {"_first": "min_by(_kept, _arrival)", "_last": "max_by(_amendable, _arrival)", **extras}
+    # Aggregating text means sorting. A hash in front spares comparing keys, which all begin alike, and structs that are
+    # packed beforehand are copied as one block. Together they halve the cost.
+    packed = records.selectExpr(
+        f"xxhash64({KEY}) AS _hash",
+        KEY,
+        f"{arrival} AS _arrival",
+        f"{struct_sql(KEPT)} AS _kept",
+        f"{struct_sql([*AMENDABLE, *stamp])} AS _amendable",
+        *sparse,
+        *counted,
+    )
+    folded = packed.groupBy("_hash", KEY).agg(*(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
     values = [f"_first.{name}" if name in KEPT else f"_last.{name}" for name in [*FACT_NAMES, *stamp] if name != KEY]
-    folded = records.groupBy(KEY).agg(*map(F.expr, aggregates))
-    return folded.selectExpr(KEY, *values, *sparse, "first_arrival", "last_arrival", "record_count")
+    return folded.selectExpr(KEY, *values, *extras)
 
 
 def latest_records(records: DataFrame, columns: Sequence[str] = AMENDABLE) -> DataFrame:
     """Per key, ``record_id`` and ``columns`` of its typed record that arrived last."""
-    latest = F.expr(f"max_by({struct_sql(['record_id', *columns])}, record_id)")
-    return records.groupBy(KEY).agg(latest.alias("latest")).select(KEY, "latest.*")
+    packed = records.selectExpr(KEY, "record_id", f"{struct_sql(['record_id', *columns])} AS record")
+    return packed.groupBy(KEY).agg(F.max_by("record", "record_id").alias("latest")).select(KEY, "latest.*")
 
 
 def merge(

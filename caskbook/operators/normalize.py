@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from caskbook.functions.common import once_sql
-from caskbook.functions.conversion import fault_sql, typed_sql
+from caskbook.functions.conversion import is_faulty_sql, possible_faults, reason_sql, typed_sql
 from caskbook.schema import FACT_COLUMNS, FactColumn
 
+_CHECKED = [column for column in FACT_COLUMNS if possible_faults(column)]
+_CONVERTED = [column for column in FACT_COLUMNS if typed_sql(column) != column.raw]
+
 
 def convert(raw: DataFrame, *carried: str) -> DataFrame:
     """Every record as the ``carried`` select items, the 24 fact columns and ``is_valid``."""
@@ -20,33 +23,37 @@ def valid_records(raw: DataFrame, *carried: str) -> DataFrame:
     return convert(raw, *carried).where("is_valid").drop("is_valid")
 
 
+def with_validity(raw: DataFrame) -> DataFrame:
+    """The records unchanged, plus ``is_valid``."""
+    return _with_typed(raw).selectExpr(*raw.columns, f"{once_sql(_is_valid())} AS is_valid")
+
+
 def with_faults(raw: DataFrame) -> DataFrame:
     """The records unchanged, plus ``faults``: field name, reason and raw value of each fault, empty if valid."""
     findings = ", ".join(
-        f"struct('{column.raw}' AS field_name, {_fault(column)} AS reason, {column.raw} AS raw_value)"
-        for column in FACT_COLUMNS
+        f"IF({_is_faulty(column)}, "
+        f"struct('{column.raw}' AS field_name, {reason_sql(column)} AS reason, {column.raw} AS raw_value), NULL)"
+        for column in _CHECKED
     )
-    faults = f"IF({_is_valid()}, array(), filter(array({findings}), finding -> finding.reason IS NOT NULL))"
-    return _with_typed(raw).selectExpr(*raw.columns, f"{once_sql(faults)} AS faults")
+    return _with_typed(raw).selectExpr(*raw.columns, f"array_compact(array({findings})) AS faults")
 
 
 def invalid_records(raw: DataFrame) -> DataFrame:
     """The records that would fail a load, whole and with their ``faults``: the rows of a quarantine table."""
-    rejected = _with_typed(raw).selectExpr(*raw.columns, f"{once_sql(_is_valid())} AS is_valid").where("NOT is_valid")
-    return with_faults(rejected.drop("is_valid"))
+    return with_faults(with_validity(raw).where("NOT is_valid").drop("is_valid"))
 
 
 def _with_typed(raw: DataFrame) -> DataFrame:
-    return raw.selectExpr("*", *(f"{typed_sql(column)} AS {_typed(column)}" for column in FACT_COLUMNS))
+    return raw.selectExpr("*", *(f"{typed_sql(column)} AS {_typed(column)}" for column in _CONVERTED))
 
 
 def _typed(column: FactColumn) -> str:
-    return f"_typed_{column.name}"
+    return f"_typed_{column.name}" if column in _CONVERTED else column.raw
 
 
-def _fault(column: FactColumn) -> str:
-    return fault_sql(column, _typed(column))
+def _is_faulty(column: FactColumn) -> str:
+    return is_faulty_sql(column, _typed(column))
 
 
 def _is_valid() -> str:
-    return f"coalesce({', '.join(map(_fault, FACT_COLUMNS))}) IS NULL"
+    return f"({' OR '.join(map(_is_faulty, _CHECKED))}) IS NOT TRUE"

@@ -1,5 +1,4 @@
--- One load of `stored` over the window of the single row in `run`: its `outcome`, and the table `merged` after it.
-{{typed_records}},
+-- One load of `typed` into `stored`, over the window of the single row in `run`: its `outcome`, and the table `merged`.
 taken AS (SELECT typed.*, run_at AS _loaded_at FROM typed JOIN run ON sale_date BETWEEN since_date AND until_date),
 judged AS (
     SELECT *,

@@ -19,11 +19,10 @@ from pyspark.sql import functions as F
 from caskbook.defaults import FEED, LATEST_RUN, YEAR_END_RUN
 from caskbook.functions.common import total
 from caskbook.operators.window import DateWindow, date_literal
-from caskbook.plans.load import InvalidRecordsError, LoadRequest, LoadRun, RunSummary, attempt_load
+from caskbook.plans.load import LoadError, LoadRequest, LoadRun, RunSummary, attempt_load
 from caskbook.plans.warehouse import Warehouse
 from caskbook.reports.views import DAILY_VIEW, replace_view
 from caskbook.sources import tables
-from caskbook.sources.scratch import Scratch
 from caskbook.sources.store import ConcurrentWriteError
 
 log = logging.getLogger(__name__)
@@ -58,8 +57,8 @@ def restart_after_stop(spark: SparkSession, data_dir: str, run_at: datetime = YE
     """Abandon a load between its data and its mark, run it again, and return the daily view with both marks."""
     raw, request = tables.source_records(spark, data_dir), LoadRequest(run_at)
     stopped = Warehouse.branched_from(spark, data_dir)
-    with Scratch(spark) as scratch, suppress(InvalidRecordsError):
-        LoadRun(stopped, request).write_facts(raw, scratch)
+    with suppress(LoadError):
+        LoadRun(stopped, request).write_facts(raw)
 
     reopened = Warehouse(spark, stopped.root)
     mark_after_stop = _mark(reopened).alias("mark_after_stop")
@@ -77,8 +76,7 @@ def single_writer_loads(
 
     @inheritable_thread_target(spark)
     def write(run: LoadRun) -> None:
-        with Scratch(spark) as scratch:
-            run.write_facts(raw, scratch)
+        run.write_facts(raw)
 
     @inheritable_thread_target(spark)
     def finish(run: LoadRun) -> RunSummary:
@@ -86,7 +84,7 @@ def single_writer_loads(
             return run.finish()
         except ConcurrentWriteError as refusal:
             log.info("%s", refusal)
-            return RunSummary("refused", *window)
+            return run.summary("refused")
 
     with ThreadPoolExecutor(len(runs)) as pool:
         list(pool.map(write, runs))

@@ -6,7 +6,6 @@ what is stored there afterwards. To load a lasting warehouse, call the functions
 
 from __future__ import annotations
 
-import logging
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +19,7 @@ from caskbook.operators.window import DateWindow, date_literal, in_window
 from caskbook.plans import effects, schedule
 from caskbook.plans.evolution import added_cells, load_with_evolution
 from caskbook.plans.gated_load import load_admitted_runs
-from caskbook.plans.load import InvalidRecordsError, LoadRequest, LoadRun, attempt_load, load_records, merge_valid
+from caskbook.plans.load import LoadRequest, LoadRun, attempt_load, load_records, merge_valid
 from caskbook.plans.page_load import load_pages
 from caskbook.plans.warehouse import CATEGORY_SUMMARY, DAILY_SUMMARY, MARKS, Warehouse
 from caskbook.quality import gates
@@ -28,12 +27,11 @@ from caskbook.reports.rankings import rank_changes
 from caskbook.reports.views import DAILY_VIEW
 from caskbook.schema import AMENDABLE, FACT_NAMES
 from caskbook.sources import tables
-from caskbook.sources.pages import land_pages, read_landing
-from caskbook.sources.scratch import Scratch
+from caskbook.sources.extract import extract_pages
+from caskbook.sources.pages import land_pages, read_extraction, read_landing
+from caskbook.sources.scratch import Scratch, new_folder
 from caskbook.sources.store import Store
 
-log = logging.getLogger(__name__)
-
 CORRECTED_MONTH = DateWindow(date(2019, 2, 1), date(2019, 2, 28))
 WEEK_AFTER_MARK = DateWindow(date(2019, 4, 1), date(2019, 4, 7))
 WEEKS_AROUND_MARK = DateWindow(date(2019, 3, 25), date(2019, 4, 30))
@@ -62,6 +60,30 @@ def initial_load(
     return warehouse.facts()
 
 
+def extract_and_load(spark: SparkSession, data_dir: str, run_at: datetime = YEAR_END_RUN) -> DataFrame:
+    """The daily job by way of JSON: extract the window as page files, load those, and return the fact table.
+
+    The source serves a window by date, so of a key's records the one with the latest sale date arrives last.
+    """
+    warehouse, folder = Warehouse.branched_from(spark, data_dir), new_folder(spark, "pages")
+    run = LoadRun(warehouse, LoadRequest(run_at, prefiltered=True))
+    try:
+        extract_pages(tables.source_records(spark, data_dir), folder.path, *run.window, today=run_at.date())
+        run.attempt(read_extraction(spark, folder.path))
+    finally:
+        folder.remove()
+    return warehouse.facts()
+
+
+def audited_load(spark: SparkSession, data_dir: str, run_at: datetime = YEAR_END_RUN) -> DataFrame:
+    """The daily job, committed only if no merged day has a spike or too many null dollars. Returns the days' audit."""
+    warehouse = Warehouse.branched_from(spark, data_dir)
+    run = LoadRun(warehouse, LoadRequest(run_at, quarantine=True, audit=True), keep_scratch=True)
+    summary = run.attempt(tables.source_records(spark, data_dir))
+    days = gates.audit_days(warehouse.facts(), run.window) if summary.status == "skipped" else run.audited_days
+    return days.withColumns({"status": F.lit(summary.status), "mark_after": date_literal(warehouse.mark())})
+
+
 def backfill_window(
     spark: SparkSession, data_dir: str, window: DateWindow = CORRECTED_MONTH, run_at: datetime = LATEST_RUN
 ) -> DataFrame:
@@ -76,12 +98,8 @@ def overlap_load(
 ) -> DataFrame:
     """The daily job, reading the last loaded days again. Returns each merged line and whether that changed it."""
     warehouse = Warehouse.branched_from(spark, data_dir)
-    run = LoadRun(warehouse, LoadRequest(run_at, overlap_days=overlap_days))
-    try:
-        run.write_facts(tables.source_records(spark, data_dir), Scratch(spark), track=AMENDABLE)
-        run.finish()
-    except InvalidRecordsError as error:
-        log.error("the load failed: %s", error)
+    run = LoadRun(warehouse, LoadRequest(run_at, overlap_days=overlap_days), keep_scratch=True, track=AMENDABLE)
+    run.attempt(tables.source_records(spark, data_dir))
     if run.merge is None:
         return warehouse.facts().limit(0).selectExpr(*FACT_NAMES, "string(NULL) AS change_type")
     return effects.merged_lines(run.merge, warehouse.facts(run.window))
@@ -90,9 +108,8 @@ def overlap_load(
 def bulk_backfill(spark: SparkSession, data_dir: str, run_at: datetime = LATEST_RUN) -> DataFrame:
     """Stage the whole history as Parquet and merge it, with invalid records set aside. Returns the effect per month."""
     warehouse = Warehouse.branched_from(spark, data_dir)
-    run = LoadRun(warehouse, LoadRequest(run_at, since=FIRST_SALE_DATE, quarantine=True))
-    run.write_facts(tables.source_records(spark, data_dir), Scratch(spark))
-    run.finish()
+    run = LoadRun(warehouse, LoadRequest(run_at, since=FIRST_SALE_DATE, quarantine=True), keep_scratch=True)
+    run.complete(tables.source_records(spark, data_dir))
     return effects.staged_by_month(run.merge, warehouse.facts())
 
 

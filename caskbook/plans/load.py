@@ -5,45 +5,64 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from caskbook.defaults import FEED
-from caskbook.functions.common import utc_timestamp
-from caskbook.functions.conversion import is_blank_sql
+from caskbook.functions.common import as_utc, utc_timestamp
+from caskbook.functions.conversion import date_text_sql, is_blank_sql, outside_window_sql
 from caskbook.operators.marks import mark_of, with_mark
 from caskbook.operators.normalize import convert, invalid_records
 from caskbook.operators.window import DateWindow, in_window, next_window
 from caskbook.plans.upsert import MergeResult, stage, upsert
-from caskbook.plans.warehouse import MARKS, QUARANTINE, Warehouse
+from caskbook.plans.warehouse import MARKS, QUARANTINE, Warehouse, read_facts
+from caskbook.quality.gates import audit_days, audited_span
 from caskbook.schema import LOADED_AT, RAW_KEY
 from caskbook.sources.scratch import Scratch
 from caskbook.sources.store import Transaction
 
 log = logging.getLogger(__name__)
 
+_HISTORY_SCHEMA = (
+    "feed_name string, run_at timestamp_ntz, status string, since_date date, until_date date, records_loaded bigint, "
+    "inserted bigint, updated bigint, invalid_records bigint, out_of_window bigint, gap_days int, "
+    "elapsed_seconds double"
+)
 
-class InvalidRecordsError(ValueError):
-    """A batch holds records that cannot be stored. Nothing of it has been loaded."""
 
-    def __init__(self, records: int, invalid: int, missing_key: int):
-        super().__init__(f"{invalid} of {records} records are invalid; {missing_key} of them lack {RAW_KEY}")
-        self.records = records
-        self.invalid = invalid
-        self.missing_key = missing_key
+class LoadError(ValueError):
+    """A load refused its data. Nothing of it has been stored. ``counts`` are the fields that its summary can fill."""
+
+    def __init__(self, message: str, **counts: int):
+        super().__init__(message)
+        self.counts = counts
+
+
+class InvalidRecordsError(LoadError):
+    """The batch holds records that cannot be stored."""
+
+
+class AuditError(LoadError):
+    """The batch would leave days with far too many rows, or with too many null dollars."""
 
 
 @dataclass(frozen=True)
 class LoadRequest:
     """What a run is asked to do.
 
-    ``run_at`` (UTC) stamps the merged rows and decides what yesterday is. ``since`` and ``until`` override the window
-    that follows from the mark. ``overlap_days`` reads that many loaded days again, to catch corrections.
-    ``quarantine`` sets invalid records aside instead of failing. ``forward_only`` keeps a backfill from moving the mark
-    back, which it otherwise does so that the next run reloads everything after it.
+    Attributes:
+        run_at: The time of the run in UTC. It stamps the merged rows and decides what yesterday is.
+        since: The first day to load, instead of the day after the mark.
+        until: The last day to load, instead of yesterday.
+        feed: Whose mark is read and set.
+        overlap_days: Read this many loaded days again, to catch corrections.
+        quarantine: Set invalid records aside instead of failing.
+        audit: Check the volume and null rate of the merged days, and fail before the commit if one stands out.
+        forward_only: Keep a backfill from moving the mark back, after which the next run would reload all later days.
+        prefiltered: The records are the source's answer for this very window. All are loaded, and those dated outside
+            it only raise a warning.
     """
 
     run_at: datetime
@@ -52,7 +71,9 @@ class LoadRequest:
     feed: str = FEED
     overlap_days: int = 0
     quarantine: bool = False
+    audit: bool = False
     forward_only: bool = False
+    prefiltered: bool = False
 
 
 @dataclass(frozen=True)
@@ -72,6 +93,7 @@ class RunSummary:
     records_loaded: int = 0
     inserted: int = 0
     updated: int = 0
+    out_of_window: int = 0
     gap_days: int = 0
     elapsed_seconds: float = field(default=0.0, compare=False)
 
@@ -80,19 +102,14 @@ def run_load(warehouse: Warehouse, raw: DataFrame, request: LoadRequest) -> RunS
     """Load a window of ``raw`` records, whose ``record_id`` gives their order of arrival.
 
     Facts and mark change together or not at all, so after any error it is enough to run again. Raises
-    :class:`InvalidRecordsError` for a bad batch and ``ConcurrentWriteError`` if another run got there first.
+    :class:`LoadError` for a bad batch and ``ConcurrentWriteError`` if another run got there first.
     """
     return LoadRun(warehouse, request).complete(raw)
 
 
 def attempt_load(warehouse: Warehouse, raw: DataFrame, request: LoadRequest) -> RunSummary:
     """Like :func:`run_load`, for callers that go on after a bad batch: it is logged and gives status ``failed``."""
-    run = LoadRun(warehouse, request)
-    try:
-        return run.complete(raw)
-    except InvalidRecordsError as error:
-        log.error("%s failed: %s", request.feed, error)
-        return RunSummary("failed", *run.window, error.records, error.invalid, error.missing_key)
+    return LoadRun(warehouse, request).attempt(raw)
 
 
 def backfill(warehouse: Warehouse, raw: DataFrame, start: date, end: date, run_at: datetime, **options) -> RunSummary:
@@ -109,68 +126,108 @@ def merge_valid(warehouse: Warehouse, raw: DataFrame, loaded_at: datetime) -> No
 class LoadRun:
     """The steps of :func:`run_load`, for callers that want to look at the merge or act before the commit.
 
-    Creating a run sets the store up and fixes its window.
+    Creating a run sets the store up and fixes its window. With ``keep_scratch``, its ``merge`` and ``audited_days`` can
+    be read until the application ends; ``track`` names the stored columns that the merge is to remember.
     """
 
-    def __init__(self, warehouse: Warehouse, request: LoadRequest):
+    def __init__(
+        self, warehouse: Warehouse, request: LoadRequest, *, keep_scratch: bool = False, track: Sequence[str] = ()
+    ):
         self._started = time.monotonic()
         self._warehouse = warehouse
         self._request = request
+        self._scratch = Scratch(warehouse.spark)
+        self._keep_scratch = keep_scratch
+        self._track = track
         warehouse.set_up()
         self._transaction = warehouse.begin()
         self._mark = mark_of(self._transaction.read(MARKS), request.feed)
         self.window: DateWindow = next_window(
             self._mark,
-            request.run_at.date(),
+            as_utc(request.run_at).date(),
             since=request.since,
             until=request.until,
             overlap_days=request.overlap_days,
         )
         self.merge: MergeResult | None = None
+        self.audited_days: DataFrame | None = None
 
     def complete(self, raw: DataFrame) -> RunSummary:
-        """Both remaining steps, with scratch space that is freed in between."""
-        with Scratch(self._warehouse.spark) as scratch:
-            self.write_facts(raw, scratch)
+        """Write the facts and finish."""
+        try:
+            self.write_facts(raw)
+        finally:
+            if not self._keep_scratch:
+                self._scratch.remove()
         return self.finish()
 
-    def write_facts(self, raw: DataFrame, scratch: Scratch, track: Sequence[str] = ()) -> None:
+    def attempt(self, raw: DataFrame) -> RunSummary:
+        """Like :meth:`complete`, but refused data is logged and gives status ``failed``."""
+        try:
+            return self.complete(raw)
+        except LoadError as error:
+            log.error("%s failed: %s", self._request.feed, error)
+            return self.summary("failed", **error.counts)
+
+    def write_facts(self, raw: DataFrame) -> None:
         """Check the window's records and write the merged months, which stay invisible until :meth:`finish`."""
         if self.window.is_empty:
             return
         request = self._request
         try:
-            taken = in_window(raw, self.window)
-            self.merge = load_records(self._transaction, taken, request.run_at, scratch, request.quarantine, track)
+            self.merge = load_records(
+                self._transaction,
+                raw if request.prefiltered else in_window(raw, self.window),
+                request.run_at,
+                self._scratch,
+                quarantine=request.quarantine,
+                expected=self.window if request.prefiltered else None,
+                track=self._track,
+            )
+            if request.audit:
+                self._audit()
         except Exception:
             self._transaction.roll_back()
             raise
 
     def finish(self) -> RunSummary:
         """Set the mark, even if the window held no records, and commit it together with the facts."""
-        summary = RunSummary("skipped", *self.window) if self.window.is_empty else self._commit()
-        summary = replace(summary, elapsed_seconds=round(time.monotonic() - self._started, 2))
+        summary = self.summary("skipped") if self.window.is_empty else self._commit()
         log.info("%s: %s", self._request.feed, summary)
         return summary
 
+    def summary(self, status: str, **counts: int) -> RunSummary:
+        """A summary of this run, with its window and the time that it has taken so far."""
+        return RunSummary(status, *self.window, **counts, elapsed_seconds=round(time.monotonic() - self._started, 2))
+
+    def _audit(self) -> None:
+        days = audit_days(read_facts(self._transaction, audited_span(self.window)), self.window)
+        finding = F.concat_ws(" for ", F.col("sale_date").cast("string"), "finding")
+        audited = self._scratch.save(days, faults=F.count("finding"), first=F.min(F.when(F.isnotnull("finding"), finding)))
+        self.audited_days = audited.rows
+        if audited.metrics["faults"]:
+            message = "{faults} of {days} days fail the audit, first {first}".format(days=audited.size, **audited.metrics)
+            raise AuditError(message, window_records=self.merge.batch.records)
+
     def _commit(self) -> RunSummary:
         request, (since, until), batch = self._request, self.window, self.merge.batch
         mark = max(until, self._mark) if request.forward_only and self._mark else until
         with self._transaction as transaction:
             marks = with_mark(transaction.read(MARKS), request.feed, mark, request.run_at, batch.valid_records)
             transaction.replace(MARKS, marks)
+            summary = self.summary(
+                "success",
+                window_records=batch.records,
+                invalid_records=batch.invalid_records,
+                records_loaded=batch.valid_records,
+                inserted=self.merge.inserted,
+                updated=self.merge.updated,
+                out_of_window=batch.out_of_window,
+                gap_days=max((since - self._mark).days - 1, 0) if self._mark else 0,
+            )
+            transaction.note = {"feed_name": request.feed, "run_at": as_utc(request.run_at), **asdict(summary)}
         self._warehouse.replace_views()
-        return RunSummary(
-            "success",
-            since,
-            until,
-            window_records=batch.records,
-            invalid_records=batch.invalid_records,
-            records_loaded=batch.valid_records,
-            inserted=self.merge.inserted,
-            updated=self.merge.updated,
-            gap_days=max((since - self._mark).days - 1, 0) if self._mark else 0,
-        )
+        return summary
 
 
 def load_records(
@@ -178,16 +235,28 @@ def load_records(
     raw: DataFrame,
     loaded_at: datetime,
     scratch: Scratch,
+    *,
     quarantine: bool = False,
+    expected: DateWindow | None = None,
     track: Sequence[str] = (),
 ) -> MergeResult:
-    """Merge all of ``raw`` in ``record_id`` order, whatever its dates. The marks are left alone."""
-    batch = stage(convert(raw, "record_id").withColumn(LOADED_AT, utc_timestamp(loaded_at)), scratch)
+    """Merge all of ``raw`` in ``record_id`` order, with a warning for dates outside ``expected``. No mark is set."""
+    flags = []
+    if expected:
+        flags.append(outside_window_sql(date_text_sql(), *(f"'{day}'" for day in expected)) + " AS out_of_window")
+    batch = stage(convert(raw, "record_id", *flags).withColumn(LOADED_AT, utc_timestamp(loaded_at)), scratch)
     if batch.invalid_records and not quarantine:
         missing_key = raw.where(is_blank_sql(RAW_KEY)).count()
-        raise InvalidRecordsError(batch.records, batch.invalid_records, missing_key)
+        raise InvalidRecordsError(
+            f"{batch.invalid_records} of {batch.records} records are invalid; {missing_key} of them lack {RAW_KEY}",
+            window_records=batch.records,
+            invalid_records=batch.invalid_records,
+            missing_key_records=missing_key,
+        )
     if batch.invalid_records:
         set_aside(transaction, raw)
+    if batch.out_of_window:
+        log.warning("%d records are not dated from %s to %s, and are loaded all the same", batch.out_of_window, *expected)
     result = upsert(transaction, batch, scratch, track=track)
     log.info(
         "%d source records: %d inserted, %d updated, %d quarantined",
@@ -203,6 +272,11 @@ def set_aside(transaction: Transaction, raw: DataFrame) -> None:
     """Add the invalid records of ``raw`` to the quarantine table, except those that are there already."""
     rejected = invalid_records(raw)
     if QUARANTINE in transaction:
-        earlier = transaction.read(QUARANTINE).select(F.col("record_id").alias("earlier_id"))
-        rejected = rejected.join(earlier, F.col("record_id") == F.col("earlier_id"), "left_anti")
+        unseen = rejected.join(transaction.read(QUARANTINE), ["record_id", "landed_at"], "left_anti")
+        rejected = unseen.selectExpr(*rejected.columns)
     transaction.append(QUARANTINE, rejected)
+
+
+def load_history(warehouse: Warehouse) -> DataFrame:
+    """The summary of every successful run, with the ``version`` of the warehouse that it left."""
+    return warehouse.notes(_HISTORY_SCHEMA).where("status IS NOT NULL")

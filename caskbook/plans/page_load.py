@@ -62,8 +62,8 @@ def load_pages(warehouse: Warehouse, pages: DataFrame) -> PageLoadSummary:
 
         result = upsert(transaction, stage(loaded, scratch, PAGE_ARRIVAL), scratch)
         transaction.append(FAILED_PULLS, failed.rows)
-        out_of_window = loaded.where("out_of_window").count()
 
+    out_of_window = result.batch.out_of_window
     if failed.size:
         log.warning("%d pulls stopped at a bad page; see table %s", failed.size, FAILED_PULLS)
     if out_of_window:

@@ -7,11 +7,12 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caskbook.defaults import FIRST_SALE_DATE
+from caskbook.defaults import FEED, FIRST_SALE_DATE
 from caskbook.functions.common import ratio
 from caskbook.functions.conversion import date_text_sql, outside_window_sql
 from caskbook.operators.normalize import convert
 from caskbook.operators.window import DateWindow, date_literal, in_window, next_since
+from caskbook.plans.warehouse import Warehouse
 from caskbook.schema import KEY, RAW_KEY
 from caskbook.sources.scratch import materialize
 from caskbook.sources.store import Store
@@ -34,6 +35,11 @@ def feed_status(marks: DataFrame, today: date, feeds: DataFrame | None = None) -
     )
 
 
+def warehouse_status(warehouse: Warehouse, today: date, feed: str = FEED) -> DataFrame:
+    """:func:`feed_status` of a warehouse's feeds and of ``feed``. It writes nothing and needs no set-up."""
+    return feed_status(warehouse.marks(), today, warehouse.spark.sql("SELECT :feed AS feed_name", {"feed": feed}))
+
+
 def pending_loads(marks: DataFrame, raw: DataFrame, facts: DataFrame, today: date) -> DataFrame:
     """A dry run of every feed's next load.
 

@@ -9,7 +9,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -30,9 +30,12 @@ class StagedBatch:
 
     rows: DataFrame
     keys: int
+    lowest_key: str | None
+    highest_key: str | None
+    months: Collection[str]
     valid_records: int
     invalid_records: int
-    months: frozenset[str]
+    out_of_window: int = 0
 
     @property
     def records(self) -> int:
@@ -64,22 +67,31 @@ class MergeResult:
 
 
 def stage(records: DataFrame, scratch: Scratch, arrival: str = "record_id", sparse: Sequence[str] = ()) -> StagedBatch:
-    """Fold typed records and write them to ``scratch``. Records with a false ``is_valid`` are only counted."""
+    """Fold typed records and write them to ``scratch``.
+
+    Two flags are heeded if present: records that are not ``is_valid`` are only counted, and those ``out_of_window`` are
+    staged and counted.
+    """
     if "is_valid" in records.columns:
         # All invalid records fold into one row without a key, which spares a second pass to count them.
         records = records.withColumn(KEY, F.when(F.col("is_valid"), F.col(KEY)))
+    counted = [flag for flag in records.columns if flag == "out_of_window"]
     has_key = F.col(KEY).isNotNull()
+
+    def count(column: str, rows: Column) -> Column:
+        return F.coalesce(F.sum(F.when(rows, F.col(column))), F.lit(0))
+
     saved = scratch.save(
-        fold(records, arrival, sparse),
+        fold(records, arrival, sparse=sparse, counted=counted),
         keys=F.count(KEY),
-        valid=F.sum(F.when(has_key, F.col("record_count"))),
-        invalid=F.sum(F.when(~has_key, F.col("record_count"))),
+        lowest_key=F.min(KEY),
+        highest_key=F.max(KEY),
         months=F.collect_set(F.when(has_key, _month())),
+        valid_records=count("record_count", has_key),
+        invalid_records=count("record_count", ~has_key),
+        **{flag: count(flag, has_key) for flag in counted},
     )
-    found = saved.metrics
-    return StagedBatch(
-        saved.rows.where(has_key), found["keys"], found["valid"] or 0, found["invalid"] or 0, frozenset(found["months"])
-    )
+    return StagedBatch(saved.rows.where(has_key), **saved.metrics)
 
 
 def upsert(
@@ -111,13 +123,15 @@ def upsert(
 
 
 def _match(batch: StagedBatch, stored: DataFrame, scratch: Scratch) -> MergeResult:
-    known = stored.join(sized(batch.rows.select(KEY), batch.keys), KEY, "left_semi")
+    # Invoice numbers rise with time, so the key range of a day's batch rules out most row groups by their statistics.
+    in_range = stored.where(F.col(KEY).between(batch.lowest_key, batch.highest_key))
+    known = in_range.join(sized(batch.rows.select(KEY), batch.keys), KEY, "left_semi")
     matched = scratch.save(known, months=F.collect_set(_month()))
-    return MergeResult(batch, matched.rows, matched.size, batch.months.union(matched.metrics["months"]))
+    return MergeResult(batch, matched.rows, matched.size, frozenset([*batch.months, *matched.metrics["months"]]))
 
 
 def _no_match(batch: StagedBatch, stored: DataFrame) -> MergeResult:
-    return MergeResult(batch, stored.limit(0), 0, batch.months)
+    return MergeResult(batch, stored.limit(0), 0, frozenset(batch.months))
 
 
 def _month() -> Column:

@@ -15,7 +15,7 @@ from caskbook.operators.summary import CATEGORY_SALES, DAILY_SALES
 from caskbook.operators.window import DateWindow
 from caskbook.reports.views import VIEW_QUERIES, replace_view
 from caskbook.schema import FACT_SCHEMA, MARK_SCHEMA
-from caskbook.sources.store import Snapshot, Store, Transaction, no_rows
+from caskbook.sources.store import Snapshot, Store, Transaction
 from caskbook.sources.tables import table_path
 
 FACTS = "invoice_facts"
@@ -70,14 +70,11 @@ class Warehouse(Store):
             self.spark.sql(f"CREATE OR REPLACE VIEW {prefix}.{name} AS {query}")
 
     def facts(self, window: DateWindow | None = None) -> DataFrame:
-        """The fact table, or its rows of a date window. Folders of other months are not even listed."""
-        if window is None:
-            return self._read(FACTS)
-        months = {month.isoformat() for month in window.months()}
-        return self._read(FACTS, months).where(window.holds(F.col("sale_date")))
+        """The fact table as it is now, or its rows of a date window."""
+        return read_facts(self.begin(), window)
 
     def marks(self) -> DataFrame:
-        return self._read(MARKS)
+        return self.begin().read(MARKS)
 
     def mark(self, feed: str = FEED) -> date | None:
         return mark_of(self.marks(), feed)
@@ -92,9 +89,13 @@ class Warehouse(Store):
         with self.begin() as transaction:
             transaction.replace(name, SUMMARIES[name].build(transaction.read(FACTS)))
 
-    def _read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
-        snapshot = self.snapshot()
-        return snapshot.read(name, partitions) if name in snapshot else no_rows(self.spark, _SCHEMAS[name])
+
+def read_facts(snapshot: Snapshot, window: DateWindow | None = None) -> DataFrame:
+    """The fact table of a snapshot, or its rows of a date window. Folders of other months are not even listed."""
+    if window is None:
+        return snapshot.read(FACTS)
+    months = {month.isoformat() for month in window.months()}
+    return snapshot.read(FACTS, months).where(window.holds(F.col("sale_date")))
 
 
 def write_facts(transaction: Transaction, facts: DataFrame, months: Collection[str] | None = None) -> None:

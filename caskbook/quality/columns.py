@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caskbook.functions.conversion import FAULTS, fault_sql, is_blank_sql, possible_faults, typed_sql
+from caskbook.functions.conversion import FAULTS, is_blank_sql, is_faulty_sql, possible_faults, reason_sql, typed_sql
 from caskbook.schema import FACT_COLUMNS, FACT_NAMES
 
 _CENT = Decimal("0.01")
@@ -28,9 +28,10 @@ VALUE_RANGES = {
 
 def constraint_report(raw: DataFrame) -> DataFrame:
     """Per fact column, how many raw records break which of its constraints."""
-    faults = raw.selectExpr(
-        "*", *(f"{fault_sql(column, typed_sql(column))} AS fault_{column.name}" for column in FACT_COLUMNS)
-    )
+    faults = [
+        f"IF({is_faulty_sql(column, typed_sql(column))}, {reason_sql(column)}, NULL) AS fault_{column.name}"
+        for column in FACT_COLUMNS
+    ]
     measures = {
         column.name: {
             "null_or_empty": f"count_if({is_blank_sql(column.raw)})",
@@ -42,7 +43,7 @@ def constraint_report(raw: DataFrame) -> DataFrame:
         }
         for column in FACT_COLUMNS
     }
-    return _row_per_column(faults, measures).withColumn("passed", F.greatest(*FAULTS) == 0)
+    return _row_per_column(raw.selectExpr("*", *faults), measures).withColumn("passed", F.greatest(*FAULTS) == 0)
 
 
 def range_report(facts: DataFrame, ranges: Mapping[str, tuple[int | Decimal, int | Decimal]] = VALUE_RANGES) -> DataFrame:

@@ -31,31 +31,16 @@ def check_table(facts: DataFrame, mark: date | None) -> DataFrame:
 
     ``lookalike_keys`` counts keys that differ from another only in case or outer spaces, which a merge keeps apart.
     """
-    # Keys are shuffled once, by their plain spelling; both distinct counts then follow without another shuffle.
-    spelled = facts.select(plain_spelling(KEY).alias("spelling"), KEY, "sale_date", LOADED_AT).repartition("spelling")
-    spellings = spelled.groupBy("spelling").agg(
-        F.count("*").alias("rows"),
-        F.count_distinct(KEY).alias("keys"),
-        F.count_if(F.isnull("sale_date")).alias("undated"),
-        F.count_if(F.col("sale_date") > date_literal(mark)).alias("after_mark"),
-        F.min("sale_date").alias("first_date"),
-        F.max("sale_date").alias("last_date"),
-        F.max(LOADED_AT).alias("loaded_at"),
-    )
-
-    def count(column: str | Column) -> Column:
-        return F.coalesce(F.sum(column), F.lit(0))
-
-    return spellings.agg(
-        count("rows").alias("row_count"),
-        count("keys").alias("distinct_keys"),
-        count(F.col("rows") - 1).alias("lookalike_keys"),
-        count("undated").alias("undated_rows"),
-        F.min("first_date").alias("first_sale_date"),
-        F.max("last_date").alias("last_sale_date"),
-        F.max("loaded_at").alias("last_loaded_at"),
+    return facts.agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct(KEY).alias("distinct_keys"),
+        (F.count("*") - F.count_distinct(plain_spelling(KEY))).alias("lookalike_keys"),
+        F.count_if(F.isnull("sale_date")).alias("undated_rows"),
+        F.min("sale_date").alias("first_sale_date"),
+        F.max("sale_date").alias("last_sale_date"),
+        F.max(LOADED_AT).alias("last_loaded_at"),
         date_literal(mark).alias("mark"),
-        count("after_mark").alias("rows_after_mark"),
+        F.count_if(F.col("sale_date") > date_literal(mark)).alias("rows_after_mark"),
     )
 
 

@@ -1,16 +1,20 @@
-"""Gates that judge each run's batch before it is merged.
+"""Gates that keep bad data out: they judge each run's batch before its merge, or the merged days before the commit.
 
-A gate returns one row per run: ``run_id``, ``record_count``, and a ``verdict`` of ``loaded`` or the reason for refusal.
+Judging gives one row per run: ``run_id``, ``record_count``, and a ``verdict`` of ``loaded`` or the reason for refusal.
 """
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caskbook.functions.common import ratio
 from caskbook.operators.normalize import convert
+from caskbook.operators.window import DateWindow
 from caskbook.quality.facts import has_too_many_nulls
-from caskbook.quality.volume import daily_rows, is_spike, with_baseline
+from caskbook.quality.volume import BASELINE_DAYS, daily_rows, is_spike, with_baseline
 from caskbook.schema import KEY
 from caskbook.sources.scratch import Scratch
 
@@ -51,5 +55,23 @@ def judge_quality(raw: DataFrame, facts: DataFrame, scratch: Scratch) -> DataFra
     return runs.join(volumes, "run_id", "left").select("run_id", "record_count", verdict.alias("verdict"))
 
 
+def audited_span(window: DateWindow) -> DateWindow:
+    """The days that :func:`audit_days` reads: the window, and the baseline of its first day."""
+    return DateWindow(window.since - timedelta(days=min(BASELINE_DAYS, window.since.toordinal() - 1)), window.until)
+
+
+def audit_days(facts: DataFrame, window: DateWindow) -> DataFrame:
+    """Each day of the window that has rows, with its ``finding``: ``volume``, ``null_rate``, or null if it is sound."""
+    day = F.col("sale_date")
+    days = (
+        facts.where(audited_span(window).holds(day))
+        .groupBy(day)
+        .agg(F.count("*").alias("row_count"), F.count_if(F.isnull("sale_dollars")).alias("null_dollars"))
+    )
+    average = ratio(F.col("baseline_rows"), F.col("baseline_days")).alias("average_rows")
+    finding = F.when(is_spike("row_count"), "volume").when(has_too_many_nulls("null_dollars", "row_count"), "null_rate")
+    return with_baseline(days).where(window.holds(day)).select(*days.columns, average, finding.alias("finding"))
+
+
 def _has_invalid_record() -> Column:
     return ~F.bool_and("is_valid")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caskbook.functions.common import once_sql, quoted_sql
 from caskbook.functions.json_text import has_fractional_member_sql, quote_number_members_sql, strict_json_sql
@@ -31,15 +32,24 @@ def read_landing(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(PAGE_SCHEMA).options(recursiveFileLookup=True, **ENVELOPE_OPTIONS).json(folder)
 
 
-def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Pages kept as one bare JSON array per file: ``page_no`` and ``body``.
+def read_extraction(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw records of one extraction, kept as one bare JSON array per file. An unreadable page fails the job.
 
-    The number comes from the path, which ends like ``page-00007.json`` or ``page_no=7/part-0.txt``.
+    A page's number comes from its path, which ends like ``page-00007.json`` or ``page_no=7/part-0.txt``.
+    ``record_id`` ascends with page and row.
     """
     files = spark.read.option("recursiveFileLookup", True).text(folder, wholetext=True)
-    number = r"regexp_extract(_metadata.file_path, r'/page(?:_no=|-)(\d+)(?:[./][^/]*)?\z', 1)"
-    unnumbered = "raise_error(concat('no page number in ', _metadata.file_path))"
-    return files.selectExpr(f"coalesce(try_cast({number} AS int), {unnumbered}) AS page_no", "value AS body")
+    number = r"try_cast(regexp_extract(_metadata.file_path, r'/page(?:_no=|-)(\d+)(?:[./][^/]*)?\z', 1) AS int)"
+    modified = "unix_seconds(_metadata.file_modification_time)"
+    pages = files.selectExpr(
+        f"coalesce({number}, raise_error(concat('no page number in ', _metadata.file_path))) AS page_no",
+        f"TIMESTAMP_NTZ '1970-01-01' + {modified} * INTERVAL 1 SECOND AS landed_at",
+        "value AS body",
+    )
+    readable = "coalesce(records, raise_error(concat('page ', page_no, ' is not a JSON array of records')))"
+    records = page_records(parse_pages(pages).withColumn("records", F.expr(readable)), "page_no", "landed_at")
+    record_id = "shiftleft(bigint(page_no), 32) + row_no AS record_id"
+    return records.selectExpr(record_id, "bigint(NULL) AS run_id", "landed_at", *RAW_FIELDS)
 
 
 def parse_pages(pages: DataFrame, fields: Sequence[str] | Mapping[str, str] = RAW_FIELDS) -> DataFrame:

@@ -55,6 +55,9 @@ class Scratch:
         return self
 
     def __exit__(self, *_exception) -> None:
+        self.remove()
+
+    def remove(self) -> None:
         self._folder.remove()
 
     def save(self, rows: DataFrame, **metrics: Column) -> Saved:

@@ -20,6 +20,11 @@ def spread(rows: DataFrame, by: str) -> DataFrame:
     return rows.repartition(cores, by) if size < cores * _SPLIT_BYTES // 2 else rows
 
 
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """Raw records from a Parquet file or folder."""
+    return spread(spark.read.schema(RECORD_SCHEMA).parquet(path), "record_id")
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
@@ -31,7 +36,7 @@ def invoice_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw records as they were received; ``record_id`` ascends with arrival."""
-    return spread(spark.read.schema(RECORD_SCHEMA).parquet(table_path(data_dir, "source_records")), "record_id")
+    return read_records(spark, table_path(data_dir, "source_records"))
 
 
 def landed_pages(spark: SparkSession, data_dir: str) -> DataFrame:

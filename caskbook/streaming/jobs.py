@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from caskbook.operators.summary import DAILY_SALES
@@ -46,17 +44,15 @@ def stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each version of an invoice line once, however often retries and overlapping windows deliver it."""
-    return _emitted(spark, data_dir, monitors.first_deliveries)
+    replay, table = Replay(spark), new_folder(spark, "line-versions").path
+    versions = monitors.first_deliveries(replay.records(source_records(spark, data_dir)))
+    replay.run(into_folder(versions, table, replay.checkpoint))
+    return spark.read.schema(versions.schema).parquet(table)
 
 
 def stream_correction_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each landing record that restates the date or dollars of a stored line."""
-    return _emitted(spark, data_dir, lambda raw: monitors.corrections(raw, invoice_facts(spark, data_dir)))
-
-
-def _emitted(spark: SparkSession, data_dir: str, transform: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Append what ``transform`` makes of the stream of raw records to a new table, and return the table."""
-    replay, table = Replay(spark), new_folder(spark, "emitted").path
-    stream = transform(replay.records(source_records(spark, data_dir)))
-    replay.run(into_folder(stream, table, replay.checkpoint))
-    return spark.read.schema(stream.schema).parquet(table)
+    replay, store = Replay(spark), Store.fresh(spark)
+    raw = replay.records(source_records(spark, data_dir))
+    replay.run(monitors.alert_on_corrections(raw, invoice_facts(spark, data_dir), store, replay.checkpoint))
+    return store.read(monitors.CORRECTION_ALERTS)

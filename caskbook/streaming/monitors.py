@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from caskbook.functions.common import MONEY
 from caskbook.functions.conversion import is_blank_sql
+from caskbook.operators.joins import sized
 from caskbook.operators.normalize import convert, valid_records
 from caskbook.quality.facts import has_too_many_nulls
 from caskbook.schema import AMENDABLE, KEY
@@ -15,6 +16,7 @@ from caskbook.sources.scratch import Scratch
 from caskbook.sources.store import Store, Transaction
 from caskbook.streaming.runner import into_store
 
+CORRECTION_ALERTS = "correction_alerts"
 HOURLY_QUALITY = "hourly_quality"
 
 
@@ -23,13 +25,12 @@ def first_deliveries(raw: DataFrame) -> DataFrame:
     return valid_records(raw).select(KEY, *AMENDABLE).dropDuplicates()
 
 
-def corrections(raw: DataFrame, facts: DataFrame) -> DataFrame:
-    """The valid records that give a stored line another date or other dollars."""
+def corrections(records: DataFrame, facts: DataFrame) -> DataFrame:
+    """The typed ``records`` that give a stored line another date or other dollars."""
     stored = facts.selectExpr(KEY, "sale_date AS old_sale_date", "sale_dollars AS old_sale_dollars")
     restated = "NOT (sale_date <=> old_sale_date AND sale_dollars <=> old_sale_dollars)"
     return (
-        valid_records(raw, "record_id")
-        .join(stored, KEY)
+        records.join(stored, KEY)
         .where(restated)
         .selectExpr(
             "record_id",
@@ -43,6 +44,26 @@ def corrections(raw: DataFrame, facts: DataFrame) -> DataFrame:
     )
 
 
+def alert_on_corrections(raw: DataFrame, facts: DataFrame, store: Store, checkpoint: str) -> DataStreamWriter:
+    """Append the :func:`corrections` among the valid records to the table ``correction_alerts``.
+
+    A plain stream-static join would shuffle the fact table for every micro-batch. Here each batch is measured first, and
+    one of ordinary size is broadcast to a scan of three columns.
+    """
+
+    def restating(records: DataFrame) -> DataFrame:
+        return valid_records(records, "record_id").select("record_id", KEY, "sale_date", "sale_dollars")
+
+    with store.begin() as setup:
+        setup.create(CORRECTION_ALERTS, corrections(restating(raw), facts).schema)
+
+    def apply(transaction: Transaction, batch: DataFrame, scratch: Scratch) -> None:
+        arrived = scratch.save(restating(batch))
+        transaction.append(CORRECTION_ALERTS, corrections(sized(arrived.rows, arrived.size), facts))
+
+    return into_store(raw, store, checkpoint, apply)
+
+
 def hourly_quality(raw: DataFrame) -> DataFrame:
     """Counts of flawed records per hour of landing, with an alert on any invalid record or too many null dollars."""
     blank_store, blank_dollars = f"{is_blank_sql('store')} AS no_store", f"{is_blank_sql('sale_dollars')} AS no_dollars"

@@ -8,13 +8,17 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from caskbook.session import build_session
+from caskbook import Warehouse, build_session
+from tests.odd_tables import odd_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
+        # Tests run thousands of tiny queries, for which the optimizing compiler costs more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -26,6 +30,31 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def sample_tables() -> Path:
-    """The folder that holds the sample tables at each of their sizes."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_dir() -> str:
+    """Sample tables of some twenty thousand invoice lines."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path) -> Warehouse:
+    return Warehouse(spark, tmp_path / "warehouse")
+
+
+@pytest.fixture(params=["small", "large"])
+def any_size(request, monkeypatch) -> None:
+    """Run a test twice: as it is, and with limits so low that a few rows take the paths meant for large tables."""
+    if request.param == "large":
+        monkeypatch.setattr("caskbook.operators.joins.BROADCAST_ROWS", 2)
+        monkeypatch.setattr("caskbook.operators.ordered.MIN_CHUNK_ROWS", 5)
+        monkeypatch.setattr("caskbook.operators.itemsets.MAX_BASKET_LINES", 4)
+        monkeypatch.setattr("caskbook.operators.neighbors.DIRECT_PAIRS", 30)
