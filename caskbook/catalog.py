@@ -1,7 +1,7 @@
 """The jobs by name, and plain-SQL statements of what they compute.
 
-A job is a public function of a package's ``jobs`` module. It takes a session and a folder of tables and returns a
-DataFrame.
+A job is a public function of a package's ``jobs`` module, or a drill. It takes a session and a folder of tables and
+returns a DataFrame.
 
 The statements lie in each package's ``sql`` folder, one file per job, in DuckDB's dialect. They are written for clarity
 with no thought of scale, read the five input tables as views, and serve as a second opinion: the tests hold each job
@@ -10,7 +10,6 @@ against its statement. ``{{name}}`` in a file stands for the shared piece ``oper
 
 from __future__ import annotations
 
-import importlib
 import inspect
 import re
 from collections.abc import Callable
@@ -18,17 +17,24 @@ from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caskbook.models import jobs as model_jobs
+from caskbook.plans import drills
+from caskbook.plans import jobs as load_jobs
+from caskbook.quality import jobs as quality_jobs
+from caskbook.reports import jobs as report_jobs
+from caskbook.sources import jobs as input_jobs
+from caskbook.streaming import jobs as stream_jobs
+
 Job = Callable[[SparkSession, str], DataFrame]
 
-_PACKAGES = ("plans", "sources", "quality", "reports", "streaming", "models")
+_JOB_MODULES = (load_jobs, drills, input_jobs, quality_jobs, report_jobs, stream_jobs, model_jobs)
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every job, in order of package and definition."""
-    modules = [importlib.import_module(f"caskbook.{package}.jobs") for package in _PACKAGES]
+    """Every job, in order of module and definition."""
     return {
         name: member
-        for module in modules
+        for module in _JOB_MODULES
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }

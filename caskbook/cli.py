@@ -1,6 +1,7 @@
 """The command line: load a warehouse, ask where it stands, query it, or run a job over a folder of tables.
 
-This is the only module that reads the clock. A refused load ends with exit code 1, which is a scheduler's cue to alert.
+This is the only module that reads the clock or the environment. Secrets come from the latter, to keep them out of the
+process list: ``CASKBOOK_API_TOKEN`` for the source, and ``CASKBOOK_ALERT_URL`` for a webhook that is told of failures.
 """
 
 from __future__ import annotations
@@ -8,82 +9,114 @@ from __future__ import annotations
 import argparse
 import json
 import logging
+import os
 from collections.abc import Sequence
 from dataclasses import asdict, fields
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caskbook.alerts import post_alert
 from caskbook.catalog import all_jobs
 from caskbook.defaults import FEED
-from caskbook.plans.load import LoadError, LoadRequest, load_history, run_load
+from caskbook.plans.load import LoadError, LoadRequest, load_from_api, load_history, run_load
+from caskbook.plans.repair import repair
 from caskbook.plans.schedule import warehouse_status
 from caskbook.plans.warehouse import Warehouse
 from caskbook.session import build_session
+from caskbook.sources.api import PagedApi
 from caskbook.sources.pages import read_extraction
 from caskbook.sources.store import ConcurrentWriteError
 from caskbook.sources.tables import read_records
+from caskbook.streaming.loads import merge_records
+from caskbook.streaming.runner import record_stream, start
 
 log = logging.getLogger(__name__)
 
+_DATE = {"type": date.fromisoformat, "metavar": "DATE"}
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command and return its exit code."""
+    """Run one command and return its exit code: 1 if a load was refused. Other errors are raised after the alert."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s [%(levelname)s] %(message)s")
     logging.getLogger("caskbook").setLevel(logging.INFO)
     try:
-        result = args.command(spark or build_session(), args)
-    except (LoadError, ConcurrentWriteError) as error:
+        args.command(spark or build_session(), args)
+    except Exception as error:
+        if webhook_url := os.environ.get("CASKBOOK_ALERT_URL"):
+            post_alert(webhook_url, f"caskbook {args.command_name} failed: {error}")
+        if not isinstance(error, LoadError | ConcurrentWriteError):
+            raise
         log.error("%s", error)
         return 1
-    if result is not None and args.output:
-        result.write.save(args.output, args.format, header=True)
-    elif result is not None:
-        result.show(args.rows, truncate=False)
     return 0
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a window of raw records into a warehouse and print the run's summary."""
     warehouse = Warehouse(spark, args.warehouse)
-    raw = read_extraction(spark, args.pages) if args.pages else read_records(spark, args.records)
     request = LoadRequest(**{field.name: getattr(args, field.name) for field in fields(LoadRequest)})
-    summary = run_load(warehouse, raw, request)
+    if args.url:
+        summary = load_from_api(warehouse, PagedApi(args.url, os.environ.get("CASKBOOK_API_TOKEN")), request)
+    else:
+        raw = read_extraction(spark, args.pages) if args.pages else read_records(spark, args.records)
+        summary = run_load(warehouse, raw, request)
     if args.publish:
         warehouse.publish(args.publish)
     print(json.dumps(asdict(summary), default=str))
 
 
-def _status(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the corrections that are dated behind the mark, and show how they restate each day."""
+    restated = repair(Warehouse(spark, args.warehouse), read_records(spark, args.records), args.run_at, args.feed)
+    _deliver(restated.orderBy("sale_date"), args)
+
+
+def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge raw records into a warehouse as they land in a folder."""
+    writer = merge_records(record_stream(spark, args.landing), Warehouse(spark, args.warehouse), args.checkpoint)
+    trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
+    start(spark, writer.trigger(**trigger)).awaitTermination()
+
+
+def _status(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show each feed's mark and the window of its next run, without changing anything."""
-    return warehouse_status(Warehouse(spark, args.warehouse), args.today, args.feed)
+    _deliver(warehouse_status(Warehouse(spark, args.warehouse), args.today, args.feed), args)
 
 
-def _history(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _history(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the runs that have changed a warehouse, newest first."""
-    return load_history(Warehouse(spark, args.warehouse)).orderBy("version", ascending=False)
+    _deliver(load_history(Warehouse(spark, args.warehouse)).orderBy("version", ascending=False), args)
 
 
-def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Query v_invoice_facts, v_load_marks, v_daily_sales and v_top_categories."""
     Warehouse(spark, args.warehouse).replace_views()
-    return spark.sql(args.query)
+    _deliver(spark.sql(args.query), args)
 
 
-def _job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _job(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a check, report, model or trial load over a folder of tables."""
-    return all_jobs()[args.name](spark, args.data_dir)
+    _deliver(all_jobs()[args.name](spark, args.data_dir), args)
+
+
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.output:
+        result.write.save(args.output, args.format, header=True)
+    else:
+        result.show(args.rows, truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
-    now, day = datetime.now(UTC), {"type": date.fromisoformat, "metavar": "DATE"}
+    now = datetime.now(UTC)
     parser = argparse.ArgumentParser("caskbook", description="Load and analyse wholesale invoice lines on Spark.")
-    commands = parser.add_subparsers(required=True)
+    commands = parser.add_subparsers(dest="command_name", required=True)
 
-    stored = argparse.ArgumentParser(add_help=False)
+    stored, timed, shown = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     stored.add_argument("warehouse", help="the warehouse's folder")
-    shown = argparse.ArgumentParser(add_help=False)
+    timed.add_argument("--feed", default=FEED, help="whose mark to use")
+    timed.add_argument("--run-at", type=datetime.fromisoformat, default=now, metavar="TIME", help="default: now")
     shown.add_argument("--output", metavar="FOLDER", help="write the whole result to this new folder")
     shown.add_argument("--format", default="parquet", help="its file format (default: parquet)")
     shown.add_argument("--rows", type=int, default=50, help="rows to print if there is no output folder")
@@ -94,27 +127,37 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    load = add(_load, stored)
-    source = load.add_mutually_exclusive_group(required=True)
-    source.add_argument("--records", metavar="PATH", help="raw records in Parquet")
-    source.add_argument("--pages", metavar="FOLDER", help="numbered JSON pages, one per file")
-    load.add_argument("--since", **day, help="first day to load (default: the day after the mark)")
-    load.add_argument("--until", **day, help="last day to load (default: yesterday)")
-    load.add_argument("--feed", default=FEED, help="whose mark to read and set")
-    load.add_argument("--run-at", type=datetime.fromisoformat, default=now, metavar="TIME", help="default: now, in UTC")
-    load.add_argument("--overlap-days", type=int, default=0, metavar="N", help="read N loaded days again")
-    load.add_argument("--quarantine", action="store_true", help="set invalid records aside instead of failing")
-    load.add_argument("--audit", action="store_true", help="fail on a day with a spike or too many null dollars")
-    load.add_argument("--forward-only", action="store_true", help="never move the mark back")
-    load.add_argument("--prefiltered", action="store_true", help="also load records dated outside the window")
-    load.add_argument("--publish", metavar="NAMESPACE", help="afterwards, replace the views in this catalog namespace")
+    _add_load_options(add(_load, stored, timed))
+    add(_repair, stored, timed, shown).add_argument("records", help="all raw records, in Parquet")
+
+    watch = add(_watch, stored)
+    watch.add_argument("landing", help="the folder in which raw records land, in Parquet")
+    watch.add_argument("checkpoint", help="the folder in which the stream notes its progress")
+    watch.add_argument("--every", metavar="INTERVAL", help="keep running, such as every '5 minutes' (default: once)")
 
     status = add(_status, stored, shown)
     status.add_argument("--feed", default=FEED, help="a feed to list even if it has never run")
-    status.add_argument("--today", **day, default=now.date(), help="default: today, in UTC")
+    status.add_argument("--today", **_DATE, default=now.date(), help="default: today, in UTC")
+
     add(_history, stored, shown)
     add(_sql, stored, shown).add_argument("query")
+
     job = add(_job, shown)
     job.add_argument("name", choices=all_jobs(), metavar="name", help="one of: %(choices)s")
     job.add_argument("data_dir", help="the folder of tables")
     return parser
+
+
+def _add_load_options(load: argparse.ArgumentParser) -> None:
+    source = load.add_mutually_exclusive_group(required=True)
+    source.add_argument("--url", help="the source's endpoint")
+    source.add_argument("--records", metavar="PATH", help="raw records in Parquet")
+    source.add_argument("--pages", metavar="FOLDER", help="numbered JSON pages, one per file")
+    load.add_argument("--since", **_DATE, help="first day to load (default: the day after the mark)")
+    load.add_argument("--until", **_DATE, help="last day to load (default: yesterday)")
+    load.add_argument("--overlap-days", type=int, default=0, metavar="N", help="read N loaded days again")
+    load.add_argument("--quarantine", action="store_true", help="set invalid records aside instead of failing")
+    load.add_argument("--audit", action="store_true", help="fail on a day with a spike or too many null dollars")
+    load.add_argument("--forward-only", action="store_true", help="never move the mark back")
+    load.add_argument("--prefiltered", action="store_true", help="also load records dated outside the window")
+    load.add_argument("--publish", metavar="NAMESPACE", help="afterwards, replace the views in this catalog namespace")

@@ -15,7 +15,8 @@ _POINT = r"\APOINT \((-?\d+(?:\.\d+)?) (-?\d+(?:\.\d+)?)\)\z"
 
 def point_coordinates(location: str) -> dict[str, Column]:
     """``lon`` and ``lat`` of text that is exactly ``POINT (lon lat)`` in plain decimals; null for any other text."""
-    return {name: F.regexp_extract(location, _POINT, group).try_cast("double") for name, group in [("lon", 1), ("lat", 2)]}
+    lon, lat = (F.regexp_extract(location, _POINT, group).try_cast("double") for group in (1, 2))
+    return {"lon": lon, "lat": lat}
 
 
 def is_on_earth() -> Column:

@@ -1 +1 @@
-"""Estimates rather than exact answers: sketches and samples, forecasts, and what can be learned about stores and items."""
+"""Estimates rather than exact answers: sketches, samples, forecasts, and models of stores and items."""

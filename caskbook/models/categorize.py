@@ -20,7 +20,7 @@ _SMOOTHING = 0.1
 def describe_items(facts: DataFrame, train_before: date) -> DataFrame:
     """Each described item with its most frequent description and category, and its role.
 
-    An item without a category is ``unlabeled``; one that was sold before ``train_before`` is ``train``, any other ``test``.
+    An item without a category is ``unlabeled``, one sold before ``train_before`` is ``train``, and any other ``test``.
     """
     values = facts.where("item_number IS NOT NULL").groupBy("item_number", "item_description", "category")
     values = values.agg(F.count("*").alias("lines"), F.min("sale_date").alias("first_sold"))
@@ -31,7 +31,8 @@ def describe_items(facts: DataFrame, train_before: date) -> DataFrame:
     )
 
     def most_frequent(field: str) -> Column:
-        return F.min(F.when((F.col("field") == field) & F.col("value").isNotNull(), F.struct("rarity", "value")))["value"]
+        is_candidate = (F.col("field") == field) & F.col("value").isNotNull()
+        return F.min(F.when(is_candidate, F.struct("rarity", "value")))["value"]
 
     is_early = F.min("first_sold") < date_literal(train_before)
     role = F.when(most_frequent("category").isNull(), "unlabeled").when(is_early, "train").otherwise("test")
@@ -44,7 +45,7 @@ def describe_items(facts: DataFrame, train_before: date) -> DataFrame:
 
 
 def predict_categories(facts: DataFrame, train_before: date) -> DataFrame:
-    """:func:`describe_items` plus ``predicted_category``; the commonest category if no word of a description is known."""
+    """:func:`describe_items` plus ``predicted_category``, which is the commonest one if no word is known."""
     items = materialize(describe_items(facts, train_before)).rows
     train = items.where("item_role = 'train'").withColumnRenamed("known_category", "category")
     word_counts = train.select("category", F.explode(_words()).alias("word")).groupBy("word", "category").count()
@@ -62,7 +63,8 @@ def predict_categories(facts: DataFrame, train_before: date) -> DataFrame:
         .join(categories, "category")
     )
     cost = F.col("length") * F.log(F.col("words") + _SMOOTHING * vocabulary) - F.log("items") - F.col("evidence")
-    best = matches.withColumn("cost", cost).groupBy("item_number").agg(F.min(F.struct("cost", "category")).alias("best"))
+    cheapest = F.min(F.struct("cost", "category")).alias("best")
+    best = matches.withColumn("cost", cost).groupBy("item_number").agg(cheapest)
     predicted = F.coalesce("best.category", commonest).alias("predicted_category")
     return items.join(best, "item_number", "left").select(*items.columns, predicted)
 

@@ -12,7 +12,8 @@ def category_elasticities(facts: DataFrame) -> DataFrame:
     That regression needs nothing of an item but its variance and covariance, which one aggregate gives; no row is
     joined to its item's means. Items that never changed price are left out of both sums, as they only add float noise.
     """
-    lines = facts.where("category IS NOT NULL AND item_number IS NOT NULL AND bottles_sold > 0 AND state_bottle_retail > 0")
+    sold = facts.where("bottles_sold > 0 AND state_bottle_retail > 0")
+    lines = sold.where("category IS NOT NULL AND item_number IS NOT NULL")
     price, bottles = F.log("state_bottle_retail"), F.log("bottles_sold")
     items = lines.groupBy("category", "item_number").agg(
         F.count("*").alias("lines"),

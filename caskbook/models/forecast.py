@@ -36,9 +36,7 @@ def fit_calendar(days: DataFrame, training: DateWindow, horizon: date) -> DataFr
     Returns those later days with ``volume`` (0 if absent), ``expected``, and ``dispersion``: the variance per unit of
     expected volume. Volumes after the training window are passed through and take no part in the fit.
     """
-    first = date_literal(training.since)
-    dates = days.sparkSession.range(0, (horizon - training.since).days + 1, numPartitions=1)
-    calendar = dates.select(F.date_add(first, F.col("id").cast("int")).alias("sale_date"))
+    calendar = DateWindow(training.since, horizon).days(days.sparkSession, "sale_date")
     known = calendar.join(days, "sale_date", "left").fillna(0, "volume")
 
     day, seen, typical, usual = F.col("sale_date"), F.col("seen"), F.col("typical"), F.col("usual")

@@ -32,13 +32,14 @@ def approx_sale_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stores, items, vendors and categories that each hold a hundredth or more of the raw records."""
-    return sketches.heavy_values(source_records(spark, data_dir), ["store", "itemno", "vendor_no", "category"])
+    raw = source_records(spark, data_dir, for_parsing=False)
+    return sketches.heavy_values(raw, ["store", "itemno", "vendor_no", "category"])
 
 
 def approx_known_keys(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Which incoming keys are certainly new, judged only by the written table ``key_filter``."""
     written = (store or Store.fresh(spark)).write(key_filter=build_key_filter(invoice_facts(spark, data_dir), KEY))
-    keyed = source_records(spark, data_dir).where(is_filled(RAW_KEY))
+    keyed = source_records(spark, data_dir, for_parsing=False).where(is_filled(RAW_KEY))
     incoming = keyed.groupBy(RAW_KEY).agg(F.count("*").alias("record_count"))
     return probe_key_filter(written.read("key_filter"), incoming, RAW_KEY)
 

@@ -21,14 +21,16 @@ def build_key_filter(rows: DataFrame, key: str) -> DataFrame:
     """The filter of a column of keys. Every row repeats the number of ``blocks``, which Parquet stores only once."""
     blocks = rows.count() // KEYS_PER_BLOCK + 1
     words = [F.bit_or(word).alias(word) for word in _WORDS]
-    return rows.select(*_bits(key, blocks)).groupBy("block").agg(*words).withColumn("blocks", F.lit(blocks).cast("bigint"))
+    key_filter = rows.select(*_bits(key, blocks)).groupBy("block").agg(*words)
+    return key_filter.withColumn("blocks", F.lit(blocks).cast("bigint"))
 
 
 def probe_key_filter(key_filter: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """Add ``maybe_stored`` to ``rows``. Where it is false, the key is certainly not among those of the filter."""
     header = key_filter.select("blocks").first()
     probes = rows.select("*", F.struct(*_bits(key, header.blocks if header else 1)).alias("_probe"))
-    joined = probes.join(key_filter.select("block", F.struct(*_WORDS).alias("_set")), F.expr("_probe.block = block"), "left")
+    blocks = key_filter.select("block", F.struct(*_WORDS).alias("_set"))
+    joined = probes.join(blocks, F.expr("_probe.block = block"), "left")
     all_set = functools.reduce(operator.and_, (F.expr(f"_probe.{word} & ~_set.{word} = 0") for word in _WORDS))
     return joined.select(*rows.columns, F.coalesce(all_set, F.lit(False)).alias("maybe_stored"))
 

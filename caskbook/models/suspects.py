@@ -61,8 +61,9 @@ def score_lines(raw: DataFrame, facts: DataFrame) -> DataFrame:
         for reason, score in _deviations(overall).items()
     ]
     shown = ["record_id", KEY, "sale_date", "store_number", "item_number", "bottles_sold", "sale_dollars"]
-    scored = materialize(lines.select(*shown, F.greatest(*findings).alias("worst"))).rows
-    scored = scored.selectExpr(*shown, "worst.score", "IF(worst.score > 0, worst.reason, NULL) AS reason", "-worst.score AS descending")
+    scored = materialize(lines.select(*shown, F.greatest(*findings).alias("worst"))).rows.selectExpr(
+        *shown, "worst.score", "IF(worst.score > 0, worst.reason, NULL) AS reason", "-worst.score AS descending"
+    )
     ranking = OrderedGroups(scored, keys=[], order=["descending", "record_id"])
     return ranking.number(scored, "suspect_rank").drop("descending")
 

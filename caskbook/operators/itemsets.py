@@ -1,12 +1,13 @@
 """Exact counts of the item sets that many baskets share.
 
-Sets grow one item at a time, and only by items that keep them frequent (Agrawal and Srikant, "Fast Algorithms for Mining
-Association Rules", 1994). Ordinary baskets are held as short sorted arrays and grow their own sets. A wide basket is
-never gathered and its subsets are never listed: candidate sets are looked up in it, line by line.
+Sets grow one item at a time, and only by items that keep them frequent (Agrawal and Srikant, "Fast Algorithms for
+Mining Association Rules", 1994). Ordinary baskets are held as short sorted arrays and grow their own sets. A wide
+basket is never gathered and its subsets are never listed: candidate sets are looked up in it, line by line.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, Window
@@ -17,6 +18,7 @@ from caskbook.sources.scratch import Saved, Scratch
 
 # A basket with more lines than this is wide.
 MAX_BASKET_LINES = 512
+_BASKETS_PER_TASK = 1_000_000
 
 
 def item_columns(size: int) -> list[str]:
@@ -24,66 +26,89 @@ def item_columns(size: int) -> list[str]:
 
 
 class Baskets:
-    """The baskets that ``lines`` (``basket``, ``item``; neither null, repeats allowed) make up."""
+    """The ``count`` baskets that ``lines`` (``basket``, ``item``; neither null, repeats allowed) make up."""
 
     def __init__(self, lines: DataFrame):
-        self._scratch = scratch = Scratch(lines.sparkSession)
-        sizes = lines.groupBy("basket").agg(F.count("*").alias("lines"))
-        wide = scratch.save(sizes.where(F.col("lines") > MAX_BASKET_LINES))
-        self._wide: Saved | None = None
-        if wide.size:
-            marked = lookup(lines, wide.rows, "basket", size=wide.size, weight="lines", spread="item")
-            self._wide = scratch.save(marked.where("lines IS NOT NULL").distinct())
-            lines = marked.where("lines IS NULL")
-        ordinary = scratch.save(lines.groupBy("basket").agg(F.sort_array(F.collect_set("item")).alias("tail")).drop("basket"))
-        self._ordinary = ordinary.rows
-        self.count = ordinary.size + wide.size
+        self._lines, self._scratch = lines, Scratch(lines.sparkSession)
+        is_wide = F.col("lines") > MAX_BASKET_LINES
+        sizes = self._scratch.save(lines.groupBy("basket").agg(F.count("*").alias("lines")), wide=F.count_if(is_wide))
+        self._wide_baskets, self._wide_count = sizes.rows.where(is_wide), sizes.metrics["wide"]
+        self.count = sizes.size
 
     def frequent_sets(self, min_baskets: int) -> Iterator[Saved]:
         """For size 1, 2 and so on, the sets in at least ``min_baskets`` baskets: ``item_1`` ... ascending, ``baskets``.
 
         Each size is computed when it is asked for.
         """
-        # A row of ``growing`` is a frequent set found in a basket, and the ``tail`` of later items that may extend it.
-        growing, frequent, size = self._ordinary, None, 1
-        while True:
-            names = item_columns(size)
-            counts = growing.select(*names[:-1], F.explode("tail").alias(names[-1])).groupBy(*names).count()
-            if self._wide:
-                counts = self._with_wide_baskets(counts, frequent, names, min_baskets)
+        # A row of ``found`` is a set that a basket holds, with the basket's ``items`` and the ``position`` of its last.
+        arrays, wide_lines = self._split(self._without_rare_items(min_baskets))
+        found, frequent = arrays.withColumn("position", F.lit(0)), None
+        for names in map(item_columns, itertools.count(1)):
+            found = _extend(found, names)
+            candidates = _among(found, frequent, names[1:]) if len(names) > 2 else found
+            counts = candidates.groupBy(*names).count()
+            if wide_lines:
+                counts = self._add_wide_baskets(counts, wide_lines, frequent, min_baskets)
             frequent = self._scratch.save(counts.where(F.col("count") >= min_baskets).toDF(*names, "baskets"))
             yield frequent
-            growing, size = _grow(growing, frequent, names), size + 1
+            if len(names) > 1:
+                found = _among(found, frequent, names)
+
+    def _without_rare_items(self, min_baskets: int) -> DataFrame:
+        """The lines, less those of items that have too few lines to be part of any frequent set."""
+        common = self._scratch.save(self._lines.groupBy("item").count().where(F.col("count") >= min_baskets))
+        counted = lookup(self._lines, common.rows, "item", size=common.size, weight="count", spread="basket")
+        return counted.where("count IS NOT NULL").drop("count")
+
+    def _split(self, lines: DataFrame) -> tuple[DataFrame, Saved | None]:
+        """The ordinary baskets, each as a sorted array ``items``, and the distinct lines of the wide ones, if any."""
+        wide_lines = None
+        if self._wide_count:
+            marked = lookup(lines, self._wide_baskets, "basket", size=self._wide_count, weight="lines", spread="item")
+            wide_lines = self._scratch.save(marked.where("lines IS NOT NULL").distinct())
+            lines = marked.where("lines IS NULL")
+        # The work on a basket is far larger than its bytes, so the number of tasks is not left to their size.
+        tasks = max(lines.sparkSession.sparkContext.defaultParallelism, self.count // _BASKETS_PER_TASK)
+        items = F.sort_array(F.collect_set("item")).alias("items")
+        arrays = lines.repartition(tasks, "basket").groupBy("basket").agg(items).drop("basket")
+        return self._scratch.save(arrays).rows, wide_lines
 
-    def _with_wide_baskets(self, counts: DataFrame, smaller: Saved | None, names: list[str], min_baskets: int) -> DataFrame:
+    def _add_wide_baskets(self, counts: DataFrame, wide: Saved, smaller: Saved | None, min_baskets: int) -> DataFrame:
         """Add the wide baskets to the counts of all sets that may be frequent."""
-        lines = self._wide.rows.select("basket", "item")
+        names, lines = counts.columns[:-1], wide.rows.select("basket", "item")
         if len(names) == 1:
             found = lines.toDF("basket", *names)
         else:
             if len(names) == 2:
                 counts = self._scratch.save(counts).rows
-                candidates = counts.select(*names).union(_pairs_of_wide_baskets(self._wide.rows, min_baskets)).distinct()
+                candidates = counts.select(*names).union(_pairs_of_wide_baskets(wide.rows, min_baskets)).distinct()
             else:
-                sets = smaller.rows.drop("baskets")
-                candidates = sets.toDF(*names[:-1]).join(sets.toDF(*names[1:]), names[1:-1])
-                candidates = candidates.join(sets.toDF(names[0], *names[2:]), [names[0], *names[2:]], "left_semi")
-            found = candidates.join(sized(lines.toDF("basket", names[0]), self._wide.size), names[0])
+                candidates = _supersets(smaller.rows.drop("baskets"), names)
+            found = candidates.join(sized(lines.toDF("basket", names[0]), wide.size), names[0])
             for name in names[1:]:
-                found = found.join(sized(lines.toDF("basket", name), self._wide.size), ["basket", name], "left_semi")
+                found = found.join(sized(lines.toDF("basket", name), wide.size), ["basket", name], "left_semi")
         both = counts.unionByName(found.select(*names, F.lit(1).alias("count")))
         return both.groupBy(*names).agg(F.sum("count").alias("count"))
 
 
-def _grow(growing: DataFrame, frequent: Saved, names: list[str]) -> DataFrame:
-    """Move each tail item that gives a frequent set into the set; the later ones of that kind are its new tail."""
+def _extend(found: DataFrame, names: list[str]) -> DataFrame:
+    """Each set with each later item of its basket."""
     *prefix, last = names
-    if prefix:
-        extensions = frequent.rows.groupBy(*prefix).agg(F.collect_list(last).alias("extensions"))
-        growing = growing.join(sized(extensions, frequent.size), prefix)
-        growing = growing.select(*prefix, F.array_intersect("tail", "extensions").alias("tail"))
-    extended = growing.select(*prefix, "tail", F.posexplode("tail").alias("position", last))
-    return extended.where("position + 1 < size(tail)").selectExpr(*names, "slice(tail, position + 2, size(tail)) AS tail")
+    later = "explode(sequence(position + 1, size(items))) AS position"
+    extended = found.where("position < size(items)").selectExpr(*prefix, "items", later)
+    return extended.withColumn(last, F.element_at("items", F.col("position")))
+
+
+def _among(found: DataFrame, frequent: Saved, names: list[str]) -> DataFrame:
+    """The rows whose columns ``names`` make up one of the frequent sets."""
+    return found.join(sized(frequent.rows.drop("baskets").toDF(*names), frequent.size), names, "left_semi")
+
+
+def _supersets(sets: DataFrame, names: list[str]) -> DataFrame:
+    """The sets of one more item that are among ``sets`` without their first, their second and their last item."""
+    overlapping = sets.toDF(*names[:-1]).join(sets.toDF(*names[1:]), names[1:-1])
+    without_second = [names[0], *names[2:]]
+    return overlapping.join(sets.toDF(*without_second), without_second, "left_semi")
 
 
 def _pairs_of_wide_baskets(lines: DataFrame, min_baskets: int) -> DataFrame:

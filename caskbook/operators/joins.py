@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caskbook.session import shuffle_partitions
+
 # Rows here are keys with a few short columns, so this keeps a broadcast to some tens of megabytes.
 BROADCAST_ROWS = 200_000
 
@@ -17,6 +19,20 @@ def sized(rows: DataFrame, size: int) -> DataFrame:
     return F.broadcast(rows) if size <= BROADCAST_ROWS else rows.hint("merge")
 
 
+def probe(table: DataFrame, rows: DataFrame, key: str, *, size: int, spread: str) -> DataFrame:
+    """Inner-join a ``table`` of any size, with one row per ``key``, to ``size`` written ``rows`` that may repeat it.
+
+    Few rows are broadcast, so the table is only scanned. Many are salted by ``spread``, any column of many values, and
+    each table row is copied once for each salt that its key has.
+    """
+    if size <= BROADCAST_ROWS:
+        return table.join(F.broadcast(rows), key)
+
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread), F.lit(shuffle_partitions(rows.sparkSession))))
+    copies = table.join(salted.select(key, "_salt").distinct().hint("merge"), key)
+    return copies.join(salted.hint("merge"), [key, "_salt"]).drop("_salt")
+
+
 def lookup(rows: DataFrame, table: DataFrame, key: str, *, size: int, weight: str, spread: str | Column) -> DataFrame:
     """Left-join ``rows`` to a written ``table`` of ``size`` rows with at most one row per ``key``.
 

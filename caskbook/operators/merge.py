@@ -23,7 +23,7 @@ def fold(
     Kept columns come from the first record; amendable ones, and ``_loaded_at`` if present, from the last. Columns in
     ``sparse`` take their last value that is not null, and the flags in ``counted`` become counts. ``first_arrival``,
     ``last_arrival`` and ``record_count`` are added. This is an aggregate, not a window, so a key that is delivered very
-    often shrinks before the shuffle.
+    often shrinks before the shuffle. A record without a key stays a row of its own.
     """
     stamp = [LOADED_AT] if LOADED_AT in records.columns else []
     extras = {
@@ -37,7 +37,7 @@ def fold(
     # Aggregating text means sorting. A hash in front spares comparing keys, which all begin alike, and structs that are
     # packed beforehand are copied as one block. Together they halve the cost.
     packed = records.selectExpr(
-        f"xxhash64({KEY}) AS _hash",
+        f"IF({KEY} IS NULL, xxhash64({arrival}), xxhash64({KEY})) AS _hash",
         KEY,
         f"{arrival} AS _arrival",
         f"{struct_sql(KEPT)} AS _kept",
@@ -60,15 +60,15 @@ def merge(
     stored: DataFrame,
     batch: DataFrame,
     *,
-    batch_size: int,
     known_keys: DataFrame,
+    known_count: int,
     updates: Mapping[str, str] = AMEND,
 ) -> DataFrame:
-    """The ``stored`` rows after merging a ``batch`` of ``batch_size`` rows, one per key, into them.
+    """The ``stored`` rows after merging a ``batch`` of one row per key into them.
 
-    ``known_keys`` are the batch's keys that are stored. With them the merge is a left join and an anti join instead of
-    a full outer join, so that a small batch is broadcast and the stored rows are not shuffled at all. Stored columns
-    that the batch lacks are null in new rows.
+    ``known_keys`` are the ``known_count`` keys of the batch that are stored. They split the batch into amendments and
+    new rows, which takes the place of a full outer join: however large the batch, the stored rows are not shuffled as
+    long as the amendments are few. Stored columns that the batch lacks are null in new rows.
     """
 
     def value(name: str) -> str:
@@ -77,9 +77,9 @@ def merge(
             return f"stored.{column}"
         return f"IF(batch.{KEY} IS NOT NULL AND ({updates[name]}), batch.{column}, stored.{column}) AS {column}"
 
-    on_key = F.expr(f"stored.{KEY} = batch.{KEY}")
-    paired = stored.alias("stored").join(sized(batch, batch_size).alias("batch"), on_key, "left")
+    known = sized(known_keys.select(KEY), known_count)
+    rows = batch.selectExpr(*(quoted_sql(name) for name in batch.columns if name in stored.columns))
+    amendments = sized(rows.join(known, KEY, "left_semi"), known_count)
+    paired = stored.alias("stored").join(amendments.alias("batch"), F.expr(f"stored.{KEY} = batch.{KEY}"), "left")
     amended = paired.selectExpr(*map(value, stored.columns))
-    shared = [quoted_sql(name) for name in batch.columns if name in stored.columns]
-    inserted = batch.selectExpr(*shared).join(sized(known_keys.select(KEY), batch_size), KEY, "left_anti")
-    return amended.unionByName(inserted, allowMissingColumns=True)
+    return amended.unionByName(rows.join(known, KEY, "left_anti"), allowMissingColumns=True)

@@ -43,8 +43,9 @@ def nearest_neighbors(points: DataFrame, count: int, radius_km: float) -> DataFr
     placed = points.select("id", F.struct("lon", "lat").alias("site"))
 
     # Of the points on one spot, only those with the smallest ids can be anyone's nearest.
-    first_ids = placed.withColumn("nth", F.row_number().over(Window.partitionBy("site").orderBy("id")))
-    targets = scratch.save(first_ids.where(F.col("nth") <= wanted).select("*", "site.*").withColumns(space_coordinates()))
+    by_id = Window.partitionBy("site").orderBy("id")
+    first_ids = placed.withColumn("nth", F.row_number().over(by_id)).where(F.col("nth") <= wanted)
+    targets = scratch.save(first_ids.select("*", "site.*").withColumns(space_coordinates()))
     balls = _search_balls(targets.rows, count, radius_km).where("nth = 1")
     searches = scratch.save(balls, levels=F.collect_set("level"))
 
@@ -89,7 +90,7 @@ def _search_balls(targets: DataFrame, count: int, radius_km: float) -> DataFrame
             bits = bits.bitwiseOR(F.shiftleft(bits, shift)).bitwiseAND(mask)
         code = code + F.shiftleft(bits, offset)
     on_curve = targets.withColumn("z_order", code)
-    curve = OrderedGroups(on_curve, keys=[], order=["z_order", "lon", "lat", "id"]).chunk_window()
+    on_curve, curve = OrderedGroups(on_curve, keys=[], order=["z_order", "lon", "lat", "id"]).in_chunks(on_curve)
 
     # The nearest of these is the point itself.
     beside = on_curve.withColumn("beside", F.collect_list("site").over(curve.rowsBetween(-2 * count, 2 * count)))
@@ -102,9 +103,9 @@ def _search_balls(targets: DataFrame, count: int, radius_km: float) -> DataFrame
 def proximity_graph(points: DataFrame, radius_km: float) -> tuple[DataFrame, DataFrame]:
     """A small graph with the same components as the graph of all ``points`` (``lon``, ``lat``) within the radius.
 
-    Returns the points with a ``cell`` each, and edges ``a``, ``b`` between cells. A cell is so small that all its points
-    are neighbours; two cells are joined if any of their points are. Where that would take many comparisons, both are
-    split, and only parts whose bounding boxes come close enough are looked at further.
+    Returns the points with a ``cell`` each, and edges ``a``, ``b`` between cells. A cell is so small that all its
+    points are neighbours; two cells are joined if any of their points are. Where that would take many comparisons, both
+    are split, and only parts whose bounding boxes come close enough are looked at further.
     """
     scratch, side = Scratch(points.sparkSession), (chord_km(radius_km) - _SLACK_KM) / 3**0.5
     celled = points.withColumns(space_coordinates()).withColumn("cell", F.expr(cell_sql(f"{side!r}D")))

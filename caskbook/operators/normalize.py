@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from caskbook.functions.common import once_sql
+from caskbook.functions.common import once_sql, struct_sql
 from caskbook.functions.conversion import is_faulty_sql, possible_faults, reason_sql, typed_sql
-from caskbook.schema import FACT_COLUMNS, FactColumn
+from caskbook.schema import FACT_COLUMNS, KEY, FactColumn
 
 _CHECKED = [column for column in FACT_COLUMNS if possible_faults(column)]
 _CONVERTED = [column for column in FACT_COLUMNS if typed_sql(column) != column.raw]
@@ -23,9 +24,11 @@ def valid_records(raw: DataFrame, *carried: str) -> DataFrame:
     return convert(raw, *carried).where("is_valid").drop("is_valid")
 
 
-def with_validity(raw: DataFrame) -> DataFrame:
-    """The records unchanged, plus ``is_valid``."""
-    return _with_typed(raw).selectExpr(*raw.columns, f"{once_sql(_is_valid())} AS is_valid")
+def convert_or_reject(raw: DataFrame, *carried: str) -> DataFrame:
+    """Like :func:`valid_records`, but an invalid record stays: without a key, and whole in the struct ``rejected``."""
+    converted, is_valid = convert(raw, *carried, f"{struct_sql(raw.columns)} AS rejected"), F.col("is_valid")
+    sorted_out = {KEY: F.when(is_valid, F.col(KEY)), "rejected": F.when(~is_valid, F.col("rejected"))}
+    return converted.withColumns(sorted_out).drop("is_valid")
 
 
 def with_faults(raw: DataFrame) -> DataFrame:
@@ -40,7 +43,8 @@ def with_faults(raw: DataFrame) -> DataFrame:
 
 def invalid_records(raw: DataFrame) -> DataFrame:
     """The records that would fail a load, whole and with their ``faults``: the rows of a quarantine table."""
-    return with_faults(with_validity(raw).where("NOT is_valid").drop("is_valid"))
+    checked = _with_typed(raw).selectExpr(*raw.columns, f"{once_sql(_is_valid())} AS is_valid")
+    return with_faults(checked.where("NOT is_valid").drop("is_valid"))
 
 
 def _with_typed(raw: DataFrame) -> DataFrame:

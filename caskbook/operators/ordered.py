@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from caskbook.session import shuffle_partitions
 
@@ -24,7 +25,7 @@ _SAMPLES_PER_CHUNK = 16
 class OrderedGroups:
     """Rows grouped by the columns ``keys`` and sorted by the columns ``order``, ascending with nulls first.
 
-    ``order`` must be unique within a group; without ``keys`` all rows form one group. The constructor reads those
+    ``order`` must be unique within a group; without ``keys`` all rows form one group. The constructor samples those
     columns of ``rows`` to find the large groups and where to cut them. The cuts affect only the balance of the work, so
     they may be taken from any rows that are cheap to read and resemble those to be annotated.
     """
@@ -34,19 +35,23 @@ class OrderedGroups:
         self._group = F.struct(*self._keys or [F.lit(0).alias("whole")])
         self._position = F.struct(*self._keys, *self._order)
 
-        # Any group beyond the ``chunks`` largest has less than a chunk's share of all rows.
-        chunks = _CHUNKS_PER_TASK * shuffle_partitions(rows.sparkSession)
-        sizes = rows.groupBy(F.xxhash64(self._group).alias("group")).count().where(F.col("count") > MIN_CHUNK_ROWS)
-        largest = dict(sizes.orderBy(F.desc("count")).limit(chunks).collect())
-        chunk_rows = max(MIN_CHUNK_ROWS, sum(largest.values()) // chunks)
-        large = [group for group, size in largest.items() if size > chunk_rows]
+        large_groups, chunk_rows = self._find_large_groups(rows)
+        self._is_large = F.xxhash64(self._group).isin(large_groups)
+        self._cuts = self._pick_cuts(rows.where(self._is_large), chunk_rows) if large_groups else []
 
-        self._is_large = F.xxhash64(self._group).isin(large) if large else None
-        self._chunk = self._chunk_number(rows.where(self._is_large), chunk_rows) if large else F.lit(0)
+    def in_chunks(self, rows: DataFrame) -> tuple[DataFrame, WindowSpec]:
+        """The rows with a number ``_chunk``, and the window over each chunk alone.
 
-    def chunk_window(self) -> WindowSpec:
-        """A window over each chunk alone, for work that may ignore what lies beyond a cut."""
-        return Window.partitionBy(*self._keys, self._chunk).orderBy(*self._order)
+        A row finds its chunk by binary search in the cuts. Each step is a plain projection that adds one bit to the
+        number, so the search stays in generated code.
+        """
+        chunked, chunk = rows.withColumn("_chunk", F.lit(0)), F.col("_chunk")
+        cuts_type = ArrayType(rows.select(*self._keys, *self._order).schema)
+        for step in (2**power for power in reversed(range(len(self._cuts).bit_length()))):
+            middles = F.from_json(F.lit("[" + ",".join(self._cuts[step - 1 :: 2 * step]) + "]"), cuts_type)
+            is_beyond = F.get(middles, chunk) < self._position
+            chunked = chunked.withColumn("_chunk", 2 * chunk + F.when(is_beyond, 1).otherwise(0))
+        return chunked, Window.partitionBy(*self._keys, "_chunk").orderBy(*self._order)
 
     def number(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's position in its group, from 1."""
@@ -67,23 +72,21 @@ class OrderedGroups:
         sum up to and including this row, and ``totals`` its sum over the group. Summed sources must not be null.
         """
         previous, following, running, totals = previous or {}, following or {}, running or {}, totals or {}
-        is_cut = self._is_large is not None
-        chunked = rows.withColumn("_chunk", self._chunk)
-        window = Window.partitionBy(*self._keys, "_chunk").orderBy(*self._order)
+        chunked, window = self.in_chunks(rows)
         so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
         def neighbor(name: str, source: str, offset: int) -> Column:
             near = F.lag(source, offset).over(window)
-            if not is_cut:
+            if not self._cuts:
                 return near
             return F.when(F.lag("_chunk", offset).over(window).isNull(), F.col(f"_carry.{name}")).otherwise(near)
 
         def summed(name: str, source: str | Column, frame: WindowSpec) -> Column:
             own = F.sum(source).over(frame)
-            return own + F.coalesce(f"_carry.{name}", F.lit(0)) if is_cut else own
+            return own + F.coalesce(f"_carry.{name}", F.lit(0)) if self._cuts else own
 
-        if is_cut:
+        if self._cuts:
             carries = self._carries(chunked.where(self._is_large), previous, following, running, totals)
             chunked = chunked.withColumn("_group", self._group).join(F.broadcast(carries), ["_group", "_chunk"], "left")
         return chunked.select(
@@ -94,20 +97,24 @@ class OrderedGroups:
             *(summed(name, source, whole).alias(name) for name, source in totals.items()),
         )
 
-    def _chunk_number(self, large: DataFrame, chunk_rows: int) -> Column:
-        """Pick cuts from a sample, as a range partitioner does, and find a row's chunk by binary search in them."""
+    def _find_large_groups(self, rows: DataFrame) -> tuple[list[int], int]:
+        """The hashes of the groups that exceed a chunk, and the rows of a chunk. Both are estimates from a sample."""
+        rate = min(_SAMPLES_PER_CHUNK / MIN_CHUNK_ROWS, 1.0)
+        sample = rows.select(F.xxhash64(self._group).alias("group")).sample(rate, seed=0)
+        sizes = sample.groupBy("group").agg(F.ceil(F.count("*") / rate).alias("size"))
+
+        # Any group beyond the ``chunks`` largest has less than a chunk's share of all rows.
+        chunks = _CHUNKS_PER_TASK * shuffle_partitions(rows.sparkSession)
+        largest = dict(sizes.where(F.col("size") > MIN_CHUNK_ROWS).orderBy(F.desc("size")).limit(chunks).collect())
+        chunk_rows = max(MIN_CHUNK_ROWS, sum(largest.values()) // chunks)
+        return [group for group, size in largest.items() if size > chunk_rows], chunk_rows
+
+    def _pick_cuts(self, large: DataFrame, chunk_rows: int) -> list[str]:
+        """The position that ends each chunk, as JSON and in order. They come from a sample, as range partitions do."""
         stride = min(_SAMPLES_PER_CHUNK, chunk_rows)
         sample = large.select(self._position.alias("position")).sample(stride / chunk_rows, seed=0)
         picked = F.filter(F.sort_array(F.collect_list("position")), lambda _, index: index % stride == stride - 1)
-        chosen = sample.agg(picked.alias("cuts"))
-        text, count = chosen.select(F.to_json("cuts"), F.size("cuts")).first()
-        cuts = F.from_json(F.lit(text), chosen.schema["cuts"].dataType)
-
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(F.get(cuts, passed + step - 1) < self._position, passed + step).otherwise(passed)
-
-        steps = [2**power for power in reversed(range(max(count, 1).bit_length()))]
-        return F.when(self._is_large, F.aggregate(F.lit(steps), F.lit(0), advance)).otherwise(0)
+        return sample.agg(F.transform(picked, lambda position: F.to_json(position))).first()[0]
 
     def _carries(self, large: DataFrame, previous, following, running, totals) -> DataFrame:
         """What each chunk needs from the others. It has a row per chunk: a few per shuffle task, whatever the data."""

@@ -7,7 +7,7 @@ import operator
 from datetime import date, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caskbook.defaults import FIRST_SALE_DATE
@@ -29,6 +29,11 @@ class DateWindow(NamedTuple):
         first, last = (day.year * 12 + day.month - 1 for day in self)
         return [date(month // 12, month % 12 + 1, 1) for month in range(first, last + 1)]
 
+    def days(self, spark: SparkSession, name: str, tasks: int = 1) -> DataFrame:
+        """A calendar: one row for each day, in the column ``name``."""
+        offsets = spark.range(0, (self.until - self.since).days + 1, numPartitions=tasks)
+        return offsets.select(F.date_add(date_literal(self.since), F.col("id").cast("int")).alias(name))
+
     def holds(self, day: Column) -> Column:
         return day.between(date_literal(self.since), date_literal(self.until))
 
@@ -38,6 +43,11 @@ def date_literal(day: date | None) -> Column:
     return F.lit(day and day.isoformat()).cast("date")
 
 
+def add_days(day: date, days: int) -> date:
+    """A later or earlier day. It stops at the ends of the calendar, where placeholder dates may lie."""
+    return date.fromordinal(min(max(day.toordinal() + days, date.min.toordinal()), date.max.toordinal()))
+
+
 def next_window(
     mark: date | None,
     today: date,
@@ -50,12 +60,11 @@ def next_window(
 
     Explicit bounds win. ``overlap_days`` reads that many loaded days again, though none before the first sale date.
     """
-    if since is None and mark is None:
-        since = FIRST_SALE_DATE
-    elif since is None:
-        earliest = FIRST_SALE_DATE if overlap_days else date.min
-        since = date.fromordinal(min(max(mark.toordinal() + 1 - overlap_days, earliest.toordinal()), date.max.toordinal()))
-    return DateWindow(since, until or today - timedelta(days=1))
+    if since is None:
+        since = FIRST_SALE_DATE if mark is None else add_days(mark, 1 - overlap_days)
+        if overlap_days:
+            since = max(since, FIRST_SALE_DATE)
+    return DateWindow(since, until or add_days(today, -1))
 
 
 def next_since(mark: str | Column) -> Column:

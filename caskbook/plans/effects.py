@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caskbook.functions.common import month_of, struct_sql, total
+from caskbook.functions.common import MONEY, WHOLE, month_of, struct_sql, total
 from caskbook.operators.joins import sized
 from caskbook.plans.upsert import MergeResult
 from caskbook.schema import AMENDABLE, FACT_NAMES, KEY
@@ -19,7 +19,7 @@ def with_merge_action(result: MergeResult, facts: DataFrame) -> DataFrame:
 
 
 def merged_lines(result: MergeResult, facts: DataFrame) -> DataFrame:
-    """The facts of the merged keys, marked ``inserted``, ``changed`` or ``same``. Needs the amendable columns tracked."""
+    """The merged keys' facts, marked ``inserted``, ``changed`` or ``same``. Needs the amendable columns tracked."""
     unchanged = f"{struct_sql(AMENDABLE)} = {struct_sql(f'stored.{name}' for name in AMENDABLE)}"
     change_type = f"CASE WHEN stored IS NULL THEN 'inserted' WHEN {unchanged} THEN 'same' ELSE 'changed' END"
     merged = facts.join(sized(result.changes().select(KEY, "stored"), result.batch.keys), KEY)
@@ -28,8 +28,8 @@ def merged_lines(result: MergeResult, facts: DataFrame) -> DataFrame:
 
 def staged_by_month(result: MergeResult, facts: DataFrame) -> DataFrame:
     """Per month of the merged table: its size and dollars, and the staged keys and records that ended in it."""
-    month = month_of().alias("sale_month")
-    stored = facts.groupBy(month).agg(F.count("*").alias("fact_rows"), total("sale_dollars").alias("total_sale_dollars"))
+    month, dollars = month_of().alias("sale_month"), total("sale_dollars").alias("total_sale_dollars")
+    stored = facts.groupBy(month).agg(F.count("*").alias("fact_rows"), dollars)
     staged = (
         result.changes()
         .groupBy(month)
@@ -56,10 +56,31 @@ def moves_by_month(result: MergeResult, before: DataFrame, after: DataFrame) ->
         after.groupBy(month).agg(F.count("*").alias("rows_after"), total("sale_dollars").alias("total_sale_dollars")),
     ]
     counts = ["rows_before", "inserted", "moved_in", "moved_out", "rows_after"]
-    rewritten = partition_name(F.col("sale_month")).isin(sorted(result.months)).alias("rewritten")
+    rewritten = partition_name(F.col("sale_month")).isin(sorted(result.touched_months)).alias("rewritten")
     return _by_month(parts, counts).select("sale_month", *counts, rewritten, "total_sale_dollars")
 
 
+def restated_days(result: MergeResult) -> DataFrame:
+    """Per sale date that a merged line had or has: the lines taken back and put in, and the net change of its totals.
+
+    Needs bottles, dollars and liters tracked.
+    """
+    amounts = ("sale_date", "sale_dollars", "bottles_sold", "volume_sold_liters")
+    put_in, taken_back = result.batch.rows.select(*amounts), result.before.select(*amounts)
+    signed = put_in.withColumn("sign", F.lit(1)).unionByName(taken_back.withColumn("sign", F.lit(-1)))
+
+    def change(column: str, as_type: str) -> Column:
+        return total(F.coalesce(F.col("sign") * F.col(column), F.lit(0)), as_type)
+
+    return signed.groupBy("sale_date").agg(
+        F.count_if(F.col("sign") < 0).alias("lines_out"),
+        F.count_if(F.col("sign") > 0).alias("lines_in"),
+        change("sale_dollars", MONEY).alias("dollar_change"),
+        change("bottles_sold", WHOLE).alias("bottle_change"),
+        change("volume_sold_liters", MONEY).alias("liter_change"),
+    )
+
+
 def _by_month(parts: list[DataFrame], counts: list[str]) -> DataFrame:
     """Line up tables of one row per month, the null month included; a count that a month lacks is 0."""
     combined = parts[0]

@@ -21,6 +21,7 @@ from caskbook.plans.evolution import added_cells, load_with_evolution
 from caskbook.plans.gated_load import load_admitted_runs
 from caskbook.plans.load import LoadRequest, LoadRun, attempt_load, load_records, merge_valid
 from caskbook.plans.page_load import load_pages
+from caskbook.plans.repair import repair
 from caskbook.plans.warehouse import CATEGORY_SUMMARY, DAILY_SUMMARY, MARKS, Warehouse
 from caskbook.quality import gates
 from caskbook.reports.rankings import rank_changes
@@ -67,8 +68,9 @@ def extract_and_load(spark: SparkSession, data_dir: str, run_at: datetime = YEAR
     """
     warehouse, folder = Warehouse.branched_from(spark, data_dir), new_folder(spark, "pages")
     run = LoadRun(warehouse, LoadRequest(run_at, prefiltered=True))
+    raw = tables.source_records(spark, data_dir, for_parsing=False)
     try:
-        extract_pages(tables.source_records(spark, data_dir), folder.path, *run.window, today=run_at.date())
+        extract_pages(raw, folder.path, *run.window, today=run_at.date())
         run.attempt(read_extraction(spark, folder.path))
     finally:
         folder.remove()
@@ -105,6 +107,11 @@ def overlap_load(
     return effects.merged_lines(run.merge, warehouse.facts(run.window))
 
 
+def repair_stale_lines(spark: SparkSession, data_dir: str, run_at: datetime = LATEST_RUN) -> DataFrame:
+    """Merge only the lines behind the mark that the source has changed. Returns by how much each day is restated."""
+    return repair(Warehouse.branched_from(spark, data_dir), tables.source_records(spark, data_dir), run_at)
+
+
 def bulk_backfill(spark: SparkSession, data_dir: str, run_at: datetime = LATEST_RUN) -> DataFrame:
     """Stage the whole history as Parquet and merge it, with invalid records set aside. Returns the effect per month."""
     warehouse = Warehouse.branched_from(spark, data_dir)
@@ -237,5 +244,6 @@ def scheduled_run_history(spark: SparkSession, data_dir: str, store: Store | Non
 
 def run_metrics(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Add row counts, latency and throughput of every run not logged yet to the run log, and return the log."""
-    measured = schedule.measure_runs(tables.load_runs(spark, data_dir), tables.source_records(spark, data_dir))
+    raw = tables.source_records(spark, data_dir, for_parsing=False)
+    measured = schedule.measure_runs(tables.load_runs(spark, data_dir), raw)
     return schedule.log_runs(store or Store.fresh(spark), measured)

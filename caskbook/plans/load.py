@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -15,12 +15,13 @@ from caskbook.defaults import FEED
 from caskbook.functions.common import as_utc, utc_timestamp
 from caskbook.functions.conversion import date_text_sql, is_blank_sql, outside_window_sql
 from caskbook.operators.marks import mark_of, with_mark
-from caskbook.operators.normalize import convert, invalid_records
+from caskbook.operators.normalize import convert_or_reject, with_faults
 from caskbook.operators.window import DateWindow, in_window, next_window
 from caskbook.plans.upsert import MergeResult, stage, upsert
 from caskbook.plans.warehouse import MARKS, QUARANTINE, Warehouse, read_facts
 from caskbook.quality.gates import audit_days, audited_span
 from caskbook.schema import LOADED_AT, RAW_KEY
+from caskbook.sources.api import PagedApi, fetch_records
 from caskbook.sources.scratch import Scratch
 from caskbook.sources.store import Transaction
 
@@ -108,6 +109,12 @@ def run_load(warehouse: Warehouse, raw: DataFrame, request: LoadRequest) -> RunS
     return LoadRun(warehouse, request).complete(raw)
 
 
+def load_from_api(warehouse: Warehouse, api: PagedApi, request: LoadRequest) -> RunSummary:
+    """Like :func:`run_load`, with the window's records pulled from the source itself."""
+    run = LoadRun(warehouse, replace(request, prefiltered=True))
+    return run.complete(fetch_records(warehouse.spark, api, run.window, request.run_at))
+
+
 def attempt_load(warehouse: Warehouse, raw: DataFrame, request: LoadRequest) -> RunSummary:
     """Like :func:`run_load`, for callers that go on after a bad batch: it is logged and gives status ``failed``."""
     return LoadRun(warehouse, request).attempt(raw)
@@ -119,7 +126,7 @@ def backfill(warehouse: Warehouse, raw: DataFrame, start: date, end: date, run_a
 
 
 def merge_valid(warehouse: Warehouse, raw: DataFrame, loaded_at: datetime) -> None:
-    """Merge the valid records of ``raw`` and quarantine the others, outside any feed: no window applies, no mark moves."""
+    """Merge the valid records of ``raw`` and quarantine the others. No window applies and no mark moves."""
     with Scratch(warehouse.spark) as scratch, warehouse.begin() as transaction:
         load_records(transaction, raw, loaded_at, scratch, quarantine=True)
 
@@ -203,11 +210,11 @@ class LoadRun:
 
     def _audit(self) -> None:
         days = audit_days(read_facts(self._transaction, audited_span(self.window)), self.window)
-        finding = F.concat_ws(" for ", F.col("sale_date").cast("string"), "finding")
-        audited = self._scratch.save(days, faults=F.count("finding"), first=F.min(F.when(F.isnotnull("finding"), finding)))
+        finding = F.concat("finding", F.lit(" on "), F.col("sale_date").cast("string"))
+        audited = self._scratch.save(days, failed=F.count("finding"), example=F.min(finding))
         self.audited_days = audited.rows
-        if audited.metrics["faults"]:
-            message = "{faults} of {days} days fail the audit, first {first}".format(days=audited.size, **audited.metrics)
+        if failed := audited.metrics["failed"]:
+            message = f"{failed} of {audited.size} days fail the audit, such as for {audited.metrics['example']}"
             raise AuditError(message, window_records=self.merge.batch.records)
 
     def _commit(self) -> RunSummary:
@@ -245,9 +252,10 @@ def load_records(
     flags = []
     if expected:
         flags.append(outside_window_sql(date_text_sql(), *(f"'{day}'" for day in expected)) + " AS out_of_window")
-    batch = stage(convert(raw, "record_id", *flags).withColumn(LOADED_AT, utc_timestamp(loaded_at)), scratch)
+    records = convert_or_reject(raw, "record_id", *flags).withColumn(LOADED_AT, utc_timestamp(loaded_at))
+    batch = stage(records, scratch)
     if batch.invalid_records and not quarantine:
-        missing_key = raw.where(is_blank_sql(RAW_KEY)).count()
+        missing_key = batch.rejected.where(is_blank_sql(RAW_KEY)).count()
         raise InvalidRecordsError(
             f"{batch.invalid_records} of {batch.records} records are invalid; {missing_key} of them lack {RAW_KEY}",
             window_records=batch.records,
@@ -255,9 +263,9 @@ def load_records(
             missing_key_records=missing_key,
         )
     if batch.invalid_records:
-        set_aside(transaction, raw)
+        set_aside(transaction, batch.rejected)
     if batch.out_of_window:
-        log.warning("%d records are not dated from %s to %s, and are loaded all the same", batch.out_of_window, *expected)
+        log.warning("%d loaded records are not dated from %s to %s", batch.out_of_window, *expected)
     result = upsert(transaction, batch, scratch, track=track)
     log.info(
         "%d source records: %d inserted, %d updated, %d quarantined",
@@ -269,13 +277,12 @@ def load_records(
     return result
 
 
-def set_aside(transaction: Transaction, raw: DataFrame) -> None:
-    """Add the invalid records of ``raw`` to the quarantine table, except those that are there already."""
-    rejected = invalid_records(raw)
+def set_aside(transaction: Transaction, rejected: DataFrame) -> None:
+    """Add raw records to the quarantine table, each with its faults, except those that are there already."""
     if QUARANTINE in transaction:
         unseen = rejected.join(transaction.read(QUARANTINE), ["record_id", "landed_at"], "left_anti")
         rejected = unseen.selectExpr(*rejected.columns)
-    transaction.append(QUARANTINE, rejected)
+    transaction.append(QUARANTINE, with_faults(rejected))
 
 
 def load_history(warehouse: Warehouse) -> DataFrame:

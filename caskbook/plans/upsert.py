@@ -1,10 +1,10 @@
 """Stage, then merge: how every batch reaches the stored fact table.
 
-1. :func:`stage` converts, checks and folds the records in one pass and writes one row per key.
+1. :func:`stage` folds the records to one row per key and writes them. It is the only pass over the source.
 2. :func:`upsert` reads the keys and dates of the fact table to learn which staged keys are stored, and where. The match
    is on the key alone, because a correction may move a line to any other date.
-3. It then rewrites only the months that hold a matched key or receive a row, and adjusts the stored summaries by the
-   difference between the matched rows before and after.
+3. It rewrites only the months that hold a matched key. A month that merely gains rows gets more files.
+4. Stored summaries are adjusted by the difference between the matched rows before and after.
 """
 
 from __future__ import annotations
@@ -23,12 +23,16 @@ from caskbook.schema import KEY
 from caskbook.sources.scratch import Scratch
 from caskbook.sources.store import Transaction, partition_name
 
+# A month that is spread over this many folders is rewritten as one by the next load that adds to it.
+MAX_FOLDERS_PER_MONTH = 8
+
 
 @dataclass(frozen=True)
 class StagedBatch:
-    """The valid records of a batch, folded to one row per key and written as Parquet."""
+    """A batch written as Parquet: its valid records as one row per key, and the ``rejected`` ones as they came."""
 
     rows: DataFrame
+    rejected: DataFrame | None
     keys: int
     lowest_key: str | None
     highest_key: str | None
@@ -48,8 +52,8 @@ class MergeResult:
 
     batch: StagedBatch
     before: DataFrame
-    matched_keys: int
-    months: frozenset[str]
+    matched_keys: int = 0
+    matched_months: Collection[str] = ()
 
     @property
     def inserted(self) -> int:
@@ -60,6 +64,11 @@ class MergeResult:
         """Records that met a known key, as if the batch had been merged record by record."""
         return self.batch.valid_records - self.inserted
 
+    @property
+    def touched_months(self) -> set[str]:
+        """The months in which a merged key was stored or ends up."""
+        return {*self.matched_months, *self.batch.months}
+
     def changes(self) -> DataFrame:
         """The staged rows, each with a struct ``stored`` of its tracked columns before; null for an inserted key."""
         stored = self.before.selectExpr(KEY, f"struct(* EXCEPT ({KEY})) AS stored")
@@ -69,20 +78,18 @@ class MergeResult:
 def stage(records: DataFrame, scratch: Scratch, arrival: str = "record_id", sparse: Sequence[str] = ()) -> StagedBatch:
     """Fold typed records and write them to ``scratch``.
 
-    Two flags are heeded if present: records that are not ``is_valid`` are only counted, and those ``out_of_window`` are
-    staged and counted.
+    Two more columns are heeded if present: ``rejected``, which a record has in place of a key (see
+    :func:`caskbook.operators.normalize.convert_or_reject`), and the flag ``out_of_window``, which is counted.
     """
-    if "is_valid" in records.columns:
-        # All invalid records fold into one row without a key, which spares a second pass to count them.
-        records = records.withColumn(KEY, F.when(F.col("is_valid"), F.col(KEY)))
-    counted = [flag for flag in records.columns if flag == "out_of_window"]
+    kept_whole = [name for name in records.columns if name == "rejected"]
+    counted = [name for name in records.columns if name == "out_of_window"]
     has_key = F.col(KEY).isNotNull()
 
     def count(column: str, rows: Column) -> Column:
         return F.coalesce(F.sum(F.when(rows, F.col(column))), F.lit(0))
 
     saved = scratch.save(
-        fold(records, arrival, sparse=sparse, counted=counted),
+        fold(records, arrival, sparse=[*sparse, *kept_whole], counted=counted),
         keys=F.count(KEY),
         lowest_key=F.min(KEY),
         highest_key=F.max(KEY),
@@ -91,7 +98,8 @@ def stage(records: DataFrame, scratch: Scratch, arrival: str = "record_id", spar
         invalid_records=count("record_count", ~has_key),
         **{flag: count(flag, has_key) for flag in counted},
     )
-    return StagedBatch(saved.rows.where(has_key), **saved.metrics)
+    rejected = saved.rows.where(~has_key).select("rejected.*") if kept_whole else None
+    return StagedBatch(saved.rows.where(has_key).drop("rejected"), rejected, **saved.metrics)
 
 
 def upsert(
@@ -109,14 +117,18 @@ def upsert(
     summaries = {name: summary for name, summary in SUMMARIES.items() if name in transaction}
     summed = [column for summary in summaries.values() for column in summary.inputs]
     stored = transaction.read(FACTS).select(*dict.fromkeys([KEY, "sale_date", *track, *summed]))
-    result = _match(batch, stored, scratch) if batch.keys and transaction.folders(FACTS) else _no_match(batch, stored)
+    result = MergeResult(batch, before=stored.limit(0))
     if not batch.keys:
         return result
+    if transaction.folders(FACTS):
+        result = _match(batch, stored, scratch)
 
     def merged(rows: DataFrame) -> DataFrame:
-        return merge(rows, batch.rows, batch_size=batch.keys, known_keys=result.before, updates=updates)
+        return merge(rows, batch.rows, known_keys=result.before, known_count=result.matched_keys, updates=updates)
 
-    write_facts(transaction, merged(transaction.read(FACTS, result.months)), result.months)
+    scattered = [month for month in batch.months if len(transaction.folders(FACTS, [month])) >= MAX_FOLDERS_PER_MONTH]
+    rewritten = {*result.matched_months, *scattered}
+    write_facts(transaction, merged(transaction.read(FACTS, rewritten)), rewritten)
     for name, summary in summaries.items():
         transaction.replace(name, summary.refresh(transaction.read(name), result.before, merged(result.before)))
     return result
@@ -127,11 +139,7 @@ def _match(batch: StagedBatch, stored: DataFrame, scratch: Scratch) -> MergeResu
     in_range = stored.where(F.col(KEY).between(batch.lowest_key, batch.highest_key))
     known = in_range.join(sized(batch.rows.select(KEY), batch.keys), KEY, "left_semi")
     matched = scratch.save(known, months=F.collect_set(_month()))
-    return MergeResult(batch, matched.rows, matched.size, frozenset([*batch.months, *matched.metrics["months"]]))
-
-
-def _no_match(batch: StagedBatch, stored: DataFrame) -> MergeResult:
-    return MergeResult(batch, stored.limit(0), 0, frozenset(batch.months))
+    return MergeResult(batch, matched.rows, matched.size, matched.metrics["months"])
 
 
 def _month() -> Column:

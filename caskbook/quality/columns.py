@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from caskbook.functions.conversion import FAULTS, is_blank_sql, is_faulty_sql, possible_faults, reason_sql, typed_sql
 from caskbook.schema import FACT_COLUMNS, FACT_NAMES
 
+Range = tuple[int | Decimal, int | Decimal]
+
 _CENT = Decimal("0.01")
 
 # The plausible values of each numeric column, both ends included.
@@ -46,7 +48,7 @@ def constraint_report(raw: DataFrame) -> DataFrame:
     return _row_per_column(raw.selectExpr("*", *faults), measures).withColumn("passed", F.greatest(*FAULTS) == 0)
 
 
-def range_report(facts: DataFrame, ranges: Mapping[str, tuple[int | Decimal, int | Decimal]] = VALUE_RANGES) -> DataFrame:
+def range_report(facts: DataFrame, ranges: Mapping[str, Range] = VALUE_RANGES) -> DataFrame:
     """Per numeric column, its extremes and the rows that lie outside its range."""
     measures = {
         name: {
@@ -63,7 +65,8 @@ def range_report(facts: DataFrame, ranges: Mapping[str, tuple[int | Decimal, int
 
 def profile_columns(facts: DataFrame) -> DataFrame:
     """Per fact column: nulls, empty texts, exact distinct values, and the rows of its most frequent value."""
-    cells = facts.selectExpr(f"posexplode(array({', '.join(f'string({name})' for name in FACT_NAMES)})) AS (pos, value)")
+    as_text = F.array(*(F.col(name).cast("string") for name in FACT_NAMES))
+    cells = facts.select(F.posexplode(as_text).alias("pos", "value"))
     value, rows = F.col("value"), F.col("count")
     measured = (
         cells.groupBy("pos", "value")

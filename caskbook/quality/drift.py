@@ -47,7 +47,7 @@ def schema_changes(pages: DataFrame) -> DataFrame:
 
 
 def _members(pages: DataFrame) -> DataFrame:
-    """Name and tagged value of each field of each record, plus each declared field as null for each page with records."""
+    """Name and tagged value of each record's fields, plus each declared field as null for each page with records."""
     parsed = strict_json_sql(tag_strings_sql("body", _STRING_TAG), "array<map<string, string>>")
     readable = pages.selectExpr("pull_id", f"{once_sql(parsed)} AS records").where(
         "size(records) > 0 AND NOT exists(records, record -> record IS NULL)"
@@ -57,7 +57,8 @@ def _members(pages: DataFrame) -> DataFrame:
 
     # The parser keeps both entries of a name that is given twice; only the last counts.
     names, entries = "map_keys(record)", "map_entries(record)"
-    last_entries = f"filter({entries}, (entry, i) -> NOT array_contains(slice({names}, i + 2, size(record)), entry.key))"
+    later_names = f"slice({names}, i + 2, size(record))"
+    last_entries = f"filter({entries}, (entry, i) -> NOT array_contains({later_names}, entry.key))"
     members = f"IF(size(array_distinct({names})) = size(record), {entries}, {last_entries})"
     return records.selectExpr("pull_id", f"inline({members})").selectExpr(
         "pull_id", "substring(key, 2) AS field_name", "value"

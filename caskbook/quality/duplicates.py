@@ -36,7 +36,9 @@ def twin_invoices(facts: DataFrame) -> DataFrame:
         total("sale_dollars").alias("total_sale_dollars"),
     )
     invoices = materialize(invoices).rows
-    copies = invoices.groupBy("fingerprint").agg(F.min("invoice").alias("original_invoice"), F.count("*").alias("copies"))
+    copies = invoices.groupBy("fingerprint").agg(
+        F.min("invoice").alias("original_invoice"), F.count("*").alias("copies")
+    )
     twins = materialize(copies.where("copies > 1"))
     matched = lookup(invoices, twins.rows, "fingerprint", size=twins.size, weight="copies", spread="invoice")
     return matched.where("invoice != original_invoice").select(

@@ -5,14 +5,12 @@ Judging gives one row per run: ``run_id``, ``record_count``, and a ``verdict`` o
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caskbook.functions.common import ratio
 from caskbook.operators.normalize import convert
-from caskbook.operators.window import DateWindow
+from caskbook.operators.window import DateWindow, add_days
 from caskbook.quality.facts import has_too_many_nulls
 from caskbook.quality.volume import BASELINE_DAYS, daily_rows, is_spike, with_baseline
 from caskbook.schema import KEY
@@ -57,7 +55,7 @@ def judge_quality(raw: DataFrame, facts: DataFrame, scratch: Scratch) -> DataFra
 
 def audited_span(window: DateWindow) -> DateWindow:
     """The days that :func:`audit_days` reads: the window, and the baseline of its first day."""
-    return DateWindow(window.since - timedelta(days=min(BASELINE_DAYS, window.since.toordinal() - 1)), window.until)
+    return DateWindow(add_days(window.since, -BASELINE_DAYS), window.until)
 
 
 def audit_days(facts: DataFrame, window: DateWindow) -> DataFrame:

@@ -56,8 +56,6 @@ def audit_paging(pages: DataFrame) -> DataFrame:
         F.coalesce(F.sum("records"), F.lit(0)).alias("record_count"),
         F.max_by(is_short, "page_no").alias("ended"),
     )
-    return (
-        pulls.join(overlaps, "pull_id", "left")
-        .fillna(0, "doubled_keys")
-        .selectExpr("* EXCEPT (ended)", "ended", "ended AND unreadable_pages + missing_pages + doubled_keys = 0 AS complete")
-    )
+    audited = pulls.join(overlaps, "pull_id", "left").fillna(0, "doubled_keys")
+    is_complete = "ended AND unreadable_pages + missing_pages + doubled_keys = 0"
+    return audited.selectExpr("* EXCEPT (ended)", "ended", f"{is_complete} AS complete")

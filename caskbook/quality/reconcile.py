@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caskbook.defaults import FIRST_SALE_DATE
@@ -47,10 +47,15 @@ def dropped_corrections(raw: DataFrame, facts: DataFrame) -> DataFrame:
     )
 
 
+def is_stale(mark: date | None) -> Column:
+    """Whether a line's state at the ``source`` is dated behind the mark and is not the ``stored`` one."""
+    is_behind_mark = F.col("source.sale_date").between(date_literal(FIRST_SALE_DATE), date_literal(mark))
+    return is_behind_mark & ~F.col("source").eqNullSafe(F.col("stored"))
+
+
 def stale_windows(raw: DataFrame, facts: DataFrame, mark: date | None) -> DataFrame:
     """The windows to backfill: runs of days behind the mark, within a month, whose lines are missing or outdated."""
-    is_behind_mark = F.col("source.sale_date").between(date_literal(FIRST_SALE_DATE), date_literal(mark))
-    stale = pair_with_stored(raw, facts, "left").where(is_behind_mark).where("NOT source <=> stored")
+    stale = pair_with_stored(raw, facts, "left").where(is_stale(mark))
     days = stale.groupBy(F.col("source.sale_date").alias("sale_date")).agg(
         F.count_if(F.isnull("stored")).alias("missing_keys"), F.count("stored").alias("changed_keys")
     )

@@ -24,7 +24,8 @@ def daily_rows(rows: DataFrame) -> DataFrame:
 def with_baseline(days: DataFrame, baseline_days: int = BASELINE_DAYS) -> DataFrame:
     """Add to :func:`daily_rows` the number of preceding days that have rows, and the sum of those rows."""
     before = Window.orderBy(F.unix_date("sale_date")).rangeBetween(-baseline_days, -1)
-    return days.withColumns({"baseline_days": F.count("*").over(before), "baseline_rows": F.sum("row_count").over(before)})
+    baseline = {"baseline_days": F.count("*").over(before), "baseline_rows": F.sum("row_count").over(before)}
+    return days.withColumns(baseline)
 
 
 def is_spike(count: str, factor: int = SPIKE_FACTOR) -> Column:

@@ -17,7 +17,15 @@ from caskbook.schema import KEY
 from caskbook.sources.store import Snapshot, Store
 
 STORE_COLUMNS = ("store_name", "address", "city", "zip_code", "store_location", "county_number", "county")
-ITEM_COLUMNS = ("item_description", "category", "category_name", "vendor_number", "vendor_name", "pack", "bottle_volume_ml")
+ITEM_COLUMNS = (
+    "item_description",
+    "category",
+    "category_name",
+    "vendor_number",
+    "vendor_name",
+    "pack",
+    "bottle_volume_ml",
+)
 
 
 def recency() -> Column:
@@ -27,8 +35,8 @@ def recency() -> Column:
 
 def current_dimension(facts: DataFrame, number: str, columns: Sequence[str]) -> DataFrame:
     """One row per ``number`` with the ``columns`` of its latest line, and its ``line_count``."""
-    latest = F.max_by(F.struct(*columns), recency())
-    grouped = facts.where(is_filled(number)).groupBy(number).agg(latest.alias("latest"), F.count("*").alias("line_count"))
+    latest = F.max_by(F.struct(*columns), recency()).alias("latest")
+    grouped = facts.where(is_filled(number)).groupBy(number).agg(latest, F.count("*").alias("line_count"))
     return grouped.select(number, "latest.*", "line_count")
 
 
@@ -48,7 +56,8 @@ def lines_under_current_names(star: Snapshot) -> DataFrame:
     lines = star.read("fact_sales").select(*own)
     for table, number, columns in [("dim_store", "store_number", of_store), ("dim_item", "item_number", of_item)]:
         dimension = star.read(table).select(number, *columns, "line_count")
-        lines = lookup(lines, dimension, number, size=dimension.count(), weight="line_count", spread=KEY).drop("line_count")
+        named = lookup(lines, dimension, number, size=dimension.count(), weight="line_count", spread=KEY)
+        lines = named.drop("line_count")
     return lines.select(*own, *of_store, *of_item)
 
 
@@ -58,9 +67,11 @@ def store_periods(facts: DataFrame) -> DataFrame:
     state = F.max_by(F.struct("store_name", "address", "city", "zip_code"), KEY)
     days = lines.groupBy("store_number", "sale_date").agg(state.alias("state"))
 
-    periods = _runs(days, "store_number", "state").agg(F.min("sale_date").alias("valid_from"), F.count("*").alias("sale_days"))
-    next_start = F.lead("valid_from").over(Window.partitionBy("store_number").orderBy("run"))
-    return periods.select("store_number", "valid_from", F.date_sub(next_start, 1).alias("valid_to"), "state.*", "sale_days")
+    periods = _runs(days, "store_number", "state").agg(
+        F.min("sale_date").alias("valid_from"), F.count("*").alias("sale_days")
+    )
+    valid_to = F.date_sub(F.lead("valid_from").over(Window.partitionBy("store_number").orderBy("run")), 1)
+    return periods.select("store_number", "valid_from", valid_to.alias("valid_to"), "state.*", "sale_days")
 
 
 def price_periods(facts: DataFrame) -> DataFrame:

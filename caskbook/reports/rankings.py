@@ -30,15 +30,15 @@ def place_rollup(facts: DataFrame) -> DataFrame:
 
 def top_county_items(facts: DataFrame, count: int = 10) -> DataFrame:
     """The best-selling items of each county and year. Spark trims each task's share to ``count`` before the shuffle."""
-    needed = ("sale_date", "county_number", "item_number", "sale_dollars")
+    sums = {"total_sale_dollars": total("sale_dollars"), "total_bottles_sold": total("bottles_sold", WHOLE)}
     items = (
-        _complete(facts, *needed)
+        _complete(facts, "sale_date", "county_number", "item_number", "sale_dollars")
         .groupBy(F.year("sale_date").alias("sale_year"), "county_number", "item_number")
-        .agg(total("sale_dollars").alias("total_sale_dollars"), total("bottles_sold", WHOLE).alias("total_bottles_sold"))
+        .agg(*(summed.alias(name) for name, summed in sums.items()))
     )
     best_first = Window.partitionBy("sale_year", "county_number").orderBy(F.desc("total_sale_dollars"), "item_number")
     ranked = items.withColumn("item_rank", F.row_number().over(best_first)).where(F.col("item_rank") <= count)
-    return ranked.select("sale_year", "county_number", "item_rank", "item_number", "total_sale_dollars", "total_bottles_sold")
+    return ranked.select("sale_year", "county_number", "item_rank", "item_number", *sums)
 
 
 def vendor_margins(facts: DataFrame) -> DataFrame:
@@ -51,7 +51,8 @@ def vendor_margins(facts: DataFrame) -> DataFrame:
     )
     dollars = F.col("total_sale_dollars")
     market = F.sum(dollars).over(Window.partitionBy("sale_year", "category"))
-    return vendors.withColumns({"margin_rate": ratio(F.col("gross_margin"), dollars), "market_share": ratio(dollars, market)})
+    rates = {"margin_rate": ratio(F.col("gross_margin"), dollars), "market_share": ratio(dollars, market)}
+    return vendors.withColumns(rates)
 
 
 def abc_classes(facts: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:

@@ -63,8 +63,9 @@ def _traces() -> Column:
     """The signs of identity that a row gives: its point, and its zip code with its address."""
     point = F.struct(F.lit("").alias("zip_code"), F.col("store_location").alias("place"))
     street = F.struct("zip_code", plain_spelling("address").alias("place"))
+    has_point = F.col("store_location").startswith("POINT (")
     has_street = is_filled("zip_code") & (F.trim("address") != "")
-    return F.array_compact(F.array(F.when(F.col("store_location").startswith("POINT ("), point), F.when(has_street, street)))
+    return F.array_compact(F.array(F.when(has_point, point), F.when(has_street, street)))
 
 
 def _group_totals(stores: DataFrame) -> DataFrame:

@@ -26,6 +26,11 @@ class FileSystem:
         """The names of the entries of a folder."""
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
 
+    def size(self, pattern: str) -> int:
+        """The bytes in the files and folders that match a path or glob."""
+        matches = self._fs.globStatus(self._path(pattern))
+        return sum(self._fs.getContentSummary(status.getPath()).getLength() for status in matches)
+
     def make_folder(self, folder: str) -> None:
         self._fs.mkdirs(self._path(folder))
 

@@ -5,24 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from caskbook.schema import FACT_SCHEMA, MARK_SCHEMA, PAGE_SCHEMA, RECORD_SCHEMA, RUN_SCHEMA
+from caskbook.sources.files import FileSystem
 
 # Spark gives a task about this much of a file at the least.
 _SPLIT_BYTES = 4 * 2**20
 
 
-def spread(rows: DataFrame, by: str) -> DataFrame:
-    """Share an input among all cores if it is too small to give each a split; a larger one is left as it is.
-
-    Parsing a record costs several times as much as shuffling it, and a day's delivery is often a single file.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())
-    return rows.repartition(cores, by) if size < cores * _SPLIT_BYTES // 2 else rows
-
-
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Raw records from a Parquet file or folder."""
-    return spread(spark.read.schema(RECORD_SCHEMA).parquet(path), "record_id")
+    return _read_for_parsing(spark, path, RECORD_SCHEMA, "record_id")
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -34,14 +25,15 @@ def invoice_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(FACT_SCHEMA).parquet(table_path(data_dir, "invoice_facts"))
 
 
-def source_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_records(spark: SparkSession, data_dir: str, *, for_parsing: bool = True) -> DataFrame:
     """Raw records as they were received; ``record_id`` ascends with arrival."""
-    return read_records(spark, table_path(data_dir, "source_records"))
+    path = table_path(data_dir, "source_records")
+    return read_records(spark, path) if for_parsing else spark.read.schema(RECORD_SCHEMA).parquet(path)
 
 
 def landed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unparsed responses of the source, with the request that each answers."""
-    return spread(spark.read.schema(PAGE_SCHEMA).parquet(table_path(data_dir, "landed_pages")), "page_id")
+    return _read_for_parsing(spark, table_path(data_dir, "landed_pages"), PAGE_SCHEMA, "page_id")
 
 
 def load_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,3 +44,13 @@ def load_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per feed with its mark, the last date it has loaded."""
     return spark.read.schema(MARK_SCHEMA).parquet(table_path(data_dir, "load_marks"))
+
+
+def _read_for_parsing(spark: SparkSession, path: str, schema: str, row_id: str) -> DataFrame:
+    """Read Parquet, and share it among all cores if it is too small to give half of them a split.
+
+    Parsing a record costs several times as much as shuffling it, and a day's delivery is often a single file.
+    """
+    rows, cores = spark.read.schema(schema).parquet(path), spark.sparkContext.defaultParallelism
+    is_small = FileSystem(spark, path).size(path) < cores * _SPLIT_BYTES // 2
+    return rows.repartition(cores, row_id) if is_small else rows

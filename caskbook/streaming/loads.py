@@ -1,4 +1,4 @@
-"""Streams that keep stored tables current. Their results do not depend on how the input is cut or in which order it comes.
+"""Streams that keep stored tables current, however their input is cut and in whichever order it comes.
 
 Each function returns a writer; start it with any trigger, or hand it to :func:`caskbook.streaming.runner.drain`.
 """
@@ -15,7 +15,7 @@ from pyspark.sql.types import LongType, StructField
 from caskbook.functions.common import struct_sql
 from caskbook.operators.joins import sized
 from caskbook.operators.merge import latest_records
-from caskbook.operators.normalize import convert, valid_records
+from caskbook.operators.normalize import convert_or_reject, valid_records
 from caskbook.operators.summary import DAILY_SALES
 from caskbook.plans.load import set_aside
 from caskbook.plans.page_load import PAGE_FAULT, typed_page_records
@@ -50,9 +50,9 @@ def merge_records(raw: DataFrame, warehouse: Warehouse, checkpoint: str) -> Data
         setup.add_columns(FACTS, [StructField(name, LongType()) for name in _ARRIVALS.values()])
 
     def apply(transaction: Transaction, batch: DataFrame, scratch: Scratch) -> None:
-        staged = stage(convert(batch, "record_id", f"landed_at AS {LOADED_AT}"), scratch)
+        staged = stage(convert_or_reject(batch, "record_id", f"landed_at AS {LOADED_AT}"), scratch)
         if staged.invalid_records:
-            set_aside(transaction, batch)
+            set_aside(transaction, staged.rejected)
         numbered = replace(staged, rows=staged.rows.withColumnsRenamed(_ARRIVALS))
         upsert(transaction, numbered, scratch, updates=_MERGE_BY_RECORD_ID)
 
@@ -70,7 +70,9 @@ def ingest_pages(pages: DataFrame, store: Store, checkpoint: str) -> DataStreamW
         accepted = typed.rows
         if typed.metrics["faults"]:
             faulty = typed.rows.where("NOT is_valid").groupBy("page_id", "pull_id", F.expr(PAGE_FAULT).alias("reason"))
-            rejected = faulty.agg(F.count("row_no").alias("invalid_records"), F.min("row_no").alias("first_invalid_row"))
+            rejected = faulty.agg(
+                F.count("row_no").alias("invalid_records"), F.min("row_no").alias("first_invalid_row")
+            )
             transaction.append(REJECTED_PAGES, rejected)
             accepted = accepted.join(sized(rejected.select("page_id"), typed.metrics["faults"]), "page_id", "left_anti")
         transaction.append(PAGE_RECORDS, accepted.selectExpr(*columns))
@@ -97,7 +99,8 @@ def total_daily_sales(raw: DataFrame, store: Store, checkpoint: str) -> DataStre
         newer = scratch.save(newer).rows
 
         superseded = newer.where("counted IS NOT NULL").select("counted.*")
-        transaction.replace(LIVE_DAILY_SALES, DAILY_SALES.refresh(transaction.read(LIVE_DAILY_SALES), superseded, newer))
+        refreshed = DAILY_SALES.refresh(transaction.read(LIVE_DAILY_SALES), removed=superseded, added=newer)
+        transaction.replace(LIVE_DAILY_SALES, refreshed)
         transaction.append(LINE_VERSIONS, newer.drop("counted"))
 
     return into_store(raw, store, checkpoint, apply)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from caskbook.functions.common import MONEY
 from caskbook.functions.conversion import is_blank_sql
-from caskbook.operators.joins import sized
+from caskbook.operators.joins import probe
 from caskbook.operators.normalize import convert, valid_records
 from caskbook.quality.facts import has_too_many_nulls
 from caskbook.schema import AMENDABLE, KEY
@@ -25,43 +25,37 @@ def first_deliveries(raw: DataFrame) -> DataFrame:
     return valid_records(raw).select(KEY, *AMENDABLE).dropDuplicates()
 
 
-def corrections(records: DataFrame, facts: DataFrame) -> DataFrame:
-    """The typed ``records`` that give a stored line another date or other dollars."""
-    stored = facts.selectExpr(KEY, "sale_date AS old_sale_date", "sale_dollars AS old_sale_dollars")
-    restated = "NOT (sale_date <=> old_sale_date AND sale_dollars <=> old_sale_dollars)"
-    return (
-        records.join(stored, KEY)
-        .where(restated)
-        .selectExpr(
-            "record_id",
-            KEY,
-            "old_sale_date",
-            "sale_date AS new_sale_date",
-            "old_sale_dollars",
-            "sale_dollars AS new_sale_dollars",
-            f"CAST(coalesce(sale_dollars, 0) - coalesce(old_sale_dollars, 0) AS {MONEY}) AS dollar_change",
-        )
-    )
-
-
 def alert_on_corrections(raw: DataFrame, facts: DataFrame, store: Store, checkpoint: str) -> DataStreamWriter:
-    """Append the :func:`corrections` among the valid records to the table ``correction_alerts``.
+    """Append each valid record that gives a stored line another date or other dollars to ``correction_alerts``.
 
-    A plain stream-static join would shuffle the fact table for every micro-batch. Here each batch is measured first, and
-    one of ordinary size is broadcast to a scan of three columns.
+    A plain stream-static join would shuffle the fact table for every micro-batch. Here each batch is measured first,
+    and one of ordinary size is broadcast to a scan of three columns.
     """
-
-    def restating(records: DataFrame) -> DataFrame:
-        return valid_records(records, "record_id").select("record_id", KEY, "sale_date", "sale_dollars")
-
+    stored = facts.selectExpr(KEY, "sale_date AS old_sale_date", "sale_dollars AS old_sale_dollars")
+    records = valid_records(raw, "record_id").selectExpr(
+        "record_id", KEY, "sale_date AS new_sale_date", "sale_dollars AS new_sale_dollars"
+    )
     with store.begin() as setup:
-        setup.create(CORRECTION_ALERTS, corrections(restating(raw), facts).schema)
+        setup.create(CORRECTION_ALERTS, _restatements(records.join(stored, KEY)).schema)
 
     def apply(transaction: Transaction, batch: DataFrame, scratch: Scratch) -> None:
-        arrived = scratch.save(restating(batch))
-        transaction.append(CORRECTION_ALERTS, corrections(sized(arrived.rows, arrived.size), facts))
-
-    return into_store(raw, store, checkpoint, apply)
+        arrived = scratch.save(batch)
+        paired = probe(stored, arrived.rows, KEY, size=arrived.size, spread="record_id")
+        transaction.append(CORRECTION_ALERTS, _restatements(paired))
+
+    return into_store(records, store, checkpoint, apply)
+
+
+def _restatements(paired: DataFrame) -> DataFrame:
+    return paired.where("NOT (new_sale_date <=> old_sale_date AND new_sale_dollars <=> old_sale_dollars)").selectExpr(
+        "record_id",
+        KEY,
+        "old_sale_date",
+        "new_sale_date",
+        "old_sale_dollars",
+        "new_sale_dollars",
+        f"CAST(coalesce(new_sale_dollars, 0) - coalesce(old_sale_dollars, 0) AS {MONEY}) AS dollar_change",
+    )
 
 
 def hourly_quality(raw: DataFrame) -> DataFrame:

@@ -16,6 +16,8 @@ from caskbook.sources.pages import ENVELOPE_OPTIONS
 from caskbook.sources.scratch import Scratch, new_folder
 from caskbook.sources.store import Store, Transaction
 
+BatchStep = Callable[[Transaction, DataFrame, Scratch], None]
+
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -29,13 +31,11 @@ def page_stream(spark: SparkSession, folder: str, **options) -> DataFrame:
     return spark.readStream.schema(PAGE_SCHEMA).options(**_never_late(), **ENVELOPE_OPTIONS, **options).json(folder)
 
 
-def transactional(
-    store: Store, checkpoint: str, apply: Callable[[Transaction, DataFrame, Scratch], None]
-) -> Callable[[DataFrame, int], None]:
+def transactional(store: Store, checkpoint: str, apply: BatchStep) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that commits all that ``apply`` writes together with the batch's number.
 
-    Spark delivers a batch again if it stopped before noting it in the checkpoint; that delivery is then skipped. Numbers
-    are kept per query id, so a stream that starts over with a new checkpoint is not mistaken for the old one.
+    Spark delivers a batch again if it stopped before noting it in the checkpoint; that delivery is then skipped.
+    Numbers are kept per query id, so a stream that starts over with a new checkpoint is not mistaken for the old one.
     """
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
@@ -51,11 +51,10 @@ def transactional(
     return commit_batch
 
 
-def into_store(
-    stream: DataFrame, store: Store, checkpoint: str, apply: Callable[[Transaction, DataFrame, Scratch], None]
-) -> DataStreamWriter:
+def into_store(stream: DataFrame, store: Store, checkpoint: str, apply: BatchStep) -> DataStreamWriter:
     """A writer that applies each micro-batch to the store exactly once."""
-    return stream.writeStream.foreachBatch(transactional(store, checkpoint, apply)).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint)
+    return writer.foreachBatch(transactional(store, checkpoint, apply))
 
 
 def into_folder(stream: DataFrame, folder: str, checkpoint: str) -> DataStreamWriter:
@@ -89,7 +88,9 @@ class Replay:
         folder = new_folder(spark, "replay")
         folder.remove_on_exit()
         self._spark, self._deliveries, self._files = spark, deliveries, FileSystem(spark, folder.path)
-        self._waiting, self.landing, self.checkpoint = (f"{folder.path}/{name}" for name in ("waiting", "landing", "checkpoint"))
+        self._waiting = f"{folder.path}/waiting"
+        self.landing = f"{folder.path}/landing"
+        self.checkpoint = f"{folder.path}/checkpoint"
         self._files.make_folder(self.landing)
 
     def records(self, raw: DataFrame) -> DataFrame:

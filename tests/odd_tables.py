@@ -1,4 +1,4 @@
-"""Small tables with every flaw that the source is known for. All rows, sound or corrupted, are made up for the tests."""
+"""Small tables with every known flaw of the source. All rows, sound or corrupted, are made up for the tests."""
 
 from __future__ import annotations
 
@@ -8,7 +8,10 @@ from datetime import date, datetime, timedelta
 
 from tests.support import numbered, page
 
-_NAMES = ["Corner Cellar", "corner cellar", "Corner Cellar ", "Stra\u00dfe", "STRASSE", 'The "Tap",\nAnnex', "\U0001f377", "\uffee", "", None]
+_SPELLINGS = ["Corner Cellar", "corner cellar", "Corner Cellar ", "Stra\u00dfe", "STRASSE"]
+_NAMES = [*_SPELLINGS, 'The "Tap",\nAnnex', "\U0001f377", "\uffee", "", None]
+_AMOUNTS = ["12.50", "12.50", "25.00", "0.00", "-3.30", "99999999.99", None]
+_ODD_BODIES = [None, "", "[]", " [ ] ", "null", '{"error": true}', "[1]", "[null]", '[{"store": "7"}', "[{}] x"]
 _POINTS = [
     "POINT (-93.6 41.6)",
     "POINT (-93.605 41.603)",
@@ -87,14 +90,15 @@ def _facts(draw: random.Random) -> list[dict]:
         for number in range(draw.randrange(1, 8)):
             names = ("store_name", "city", "county", "category_name", "vendor_name", "item_description")
             codes = ("county_number", "category", "vendor_number")
-            amounts = ("state_bottle_cost", "state_bottle_retail", "sale_dollars", "volume_sold_liters", "volume_sold_gallons")
+            prices = ("state_bottle_cost", "state_bottle_retail")
+            amounts = (*prices, "sale_dollars", "volume_sold_liters", "volume_sold_gallons")
             rows.append(
                 {
                     "invoice_item_number": f"W{invoice}-{number}",
                     **shared,
                     **{name: draw.choice(_NAMES) for name in names},
                     **{name: draw.choice(["1", "01", "2", "", None]) for name in codes},
-                    **{name: draw.choice(["12.50", "12.50", "25.00", "0.00", "-3.30", "99999999.99", None]) for name in amounts},
+                    **{name: draw.choice(_AMOUNTS) for name in amounts},
                     "item_number": draw.choice([*"AAABBBCCDDEFGHIJKLa", "", None]),
                     "pack": draw.choice([6, 0, None]),
                     "bottle_volume_ml": draw.choice([750, 9_999_999_999, None]),
@@ -111,6 +115,7 @@ def _facts(draw: random.Random) -> list[dict]:
 def _line(draw: random.Random) -> dict:
     texts = ("name", "address", "city", "county", "category_name", "vendor_name", "im_desc")
     codes = ("store", "zipcode", "county_number", "category", "vendor_no", "itemno")
+    integers = ("pack", "bottle_volume_ml", "sale_bottles")
     amounts = ("state_bottle_cost", "state_bottle_retail", "sale_liters", "sale_gallons")
     return {
         "invoice_line_no": "W1-0" if draw.random() < 0.2 else _key(draw),
@@ -118,7 +123,7 @@ def _line(draw: random.Random) -> dict:
         "store_location": draw.choice(_RAW_POINTS),
         **{name: draw.choice(_NAMES) for name in texts},
         **{name: draw.choice(["1", "21", "A", "\u00e9" * 20, "", None]) for name in codes},
-        **{name: draw.choice(["12", " +012\t", "-1", "", None]) for name in ("pack", "bottle_volume_ml", "sale_bottles")},
+        **{name: draw.choice(["12", " +012\t", "-1", "", None]) for name in integers},
         **{name: draw.choice(["12.5", "12.50", "1.25e1", "-12.345", ".5", "5.", "", None]) for name in amounts},
         "sale_dollars": draw.choice(["12.5", "12.495", "25", "0", "-3.3"] * 8 + ["", None]),
     }
@@ -140,7 +145,6 @@ def _records(draw: random.Random) -> list[dict]:
 
 
 def _pages(draw: random.Random) -> list[dict]:
-    broken = [None, "", "[]", " [ ] ", "null", '{"error": true}', "[1]", "[null]", '[{"invoice_line_no": "W1-0"}', "[{}] x"]
     drift = {
         2: lambda row: row | {"promo": draw.choice(["spring", "", None])},
         3: lambda row: row | {"Promo": draw.choice([7, True, None]), "sale_date": "soon", "a.b c`d": "odd"},
@@ -156,10 +160,15 @@ def _pages(draw: random.Random) -> list[dict]:
         records = [drift.get(pull_id, dict)(_line(draw)) for _ in range(draw.randrange(1, 7))]
         body = json.dumps(records, indent=draw.choice([None, 1]), ensure_ascii=page_id % 2 == 0)
         if pull_id > 10 and draw.random() < 0.5:
-            body = draw.choice(broken)
-        window = {"since_date": "2019-02-01", "until_date": draw.choice(["2019-04-30", "2199-01-01"])}
-        fetched_at = datetime(2019, 5, 1) + timedelta(microseconds=draw.randrange(10**11))
-        pages.append(page(page_id, body, pull_id, page_no=draw.randrange(1, 6), page_limit=4, fetched_at=fetched_at, **window))
+            body = draw.choice(_ODD_BODIES)
+        request = {
+            "since_date": "2019-02-01",
+            "until_date": draw.choice(["2019-04-30", "2199-01-01"]),
+            "fetched_at": datetime(2019, 5, 1) + timedelta(microseconds=draw.randrange(10**11)),
+            "page_no": draw.randrange(1, 6),
+            "page_limit": 4,
+        }
+        pages.append(page(page_id, body, pull_id, **request))
     return [*pages, page(90, [_line(draw)], pull_id=16, page_no=1)]
 
 

@@ -41,7 +41,8 @@ def line(key: str | None, day: str | None = "2019-01-07", dollars: str | None =
 
 def numbered(lines: Iterable[dict], first_id: int = 1) -> list[dict]:
     """Lines as raw records that arrived in this order."""
-    return [{"record_id": number, "run_id": 1, "landed_at": LANDED, **row} for number, row in enumerate(lines, first_id)]
+    delivery = {"run_id": 1, "landed_at": LANDED}
+    return [{"record_id": number, **delivery, **row} for number, row in enumerate(lines, first_id)]
 
 
 def page(page_id: int, body: list | str | None, pull_id: int = 1, **columns) -> dict:
@@ -113,7 +114,7 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """Same columns, same types and the same rows in any order; doubles may differ by float error."""
     actual, expected = result.toArrow(), connect(data_dir).sql(sql).to_arrow_table()
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     order = [(field.name, "ascending") for field in actual.schema if not pa.types.is_floating(field.type)]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
