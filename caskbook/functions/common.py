@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import UTC, datetime
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caskbook.schema import KEY
@@ -65,6 +65,11 @@ def quoted_sql(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def string_sql(text: str) -> str:
+    """Any text as a literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def once_sql(expression: str) -> str:
     """A select item that evaluates a costly expression once per row.
 
@@ -72,3 +77,12 @@ def once_sql(expression: str) -> str:
     both filtered on and returned is parsed twice. Filters on the output of a generator stay above it.
     """
     return f"explode(array({expression}))"
+
+
+def repacked(rows: DataFrame, name: str) -> DataFrame:
+    """The same rows, plus each one whole as the struct ``name``, from which its columns are now taken.
+
+    Spark generates what follows such an unpacking as a method of its own. That matters for long chains of expressions,
+    as the JVM never compiles a method of more than 8,000 bytes.
+    """
+    return rows.selectExpr(f"{once_sql(struct_sql(rows.columns))} AS {name}").select(f"{name}.*", name)

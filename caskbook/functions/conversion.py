@@ -6,7 +6,7 @@ No expression here raises, with or without ANSI mode. Text that cannot be conver
 
 from __future__ import annotations
 
-from caskbook.functions.json_text import is_json_sql
+from caskbook.functions.json_text import from_last_member_sql, is_json_sql
 from caskbook.schema import KEY, FactColumn
 
 FAULTS = ("missing_key", "bad_number", "overflow", "too_long")
@@ -16,7 +16,7 @@ _DECIMAL = r"[+-]?(?:\d++\.?+\d*+|\.\d++)"
 _EXPONENT = r"(?:[eE][+-]?\d++)"
 
 # The spellings in which nearly all points come. The group of a coordinate stops short of its trailing zeros.
-_COORDINATE = r"(-?(?:0|[1-9]\d*+)(?:\.\d(?:\d*[1-9])?+|(?!\d)))0*+"
+_COORDINATE = r"(-?(?:0|[1-9]\d{0,14}+)(?:\.\d(?:\d{0,13}[1-9])?+|(?!\d)))0*+"
 _POINT_TYPE = r'"type": ?"Point"'
 _USUAL_POINT = rf'\A\{{(?:{_POINT_TYPE}, ?)?"coordinates": ?\[{_COORDINATE}, ?{_COORDINATE}\](?:, ?{_POINT_TYPE})?\}}\z'
 
@@ -42,46 +42,40 @@ def is_blank_sql(text: str) -> str:
     return f"coalesce({text}, '') = ''"
 
 
-def integer_sql(text: str, as_type: str) -> str:
-    """Signed digits as ``as_type``. ``12.0`` is not an integer."""
-    return f"IF({_is_spelled(text, _INTEGER)}, try_cast(try_cast({text} AS bigint) AS {as_type}), NULL)"
+def number_sql(column: FactColumn) -> str:
+    """The value of a numeric column's raw field.
 
-
-def amount_sql(text: str, as_type: str) -> str:
-    """A decimal number, perhaps with an exponent, rounded half away from zero to the scale of ``as_type``."""
+    An integer is signed digits, so ``12.0`` is none. An amount may have a point and an exponent, and is rounded half
+    away from zero.
+    """
+    text = column.raw
+    if column.is_integer:
+        return f"IF({_is_spelled(text, _INTEGER)}, try_cast(try_cast({text} AS bigint) AS {column.type}), NULL)"
     # The decimal cast takes 0e99 for an overflow and would work out a billion digits of 1e-999999999.
     without_underflow = f"IF(abs(try_cast({text} AS double)) < 1e-38, '0', {text})"
     return f"""try_cast(CASE
         WHEN {_is_spelled(text, _DECIMAL)} THEN {text}
         WHEN {_is_spelled(text, _DECIMAL + _EXPONENT)} THEN {without_underflow}
-    END AS {as_type})"""
+    END AS {column.type})"""
 
 
-def location_sql(text: str) -> str:
-    """A JSON object with two numeric coordinates as ``POINT (x y)``, other objects as null, other text unchanged.
+def location_steps_sql(text: str, name: str) -> list[str]:
+    """Select items that end in ``name``: an object with two numeric coordinates as ``POINT (x y)``.
 
-    The usual spelling is rewritten by one pattern; only the rest goes through the JSON parser.
+    Any other object gives null, and text that is no object stays as it is. The usual spelling is rewritten by one
+    pattern; only the rest goes through the JSON parser.
     """
-    is_pair = rf"get_json_object({text}, '$.coordinates') RLIKE r'\A\[[-\d.E]++,[-\d.E]++\]\z'"
-    x, y = (_without_exponent(f"get_json_object({text}, '$.coordinates[{axis}]')") for axis in (0, 1))
-    usual = f"nullif(regexp_replace({text}, r'{_USUAL_POINT}', 'POINT ($1 $2)'), {text})"
-    return f"""coalesce({usual}, CASE
-        WHEN NOT startswith({text}, '{{') THEN {text}
-        WHEN {is_pair} AND {is_json_sql(text)} THEN concat('POINT (', {x}, ' ', {y}, ')')
-    END)"""
-
-
-def typed_sql(column: FactColumn) -> str:
-    """The value of a fact column, from its raw field."""
-    if column.is_integer:
-        return integer_sql(column.raw, column.type)
-    if column.is_number:
-        return amount_sql(column.raw, column.type)
-    if column.type == "date":
-        return sale_date_sql(column.raw)
-    if column.name == "store_location":
-        return location_sql(column.raw)
-    return column.raw
+    is_object = f"startswith({text}, '{{')"
+    is_pair = r"get_json_object(_members, '$.coordinates') RLIKE r'\A\[[-\d.E]++,[-\d.E]++\]\z'"
+    parsed_point = f"IF({is_pair}, concat('POINT (', {_coordinate('_x')}, ' ', {_coordinate('_y')}, ')'), NULL)"
+    return [
+        f"nullif(regexp_replace({text}, r'{_USUAL_POINT}', 'POINT ($1 $2)'), {text}) AS _usual_point",
+        f"IF(_usual_point IS NULL AND {is_object} AND {is_json_sql(text)}, {text}, NULL) AS _unusual_object",
+        f"{from_last_member_sql('_unusual_object', 'coordinates')} AS _members",
+        "get_json_object(_members, '$.coordinates[0]') AS _x",
+        "get_json_object(_members, '$.coordinates[1]') AS _y",
+        f"IF({is_object}, coalesce(_usual_point, {parsed_point}), {text}) AS {name}",
+    ]
 
 
 def possible_faults(column: FactColumn) -> tuple[str, ...]:
@@ -94,13 +88,14 @@ def possible_faults(column: FactColumn) -> tuple[str, ...]:
 
 
 def is_faulty_sql(column: FactColumn, typed: str) -> str:
-    """True if a field has a fault, given its ``typed`` value; otherwise false or null."""
+    """True if a field has one of its :func:`possible_faults`, given its ``typed`` value; otherwise false or null."""
     if column.is_number:
         return f"({typed} IS NULL AND {column.raw} != '')"
-    if not possible_faults(column):
-        return "false"
-    # Bytes are counted at no cost and conversion only shortens text, so the raw size settles nearly every record.
-    is_too_long = f"(octet_length({column.raw}) > {column.limit} AND length({typed}) > {column.limit})"
+    # Bytes are counted at no cost, and settle nearly every record.
+    is_too_long = f"(octet_length({column.raw}) > {column.limit} AND length({column.raw}) > {column.limit})"
+    if column.name == "store_location":
+        # An object becomes a point, which always fits, or null.
+        return f"({is_too_long} AND NOT startswith({column.raw}, '{{'))"
     return f"({is_blank_sql(column.raw)} OR {is_too_long})" if column.name == KEY else is_too_long
 
 
@@ -116,7 +111,8 @@ def _is_spelled(text: str, pattern: str) -> str:
     return rf"{text} RLIKE r'\A\s*+{pattern}\s*+\z'"
 
 
-def _without_exponent(number: str) -> str:
-    """The JSON parser prints a fraction of ten million or more as ``1.25E7``; this spells it out again."""
+def _coordinate(number: str) -> str:
+    """A number as the JSON parser prints it, with ``1.25E7`` spelled out again and an endless integer shortened."""
     plain = rf"regexp_replace(string(try_cast({number} AS decimal(38,20))), r'(\.\d+?)0*\z', '$1')"
-    return f"coalesce(IF(contains({number}, 'E'), {plain}, NULL), {number})"
+    short = f"IF(length({number}) > 100, string(try_cast({number} AS double)), {number})"
+    return f"coalesce(IF(contains({number}, 'E'), {plain}, NULL), {short})"

@@ -6,25 +6,53 @@ numbers and cannot tell ``12`` from ``"12"``. Each function here closes one of t
 
 from __future__ import annotations
 
+import json
+import uuid
+from collections.abc import Iterable, Sequence
+
+from caskbook.functions.common import quoted_sql, string_sql
+
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'broken')"
 _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 
+# A value that no input holds. It is parsed after a text, in one array, and comes second only if the text is one value.
+_SEAL = uuid.uuid4().hex
+
 
-def strict_json_sql(text: str, value_type: str) -> str:
-    """The value of ``text``, or null unless all of it is one well-formed JSON value of ``value_type``.
+def objects_type(names: Iterable[str]) -> str:
+    """The type of an array of objects of which the members ``names`` are read as text."""
+    return "array<struct<" + ", ".join(f"{quoted_sql(name)}: string" for name in names) + ">>"
 
-    The text is parsed inside an envelope, so anything that trails it breaks the envelope.
+
+def json_objects_sql(text: str, names: Sequence[str] = ()) -> str:
+    """The objects in ``text``, or null unless all of it is one well-formed JSON array of objects.
+
+    Each is a struct of the members ``names`` or, without any, a map of all its members.
     """
-    schema = f"value array<{value_type}>, complete boolean, broken string".replace("\\", "\\\\").replace("'", "\\'")
-    envelope = f"""from_json(concat('{{"value":[', {text}, '],"complete":true}}'), '{schema}', {_STRICT})"""
-    intact = "parsed.complete AND parsed.broken IS NULL AND size(parsed.value) = 1"
-    return f"transform(array({envelope}), parsed -> IF({intact}, parsed.value[0], NULL))[0]"
+    value_type = objects_type(names) if names else "array<map<string, string>>"
+    schema = string_sql(f"values array<{value_type}>, broken string")
+    closing = string_sql("," + json.dumps([{names[0] if names else "seal": _SEAL}]) + "]}")
+    envelope = f"""from_json(concat('{{"values":[', {text}, {closing}), {schema}, {_STRICT})"""
+    is_sealed = f"parsed.broken IS NULL AND contains(string(get(parsed.values, 1)), '{_SEAL}')"
+    objects = "get(parsed.values, 0)"
+    checked = f"IF({is_sealed} AND NOT exists({objects}, object -> object IS NULL), {objects}, NULL)"
+    return f"transform(array({envelope}), parsed -> {checked})[0]"
 
 
 def is_json_sql(text: str) -> str:
     """Whether all of ``text`` is one well-formed JSON value. Unlike ``from_json`` this stays in whole-stage codegen."""
     no_lenient_strings = r'\A(?:[^"\x27]++|"(?:[^"\\\x00-\x1f]++|\\.)*+")*+\z'
-    return f"({text} RLIKE r'{no_lenient_strings}' AND json_array_length(concat('[', {text}, ',0]')) <=> 2)"
+    return f"({text} RLIKE r'{no_lenient_strings}' AND {_is_one_value(text)})"
+
+
+def from_last_member_sql(text: str, name: str) -> str:
+    """A well-formed object from its last mention of ``name`` on, if that is a member of its own; else the whole.
+
+    Of a repeated member the last counts, but ``get_json_object`` finds the first.
+    """
+    quoted = string_sql(json.dumps(name))
+    rest = f"concat('{{', {quoted}, substring_index({text}, {quoted}, -1))"
+    return f"IF({_is_one_value(rest)}, {rest}, {text})"
 
 
 def has_fractional_member_sql(text: str) -> str:
@@ -41,3 +69,7 @@ def quote_number_members_sql(text: str) -> str:
 def tag_strings_sql(text: str, tag: str) -> str:
     """JSON with ``tag`` at the start of every string and name, so strings stay recognisable once parsed as text."""
     return f"""regexp_replace({text}, r'"({_STRING_CONTENT}(?:"|\\\\?\\z))', '"{tag}$1')"""
+
+
+def _is_one_value(text: str) -> str:
+    return f"""get_json_object(concat('[', {text}, ',"{_SEAL}"]'), '$[1]') = '{_SEAL}'"""

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caskbook.defaults import FIRST_SALE_DATE
-from caskbook.functions.common import is_filled
+from caskbook.functions.common import is_filled, repacked
 from caskbook.operators.joins import lookup
 from caskbook.operators.normalize import valid_records
 from caskbook.operators.ordered import OrderedGroups
@@ -39,44 +39,49 @@ def score_lines(raw: DataFrame, facts: DataFrame) -> DataFrame:
 
     The score is the line's largest deviation from what is usual, in standard deviations; above 5 deserves a look.
     """
-    quantity = F.percentile_approx(_log_size("bottles_sold"), _QUARTILES, _ACCURACY)
     sold = facts.where("bottles_sold > 0")
-    habits = {
-        "item": [
-            F.percentile_approx("state_bottle_retail", 0.5, _ACCURACY).alias("usual_price"),
-            F.percentile_approx("bottle_volume_ml", 0.5, _ACCURACY).alias("usual_volume"),
-        ],
-        "store": [],
-    }
-    lines = valid_records(raw, "record_id", "landed_at")
-    for kind, usual in habits.items():
-        number, count = f"{kind}_number", f"{kind}_lines"
-        grouped = sold.where(is_filled(number)).groupBy(number)
-        table = materialize(grouped.agg(F.count("*").alias(count), quantity.alias(f"{kind}_quartiles"), *usual))
-        lines = lookup(lines, table.rows, number, size=table.size, weight=count, spread="record_id")
-
-    overall = sold.agg(quantity).first()[0] or [None] * len(_QUARTILES)
-    findings = [
-        F.struct(F.coalesce(F.round(score, 3), F.lit(0.0)).alias("score"), F.lit(reason).alias("reason"))
-        for reason, score in _deviations(overall).items()
-    ]
     shown = ["record_id", KEY, "sale_date", "store_number", "item_number", "bottles_sold", "sale_dollars"]
-    scored = materialize(lines.select(*shown, F.greatest(*findings).alias("worst"))).rows.selectExpr(
-        *shown, "worst.score", "IF(worst.score > 0, worst.reason, NULL) AS reason", "-worst.score AS descending"
-    )
-    ranking = OrderedGroups(scored, keys=[], order=["descending", "record_id"])
-    return ranking.number(scored, "suspect_rank").drop("descending")
+    judged = [*shown, "landed_at", "state_bottle_retail", "bottle_volume_ml", "volume_sold_liters"]
+    lines = repacked(_with_habits(valid_records(raw, "record_id", "landed_at").select(judged), sold), "line")
+    overall = sold.agg(_quantity_quartiles()).first()[0] or [None] * len(_QUARTILES)
+    deviations = _deviations(overall)
+    measured = lines.select(*shown, *(deviation.alias(reason) for reason, deviation in deviations.items()))
+
+    worst = F.greatest(*deviations)
+    reason = F.coalesce(*(F.when(F.col(name) == worst, name) for name in deviations))
+    score = F.coalesce(F.rint(worst * 1000) / 1000, F.lit(0.0))
+    scored = materialize(measured.select(*shown, score.alias("score"), F.when(score > 0, reason).alias("reason"))).rows
+    sortable = scored.withColumn("descending", -F.col("score"))
+    ranking = OrderedGroups(sortable, keys=[], order=["descending", "record_id"])
+    return ranking.number(sortable, "suspect_rank").drop("descending")
+
+
+def _with_habits(lines: DataFrame, sold: DataFrame) -> DataFrame:
+    """Add what is usual among the ``sold`` lines of each line's item and of its store."""
+    medians = {"usual_price": "state_bottle_retail", "usual_volume": "bottle_volume_ml"}
+    of_item = [F.percentile_approx(_double(column), 0.5, _ACCURACY).alias(name) for name, column in medians.items()]
+    for kind, usual in {"item": of_item, "store": []}.items():
+        number, count = f"{kind}_number", f"{kind}_lines"
+        quantities = [F.count("*").alias(count), _quantity_quartiles().alias(f"{kind}_quartiles")]
+        habits = materialize(sold.where(is_filled(number)).groupBy(number).agg(*quantities, *usual))
+        lines = lookup(lines, habits.rows, number, size=habits.size, weight=count, spread="record_id")
+    return lines
+
+
+def _quantity_quartiles() -> Column:
+    return F.percentile_approx(_log_size(_double("bottles_sold")), _QUARTILES, _ACCURACY)
 
 
 def _deviations(overall: list[float | None]) -> dict[str, Column]:
     """Each way in which a line can be off, and by how much; null where it cannot be judged."""
-    bottles, dollars, day = F.col("bottles_sold"), F.col("sale_dollars"), F.col("sale_date")
+    bottles, dollars, price = _double("bottles_sold"), _double("sale_dollars"), _double("state_bottle_retail")
+    liters, milliliters, day = _double("volume_sold_liters"), _double("bottle_volume_ml"), F.col("sale_date")
     is_possible_date = day.between(date_literal(FIRST_SALE_DATE), F.col("landed_at").cast("date"))
     return {
-        "dollars": _log_gap(dollars, bottles * F.col("state_bottle_retail")) / _AMOUNT_SPREAD,
-        "liters": _log_gap("volume_sold_liters", bottles * F.col("bottle_volume_ml") / 1000) / _AMOUNT_SPREAD,
-        "price": _log_gap("state_bottle_retail", "usual_price") / _PRICE_SPREAD,
-        "bottle_size": _log_gap("bottle_volume_ml", "usual_volume") / _AMOUNT_SPREAD,
+        "dollars": _log_gap(dollars, bottles * price) / _AMOUNT_SPREAD,
+        "liters": _log_gap(liters, bottles * milliliters / 1000) / _AMOUNT_SPREAD,
+        "price": _log_gap(price, F.col("usual_price")) / _PRICE_SPREAD,
+        "bottle_size": _log_gap(milliliters, F.col("usual_volume")) / _AMOUNT_SPREAD,
         "quantity": _quantity_deviation(overall),
         "sign": F.when(bottles * dollars < 0, _IMPOSSIBLE_SCORE),
         "date": F.when(~is_possible_date, _IMPOSSIBLE_SCORE),
@@ -94,13 +99,17 @@ def _quantity_deviation(overall: list[float | None]) -> Column:
         centre += F.coalesce(trust * (quartiles[1] - middle), F.lit(0.0))
         width += F.coalesce(trust * (quartiles[2] - quartiles[0] - (upper - lower)) / 2, F.lit(0.0))
     spread = F.greatest(width / _QUARTILE_RANGE_IN_DEVIATIONS, F.lit(_MIN_QUANTITY_SPREAD))
-    return F.abs(_log_size("bottles_sold") - centre) / spread
+    return F.abs(_log_size(_double("bottles_sold")) - centre) / spread
+
+
+def _double(column: str) -> Column:
+    return F.col(column).cast("double")
 
 
-def _log_size(value: str | Column) -> Column:
+def _log_size(value: Column) -> Column:
     """The logarithm of a magnitude, padded so that zero is far off rather than undefined and a cent's error is not."""
-    return F.log(F.abs(value).cast("double") + 0.1)
+    return F.log(F.abs(value) + 0.1)
 
 
-def _log_gap(value: str | Column, expected: str | Column) -> Column:
+def _log_gap(value: Column, expected: Column) -> Column:
     return F.abs(_log_size(value) - _log_size(expected))

@@ -1,22 +1,25 @@
-"""Type raw records and find their faults, in one pass without a shuffle."""
+"""Type raw records and find their faults, in one pass without a shuffle.
+
+Spark generates one method for a scan and the expressions after it, and the JVM only compiles methods of up to 8,000
+bytes. Beyond that the conversion takes twice as long, so a test watches its size.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caskbook.functions.common import once_sql, struct_sql
-from caskbook.functions.conversion import is_faulty_sql, possible_faults, reason_sql, typed_sql
+from caskbook.functions import conversion
+from caskbook.functions.common import once_sql, repacked
 from caskbook.schema import FACT_COLUMNS, KEY, FactColumn
 
-_CHECKED = [column for column in FACT_COLUMNS if possible_faults(column)]
-_CONVERTED = [column for column in FACT_COLUMNS if typed_sql(column) != column.raw]
+_CHECKED = [column for column in FACT_COLUMNS if conversion.possible_faults(column)]
 
 
 def convert(raw: DataFrame, *carried: str) -> DataFrame:
     """Every record as the ``carried`` select items, the 24 fact columns and ``is_valid``."""
     typed = [f"{_typed(column)} AS {column.name}" for column in FACT_COLUMNS]
-    return _with_typed(raw).selectExpr(*carried, *typed, f"{once_sql(_is_valid())} AS is_valid")
+    return with_typed(raw).selectExpr(*carried, *typed, f"{once_sql(_is_valid())} AS is_valid")
 
 
 def valid_records(raw: DataFrame, *carried: str) -> DataFrame:
@@ -26,38 +29,47 @@ def valid_records(raw: DataFrame, *carried: str) -> DataFrame:
 
 def convert_or_reject(raw: DataFrame, *carried: str) -> DataFrame:
     """Like :func:`valid_records`, but an invalid record stays: without a key, and whole in the struct ``rejected``."""
-    converted, is_valid = convert(raw, *carried, f"{struct_sql(raw.columns)} AS rejected"), F.col("is_valid")
+    is_valid = F.col("is_valid")
     sorted_out = {KEY: F.when(is_valid, F.col(KEY)), "rejected": F.when(~is_valid, F.col("rejected"))}
-    return converted.withColumns(sorted_out).drop("is_valid")
+    return convert(repacked(raw, "rejected"), *carried, "rejected").withColumns(sorted_out).drop("is_valid")
 
 
 def with_faults(raw: DataFrame) -> DataFrame:
     """The records unchanged, plus ``faults``: field name, reason and raw value of each fault, empty if valid."""
     findings = ", ".join(
-        f"IF({_is_faulty(column)}, "
-        f"struct('{column.raw}' AS field_name, {reason_sql(column)} AS reason, {column.raw} AS raw_value), NULL)"
+        f"struct('{column.raw}' AS field_name, {fault_sql(column)} AS reason, {column.raw} AS raw_value)"
         for column in _CHECKED
     )
-    return _with_typed(raw).selectExpr(*raw.columns, f"array_compact(array({findings})) AS faults")
+    faults = f"filter(array({findings}), finding -> finding.reason IS NOT NULL)"
+    return with_typed(raw).selectExpr(*raw.columns, f"{faults} AS faults")
 
 
 def invalid_records(raw: DataFrame) -> DataFrame:
     """The records that would fail a load, whole and with their ``faults``: the rows of a quarantine table."""
-    checked = _with_typed(raw).selectExpr(*raw.columns, f"{once_sql(_is_valid())} AS is_valid")
+    checked = with_typed(raw).selectExpr(*raw.columns, f"{once_sql(_is_valid())} AS is_valid")
     return with_faults(checked.where("NOT is_valid").drop("is_valid"))
 
 
-def _with_typed(raw: DataFrame) -> DataFrame:
-    return raw.selectExpr("*", *(f"{typed_sql(column)} AS {_typed(column)}" for column in _CONVERTED))
+def with_typed(raw: DataFrame) -> DataFrame:
+    """The records unchanged, plus working columns with the converted values."""
+    return raw.selectExpr(
+        "*",
+        f"{conversion.sale_date_sql()} AS _typed_sale_date",
+        *conversion.location_steps_sql("store_location", "_typed_store_location"),
+        *(f"{conversion.number_sql(column)} AS {_typed(column)}" for column in FACT_COLUMNS if column.is_number),
+    )
 
 
-def _typed(column: FactColumn) -> str:
-    return f"_typed_{column.name}" if column in _CONVERTED else column.raw
+def fault_sql(column: FactColumn) -> str:
+    """The fault of a column's field, or null, for rows that are :func:`with_typed`."""
+    return f"IF({conversion.is_faulty_sql(column, _typed(column))}, {conversion.reason_sql(column)}, NULL)"
 
 
-def _is_faulty(column: FactColumn) -> str:
-    return is_faulty_sql(column, _typed(column))
+def _typed(column: FactColumn) -> str:
+    is_plain_text = column.type == "string" and column.name != "store_location"
+    return column.raw if is_plain_text else f"_typed_{column.name}"
 
 
 def _is_valid() -> str:
-    return f"({' OR '.join(map(_is_faulty, _CHECKED))}) IS NOT TRUE"
+    faulty = (conversion.is_faulty_sql(column, _typed(column)) for column in _CHECKED)
+    return f"({' OR '.join(faulty)}) IS NOT TRUE"

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import functools
-import operator
-from datetime import date, timedelta
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -79,8 +77,9 @@ def in_window(raw: DataFrame, window: DateWindow) -> DataFrame:
 
 def _may_hold(text: Column, window: DateWindow) -> Column:
     """A loose test on the unparsed date, which unlike the exact one lets Parquet skip row groups."""
-    if window.until - window.since > timedelta(days=366):
-        return text.between(f"{window.since.year:04d}-", f"{window.until.year:04d}.")
-    # A month may be written with or without its leading zero.
-    prefixes = {f"{month.year:04d}-{month.month:0{width}d}-" for month in window.months() for width in (1, 2)}
-    return functools.reduce(operator.or_, map(text.startswith, sorted(prefixes)), F.lit(False))
+    since, until = window
+    # A full stop sorts just after the hyphen that follows the month.
+    padded = text.between(f"{since.year:04d}-{since.month:02d}-", f"{until.year:04d}-{until.month:02d}.")
+    # In the last year, a month that is written without its leading zero may sort beyond that.
+    first, last = min(since.month if since.year == until.year else 1, 9), min(until.month, 9)
+    return padded | text.between(f"{until.year:04d}-{first}-", f"{until.year:04d}-{last}.")

@@ -8,7 +8,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caskbook.functions.conversion import FAULTS, is_blank_sql, is_faulty_sql, possible_faults, reason_sql, typed_sql
+from caskbook.functions.conversion import FAULTS, is_blank_sql, possible_faults
+from caskbook.operators.normalize import fault_sql, with_typed
 from caskbook.schema import FACT_COLUMNS, FACT_NAMES
 
 Range = tuple[int | Decimal, int | Decimal]
@@ -30,22 +31,21 @@ VALUE_RANGES = {
 
 def constraint_report(raw: DataFrame) -> DataFrame:
     """Per fact column, how many raw records break which of its constraints."""
-    faults = [
-        f"IF({is_faulty_sql(column, typed_sql(column))}, {reason_sql(column)}, NULL) AS fault_{column.name}"
-        for column in FACT_COLUMNS
-    ]
+
+    def count(condition: str) -> str:
+        # Unlike count_if, this form is generated as a method of its own, which keeps the main one small.
+        return f"count(IF({condition}, 1, NULL))"
+
     measures = {
         column.name: {
-            "null_or_empty": f"count_if({is_blank_sql(column.raw)})",
-            **{
-                fault: f"count_if(fault_{column.name} = '{fault}')" if fault in possible_faults(column) else "0L"
-                for fault in FAULTS
-            },
+            "null_or_empty": count(is_blank_sql(column.raw)),
+            **dict.fromkeys(FAULTS, "0L"),
+            **{fault: count(f"{fault_sql(column)} = '{fault}'") for fault in possible_faults(column)},
             "max_raw_length": f"max(length({column.raw}))",
         }
         for column in FACT_COLUMNS
     }
-    return _row_per_column(raw.selectExpr("*", *faults), measures).withColumn("passed", F.greatest(*FAULTS) == 0)
+    return _row_per_column(with_typed(raw), measures).withColumn("passed", F.greatest(*FAULTS) == 0)
 
 
 def range_report(facts: DataFrame, ranges: Mapping[str, Range] = VALUE_RANGES) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caskbook.functions.common import once_sql
-from caskbook.functions.json_text import strict_json_sql, tag_strings_sql
+from caskbook.functions.json_text import json_objects_sql, tag_strings_sql
 from caskbook.schema import RAW_FIELDS
 
 # No other kind of JSON value starts with this letter.
@@ -48,10 +48,8 @@ def schema_changes(pages: DataFrame) -> DataFrame:
 
 def _members(pages: DataFrame) -> DataFrame:
     """Name and tagged value of each record's fields, plus each declared field as null for each page with records."""
-    parsed = strict_json_sql(tag_strings_sql("body", _STRING_TAG), "array<map<string, string>>")
-    readable = pages.selectExpr("pull_id", f"{once_sql(parsed)} AS records").where(
-        "size(records) > 0 AND NOT exists(records, record -> record IS NULL)"
-    )
+    parsed = json_objects_sql(tag_strings_sql("body", _STRING_TAG))
+    readable = pages.selectExpr("pull_id", f"{once_sql(parsed)} AS records").where("size(records) > 0")
     declared = ", ".join(f"'{_STRING_TAG}{field}', string(NULL)" for field in RAW_FIELDS)
     records = readable.selectExpr("pull_id", f"explode(array_append(records, map({declared}))) AS record")
 

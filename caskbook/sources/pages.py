@@ -11,8 +11,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caskbook.functions import json_text
 from caskbook.functions.common import once_sql, quoted_sql
-from caskbook.functions.json_text import has_fractional_member_sql, quote_number_members_sql, strict_json_sql
 from caskbook.schema import PAGE_SCHEMA, RAW_FIELDS
 from caskbook.sources.scratch import new_folder
 
@@ -61,20 +61,17 @@ def parse_pages(pages: DataFrame, fields: Sequence[str] | Mapping[str, str] = RA
     columns = fields if isinstance(fields, Mapping) else {field: field for field in fields}
 
     def records_of(text: str) -> str:
-        return f"CAST({strict_json_sql(text, _array_of(columns))} AS {_array_of(columns.values())})"
+        return f"CAST({json_text.json_objects_sql(text, list(columns))} AS {json_text.objects_type(columns.values())})"
 
     # A second parse, of the few pages that need it, restores the spelling of numbers outside nested values.
     exact_fields = ", ".join(
         f"IF(left(parsed.{name}, 1) IN ('{{', '['), parsed.{name}, spelled.{name}) AS {name}"
         for name in map(quoted_sql, columns.values())
     )
-    respelled = records_of(quote_number_members_sql("body"))
-    records = f"""transform(array({records_of("body")}), page -> CASE
-        WHEN exists(page, record -> record IS NULL) THEN NULL
-        WHEN page IS NOT NULL AND {has_fractional_member_sql("body")}
-            THEN zip_with(page, {respelled}, (parsed, spelled) -> struct({exact_fields}))
-        ELSE page
-    END)[0]"""
+    spelled = records_of(json_text.quote_number_members_sql("body"))
+    restored = f"zip_with(page, {spelled}, (parsed, spelled) -> struct({exact_fields}))"
+    needs_it = f"page IS NOT NULL AND {json_text.has_fractional_member_sql('body')}"
+    records = f"transform(array({records_of('body')}), page -> IF({needs_it}, {restored}, page))[0]"
     return pages.selectExpr("* EXCEPT (body)", f"{once_sql(records)} AS records")
 
 
@@ -86,7 +83,3 @@ def page_records(parsed: DataFrame, *page_columns: str, keep_empty: bool = False
     explode = "posexplode_outer" if keep_empty else "posexplode"
     exploded = parsed.selectExpr(*page_columns, f"{explode}(records) AS (position, record)")
     return exploded.selectExpr("* EXCEPT (position, record)", "position + 1 AS row_no", "record.*")
-
-
-def _array_of(names) -> str:
-    return "array<struct<" + ", ".join(f"{quoted_sql(name)}: string" for name in names) + ">>"

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -99,10 +100,21 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, with dates and decimals as text."""
     table = (result.select(*columns) if columns else result).toArrow()
-    as_text = [tuple(str(cell) if isinstance(cell, date | Decimal) else cell for cell in row) for row in _tuples(table)]
+    as_text = [tuple(str(cell) if type(cell) in (date, Decimal) else cell for cell in row) for row in _tuples(table)]
     return sorted(as_text, key=lambda row: [(cell is not None, cell) for cell in row])
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting of the shared session for the length of a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with the tables of a data folder as views."""
     connection = duckdb.connect()

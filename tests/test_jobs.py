@@ -9,6 +9,20 @@ from tests.support import assert_matches_sql
 
 JOBS = all_jobs()
 STATED = [name for name, job in JOBS.items() if sql_definition(job)]
+SIZE_DEPENDENT = [
+    "code_name_conflicts",
+    "double_posted_invoices",
+    "invoice_line_history",
+    "item_abc_classes",
+    "item_pair_affinity",
+    "merge_counts_per_run",
+    "overlap_load",
+    "refresh_top_categories",
+    "star_schema_build",
+    "store_identity_groups",
+    "stream_correction_alerts",
+    "upsert_with_quarantine",
+]
 
 
 @pytest.mark.parametrize("name", STATED)
@@ -18,6 +32,12 @@ def test_job_matches_its_statement(spark, request, tables, name):
     assert_matches_sql(JOBS[name](spark, data_dir), sql_definition(JOBS[name]), data_dir)
 
 
+@pytest.mark.parametrize("name", SIZE_DEPENDENT)
+@pytest.mark.parametrize("any_size", ["large"], indirect=True)
+def test_job_matches_its_statement_on_the_paths_for_large_tables(spark, odd_dir, any_size, name):
+    assert_matches_sql(JOBS[name](spark, odd_dir), sql_definition(JOBS[name]), odd_dir)
+
+
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in STATED and name != "expected_daily_volume"])
 def test_estimate_of_empty_tables_is_empty(spark, empty_dir, name):
     assert JOBS[name](spark, empty_dir).collect() == []
