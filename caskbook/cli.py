@@ -58,7 +58,8 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, args.warehouse)
     request = LoadRequest(**{field.name: getattr(args, field.name) for field in fields(LoadRequest)})
     if args.url:
-        summary = load_from_api(warehouse, PagedApi(args.url, os.environ.get("CASKBOOK_API_TOKEN")), request)
+        api = PagedApi(args.url, os.environ.get("CASKBOOK_API_TOKEN"), args.page_size, args.connections)
+        summary = load_from_api(warehouse, api, request)
     else:
         raw = read_extraction(spark, args.pages) if args.pages else read_records(spark, args.records)
         summary = run_load(warehouse, raw, request)
@@ -153,6 +154,8 @@ def _add_load_options(load: argparse.ArgumentParser) -> None:
     source.add_argument("--url", help="the source's endpoint")
     source.add_argument("--records", metavar="PATH", help="raw records in Parquet")
     source.add_argument("--pages", metavar="FOLDER", help="numbered JSON pages, one per file")
+    load.add_argument("--page-size", type=int, default=PagedApi.page_size, metavar="N", help="records per request")
+    load.add_argument("--connections", type=int, default=PagedApi.connections, metavar="N", help="requests at a time")
     load.add_argument("--since", **_DATE, help="first day to load (default: the day after the mark)")
     load.add_argument("--until", **_DATE, help="last day to load (default: yesterday)")
     load.add_argument("--overlap-days", type=int, default=0, metavar="N", help="read N loaded days again")

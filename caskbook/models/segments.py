@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -13,6 +10,7 @@ from pyspark.sql import functions as F
 
 from caskbook.functions.common import is_filled, total
 from caskbook.operators.joins import sized
+from caskbook.session import side_by_side
 from caskbook.sources.scratch import materialize
 
 # A profile has a dimension per category. Beyond this many, the column does not hold categories and the job is refused.
@@ -50,13 +48,11 @@ def cluster_profiles(profiles: DataFrame, segments: int, starts: int = 1, max_pa
     tasks = saved.size // _STORES_PER_TASK + 1
     training = stores.repartition(tasks, "store_number").sortWithinPartitions("store_number").persist()
 
-    @inheritable_thread_target(profiles.sparkSession)
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=segments, seed=seed, maxIter=max_passes, tol=1e-5).fit(training)
 
     try:
-        with ThreadPoolExecutor(starts) as pool:
-            models = list(pool.map(fit, range(starts)))
+        models = side_by_side(profiles.sparkSession, fit, range(starts))
     finally:
         training.unpersist()
     # Costs are rounded so that the order in which tasks finish cannot break a tie.

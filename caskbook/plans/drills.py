@@ -8,11 +8,9 @@ from __future__ import annotations
 import functools
 import logging
 from collections.abc import Iterable
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from datetime import date, datetime
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +20,7 @@ from caskbook.operators.window import DateWindow, date_literal
 from caskbook.plans.load import LoadError, LoadRequest, LoadRun, RunSummary, attempt_load
 from caskbook.plans.warehouse import Warehouse
 from caskbook.reports.views import DAILY_VIEW, replace_view
+from caskbook.session import side_by_side
 from caskbook.sources import tables
 from caskbook.sources.store import ConcurrentWriteError
 
@@ -74,11 +73,6 @@ def single_writer_loads(
     warehouse, raw = Warehouse.branched_from(spark, data_dir), tables.source_records(spark, data_dir)
     runs = [LoadRun(warehouse, LoadRequest(run_at, *window, quarantine=True)) for _ in range(2)]
 
-    @inheritable_thread_target(spark)
-    def write(run: LoadRun) -> None:
-        run.write_facts(raw)
-
-    @inheritable_thread_target(spark)
     def finish(run: LoadRun) -> RunSummary:
         try:
             return run.finish()
@@ -86,9 +80,8 @@ def single_writer_loads(
             log.info("%s", refusal)
             return run.summary("refused")
 
-    with ThreadPoolExecutor(len(runs)) as pool:
-        list(pool.map(write, runs))
-        summaries = list(pool.map(finish, runs))
+    side_by_side(spark, lambda run: run.write_facts(raw), runs)
+    summaries = side_by_side(spark, finish, runs)
     outcomes = F.array(*(F.struct(*_fields(summary, "status", "records_loaded", "inserted")) for summary in summaries))
     return _with_store_state(warehouse, F.inline(outcomes))
 

@@ -43,7 +43,7 @@ def staged_by_month(result: MergeResult, facts: DataFrame) -> DataFrame:
 
 
 def moves_by_month(result: MergeResult, before: DataFrame, after: DataFrame) -> DataFrame:
-    """Per month: its rows before and after, the lines that came and went, and whether the merge rewrote it."""
+    """Per month: its rows before and after, the lines that came and went, and whether the merge wrote to it."""
     month, old_month = month_of().alias("sale_month"), month_of("stored.sale_date").alias("sale_month")
     changes = result.changes()
     has_moved = F.col("stored").isNotNull() & ~month_of().eqNullSafe(month_of("stored.sale_date"))

@@ -146,13 +146,14 @@ def cluster_facts_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.cluster()
     return (
         warehouse.facts()
+        .select("sale_date", "sale_dollars", F.input_file_name().alias("file"))
         .groupBy(month_of().alias("sale_month"))
         .agg(
             F.count("*").alias("row_count"),
             F.min("sale_date").alias("first_sale_date"),
             F.max("sale_date").alias("last_sale_date"),
             total("sale_dollars").alias("total_sale_dollars"),
-            F.count_distinct("_metadata.file_path").alias("file_count"),
+            F.count_distinct("file").alias("file_count"),
         )
     )
 

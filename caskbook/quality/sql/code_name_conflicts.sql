@@ -1,3 +1,4 @@
+-- By Unicode's rules ß is SS in upper case, which DuckDB does not do by itself.
 WITH pairs(entity, code, name, sale_date) AS (
     SELECT 'store', store_number, store_name, sale_date FROM invoice_facts
     UNION ALL SELECT 'county', county_number, county, sale_date FROM invoice_facts
@@ -12,7 +13,8 @@ names AS (
     GROUP BY ALL
 )
 SELECT *, name = first(name) OVER best AS preferred,
-       upper(trim(name, ' ')) = upper(trim(first(name) OVER best, ' ')) AS same_spelling
+       upper(replace(trim(name, ' '), 'ß', 'SS'))
+           = upper(replace(trim(first(name) OVER best, ' '), 'ß', 'SS')) AS same_spelling
 FROM names
 WINDOW best AS (PARTITION BY entity, code ORDER BY row_count DESC, name)
 QUALIFY count(*) OVER (PARTITION BY entity, code) > 1

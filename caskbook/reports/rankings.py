@@ -18,14 +18,16 @@ def place_rollup(facts: DataFrame) -> DataFrame:
     )
     respelled = stores.withColumns({name: F.nullif(plain_spelling(name), F.lit("")) for name in ("county", "city")})
     grain = F.get(F.lit(["city", "county", "year", "total"]), F.bit_count(F.grouping_id()))
-    groups = respelled.rollup("sale_year", "county", "city").agg(
+    # A rollup of no rows has no grand total, so it is given one row without lines.
+    padded = respelled.unionByName(facts.sparkSession.sql("SELECT 0L AS lines"), allowMissingColumns=True)
+    groups = padded.rollup("sale_year", "county", "city").agg(
         grain.alias("grain"),
         F.sum("lines").alias("transaction_count"),
         F.count_distinct(F.nullif("store_number", F.lit(""))).alias("store_count"),
         total("dollars").alias("total_sale_dollars"),
         total("liters").alias("total_volume_liters"),
     )
-    return groups.selectExpr("grain", "* EXCEPT (grain)")
+    return groups.where("transaction_count > 0 OR grain = 'total'").selectExpr("grain", "* EXCEPT (grain)")
 
 
 def top_county_items(facts: DataFrame, count: int = 10) -> DataFrame:

@@ -1,6 +1,7 @@
+-- By Unicode's rules ß is SS in upper case, which DuckDB does not do by itself.
 WITH lines AS (
-    SELECT year(sale_date)::INT AS sale_year, nullif(upper(trim(county, ' ')), '') AS county,
-           nullif(upper(trim(city, ' ')), '') AS city, store_number, sale_dollars, volume_sold_liters
+    SELECT year(sale_date)::INT AS sale_year, nullif(upper(replace(trim(county, ' '), 'ß', 'SS')), '') AS county,
+           nullif(upper(replace(trim(city, ' '), 'ß', 'SS')), '') AS city, store_number, sale_dollars, volume_sold_liters
     FROM invoice_facts
 )
 SELECT CASE grouping(sale_year, county, city)

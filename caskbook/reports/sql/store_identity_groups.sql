@@ -1,6 +1,7 @@
+-- By Unicode's rules ß is SS in upper case, which DuckDB does not do by itself.
 WITH RECURSIVE places AS (
     SELECT DISTINCT store_number, if(store_location ^@ 'POINT (', store_location, NULL) AS point,
-           nullif(zip_code, '') AS zip_code, nullif(upper(trim(address, ' ')), '') AS street
+           nullif(zip_code, '') AS zip_code, nullif(upper(replace(trim(address, ' '), 'ß', 'SS')), '') AS street
     FROM invoice_facts
     WHERE store_number != ''
 ),

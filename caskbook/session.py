@@ -1,9 +1,11 @@
-"""A Spark session with the settings the jobs are tuned for."""
+"""A Spark session with the settings that the jobs are tuned for, and ways to keep its cores busy."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -30,3 +32,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks a shuffle is cut into, which is how a cluster states the scale it works at."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def side_by_side(spark: SparkSession, action: Callable, items: Collection) -> list:
+    """The results of an action for each item, with their Spark jobs run at the same time. All end before any raises."""
+    with ThreadPoolExecutor(max(len(items), 1)) as pool:
+        # Each thread needs a copy of its own of the caller's job group and other properties.
+        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    return [future.result() for future in futures]

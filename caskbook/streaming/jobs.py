@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from caskbook.operators.summary import DAILY_SALES
 from caskbook.plans.warehouse import Warehouse
 from caskbook.schema import FACT_NAMES
-from caskbook.sources.scratch import new_folder
 from caskbook.sources.store import Store
 from caskbook.sources.tables import invoice_facts, landed_pages, source_records
 from caskbook.streaming import loads, monitors
-from caskbook.streaming.runner import Replay, into_folder
+from caskbook.streaming.runner import Replay
 
 
 def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,10 +43,9 @@ def stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each version of an invoice line once, however often retries and overlapping windows deliver it."""
-    replay, table = Replay(spark), new_folder(spark, "line-versions").path
-    versions = monitors.first_deliveries(replay.records(source_records(spark, data_dir)))
-    replay.run(into_folder(versions, table, replay.checkpoint))
-    return spark.read.schema(versions.schema).parquet(table)
+    replay, store = Replay(spark), Store.fresh(spark)
+    replay.run(monitors.drop_redeliveries(replay.records(source_records(spark, data_dir)), store, replay.checkpoint))
+    return store.read(monitors.FIRST_DELIVERIES)
 
 
 def stream_correction_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

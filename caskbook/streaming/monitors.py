@@ -16,13 +16,26 @@ from caskbook.sources.scratch import Scratch
 from caskbook.sources.store import Store, Transaction
 from caskbook.streaming.runner import into_store
 
+FIRST_DELIVERIES = "first_deliveries"
 CORRECTION_ALERTS = "correction_alerts"
 HOURLY_QUALITY = "hourly_quality"
 
 
-def first_deliveries(raw: DataFrame) -> DataFrame:
-    """Each version of an invoice line once, however often and however far apart it is delivered."""
-    return valid_records(raw).select(KEY, *AMENDABLE).dropDuplicates()
+def drop_redeliveries(raw: DataFrame, store: Store, checkpoint: str) -> DataStreamWriter:
+    """Append each version of an invoice line to ``first_deliveries`` once, however often it is delivered.
+
+    ``dropDuplicates`` would send all copies of a version to one task, whereas an aggregate combines them before the
+    shuffle. A version is new if its first and its last copy came in the same micro-batch.
+    """
+    copies = valid_records(raw).withColumn("batch_time", F.current_timestamp()).groupBy(KEY, *AMENDABLE)
+    versions = copies.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new")).where("is_new").drop("is_new")
+    with store.begin() as setup:
+        setup.create(FIRST_DELIVERIES, versions.schema)
+
+    def apply(transaction: Transaction, batch: DataFrame, _scratch: Scratch) -> None:
+        transaction.append(FIRST_DELIVERIES, batch)
+
+    return into_store(versions, store, checkpoint, apply).outputMode("update")
 
 
 def alert_on_corrections(raw: DataFrame, facts: DataFrame, store: Store, checkpoint: str) -> DataStreamWriter:

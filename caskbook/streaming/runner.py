@@ -57,16 +57,12 @@ def into_store(stream: DataFrame, store: Store, checkpoint: str, apply: BatchSte
     return writer.foreachBatch(transactional(store, checkpoint, apply))
 
 
-def into_folder(stream: DataFrame, folder: str, checkpoint: str) -> DataStreamWriter:
-    """A writer that appends to a Parquet table exactly once, by means of the file sink's own log."""
-    return stream.writeStream.format("parquet").options(path=folder, checkpointLocation=checkpoint)
-
-
 def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
     """Start a query. Unless the session says otherwise its state goes to RocksDB, off the heap, in a store per core."""
     defaults = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
     with _session_defaults(spark, defaults):

@@ -88,6 +88,12 @@ def test_a_passing_fault_is_retried_after_a_growing_wait(waits, error):
     assert requests[-1].get_header("X-app-token") == "made-up-token"
 
 
+def test_an_answer_is_read_as_utf_8(tmp_path):
+    file, body = tmp_path / "answer.json", '[{"city":"Z\u00fcrich"}]'
+    file.write_text(body, encoding="utf-8")
+    assert PagedApi(f"{file.as_uri()}#").page(WEEK.since, 0) == body
+
+
 def test_the_third_fault_is_final(waits):
     api, requests = failing(*[refusal(500)] * 3)
     with pytest.raises(SourceError, match="500"):

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
+from pyspark.java_gateway import ensure_callback_server_started
 
 from caskbook.catalog import all_jobs, sql_definition
 from tests.support import assert_matches_sql
@@ -25,17 +29,31 @@ SIZE_DEPENDENT = [
 ]
 
 
-@pytest.mark.parametrize("name", STATED)
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
-def test_job_matches_its_statement(spark, request, tables, name):
-    data_dir = request.getfixturevalue(tables)
+def compare(spark, name: str, data_dir: str) -> None:
     assert_matches_sql(JOBS[name](spark, data_dir), sql_definition(JOBS[name]), data_dir)
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
 @pytest.mark.parametrize("any_size", ["large"], indirect=True)
 def test_job_matches_its_statement_on_the_paths_for_large_tables(spark, odd_dir, any_size, name):
-    assert_matches_sql(JOBS[name](spark, odd_dir), sql_definition(JOBS[name]), odd_dir)
+    compare(spark, name, odd_dir)
+
+
+@pytest.fixture(scope="module", params=["sample_dir", "odd_dir", "empty_dir"])
+def comparisons(spark, request) -> Iterator[dict[str, Future]]:
+    """The selected comparisons. Jobs this small are mostly planning, so several run at once, each in a new session."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = {test.callspec.params["name"] for test in request.session.items if "comparisons" in test.fixturenames}
+    # The first stream would do this itself, but not safely beside a second one.
+    ensure_callback_server_started(spark.sparkContext._gateway)
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compare, spark.newSession(), name, data_dir) for name in STATED if name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_job_matches_its_statement(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in STATED and name != "expected_daily_volume"])

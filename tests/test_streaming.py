@@ -90,6 +90,17 @@ def test_hourly_counts_survive_a_redelivery_and_take_late_records(warehouse, lan
     ]
 
 
+def test_a_version_passes_once_however_it_is_spelled_or_delivered(warehouse, landing):
+    writer = monitors.drop_redeliveries(landing.records, warehouse, landing.checkpoint)
+    landing.deliver(writer, line("A", dollars="12.5"), line("A", dollars="12.50", city="Eastport"), first_id=1)
+    landing.deliver(writer, line("A", dollars=None), line("B", dollars="x"), first_id=3)
+    landing.forget_last_batch()
+    landing.deliver(writer, line("A", dollars="1.25e1"), line("A", dollars=""), line("a"), first_id=5)
+
+    passed = rows_of(warehouse.read(monitors.FIRST_DELIVERIES), "invoice_item_number", "sale_dollars")
+    assert passed == [("A", None), ("A", "12.50"), ("a", "10.00")]
+
+
 def test_a_page_is_appended_or_rejected_exactly_once(spark, warehouse, landing):
     writer = loads.ingest_pages(page_stream(spark, landing.folder), warehouse, landing.checkpoint)
     bodies = [[line("A"), line("A")], [line("B"), line("")], "[{", []]
