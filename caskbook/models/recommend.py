@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caskbook.functions.common import is_filled
@@ -16,12 +16,14 @@ from caskbook.models.segments import category_profiles, cluster_profiles
 from caskbook.operators.joins import lookup, sized
 from caskbook.operators.ordered import OrderedGroups
 from caskbook.operators.window import date_literal
+from caskbook.session import shuffle_partitions
 from caskbook.sources.scratch import Saved, Scratch
 
 _PAIR = ["store_number", "item_number"]
 # A group's habits are blended with those of all stores, as if it had this many average members more.
 _PRIOR_STORES = 10
 _CLUSTER_PASSES = 10
+_POSITIONS_PER_BLOCK = 100
 
 
 def recommend_items(facts: DataFrame, train_before: date, count: int = 10, peer_groups: int = 12) -> DataFrame:
@@ -40,8 +42,7 @@ def recommend_items(facts: DataFrame, train_before: date, count: int = 10, peer_
     ranking = scratch.save(_rank_items(owned, stores, peer_groups, scratch))
 
     slot = F.struct("segment", "position").alias("slot")
-    positions = F.explode(F.sequence(F.lit(1), F.col("items") + count)).alias("position")
-    wanted = stores.rows.select("*", positions).select("store_number", "orders", slot)
+    wanted = _with_positions(stores.rows, F.col("items") + count).select("store_number", "orders", slot)
     offers = ranking.rows.select(slot, "item_number", "rate", (-F.col("position")).alias("demand"))
     best_first = Window.partitionBy("store_number").orderBy("slot.position")
     return (
@@ -60,6 +61,14 @@ def recommend_items(facts: DataFrame, train_before: date, count: int = 10, peer_
     )
 
 
+def _with_positions(stores: DataFrame, last: Column) -> DataFrame:
+    """A row per store and ``position`` from 1 to ``last``. A long run is cut into blocks that tasks share."""
+    blocks = stores.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_POSITIONS_PER_BLOCK))))
+    shared = blocks.repartition(shuffle_partitions(stores.sparkSession), "store_number", "first")
+    positions = F.sequence("first", F.least(F.col("first") + _POSITIONS_PER_BLOCK - 1, last))
+    return shared.withColumn("position", F.explode(positions))
+
+
 def _peers(purchases: DataFrame, owned: DataFrame, peer_groups: int) -> DataFrame:
     """Each store's ``segment``, with its numbers of ``orders`` and of different ``items``."""
     lines = purchases.selectExpr("store_number", "coalesce(category, '') AS category", "1 AS orders")

@@ -64,7 +64,7 @@ def merge_counts(raw: DataFrame, facts: DataFrame) -> DataFrame:
         F.count_if(~_is_amendment()).alias("unchanged"),
     )
     received = raw.groupBy("run_id").agg(F.count("*").alias("source_rows"))
-    # The stored rows count as the inserts of a run without an id, which sorts first.
+    # The stored rows count as the inserts of a run without an id, which sorts first. The window sees a row per run.
     runs = received.join(merged, "run_id", "full").fillna(0, ["inserted", "updated", "unchanged"])
     return runs.select(
         "run_id",
@@ -84,6 +84,7 @@ def arrival_lags(raw: DataFrame, facts: DataFrame) -> DataFrame:
     lags = events.groupBy(F.datediff(F.col("seen_at").cast("date"), "state.sale_date").alias("lag_days")).agg(
         F.count_if(_is_insert()).alias("new_lines"), F.count("state_before").alias("corrections")
     )
+    # The window sees a row per day of lag.
     counted, by_lag = F.sum(F.col("new_lines") + F.col("corrections")), Window.orderBy("lag_days")
     overall = by_lag.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return lags.withColumn("cumulative_share", counted.over(by_lag) / counted.over(overall))

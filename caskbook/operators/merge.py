@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caskbook.functions.common import quoted_sql, struct_sql
@@ -50,6 +50,14 @@ def fold(
     return folded.selectExpr(KEY, *values, *extras)
 
 
+def key_range() -> Column:
+    """An aggregate of the lowest and the highest key.
+
+    Invoice numbers rise with time, so a batch's range rules out most row groups of a stored table by their statistics.
+    """
+    return F.array(F.min(KEY), F.max(KEY))
+
+
 def latest_records(records: DataFrame, columns: Sequence[str] = AMENDABLE) -> DataFrame:
     """Per key, ``record_id`` and ``columns`` of its typed record that arrived last."""
     packed = records.selectExpr(KEY, "record_id", f"{struct_sql(['record_id', *columns])} AS record")

@@ -18,8 +18,8 @@ from caskbook.sources.scratch import Scratch
 
 # Grids are halved at most this often, which takes a kilometre down to a micrometre.
 _MAX_LEVEL = 30
-# Slack for floating-point error wherever a bound is used to leave candidates out.
-_SLACK_KM = 1e-9
+# Room for floating-point error wherever a bound is used to leave candidates out.
+_TOLERANCE_KM = 1e-9
 # Two cells whose points make at most this many pairs are compared point by point.
 DIRECT_PAIRS = 4_096
 
@@ -95,7 +95,7 @@ def _search_balls(targets: DataFrame, count: int, radius_km: float) -> DataFrame
     # The nearest of these is the point itself.
     beside = on_curve.withColumn("beside", F.collect_list("site").over(curve.rowsBetween(-2 * count, 2 * count)))
     bound = f"get(array_sort(transform(beside, other -> {distance_km_sql('site', 'other')})), {count:d})"
-    reach = F.least(F.expr(bound), F.lit(radius_km)) + _SLACK_KM
+    reach = F.least(F.expr(bound), F.lit(radius_km)) + _TOLERANCE_KM
     level = F.least(F.greatest(F.floor(F.log2(radius_km / F.col("reach"))), F.lit(0)), F.lit(_MAX_LEVEL))
     return beside.select("site", "nth", *AXES, reach.alias("reach")).withColumn("level", level.cast("int"))
 
@@ -107,12 +107,12 @@ def proximity_graph(points: DataFrame, radius_km: float) -> tuple[DataFrame, Dat
     points are neighbours; two cells are joined if any of their points are. Where that would take many comparisons, both
     are split, and only parts whose bounding boxes come close enough are looked at further.
     """
-    scratch, side = Scratch(points.sparkSession), (chord_km(radius_km) - _SLACK_KM) / 3**0.5
+    scratch, side = Scratch(points.sparkSession), (chord_km(radius_km) - _TOLERANCE_KM) / 3**0.5
     celled = points.withColumns(space_coordinates()).withColumn("cell", F.expr(cell_sql(f"{side!r}D")))
     sites = scratch.save(celled.select(F.struct("lon", "lat").alias("site"), *AXES, "cell").distinct()).rows
 
     gap = " + ".join(f"pow(greatest(a.min_{k} - b.max_{k}, b.min_{k} - a.max_{k}, 0D), 2)" for k in AXES)
-    may_touch = F.sqrt(F.expr(gap)) <= chord_km(radius_km) + _SLACK_KM
+    may_touch = F.sqrt(F.expr(gap)) <= chord_km(radius_km) + _TOLERANCE_KM
     is_crowded = F.col("a.size") * F.col("b.size") > DIRECT_PAIRS
     samples_touch = F.expr(distance_km_sql("a.sample", "b.sample")) <= radius_km
 

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caskbook.functions.common import MONEY, WHOLE, month_of, struct_sql, total
+from caskbook.functions.common import MONEY, WHOLE, month_of, struct_sql, total, utc_timestamp
 from caskbook.operators.joins import sized
 from caskbook.plans.upsert import MergeResult
-from caskbook.schema import AMENDABLE, FACT_NAMES, KEY
+from caskbook.schema import AMENDABLE, FACT_NAMES, KEY, LOADED_AT
 from caskbook.sources.store import partition_name
 
 
-def with_merge_action(result: MergeResult, facts: DataFrame) -> DataFrame:
-    """All facts, each marked ``inserted``, ``updated`` or ``untouched``."""
+def with_merge_action(result: MergeResult, facts: DataFrame, loaded_at: datetime) -> DataFrame:
+    """All facts, marked ``inserted``, ``updated`` or ``untouched``. Only those with the merge's stamp are joined."""
     actions = result.changes().selectExpr(KEY, "IF(stored IS NULL, 'inserted', 'updated') AS merge_action")
-    return facts.join(sized(actions, result.batch.keys), KEY, "left").fillna("untouched", "merge_action")
+    has_stamp = F.col(LOADED_AT).eqNullSafe(utc_timestamp(loaded_at))
+    marked = facts.where(has_stamp).join(sized(actions, result.batch.keys), KEY, "left")
+    return marked.unionByName(facts.where(~has_stamp), allowMissingColumns=True).fillna("untouched", "merge_action")
 
 
 def merged_lines(result: MergeResult, facts: DataFrame) -> DataFrame:

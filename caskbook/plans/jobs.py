@@ -125,7 +125,7 @@ def upsert_with_quarantine(spark: SparkSession, data_dir: str, run_at: datetime
     warehouse, raw = Warehouse.branched_from(spark, data_dir), tables.source_records(spark, data_dir)
     with warehouse.begin() as transaction:
         result = load_records(transaction, raw, run_at, Scratch(spark), quarantine=True)
-    return effects.with_merge_action(result, warehouse.facts())
+    return effects.with_merge_action(result, warehouse.facts(), run_at)
 
 
 def month_scoped_upsert(

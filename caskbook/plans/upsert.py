@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from caskbook.functions.common import month_of
 from caskbook.operators.joins import sized
-from caskbook.operators.merge import AMEND, fold, merge
+from caskbook.operators.merge import AMEND, fold, key_range, merge
 from caskbook.plans.warehouse import FACTS, SUMMARIES, write_facts
 from caskbook.schema import KEY
 from caskbook.sources.scratch import Scratch
@@ -34,8 +34,7 @@ class StagedBatch:
     rows: DataFrame
     rejected: DataFrame | None
     keys: int
-    lowest_key: str | None
-    highest_key: str | None
+    key_range: Sequence[str | None]
     months: Collection[str]
     valid_records: int
     invalid_records: int
@@ -91,8 +90,7 @@ def stage(records: DataFrame, scratch: Scratch, arrival: str = "record_id", spar
     saved = scratch.save(
         fold(records, arrival, sparse=[*sparse, *kept_whole], counted=counted),
         keys=F.count(KEY),
-        lowest_key=F.min(KEY),
-        highest_key=F.max(KEY),
+        key_range=key_range(),
         months=F.collect_set(F.when(has_key, _month())),
         valid_records=count("record_count", has_key),
         invalid_records=count("record_count", ~has_key),
@@ -135,8 +133,7 @@ def upsert(
 
 
 def _match(batch: StagedBatch, stored: DataFrame, scratch: Scratch) -> MergeResult:
-    # Invoice numbers rise with time, so the key range of a day's batch rules out most row groups by their statistics.
-    in_range = stored.where(F.col(KEY).between(batch.lowest_key, batch.highest_key))
+    in_range = stored.where(F.col(KEY).between(*batch.key_range))
     known = in_range.join(sized(batch.rows.select(KEY), batch.keys), KEY, "left_semi")
     matched = scratch.save(known, months=F.collect_set(_month()))
     return MergeResult(batch, matched.rows, matched.size, matched.metrics["months"])

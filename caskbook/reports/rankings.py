@@ -52,6 +52,7 @@ def vendor_margins(facts: DataFrame) -> DataFrame:
         .agg(total("sale_dollars").alias("total_sale_dollars"), total(margin).alias("gross_margin"))
     )
     dollars = F.col("total_sale_dollars")
+    # However many lines a category has, this window sees one row per vendor.
     market = F.sum(dollars).over(Window.partitionBy("sale_year", "category"))
     rates = {"margin_rate": ratio(F.col("gross_margin"), dollars), "market_share": ratio(dollars, market)}
     return vendors.withColumns(rates)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from caskbook.schema import FACT_SCHEMA, MARK_SCHEMA, PAGE_SCHEMA, RECORD_SCHEMA, RUN_SCHEMA
 from caskbook.sources.files import FileSystem
@@ -12,7 +13,13 @@ _SPLIT_BYTES = 4 * 2**20
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Raw records from a Parquet file or folder."""
+    """Raw records from a Parquet file or folder, which must have all their columns.
+
+    Absent columns would read as null, and a load of the wrong files would move its mark past days that it never saw.
+    """
+    present = spark.read.parquet(path).columns
+    if absent := [name for name in StructType.fromDDL(RECORD_SCHEMA).names if name not in present]:
+        raise ValueError(f"{path} does not hold raw records: it lacks {', '.join(absent)}")
     return _read_for_parsing(spark, path, RECORD_SCHEMA, "record_id")
 
 
@@ -28,7 +35,9 @@ def invoice_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_records(spark: SparkSession, data_dir: str, *, for_parsing: bool = True) -> DataFrame:
     """Raw records as they were received; ``record_id`` ascends with arrival."""
     path = table_path(data_dir, "source_records")
-    return read_records(spark, path) if for_parsing else spark.read.schema(RECORD_SCHEMA).parquet(path)
+    if for_parsing:
+        return _read_for_parsing(spark, path, RECORD_SCHEMA, "record_id")
+    return spark.read.schema(RECORD_SCHEMA).parquet(path)
 
 
 def landed_pages(spark: SparkSession, data_dir: str) -> DataFrame:

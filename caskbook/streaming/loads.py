@@ -14,7 +14,7 @@ from pyspark.sql.types import LongType, StructField
 
 from caskbook.functions.common import struct_sql
 from caskbook.operators.joins import sized
-from caskbook.operators.merge import latest_records
+from caskbook.operators.merge import key_range, latest_records
 from caskbook.operators.normalize import convert_or_reject, valid_records
 from caskbook.operators.summary import DAILY_SALES
 from caskbook.plans.load import set_aside
@@ -92,8 +92,10 @@ def total_daily_sales(raw: DataFrame, store: Store, checkpoint: str) -> DataStre
         setup.create(LIVE_DAILY_SALES, DAILY_SALES.build(no_rows(store.spark, FACT_SCHEMA)).schema)
 
     def apply(transaction: Transaction, batch: DataFrame, scratch: Scratch) -> None:
-        arrived = scratch.save(latest_records(valid_records(batch, "record_id"), DAILY_SALES.inputs))
-        logged = transaction.read(LINE_VERSIONS).join(sized(arrived.rows.select(KEY), arrived.size), KEY, "left_semi")
+        latest = latest_records(valid_records(batch, "record_id"), DAILY_SALES.inputs)
+        arrived = scratch.save(latest, keys=key_range())
+        in_range = transaction.read(LINE_VERSIONS).where(F.col(KEY).between(*arrived.metrics["keys"]))
+        logged = in_range.join(sized(arrived.rows.select(KEY), arrived.size), KEY, "left_semi")
         counted = latest_records(logged, DAILY_SALES.inputs).selectExpr(KEY, f"{struct_sql(version)} AS counted")
         newer = arrived.rows.join(counted, KEY, "left").where("counted IS NULL OR record_id > counted.record_id")
         newer = scratch.save(newer).rows

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from caskbook.functions.common import MONEY
 from caskbook.functions.conversion import is_blank_sql
 from caskbook.operators.joins import probe
+from caskbook.operators.merge import key_range
 from caskbook.operators.normalize import convert, valid_records
 from caskbook.quality.facts import has_too_many_nulls
 from caskbook.schema import AMENDABLE, KEY
@@ -52,8 +53,9 @@ def alert_on_corrections(raw: DataFrame, facts: DataFrame, store: Store, checkpo
         setup.create(CORRECTION_ALERTS, _restatements(records.join(stored, KEY)).schema)
 
     def apply(transaction: Transaction, batch: DataFrame, scratch: Scratch) -> None:
-        arrived = scratch.save(batch)
-        paired = probe(stored, arrived.rows, KEY, size=arrived.size, spread="record_id")
+        arrived = scratch.save(batch, keys=key_range())
+        in_range = stored.where(F.col(KEY).between(*arrived.metrics["keys"]))
+        paired = probe(in_range, arrived.rows, KEY, size=arrived.size, spread="record_id")
         transaction.append(CORRECTION_ALERTS, _restatements(paired))
 
     return into_store(records, store, checkpoint, apply)

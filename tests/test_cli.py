@@ -71,6 +71,12 @@ def test_an_undelivered_alert_does_not_hide_the_error(run, tmp_path, alerts, mon
     assert "the alert was not delivered" in caplog.text
 
 
+def test_files_of_another_table_do_not_move_the_mark(spark, run, odd_dir, tmp_path):
+    with pytest.raises(ValueError, match="does not hold raw records"):
+        run("load", tmp_path, "--records", f"{odd_dir}/invoice_facts.parquet")
+    assert Warehouse(spark, tmp_path).mark() is None
+
+
 def test_watch_then_repair(spark, run, tmp_path):
     root, landing, history = tmp_path / "warehouse", tmp_path / "landing", tmp_path / "history"
     records_of(spark, line("A")).write.parquet(str(landing))

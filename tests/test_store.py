@@ -7,6 +7,7 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
@@ -94,6 +95,18 @@ def test_compaction_keeps_the_rows(spark, store):
     assert (rows_of(store.read("a")), len(store.read("a").inputFiles())) == (before, 1)
 
 
+def test_a_task_that_dies_halfway_is_written_and_counted_once(spark):
+    def fragile(number):
+        if number % 1_000 == 900 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor is gone")
+        return number
+
+    rows = spark.range(2_000, numPartitions=2).select(F.udf(fragile, "bigint")("id").alias("id"))
+    with Scratch(spark) as scratch:
+        saved = scratch.save(rows, total=F.sum("id"))
+        assert (saved.size, saved.rows.count(), saved.metrics) == (2_000, 2_000, {"total": sum(range(2_000))})
+
+
 def test_scratch_lies_in_the_shared_folder_and_is_removed(spark):
     with Scratch(spark) as scratch:
         saved = scratch.save(spark.range(4), highest=F.max("id"))

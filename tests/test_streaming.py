@@ -13,7 +13,7 @@ from caskbook.sources.pages import land_pages
 from caskbook.sources.store import Transaction
 from caskbook.streaming import loads, monitors
 from caskbook.streaming.runner import drain, page_stream, record_stream
-from tests.support import line, page, pages_of, records_of, rows_of
+from tests.support import fact, facts_of, line, page, pages_of, records_of, rows_of
 
 
 class Landing:
@@ -101,6 +101,13 @@ def test_a_version_passes_once_however_it_is_spelled_or_delivered(warehouse, lan
     assert passed == [("A", None), ("A", "12.50"), ("a", "10.00")]
 
 
+def test_only_restatements_of_stored_lines_raise_alerts(spark, warehouse, landing):
+    writer = monitors.alert_on_corrections(landing.records, facts_of(spark, fact("A")), warehouse, landing.checkpoint)
+    landing.deliver(writer, line("A", dollars="x"), first_id=1)
+    landing.deliver(writer, line("A", dollars="1e1"), line("A", dollars=None), line("B", dollars=None), first_id=2)
+    assert rows_of(warehouse.read(monitors.CORRECTION_ALERTS), "record_id", "dollar_change") == [(3, "-10.00")]
+
+
 def test_a_page_is_appended_or_rejected_exactly_once(spark, warehouse, landing):
     writer = loads.ingest_pages(page_stream(spark, landing.folder), warehouse, landing.checkpoint)
     bodies = [[line("A"), line("A")], [line("B"), line("")], "[{", []]
