@@ -145,7 +145,7 @@ def _parser() -> argparse.ArgumentParser:
 
     job = add(_job, shown)
     job.add_argument("name", choices=all_jobs(), metavar="name", help="one of: %(choices)s")
-    job.add_argument("data_dir", help="the folder of tables")
+    job.add_argument("data_dir", help="the folder of tables, or a warehouse")
     return parser
 
 

@@ -43,10 +43,10 @@ def recommend_items(facts: DataFrame, train_before: date, count: int = 10, peer_
 
     slot = F.struct("segment", "position").alias("slot")
     wanted = _with_positions(stores.rows, F.col("items") + count).select("store_number", "orders", slot)
-    offers = ranking.rows.select(slot, "item_number", "rate", (-F.col("position")).alias("demand"))
+    offers = ranking.rows.select(slot, "item_number", "rate")
     best_first = Window.partitionBy("store_number").orderBy("slot.position")
     return (
-        lookup(wanted, offers, "slot", size=ranking.size, weight="demand", spread="store_number")
+        lookup(wanted, offers, "slot", size=ranking.size, spread="store_number")
         .where("item_number IS NOT NULL")
         .join(pairs, _PAIR, "left")
         .where("owned IS NOT TRUE")
@@ -81,7 +81,7 @@ def _peers(purchases: DataFrame, owned: DataFrame, peer_groups: int) -> DataFram
 
 def _rank_items(owned: DataFrame, stores: Saved, peer_groups: int, scratch: Scratch) -> DataFrame:
     """Each item's ``position`` in each segment, by the ``rate`` per order at which the segment's stores take it up."""
-    placed = lookup(owned, stores.rows, "store_number", size=stores.size, weight="items", spread="item_number")
+    placed = lookup(owned, stores.rows, "store_number", size=stores.size, spread="item_number")
     by_segment = F.array(*(F.count_if(F.col("segment") == segment) for segment in range(peer_groups)))
     buyers = placed.groupBy("item_number").agg(F.count("*").alias("all_buyers"), by_segment.alias("buyers"))
     groups = stores.rows.groupBy("segment").agg(F.count("*").alias("peers"), F.avg("orders").alias("usual_orders"))

@@ -64,7 +64,7 @@ def _with_habits(lines: DataFrame, sold: DataFrame) -> DataFrame:
         number, count = f"{kind}_number", f"{kind}_lines"
         quantities = [F.count("*").alias(count), _quantity_quartiles().alias(f"{kind}_quartiles")]
         habits = materialize(sold.where(is_filled(number)).groupBy(number).agg(*quantities, *usual))
-        lines = lookup(lines, habits.rows, number, size=habits.size, weight=count, spread="record_id")
+        lines = lookup(lines, habits.rows, number, size=habits.size, spread="record_id")
     return lines
 
 

@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caskbook.operators.joins import lookup
+from caskbook.operators.joins import can_broadcast, lookup
 from caskbook.sources.scratch import Saved, Scratch
 
-# Relabelling joins that are left in one plan before its result is written.
+# Broadcast joins that are left in one plan before its result is written.
 _JOINS_PER_PLAN = 6
 
 
@@ -32,7 +32,7 @@ def label_components(rows: DataFrame, node: str, edges: DataFrame, *, spread: st
         leaders = scratch.save(_leaders(remaining.rows, seed=passes))
         remaining = scratch.save(_simple(_relabel(_relabel(remaining.rows, "a", leaders, "b"), "b", leaders, "a")))
         labelled = _relabel(labelled, "component", leaders, spread)
-        if passes % _JOINS_PER_PLAN == 0:
+        if passes % _JOINS_PER_PLAN == 0 or not can_broadcast(leaders.size):
             labelled = scratch.save(labelled).rows
     return labelled
 
@@ -45,10 +45,10 @@ def _simple(edges: DataFrame) -> DataFrame:
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     lower = f"least(struct(xxhash64({seed}, a) AS draw, a AS id), struct(xxhash64({seed}, b) AS draw, b AS id))"
     ends = edges.selectExpr("explode(array(a, b)) AS node", f"{lower} AS lower")
-    return ends.groupBy("node").agg(F.min("lower")["id"].alias("_leader"), F.count("*").alias("_degree"))
+    return ends.groupBy("node").agg(F.min("lower")["id"].alias("_leader"))
 
 
 def _relabel(rows: DataFrame, column: str, leaders: Saved, spread: str) -> DataFrame:
     table = leaders.rows.withColumnRenamed("node", column)
-    joined = lookup(rows, table, column, size=leaders.size, weight="_degree", spread=spread)
-    return joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader", "_degree")
+    joined = lookup(rows, table, column, size=leaders.size, spread=spread)
+    return joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")

@@ -57,14 +57,14 @@ class Baskets:
     def _without_rare_items(self, min_baskets: int) -> DataFrame:
         """The lines, less those of items that have too few lines to be part of any frequent set."""
         common = self._scratch.save(self._lines.groupBy("item").count().where(F.col("count") >= min_baskets))
-        counted = lookup(self._lines, common.rows, "item", size=common.size, weight="count", spread="basket")
+        counted = lookup(self._lines, common.rows, "item", size=common.size, spread="basket")
         return counted.where("count IS NOT NULL").drop("count")
 
     def _split(self, lines: DataFrame) -> tuple[DataFrame, Saved | None]:
         """The ordinary baskets, each as a sorted array ``items``, and the distinct lines of the wide ones, if any."""
         wide_lines = None
         if self._wide_count:
-            marked = lookup(lines, self._wide_baskets, "basket", size=self._wide_count, weight="lines", spread="item")
+            marked = lookup(lines, self._wide_baskets, "basket", size=self._wide_count, spread="item")
             wide_lines = self._scratch.save(marked.where("lines IS NOT NULL").distinct())
             lines = marked.where("lines IS NULL")
         # The work on a basket is far larger than its bytes, so the number of tasks is not left to their size.

@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caskbook.session import shuffle_partitions
+from caskbook.operators.skew import large_groups
+from caskbook.sources.scratch import materialize
 
-# Rows here are keys with a few short columns, so this keeps a broadcast to some tens of megabytes.
-BROADCAST_ROWS = 200_000
+# Rows here are keys with a few short columns, so this keeps a broadcast to about a hundred megabytes.
+BROADCAST_ROWS = 500_000
+
+# Salts are hashed to tasks, and a few would collide. Each costs only one copy of a row.
+_SALTS_PER_CHUNK = 4
+
+
+def can_broadcast(size: int) -> bool:
+    return size <= BROADCAST_ROWS
 
 
 def sized(rows: DataFrame, size: int) -> DataFrame:
@@ -16,40 +24,41 @@ def sized(rows: DataFrame, size: int) -> DataFrame:
 
     Spark's own estimate is the size of the compressed files, which understates a column of keys many times over.
     """
-    return F.broadcast(rows) if size <= BROADCAST_ROWS else rows.hint("merge")
+    return F.broadcast(rows) if can_broadcast(size) else rows.hint("merge")
+
+
+def lookup(rows: DataFrame, table: DataFrame, key: str, *, size: int, spread: str) -> DataFrame:
+    """Left-join any number of ``rows`` to a written ``table`` of ``size`` rows with at most one row per ``key``.
+
+    A small table is broadcast. Otherwise hot keys are salted by ``spread``, any column of ``rows`` with many values.
+    """
+    if can_broadcast(size):
+        return rows.join(F.broadcast(table), key, "left")
+    return _salted_join(rows, table, key, spread, "left")
 
 
 def probe(table: DataFrame, rows: DataFrame, key: str, *, size: int, spread: str) -> DataFrame:
     """Inner-join a ``table`` of any size, with one row per ``key``, to ``size`` written ``rows`` that may repeat it.
 
-    Few rows are broadcast, so the table is only scanned. Many are salted by ``spread``, any column of many values, and
-    each table row is copied once for each salt that its key has.
+    Few rows are broadcast, so the table is only scanned. Otherwise hot keys are salted as in :func:`lookup`.
     """
-    if size <= BROADCAST_ROWS:
-        return table.join(F.broadcast(rows), key)
-
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread), F.lit(shuffle_partitions(rows.sparkSession))))
-    copies = table.join(salted.select(key, "_salt").distinct().hint("merge"), key)
-    return copies.join(salted.hint("merge"), [key, "_salt"]).drop("_salt")
+    if can_broadcast(size):
+        return F.broadcast(rows).join(table, key)
+    return _salted_join(rows, table, key, spread, "inner")
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, *, size: int, weight: str, spread: str | Column) -> DataFrame:
-    """Left-join ``rows`` to a written ``table`` of ``size`` rows with at most one row per ``key``.
+def _salted_join(rows: DataFrame, table: DataFrame, key: str, spread: str, how: str) -> DataFrame:
+    """Scatter the rows of each hot key over salts in proportion to their number, and copy its table row to each.
 
-    A small table is broadcast. Of a large one only the keys that most rows refer to are, as told by the table's column
-    ``weight``. Rows that found their match that way, or have no key, pass the shuffle for the remaining keys scattered
-    by ``spread``, any column of many values. No task then gets more rows of one key than a tiny share of the whole.
+    The hot keys are written first, so that both sides see the same ones even if a stage has to be run again.
     """
-    if size <= BROADCAST_ROWS:
-        return rows.join(F.broadcast(table), key, "left")
+    large = large_groups(rows, F.xxhash64(key))
+    hot = materialize(large.selectExpr("group_hash AS _hash", f"chunks * {_SALTS_PER_CHUNK} AS _salts")).rows
+
+    def with_salts(side: DataFrame) -> DataFrame:
+        return side.withColumn("_hash", F.xxhash64(key)).join(F.broadcast(hot), "_hash", "left").drop("_hash")
 
-    found = F.struct(*(name for name in table.columns if name != key))
-    hot = table.orderBy(F.desc(weight), key).limit(BROADCAST_ROWS).select(key, found.alias("_hot"))
-    cold = table.select(key, F.lit(0).alias("_salt"), found.alias("_cold"))
-    settled = F.col("_hot").isNotNull() | F.col(key).isNull()
-    salt = F.when(settled, F.hash(spread).bitwiseOR(1)).otherwise(0)
-    slot = F.struct(key, "_salt").alias("_slot")
-    salted = rows.join(F.broadcast(hot), key, "left").withColumn("_salt", salt).select("*", slot)
-    joined = salted.join(cold.select(slot, "_cold").hint("merge"), "_slot", "left")
-    others = [name for name in rows.columns if name != key]
-    return joined.withColumn("_found", F.coalesce("_hot", "_cold")).select(key, *others, "_found.*")
+    salts = F.coalesce("_salts", F.lit(1))
+    salted = with_salts(rows).withColumn("_salt", F.pmod(F.xxhash64(spread), salts)).drop("_salts")
+    copies = with_salts(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
+    return salted.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")

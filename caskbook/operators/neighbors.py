@@ -68,11 +68,11 @@ def nearest_neighbors(points: DataFrame, count: int, radius_km: float) -> DataFr
         .groupBy("site")
         .agg(F.sort_array(F.collect_list(F.struct("distance_km", "id"))).alias("near"))
     )
-    found = scratch.save(found.join(placed.groupBy("site").count(), "site"))
+    found = scratch.save(found)
 
     others = f"slice(filter(near, other -> other.id != id), 1, {count:d})"
     return (
-        lookup(placed, found.rows, "site", size=found.size, weight="count", spread="id")
+        lookup(placed, found.rows, "site", size=found.size, spread="id")
         .selectExpr("id", f"posexplode({others}) AS (position, other)")
         .selectExpr("id", "position + 1 AS rank", "other.id AS neighbor", "other.distance_km")
     )

@@ -14,12 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from caskbook.session import shuffle_partitions
-
-# A group of up to this many rows is never worth cutting.
-MIN_CHUNK_ROWS = 25_000
-_CHUNKS_PER_TASK = 4
-_SAMPLES_PER_CHUNK = 16
+from caskbook.operators.skew import SAMPLES_PER_CHUNK, large_groups
 
 
 class OrderedGroups:
@@ -35,9 +30,9 @@ class OrderedGroups:
         self._group = F.struct(*self._keys or [F.lit(0).alias("whole")])
         self._position = F.struct(*self._keys, *self._order)
 
-        large_groups, chunk_rows = self._find_large_groups(rows)
-        self._is_large = F.xxhash64(self._group).isin(large_groups)
-        self._cuts = self._pick_cuts(rows.where(self._is_large), chunk_rows) if large_groups else []
+        large = large_groups(rows, F.xxhash64(self._group)).collect()
+        self._is_large = F.xxhash64(self._group).isin([group.group_hash for group in large])
+        self._cuts = self._pick_cuts(rows.where(self._is_large), large[0].chunk_rows) if large else []
 
     def in_chunks(self, rows: DataFrame) -> tuple[DataFrame, WindowSpec]:
         """The rows with a number ``_chunk``, and the window over each chunk alone.
@@ -97,21 +92,9 @@ class OrderedGroups:
             *(summed(name, source, whole).alias(name) for name, source in totals.items()),
         )
 
-    def _find_large_groups(self, rows: DataFrame) -> tuple[list[int], int]:
-        """The hashes of the groups that exceed a chunk, and the rows of a chunk. Both are estimates from a sample."""
-        rate = min(_SAMPLES_PER_CHUNK / MIN_CHUNK_ROWS, 1.0)
-        sample = rows.select(F.xxhash64(self._group).alias("group")).sample(rate, seed=0)
-        sizes = sample.groupBy("group").agg(F.ceil(F.count("*") / rate).alias("size"))
-
-        # Any group beyond the ``chunks`` largest has less than a chunk's share of all rows.
-        chunks = _CHUNKS_PER_TASK * shuffle_partitions(rows.sparkSession)
-        largest = dict(sizes.where(F.col("size") > MIN_CHUNK_ROWS).orderBy(F.desc("size")).limit(chunks).collect())
-        chunk_rows = max(MIN_CHUNK_ROWS, sum(largest.values()) // chunks)
-        return [group for group, size in largest.items() if size > chunk_rows], chunk_rows
-
     def _pick_cuts(self, large: DataFrame, chunk_rows: int) -> list[str]:
         """The position that ends each chunk, as JSON and in order. They come from a sample, as range partitions do."""
-        stride = min(_SAMPLES_PER_CHUNK, chunk_rows)
+        stride = min(SAMPLES_PER_CHUNK, chunk_rows)
         sample = large.select(self._position.alias("position")).sample(stride / chunk_rows, seed=0)
         picked = F.filter(F.sort_array(F.collect_list("position")), lambda _, index: index % stride == stride - 1)
         return sample.agg(F.transform(picked, lambda position: F.to_json(position))).first()[0]

@@ -56,8 +56,8 @@ def load_pages(warehouse: Warehouse, pages: DataFrame) -> PageLoadSummary:
     with Scratch(warehouse.spark) as scratch, warehouse.begin() as transaction:
         records = scratch.save(typed_page_records(pages)).rows
         failed = scratch.save(_failed_pulls(records))
-        stops = failed.rows.select("pull_id", "first_bad_page", "pull_records")
-        marked = lookup(records, stops, "pull_id", size=failed.size, weight="pull_records", spread="page_id")
+        stops = failed.rows.select("pull_id", "first_bad_page")
+        marked = lookup(records, stops, "pull_id", size=failed.size, spread="page_id")
         loaded = marked.where("first_bad_page IS NULL OR page_id < first_bad_page")
 
         result = upsert(transaction, stage(loaded, scratch, PAGE_ARRIVAL), scratch)

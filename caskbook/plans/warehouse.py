@@ -32,12 +32,15 @@ class Warehouse(Store):
     """A store that holds a fact table and its marks. Before set-up both read as empty."""
 
     @classmethod
-    def branched_from(cls, spark: SparkSession, data_dir: str, names: Collection[str] = (FACTS, MARKS)) -> Warehouse:
+    def branched_from(cls, spark: SparkSession, data_dir: str) -> Warehouse:
         """A fresh warehouse that starts as the tables of a data folder. It copies no rows and never writes there."""
-        warehouse = cls.fresh(spark)
+        warehouse, origin = cls.fresh(spark), Store(spark, data_dir).snapshot()
         with warehouse.begin() as transaction:
-            for name in names:
-                transaction.adopt(name, table_path(data_dir, name), _SCHEMAS[name])
+            for name, schema in _SCHEMAS.items():
+                if name in origin:
+                    transaction.branch(name, origin)
+                else:
+                    transaction.adopt(name, table_path(data_dir, name), schema)
         return warehouse
 
     def begin(self) -> Transaction:

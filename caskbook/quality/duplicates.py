@@ -40,7 +40,7 @@ def twin_invoices(facts: DataFrame) -> DataFrame:
         F.min("invoice").alias("original_invoice"), F.count("*").alias("copies")
     )
     twins = materialize(copies.where("copies > 1"))
-    matched = lookup(invoices, twins.rows, "fingerprint", size=twins.size, weight="copies", spread="invoice")
+    matched = lookup(invoices, twins.rows, "fingerprint", size=twins.size, spread="invoice")
     return matched.where("invoice != original_invoice").select(
         "invoice", "original_invoice", "fingerprint.line_count", "total_sale_dollars"
     )
@@ -64,7 +64,7 @@ def name_conflicts(facts: DataFrame) -> DataFrame:
     best = F.min(F.struct((-F.col("row_count")).alias("rarity"), "name"))["name"]
     codes = names.groupBy("subject").agg(best.alias("preferred_name"), F.count("*").alias("names"))
     contested = materialize(codes.where("names > 1"))
-    joined = lookup(names, contested.rows, "subject", size=contested.size, weight="names", spread="name")
+    joined = lookup(names, contested.rows, "subject", size=contested.size, spread="name")
     return joined.where("preferred_name IS NOT NULL").select(
         "entity",
         "code",

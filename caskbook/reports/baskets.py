@@ -26,8 +26,8 @@ def pair_affinity(facts: DataFrame, min_baskets: int = 3) -> DataFrame:
     items, pairs = itertools.islice(baskets.frequent_sets(min_baskets), 2)
     counted = pairs.rows.toDF("item_a", "item_b", "baskets_both")
     for side, other in ("ab", "ba"):
-        singles, weight = items.rows.toDF(f"item_{side}", f"baskets_{side}"), f"baskets_{side}"
-        counted = lookup(counted, singles, f"item_{side}", size=items.size, weight=weight, spread=f"item_{other}")
+        singles = items.rows.toDF(f"item_{side}", f"baskets_{side}")
+        counted = lookup(counted, singles, f"item_{side}", size=items.size, spread=f"item_{other}")
     both = F.col("baskets_both").cast("double")
     return counted.select(
         "item_a",

@@ -55,9 +55,8 @@ def lines_under_current_names(star: Snapshot) -> DataFrame:
     of_store, of_item = ["store_name", "city", "county"], ["item_description", "category_name", "vendor_name"]
     lines = star.read("fact_sales").select(*own)
     for table, number, columns in [("dim_store", "store_number", of_store), ("dim_item", "item_number", of_item)]:
-        dimension = star.read(table).select(number, *columns, "line_count")
-        named = lookup(lines, dimension, number, size=dimension.count(), weight="line_count", spread=KEY)
-        lines = named.drop("line_count")
+        dimension = star.read(table).select(number, *columns)
+        lines = lookup(lines, dimension, number, size=dimension.count(), spread=KEY)
     return lines.select(*own, *of_store, *of_item)
 
 

@@ -51,7 +51,7 @@ def identity_groups(facts: DataFrame) -> DataFrame:
     # Linking each store to the first one at a place joins the same stores as linking all pairs there.
     first_stores = traces.groupBy("trace").agg(F.min("store_number").alias("first_store"), F.count("*").alias("stores"))
     shared = materialize(first_stores.where("stores > 1"))
-    linked = lookup(traces, shared.rows, "trace", size=shared.size, weight="stores", spread="store_number")
+    linked = lookup(traces, shared.rows, "trace", size=shared.size, spread="store_number")
     links = linked.selectExpr("store_number AS a", "first_store AS b")
 
     stores = places.groupBy("store_number").agg(total("dollars").alias("dollars"))
@@ -75,5 +75,5 @@ def _group_totals(stores: DataFrame) -> DataFrame:
         F.min("store_number").alias("first_store"), F.count("*").alias("stores"), total("dollars").alias("total")
     )
     groups = materialize(groups)
-    joined = lookup(members, groups.rows, "component", size=groups.size, weight="stores", spread="store_number")
+    joined = lookup(members, groups.rows, "component", size=groups.size, spread="store_number")
     return joined.select("store_number", "first_store", "stores", "total")

@@ -1,4 +1,8 @@
-"""The five input tables. A data folder holds each as ``<name>.parquet``, a file or a folder of files."""
+"""The five input tables.
+
+A data folder holds each as ``<name>.parquet``, a file or a folder of files. If the folder is a warehouse, its facts and
+marks are those of the last commit.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from caskbook.schema import FACT_SCHEMA, MARK_SCHEMA, PAGE_SCHEMA, RECORD_SCHEMA, RUN_SCHEMA
 from caskbook.sources.files import FileSystem
+from caskbook.sources.store import Store
 
 # Spark gives a task about this much of a file at the least.
 _SPLIT_BYTES = 4 * 2**20
@@ -29,7 +34,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def invoice_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact table: one row per invoice line."""
-    return spark.read.schema(FACT_SCHEMA).parquet(table_path(data_dir, "invoice_facts"))
+    return _read_stored(spark, data_dir, "invoice_facts", FACT_SCHEMA)
 
 
 def source_records(spark: SparkSession, data_dir: str, *, for_parsing: bool = True) -> DataFrame:
@@ -52,7 +57,12 @@ def load_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per feed with its mark, the last date it has loaded."""
-    return spark.read.schema(MARK_SCHEMA).parquet(table_path(data_dir, "load_marks"))
+    return _read_stored(spark, data_dir, "load_marks", MARK_SCHEMA)
+
+
+def _read_stored(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
+    committed = Store(spark, data_dir).snapshot()
+    return committed.read(name) if name in committed else spark.read.schema(schema).parquet(table_path(data_dir, name))
 
 
 def _read_for_parsing(spark: SparkSession, path: str, schema: str, row_id: str) -> DataFrame:

@@ -56,6 +56,6 @@ def any_size(request, monkeypatch) -> None:
     """Run a test twice: as it is, and with limits so low that a few rows take the paths meant for large tables."""
     if request.param == "large":
         monkeypatch.setattr("caskbook.operators.joins.BROADCAST_ROWS", 2)
-        monkeypatch.setattr("caskbook.operators.ordered.MIN_CHUNK_ROWS", 5)
+        monkeypatch.setattr("caskbook.operators.skew.MIN_CHUNK_ROWS", 5)
         monkeypatch.setattr("caskbook.operators.itemsets.MAX_BASKET_LINES", 4)
         monkeypatch.setattr("caskbook.operators.neighbors.DIRECT_PAIRS", 30)

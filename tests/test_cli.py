@@ -94,6 +94,15 @@ def test_a_job_writes_its_whole_result(spark, run, odd_dir, tmp_path):
     assert spark.read.csv(str(tmp_path / "out"), header=True).count() == 8
 
 
+def test_jobs_read_a_warehouse_and_leave_it_as_it_is(spark, run, tmp_path):
+    raw = tmp_path / "source_records.parquet"
+    records_of(spark, line("A"), line("A", "2019-03-01", "2.50")).write.parquet(str(raw))
+    run("load", tmp_path, "--records", raw, *RUN_AT)
+
+    assert "2.50" in run("job", "incremental_load", tmp_path)[1]
+    assert "10.00" in run("job", "daily_sales", tmp_path)[1]
+
+
 def test_a_date_must_be_a_real_day(run, tmp_path):
     with pytest.raises(SystemExit):
         run("load", tmp_path, "--records", tmp_path, "--since", "2019-02-30")

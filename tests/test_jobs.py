@@ -9,10 +9,12 @@ import pytest
 from pyspark.java_gateway import ensure_callback_server_started
 
 from caskbook.catalog import all_jobs, sql_definition
-from tests.support import assert_matches_sql
+from tests.odd_tables import odd_tables
+from tests.support import assert_matches_sql, write_tables
 
 JOBS = all_jobs()
 STATED = [name for name, job in JOBS.items() if sql_definition(job)]
+MARK_DRIVEN = ["audited_load", "extract_and_load", "failed_load_summary", "overlap_load", "restart_after_stop"]
 SIZE_DEPENDENT = [
     "code_name_conflicts",
     "double_posted_invoices",
@@ -39,6 +41,14 @@ def test_job_matches_its_statement_on_the_paths_for_large_tables(spark, odd_dir,
     compare(spark, name, odd_dir)
 
 
+@pytest.mark.parametrize("name", MARK_DRIVEN)
+@pytest.mark.parametrize("mark", [None, "2099-12-31"])
+def test_load_matches_its_statement_when_it_fails_or_is_skipped(spark, tmp_path, mark, name):
+    tables = odd_tables(seed=1) | {"load_marks": [{"feed_name": "wholesale_daily", "last_loaded_date": mark}]}
+    tables["source_records"][0] |= {"date": "2019-04-02", "pack": "six"}
+    compare(spark, name, write_tables(tmp_path, **tables))
+
+
 @pytest.fixture(scope="module", params=["sample_dir", "odd_dir", "empty_dir"])
 def comparisons(spark, request) -> Iterator[dict[str, Future]]:
     """The selected comparisons. Jobs this small are mostly planning, so several run at once, each in a new session."""

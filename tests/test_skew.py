@@ -29,19 +29,21 @@ def largest_task_share(result: DataFrame) -> float:
     return max(map(tasks.count, set(tasks))) / ROWS
 
 
-def test_lookup_is_a_left_join(rows, any_size):
-    table = rows.where("key < 50").groupBy("key").count()
-    joined = lookup(rows, table, "key", size=50, weight="count", spread="id")
+@pytest.mark.parametrize("lowest_key", [0, 1], ids=["with the hot key", "without it"])
+def test_lookup_is_a_left_join(spark, rows, any_size, lowest_key):
+    table = spark.range(lowest_key, 50).selectExpr("id AS key", "-id AS value")
+    joined = lookup(rows, table, "key", size=50, spread="id")
     assert rows_of(joined) == rows_of(rows.join(table, "key", "left"))
     assert largest_task_share(joined) < 0.25
 
 
 def test_probe_is_an_inner_join(spark, rows, monkeypatch):
     table = spark.range(-10, 50).selectExpr("id AS key", "-id AS value")
-    expected = rows_of(table.join(rows, "key"))
+    expected = rows_of(rows.join(table, "key"))
     assert rows_of(probe(table, rows, "key", size=ROWS, spread="id")) == expected
 
     monkeypatch.setattr("caskbook.operators.joins.BROADCAST_ROWS", 2)
+    monkeypatch.setattr("caskbook.operators.skew.MIN_CHUNK_ROWS", 5)
     salted = probe(table, rows, "key", size=ROWS, spread="id")
     assert rows_of(salted) == expected
     assert largest_task_share(salted) < 0.15
@@ -65,5 +67,5 @@ def test_ordered_groups_give_what_a_window_gives(rows, any_size, keys):
 
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_no_task_gets_a_whole_large_group(rows, monkeypatch, keys):
-    monkeypatch.setattr("caskbook.operators.ordered.MIN_CHUNK_ROWS", 50)
+    monkeypatch.setattr("caskbook.operators.skew.MIN_CHUNK_ROWS", 50)
     assert largest_task_share(OrderedGroups(rows, keys, ["id"]).number(rows, "position")) < 0.3
