@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caskbook.operators.joins import lookup, sized
+from caskbook.session import shuffle_partitions
 from caskbook.sources.scratch import Saved, Scratch
 
 # A basket with more lines than this is wide.
@@ -124,4 +125,7 @@ def _pairs_of_wide_baskets(lines: DataFrame, min_baskets: int) -> DataFrame:
     tiled = kept.join(tiles, "basket")
     first = tiled.selectExpr("basket", "pmod(xxhash64(item), tiles) AS tile", "item AS item_1")
     second = tiled.selectExpr("basket", "explode(sequence(0L, tiles - 1)) AS tile", "item AS item_2")
-    return first.join(second.hint("merge"), ["basket", "tile"]).where("item_1 < item_2").select("item_1", "item_2")
+    # Left to their size in bytes, all tiles would be given to one task.
+    tile, tasks = ["basket", "tile"], shuffle_partitions(lines.sparkSession)
+    pairs = first.repartition(tasks, *tile).join(second.repartition(tasks, *tile).hint("merge"), tile)
+    return pairs.where("item_1 < item_2").select("item_1", "item_2")
