@@ -8,31 +8,32 @@ from pyspark.sql import functions as F
 from caskbook.operators.skew import large_groups
 from caskbook.sources.scratch import materialize
 
-# Rows here are keys with a few short columns, so this keeps a broadcast to about a hundred megabytes.
 BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = 64 * 2**20
 
 # Salts are hashed to tasks, and a few would collide. Each costs only one copy of a row.
 _SALTS_PER_CHUNK = 4
 
 
-def can_broadcast(size: int) -> bool:
-    return size <= BROADCAST_ROWS
+def can_broadcast(size: int, payload_bytes: int = 0) -> bool:
+    """Whether ``size`` rows are few enough. Rows that are more than a short key state their ``payload_bytes`` in all."""
+    return size <= BROADCAST_ROWS and payload_bytes <= BROADCAST_BYTES
 
 
-def sized(rows: DataFrame, size: int) -> DataFrame:
-    """One side of a join, known to have ``size`` rows: broadcast if that is few, sorted and merged otherwise.
+def sized(rows: DataFrame, size: int, payload_bytes: int = 0) -> DataFrame:
+    """One side of a join, of a measured size: broadcast if that is small, sorted and merged otherwise.
 
     Spark's own estimate is the size of the compressed files, which understates a column of keys many times over.
     """
-    return F.broadcast(rows) if can_broadcast(size) else rows.hint("merge")
+    return F.broadcast(rows) if can_broadcast(size, payload_bytes) else rows.hint("merge")
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, *, size: int, spread: str) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, key: str, *, size: int, spread: str, payload_bytes: int = 0) -> DataFrame:
     """Left-join any number of ``rows`` to a written ``table`` of ``size`` rows with at most one row per ``key``.
 
     A small table is broadcast. Otherwise hot keys are salted by ``spread``, any column of ``rows`` with many values.
     """
-    if can_broadcast(size):
+    if can_broadcast(size, payload_bytes):
         return rows.join(F.broadcast(table), key, "left")
     return _salted_join(rows, table, key, spread, "left")
 
