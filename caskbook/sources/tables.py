@@ -66,10 +66,14 @@ def _read_stored(spark: SparkSession, data_dir: str, name: str, schema: str) ->
 
 
 def _read_for_parsing(spark: SparkSession, path: str, schema: str, row_id: str) -> DataFrame:
-    """Read Parquet, and share it among all cores if it is too small to give half of them a split.
+    return shared_among_cores(spark.read.schema(schema).parquet(path), path, row_id)
 
-    Parsing a record costs several times as much as shuffling it, and a day's delivery is often a single file.
+
+def shared_among_cores(rows: DataFrame, path: str, row_id: str) -> DataFrame:
+    """The rows read from ``path``, dealt out to all cores if it is too small to give half of them a split.
+
+    Parsing a row costs several times as much as shuffling it, and a day's delivery is often a single file.
     """
-    rows, cores = spark.read.schema(schema).parquet(path), spark.sparkContext.defaultParallelism
-    is_small = FileSystem(spark, path).size(path) < cores * _SPLIT_BYTES // 2
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_small = FileSystem(rows.sparkSession, path).size(path) < cores * _SPLIT_BYTES // 2
     return rows.repartition(cores, row_id) if is_small else rows
