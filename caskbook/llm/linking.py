@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from caskbook.llm.arrays import sorted_groups
 from caskbook.llm.frames import Steps
 from caskbook.operators.joins import lookup
 from caskbook.session import shuffle_partitions
+from caskbook.sources.scratch import Saved
 
 TILE_ROWS = 512
 TILE_BYTES = 2**20
@@ -30,8 +32,15 @@ _LINKS_PER_BATCH = 2**14
 Similar = Callable[[pa.Array], np.ndarray]
 
 
-def spanning_links(members: DataFrame, similar: Similar, steps: Steps) -> DataFrame:
-    """Edges ``a``, ``b`` with the same connected components as all similar pairs within the groups.
+class Links(NamedTuple):
+    """Edges from ``a`` to ``b``: ``stars`` lead each member of a group to one leader, and ``bridges`` join leaders."""
+
+    stars: Saved
+    bridges: DataFrame
+
+
+def spanning_links(members: DataFrame, similar: Similar, steps: Steps) -> Links:
+    """Edges with the same connected components as all similar pairs within the groups.
 
     ``members`` has the numbers ``group``, ``node`` and ``centrality``, and a ``payload`` of text or bytes. ``similar``
     maps some payloads to a symmetric matrix of truth values.
@@ -46,11 +55,11 @@ def spanning_links(members: DataFrame, similar: Similar, steps: Steps) -> DataFr
     tiles, is_pivot = F.coalesce("tiles", F.lit(1)), F.col("node").eqNullSafe(F.col("pivot"))
     cells = F.when(is_pivot, F.sequence(F.lit(0), tiles - 1)).otherwise(F.array(_tile(tiles)))
     tiled = members.select("group", F.explode(cells).alias("cell"), is_pivot.alias("leads"), "node", "payload")
-    links = steps.save(_stars(tiled, similar)).rows
-    if large.size:
-        linked = members.where("tiles > 1").join(links.withColumnRenamed("a", "node"), ["group", "node"], "left")
-        links = links.union(steps.save(_stars(_crossed_tiles(linked, steps), similar)).rows)
-    return links.select("a", "b")
+    stars = steps.save(_stars(tiled, similar))
+    if not large.size:
+        return Links(stars, stars.rows.limit(0))
+    linked = members.where("tiles > 1").join(stars.rows.withColumnRenamed("a", "node"), ["group", "node"], "left")
+    return Links(stars, steps.save(_stars(_crossed_tiles(linked, steps), similar)).rows)
 
 
 def _crossed_tiles(members: DataFrame, steps: Steps) -> DataFrame:

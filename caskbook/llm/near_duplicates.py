@@ -94,21 +94,12 @@ def _classes(docs: DataFrame, likeness: Likeness) -> Saved:
         bags = signed.groupBy("fingerprint").agg(
             F.min(F.struct(*DOCUMENT, "buckets", "sketch")).alias("first"), F.count("*").alias("rows")
         )
-        nodes = steps.save(bags.select(F.monotonically_increasing_id().alias("node"), "fingerprint", "rows", "first.*")).rows
+        numbered = bags.select(F.monotonically_increasing_id().alias("node"), "fingerprint", "rows", "first.*")
+        classed = _classed_bags(steps.save(numbered).rows, texts, likeness, steps)
 
-        neighbours = _neighbourhoods(nodes, likeness, steps)
-        members = texts.join(sized(neighbours.rows, neighbours.size), DOCUMENT).dropDuplicates(["node"])
-        members = members.select("group", "node", "centrality", F.col("text").alias("payload"))
-        links = spanning_links(members, likeness.of_texts, steps)
-
-        labelled = label_components(nodes.drop("buckets", "sketch"), "node", links, spread="node")
-        classes = labelled.groupBy("component").agg(F.min(F.struct(*DOCUMENT)).alias("first"), F.sum("rows").alias("size"))
-        classes = steps.save(classes.where("size > 1"))
-        classed = lookup(labelled, classes.rows, "component", size=classes.size, spread="node").where("size > 1")
-        classed = steps.save(classed.select("fingerprint", "first", "size"))
-
-        rows = lookup(signed.select("fingerprint", *DOCUMENT), classed.rows, "fingerprint", size=classed.size, spread="doc_id")
-        documents = rows.where("size > 1").groupBy(
+        rows = signed.select("fingerprint", *DOCUMENT)
+        rows = lookup(rows, classed.rows, "fingerprint", size=classed.size, spread="doc_id").where("size > 1")
+        documents = rows.groupBy(
             *DOCUMENT,
             F.col("first.doc_id").alias("class_id"),
             F.col("size").alias("class_size"),
@@ -118,6 +109,23 @@ def _classes(docs: DataFrame, likeness: Likeness) -> Saved:
         return Steps(docs.sparkSession).save(counted, repeated=F.count_if(F.col("copies") > 1))
 
 
+def _classed_bags(nodes: DataFrame, texts: DataFrame, likeness: Likeness, steps: Steps) -> Saved:
+    """The ``fingerprint`` of each bag in a class of several rows, with the class's ``first`` document and ``size``."""
+    neighbours = _neighbourhoods(nodes, likeness, steps)
+    members = texts.join(sized(neighbours.rows, neighbours.size), DOCUMENT).dropDuplicates(["node"])
+    members = members.select("group", "node", "centrality", F.col("text").alias("payload"))
+    stars, bridges = spanning_links(members, likeness.of_texts, steps)
+
+    # A node is in one neighbourhood only, so its star has already contracted most of the graph.
+    leaders = sized(stars.rows.select(F.col("a").alias("node"), "b"), stars.size)
+    led = nodes.drop("buckets", "sketch").join(leaders, "node", "left").withColumn("leader", F.coalesce("b", "node"))
+    labelled = label_components(led, "leader", bridges, spread="node")
+    classes = labelled.groupBy("component").agg(F.min(F.struct(*DOCUMENT)).alias("first"), F.sum("rows").alias("size"))
+    classes = steps.save(classes.where("size > 1"))
+    classed = lookup(labelled, classes.rows, "component", size=classes.size, spread="node").where("size > 1")
+    return steps.save(classed.select("fingerprint", "first", "size"))
+
+
 def _neighbourhoods(nodes: DataFrame, likeness: Likeness, steps: Steps) -> Saved:
     """The nodes with a close signature in one of their buckets, each with its connected ``group``.
 
@@ -132,7 +140,8 @@ def _neighbourhoods(nodes: DataFrame, likeness: Likeness, steps: Steps) -> Saved
     met = steps.save(nodes.select("node", *DOCUMENT, "sketch").join(met, "node")).rows
 
     members = met.select(F.explode("groups").alias("group"), "node", "centrality", F.col("sketch").alias("payload"))
-    links = spanning_links(members, likeness.of_sketches, steps)
+    stars, bridges = spanning_links(members, likeness.of_sketches, steps)
+    links = stars.rows.union(bridges)
     linked = met.join(links.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "left_semi")
     labelled = label_components(linked.select("node", *DOCUMENT, "centrality"), "node", links, spread="node")
     return steps.save(labelled.withColumnRenamed("component", "group"))
