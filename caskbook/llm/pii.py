@@ -7,6 +7,7 @@ linear time and no stack.
 
 from __future__ import annotations
 
+import codecs
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -149,7 +150,9 @@ def _masked(text: Column, spans: Column) -> Column:
 
     def rebuild(wide: Column, ordered: Column, reach: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            return F.decode(F.substring(wide, 4 * start + 1, 4 * (end - start)), "UTF-32")
+            # The decoder drops a leading byte order mark, which must not be one of the text's own.
+            piece = F.substring(wide, 4 * start + 1, 4 * (end - start))
+            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), piece), "UTF-32")
 
         def piece(span: Column, number: Column) -> Column:
             covered = F.coalesce(F.get(reach, number - 1), F.lit(0))
