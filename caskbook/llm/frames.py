@@ -96,8 +96,10 @@ def text_or_empty() -> Column:
 
 
 def words_of(text: Column) -> Column:
-    """The runs of characters between ASCII white space."""
-    return F.array_remove(F.split(text, SPACE), "")
+    """The runs of characters between ASCII white space. Splitting at one character takes a third of a pattern's time."""
+    for space in "\t\n\x0b\x0c\r":
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
 
 
 def without_lines(text: Column, numbers: Column) -> Column:
