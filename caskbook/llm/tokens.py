@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-import re
 from collections.abc import Iterable, Iterator
 from pathlib import Path
 
@@ -11,13 +9,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from caskbook.llm.arrays import offsets_of, owners_of, ranges, text_slices
+from caskbook.llm.encoders import Encoder
 from caskbook.llm.frames import text_or_empty
 
 _ID = np.dtype("<u4")
-_CACHED_WORDS = 400_000
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, *, capacity: int, end_id: int) -> DataFrame:
@@ -28,65 +25,25 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, *, capacity: int, end_id:
     Every row counts, repeated or without an id. ``tokenizer_file`` is in the JSON format of the tokenizers library and
     need exist only where the job is submitted.
     """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    by_word = _splits_before_words(json.loads(definition))
+    encoder = Encoder(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in text_slices(batches):
-            encoder = encoder or _Encoder(definition, end_id, by_word)
-            yield _pieces(batch["doc_id"], encoder.encode(batch["text"].to_pylist()), capacity)
+            documents = [np.array([*encoder.encode(text), end_id], _ID) for text in batch["text"].to_pylist()]
+            yield _pieces(batch["doc_id"], documents, capacity)
 
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
-def _splits_before_words(definition: dict) -> bool:
-    """Whether no token can reach across the space before a word, as with the usual byte-level tokenizers."""
-    splitter = definition["pre_tokenizer"] or {}
-    return (
-        (splitter.get("type"), splitter.get("use_regex"), splitter.get("add_prefix_space")) == ("ByteLevel", True, False)
-        and not definition["normalizer"]
-        and not any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in definition["added_tokens"])
-    )
-
-
-class _Encoder:
-    """A tokenizer that remembers the ids of the words it has seen, which are nine in ten."""
-
-    def __init__(self, definition: str, end_id: int, by_word: bool):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._end = np.array([end_id], _ID).tobytes()
-        self._split = re.compile(r" (?=\S)").split if by_word else lambda text: [text]
-        self._known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self._known) > _CACHED_WORDS:
-            self._known.clear()
-        words = [self._split(text) for text in texts]
-        beginnings = self._ids([own.pop(0) for own in words])
-        unknown = [word for word in set().union(*words) if word not in self._known]
-        self._known.update(zip(unknown, self._ids([f" {word}" for word in unknown]), strict=True))
-        return [
-            b"".join((beginning, *map(self._known.__getitem__, own), self._end))
-            for beginning, own in zip(beginnings, words, strict=True)
-        ]
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, _ID).tobytes() for encoding in encodings]
-
-
-def _pieces(doc_ids: pa.Array, documents: list[bytes], capacity: int) -> pa.RecordBatch:
-    tokens = np.array([len(ids) for ids in documents]) // _ID.itemsize
+def _pieces(doc_ids: pa.Array, documents: list[np.ndarray], capacity: int) -> pa.RecordBatch:
+    tokens = np.array([len(ids) for ids in documents])
     counts = -(-tokens // capacity)
     document, piece = owners_of(counts), ranges(0, counts)
     end = tokens[document] - (counts[document] - 1 - piece) * capacity
     length = np.minimum(end, capacity)
     offsets = (offsets_of(length) * _ID.itemsize).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(b"".join(documents))]
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.concatenate(documents, dtype=_ID))]
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(document),
