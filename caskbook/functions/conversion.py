@@ -16,7 +16,7 @@ _DECIMAL = r"[+-]?(?:\d++\.?+\d*+|\.\d++)"
 _EXPONENT = r"(?:[eE][+-]?\d++)"
 
 # The spellings in which nearly all points come. The group of a coordinate stops short of its trailing zeros.
-_COORDINATE = r"(-?(?:0|[1-9]\d{0,14}+)(?:\.\d(?:\d{0,13}[1-9])?+|(?!\d)))0*+"
+_COORDINATE = r"(-?(?:0|[1-9]\d*+)(?:\.\d(?:\d{0,13}[1-9])?+|(?!\d)))0*+"
 _POINT_TYPE = r'"type": ?"Point"'
 _USUAL_POINT = rf'\A\{{(?:{_POINT_TYPE}, ?)?"coordinates": ?\[{_COORDINATE}, ?{_COORDINATE}\](?:, ?{_POINT_TYPE})?\}}\z'
 
@@ -92,10 +92,7 @@ def is_faulty_sql(column: FactColumn, typed: str) -> str:
     if column.is_number:
         return f"({typed} IS NULL AND {column.raw} != '')"
     # Bytes are counted at no cost, and settle nearly every record.
-    is_too_long = f"(octet_length({column.raw}) > {column.limit} AND length({column.raw}) > {column.limit})"
-    if column.name == "store_location":
-        # An object becomes a point, which always fits, or null.
-        return f"({is_too_long} AND NOT startswith({column.raw}, '{{'))"
+    is_too_long = f"(octet_length({typed}) > {column.limit} AND length({typed}) > {column.limit})"
     return f"({is_blank_sql(column.raw)} OR {is_too_long})" if column.name == KEY else is_too_long
 
 
@@ -112,7 +109,6 @@ def _is_spelled(text: str, pattern: str) -> str:
 
 
 def _coordinate(number: str) -> str:
-    """A number as the JSON parser prints it, with ``1.25E7`` spelled out again and an endless integer shortened."""
+    """A number as the JSON parser prints it, with ``1.25E7`` spelled out again."""
     plain = rf"regexp_replace(string(try_cast({number} AS decimal(38,20))), r'(\.\d+?)0*\z', '$1')"
-    short = f"IF(length({number}) > 100, string(try_cast({number} AS double)), {number})"
-    return f"coalesce(IF(contains({number}, 'E'), {plain}, NULL), {short})"
+    return f"coalesce(IF(contains({number}, 'E'), {plain}, NULL), {number})"

@@ -48,7 +48,8 @@ LOCATIONS = {
     '{"coordinates":[1,2],"was":{"coordinates":[3,4]}}': "POINT (1 2)",
     '{"coordinates":[1,2],"was":[{"coordinates":[3,4]},5]}': "POINT (1 2)",
     '{"coordinates":[1,2],"kind":"coordinates"}': "POINT (1 2)",
-    '{"coordinates":[1' + "0" * 300 + ",2]}": "POINT (1.0E300 2)",
+    '{"coordinates":[' + "7" * 245 + ",2]}": "POINT (" + "7" * 245 + " 2)",
+    '{"coordinates" : [' + "7" * 150 + ",2]}": "POINT (" + "7" * 150 + " 2)",
     '{"note":"it\'s here","coordinates":[1,2]}': "POINT (1 2)",
     **dict.fromkeys(['{"coordinates":[1,2,3]}', '{"coordinates":[1]}', '{"coordinates":[[1,2]]}', "{}"]),
     **dict.fromkeys(['{"coordinates":["1","2"]}', '{"coordinates":[1,null]}', '{"coordinates":[true,2]}']),
@@ -63,6 +64,8 @@ FAULTS = [
     ("invoice_line_no", "", "missing_key"),
     ("invoice_line_no", "K" * 51, "too_long"),
     ("store_location", "x" * 256, "too_long"),
+    *(("store_location", '{"coordinates":[' + "7" * digits + ",2]}", "too_long") for digits in (246, 300, 2_000)),
+    ("store_location", '{"coordinates" : [' + "7" * 400 + ",2]}", "too_long"),
     *(("pack", text, "bad_number") for text in ["12.0", "1e1", " ", "1_000", "+", "\u0661", "1\x00", "\u00a01"]),
     *(("pack", text, "overflow") for text in ["10000000000", "-" + "9" * 50]),
     *(("sale_dollars", text, "bad_number") for text in ["NaN", "Infinity", "1,204.00", "$4", ".", "1e", "0x1", "1d"]),
