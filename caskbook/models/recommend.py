@@ -73,7 +73,7 @@ def _peers(purchases: DataFrame, owned: DataFrame, peer_groups: int) -> DataFram
     """Each store's ``segment``, with its numbers of ``orders`` and of different ``items``."""
     lines = purchases.selectExpr("store_number", "coalesce(category, '') AS category", "1 AS orders")
     # Square roots of the shares keep a store's main category from drowning out the others.
-    profiles = category_profiles(lines, "orders").withColumn("profile", F.transform("profile", F.sqrt))
+    profiles = category_profiles(lines, "orders").withColumn("shares", F.transform("shares", F.sqrt))
     stores = cluster_profiles(profiles, peer_groups, max_passes=_CLUSTER_PASSES)
     breadth = owned.groupBy("store_number").agg(F.count("*").alias("items"))
     return stores.selectExpr("store_number", "segment", "bigint(total) AS orders").join(breadth, "store_number")

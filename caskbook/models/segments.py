@@ -3,38 +3,43 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from caskbook.functions.common import is_filled, total
-from caskbook.operators.joins import sized
+from caskbook.operators.joins import lookup, sized
+from caskbook.operators.ordered import OrderedGroups
 from caskbook.session import side_by_side
 from caskbook.sources.scratch import materialize
 
-# A profile has a dimension per category. Beyond this many, the column does not hold categories and the job is refused.
-MAX_CATEGORIES = 10_000
 _STORES_PER_TASK = 50_000
 
 
 def category_profiles(lines: DataFrame, amount: str) -> DataFrame:
-    """Per store, the ``total`` of a positive amount and its ``profile``: the share in each category, by code."""
+    """Per store, the ``total`` of a positive amount and its sparse profile over ``dimensions`` categories.
+
+    ``categories`` are the ascending numbers of those that the store buys, and ``shares`` their parts of the total.
+    """
     mix = materialize(lines.groupBy("store_number", "category").agg(F.sum(amount).alias("amount"))).rows
-    categories = sorted(row.category for row in mix.select("category").distinct().limit(MAX_CATEGORIES + 1).collect())
-    if len(categories) > MAX_CATEGORIES:
-        raise ValueError(f"more than {MAX_CATEGORIES} category codes")
+    codes = mix.select("category").distinct()
+    codes = materialize(OrderedGroups(codes, [], ["category"]).number(codes, "number"))
+    numbered = lookup(mix, codes.rows, "category", size=codes.size, spread="store_number")
 
-    stores = mix.groupBy("store_number").agg(
-        total("amount").alias("total"), F.map_from_entries(F.collect_list(F.struct("category", "amount"))).alias("mix")
+    entry = F.struct((F.col("number") - 1).cast("int").alias("number"), "amount")
+    stores = numbered.groupBy("store_number").agg(
+        total("amount").alias("total"), F.sort_array(F.collect_list(entry)).alias("mix")
     )
     # Whole hundredths are exact as doubles, so equal proportions give equal shares.
     whole = (F.col("total") * 100).cast("double")
-    profile = F.transform(
-        F.lit(categories).cast("array<string>"),
-        lambda code: F.coalesce((F.try_element_at("mix", code) * 100).cast("double") / whole, F.lit(0.0)),
+    return stores.select(
+        "store_number",
+        "total",
+        F.lit(codes.size).alias("dimensions"),
+        F.col("mix.number").alias("categories"),
+        F.transform("mix.amount", lambda part: (part * 100).cast("double") / whole).alias("shares"),
     )
-    return stores.select("store_number", "total", profile.alias("profile"))
 
 
 def cluster_profiles(profiles: DataFrame, segments: int, starts: int = 1, max_passes: int = 100) -> DataFrame:
@@ -44,7 +49,7 @@ def cluster_profiles(profiles: DataFrame, segments: int, starts: int = 1, max_pa
         return saved.rows.withColumn("segment", F.lit(0))
 
     # The seeding samples by position, so rows are laid out in a way that depends on nothing but the stores.
-    stores = saved.rows.withColumn("features", array_to_vector("profile"))
+    stores = saved.rows.withColumn("features", _sparse_vector())
     tasks = saved.size // _STORES_PER_TASK + 1
     training = stores.repartition(tasks, "store_number").sortWithinPartitions("store_number").persist()
 
@@ -63,10 +68,27 @@ def cluster_profiles(profiles: DataFrame, segments: int, starts: int = 1, max_pa
 def segment_stores(facts: DataFrame, segments: int = 5, starts: int = 4) -> DataFrame:
     """Each store's dollars, its segment, and the distance of its profile to the segment's mean."""
     lines = facts.where(is_filled("store_number")).where("category IS NOT NULL AND sale_dollars > 0")
-    assigned = cluster_profiles(category_profiles(lines, "sale_dollars"), segments, starts)
-    means = assigned.groupBy("segment").agg(vector_to_array(Summarizer.mean(array_to_vector("profile"))).alias("mean"))
-    squares = F.zip_with("profile", "mean", lambda share, mean: F.pow(share - mean, 2))
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
-    return assigned.join(sized(means, segments), "segment").select(
-        "store_number", F.col("total").alias("total_sale_dollars"), "segment", distance.alias("distance")
+    assigned = materialize(cluster_profiles(category_profiles(lines, "sale_dollars"), segments, starts)).rows
+    members = assigned.groupBy("segment").agg(F.count("*").alias("members"))
+    shares = assigned.select("store_number", "total", "segment", F.inline(F.arrays_zip("categories", "shares")))
+    shares = shares.withColumn("cell", F.struct("segment", "categories"))
+    sums = shares.groupBy("segment", "cell").agg(F.sum("shares").alias("sum")).join(sized(members, segments), "segment")
+    means = materialize(sums.select("cell", (F.col("sum") / F.col("members")).alias("mean")))
+
+    # In a category that a store does not buy, it differs from the mean by the mean itself.
+    squares, count = F.sum(F.col("mean") ** 2), F.count("*")
+    whole = means.rows.groupBy("cell.segment").agg(squares.alias("all_squares"), count.alias("all_categories"))
+    stores = lookup(shares, means.rows, "cell", size=means.size, spread="store_number")
+    stores = stores.groupBy("store_number", F.col("total").alias("total_sale_dollars"), "segment").agg(
+        F.sum((F.col("shares") - F.col("mean")) ** 2).alias("own"), squares.alias("squares"), count.alias("categories")
     )
+    distance = "sqrt(own + IF(categories < all_categories, greatest(all_squares - squares, 0), 0)) AS distance"
+    placed = stores.join(sized(whole, segments), "segment")
+    return placed.selectExpr("store_number", "total_sale_dollars", "segment", distance)
+
+
+def _sparse_vector() -> Column:
+    """A profile as a vector. No function builds a sparse one from columns, but the JSON reader knows their layout."""
+    layout = {"type": F.lit(0), "size": F.col("dimensions"), "indices": F.col("categories"), "values": F.col("shares")}
+    fields = F.struct(*(column.alias(name) for name, column in layout.items()))
+    return F.from_json(F.to_json(F.array(fields)), ArrayType(VectorUDT()))[0]

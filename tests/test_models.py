@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from caskbook import DateWindow
-from caskbook.models import forecast, jobs, segments, sketches, suspects
+from caskbook.models import forecast, jobs, recommend, segments, sketches, suspects
 from caskbook.schema import FACT_NAMES
 from caskbook.sources.store import Store
 from caskbook.sources.tables import invoice_facts
@@ -171,6 +171,15 @@ def test_segments_are_tight_and_repeatable(spark, data_dir):
     assert rows_of(again, "store_number", "segment") == rows_of(found, "store_number", "segment")
 
 
+def test_the_store_models_take_any_number_of_categories(spark):
+    def bought(number: int) -> dict:
+        return fact(str(number), "2018-01-01", store_number=str(number % 7), category=str(number), bottles_sold=1)
+
+    facts = facts_of(spark, *(bought(number) | {"item_number": str(number % 70)} for number in range(10_001)))
+    assert segments.segment_stores(facts, starts=1).where("segment BETWEEN 0 AND 4 AND distance >= 0").count() == 7
+    assert recommend.recommend_items(facts, date(2019, 1, 1)).count() == 70
+
+
 PURCHASES = """
     WITH pairs AS (
         SELECT store_number, item_number,
