@@ -2,23 +2,28 @@
 
 Sets grow one item at a time, and only by items that keep them frequent (Agrawal and Srikant, "Fast Algorithms for
 Mining Association Rules", 1994). Ordinary baskets are held as short sorted arrays and grow their own sets. A wide
-basket is never gathered and its subsets are never listed: candidate sets are looked up in it, line by line.
+basket is never gathered. Its pairs are listed tile by tile as long as that is cheaper than looking all candidates up in
+it. Its larger sets, and the pairs of a giant basket, are looked up, starting from a candidate's rarest item.
 """
 
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caskbook.operators.joins import lookup, sized
+from caskbook.operators.joins import lookup, multiply, sized
+from caskbook.operators.ordered import OrderedGroups
 from caskbook.session import shuffle_partitions
 from caskbook.sources.scratch import Saved, Scratch
 
 # A basket with more lines than this is wide.
 MAX_BASKET_LINES = 512
+# The pairs of a basket up to this many times as wide are always listed.
+_ALWAYS_LISTED = 4
 _BASKETS_PER_TASK = 1_000_000
 
 
@@ -76,20 +81,45 @@ class Baskets:
 
     def _add_wide_baskets(self, counts: DataFrame, wide: Saved, smaller: Saved | None, min_baskets: int) -> DataFrame:
         """Add the wide baskets to the counts of all sets that may be frequent."""
-        names, lines = counts.columns[:-1], wide.rows.select("basket", "item")
+        names, lines = counts.columns[:-1], wide.rows
         if len(names) == 1:
-            found = lines.toDF("basket", *names)
-        else:
-            if len(names) == 2:
-                counts = self._scratch.save(counts).rows
-                candidates = counts.select(*names).union(_pairs_of_wide_baskets(wide.rows, min_baskets)).distinct()
-            else:
-                candidates = _supersets(smaller.rows.drop("baskets"), names)
-            found = candidates.join(sized(lines.toDF("basket", names[0]), wide.size), names[0])
-            for name in names[1:]:
-                found = found.join(sized(lines.toDF("basket", name), wide.size), ["basket", name], "left_semi")
-        both = counts.unionByName(found.select(*names, F.lit(1).alias("count")))
-        return both.groupBy(*names).agg(F.sum("count").alias("count"))
+            return _tallied(counts, lines.select("item"))
+        if len(names) > 2:
+            return _tallied(counts, self._look_up(_supersets(smaller, names), wide))
+
+        ordinary = self._scratch.save(counts)
+        is_giant = F.col("lines") > max(math.isqrt(2 * ordinary.size), _ALWAYS_LISTED * MAX_BASKET_LINES)
+        counts = _tallied(ordinary.rows, _pairs_in_tiles(lines.where(~is_giant)))
+        giants = self._scratch.save(lines.where(is_giant))
+        if not giants.size:
+            return counts
+        counts = self._scratch.save(counts).rows
+        candidates = counts.select(*names).union(_pairs_in_tiles(_prefixes(giants.rows, min_baskets))).distinct()
+        return _tallied(counts, self._look_up(candidates, giants))
+
+    def _look_up(self, candidates: DataFrame, lines: Saved) -> DataFrame:
+        """Each candidate set once for every basket of ``lines`` that holds all of it."""
+        names, held = candidates.columns, lines.rows.select("basket", "item")
+        holders = self._scratch.save(held.groupBy("item").count())
+        candidates = self._scratch.save(candidates).rows.withColumn("spread", F.xxhash64(*names))
+        for name in names:
+            table = holders.rows.toDF(name, f"{name}_baskets")
+            candidates = lookup(candidates, table, name, size=holders.size, spread="spread").dropna()
+
+        ranked = F.array(*(F.expr(f"struct({name}_baskets AS baskets, {name} AS item)") for name in names))
+        by_rarity = F.sort_array(ranked)["item"]
+        found = candidates.select(*names, by_rarity.alias("by_rarity"), by_rarity[0].alias("item"))
+        found = multiply(found, held, ["item"], size=lines.size)
+        for place in range(1, len(names)):
+            found = found.withColumn("item", F.col("by_rarity")[place])
+            found = found.join(sized(held, lines.size), ["basket", "item"], "left_semi")
+        return found.select(*names)
+
+
+def _tallied(counts: DataFrame, found: DataFrame) -> DataFrame:
+    """The counts of sets, raised by one for each row of ``found``."""
+    both = counts.union(found.withColumn("count", F.lit(1)))
+    return both.groupBy(*counts.columns[:-1]).agg(F.sum("count").alias("count"))
 
 
 def _extend(found: DataFrame, names: list[str]) -> DataFrame:
@@ -105,27 +135,34 @@ def _among(found: DataFrame, frequent: Saved, names: list[str]) -> DataFrame:
     return found.join(sized(frequent.rows.drop("baskets").toDF(*names), frequent.size), names, "left_semi")
 
 
-def _supersets(sets: DataFrame, names: list[str]) -> DataFrame:
-    """The sets of one more item that are among ``sets`` without their first, their second and their last item."""
-    overlapping = sets.toDF(*names[:-1]).join(sets.toDF(*names[1:]), names[1:-1])
-    without_second = [names[0], *names[2:]]
-    return overlapping.join(sets.toDF(*without_second), without_second, "left_semi")
+def _supersets(frequent: Saved, names: list[str]) -> DataFrame:
+    """The sets of one more item that are ``frequent`` without their first, their second and their last item."""
+    sets = frequent.rows.drop("baskets")
+    overlapping = multiply(sets.toDF(*names[:-1]), sets.toDF(*names[1:]), names[1:-1], size=frequent.size)
+    return _among(overlapping, frequent, [names[0], *names[2:]]).select(*names)
 
 
-def _pairs_of_wide_baskets(lines: DataFrame, min_baskets: int) -> DataFrame:
-    """Candidates for the pairs that are frequent through wide baskets alone.
+def _prefixes(lines: DataFrame, min_baskets: int) -> DataFrame:
+    """The lines from which all pairs can be listed that are frequent through these baskets alone.
 
     Both items of such a pair have ``min_baskets - 1`` larger baskets than the smallest that they share, so that many of
     each item's largest baskets can be passed over (the prefix filter of similarity joins). A lone giant basket thus
-    yields no candidate. What remains of a basket is paired tile by tile, to share the work among tasks.
+    yields no candidate.
     """
-    largest_first = Window.partitionBy("item").orderBy(F.desc("lines"), "basket")
-    kept = lines.withColumn("nth", F.row_number().over(largest_first)).where(F.col("nth") >= min_baskets)
-    tiles = kept.groupBy("basket").agg(F.ceil(F.count("*") / MAX_BASKET_LINES).alias("tiles"))
-    tiled = kept.join(tiles, "basket")
-    first = tiled.selectExpr("basket", "pmod(xxhash64(item), tiles) AS tile", "item AS item_1")
-    second = tiled.selectExpr("basket", "explode(sequence(0L, tiles - 1)) AS tile", "item AS item_2")
+    lines = lines.withColumn("negated_lines", -F.col("lines"))
+    largest_first = OrderedGroups(lines, ["item"], ["negated_lines", "basket"])
+    return largest_first.number(lines, "nth").where(F.col("nth") >= min_baskets)
+
+
+def _pairs_in_tiles(lines: DataFrame) -> DataFrame:
+    """The pairs of each basket. Its items are cut into short arrays, and any task may take any two of those."""
+    tasks = shuffle_partitions(lines.sparkSession)
+    tile = F.pmod(F.xxhash64("item"), F.ceil(F.col("lines") / MAX_BASKET_LINES)).alias("tile")
+    tiles = lines.groupBy("basket", tile).agg(F.collect_list("item").alias("items"))
+    others = tiles.toDF("basket", "other_tile", "others")
+    crossed = tiles.join(others.hint("merge"), "basket").where("tile <= other_tile")
     # Left to their size in bytes, all tiles would be given to one task.
-    tile, tasks = ["basket", "tile"], shuffle_partitions(lines.sparkSession)
-    pairs = first.repartition(tasks, *tile).join(second.repartition(tasks, *tile).hint("merge"), tile)
-    return pairs.where("item_1 < item_2").select("item_1", "item_2")
+    shared = crossed.repartition(tasks, "basket", "tile", "other_tile")
+    pairs = shared.withColumn("item", F.explode("items")).withColumn("other", F.explode("others"))
+    distinct = pairs.where("tile < other_tile OR item < other")
+    return distinct.selectExpr("least(item, other) AS item_1", "greatest(item, other) AS item_2")

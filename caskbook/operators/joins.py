@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caskbook.operators.skew import large_groups
+from caskbook.session import shuffle_partitions
 from caskbook.sources.scratch import materialize
 
 BROADCAST_ROWS = 500_000
-BROADCAST_BYTES = 64 * 2**20
+BROADCAST_BYTES = 32 * 2**20
 
 # Salts are hashed to tasks, and a few would collide. Each costs only one copy of a row.
 _SALTS_PER_CHUNK = 4
+PRODUCT_ROWS_PER_SALT = 1_000_000
 
 
 def can_broadcast(size: int, payload_bytes: int = 0) -> bool:
-    """Whether ``size`` rows are few enough. Rows that are more than a short key state their ``payload_bytes`` in all."""
+    """Whether ``size`` rows are few enough. Rows that hold more than a short key state their ``payload_bytes``."""
     return size <= BROADCAST_ROWS and payload_bytes <= BROADCAST_BYTES
 
 
@@ -48,6 +52,28 @@ def probe(table: DataFrame, rows: DataFrame, key: str, *, size: int, spread: str
     return _salted_join(rows, table, key, spread, "inner")
 
 
+def multiply(rows: DataFrame, table: DataFrame, keys: Sequence[str], *, size: int) -> DataFrame:
+    """Inner-join distinct ``rows`` to a written ``table`` of ``size`` rows, where both repeat the ``keys``.
+
+    The result is far larger than either side, so the rows are dealt out evenly whatever their keys and bytes. A small
+    table is broadcast. A large one is copied, key by key, to as many salts as the key's output calls for.
+    """
+    tasks = shuffle_partitions(rows.sparkSession)
+    if can_broadcast(size):
+        return rows.repartition(tasks, *rows.columns).join(F.broadcast(table), list(keys))
+    sides = [side.withColumn("_hash", F.xxhash64(*keys)) for side in (rows, table)]
+    counts = (side.groupBy("_hash").count() for side in sides)
+    left, right = (count.toDF("_hash", name) for count, name in zip(counts, ("_rows", "_copies"), strict=True))
+    wanted = F.least(F.ceil(F.col("_rows") * F.col("_copies") / PRODUCT_ROWS_PER_SALT), "_rows", F.lit(tasks))
+    hot = materialize(left.join(right, "_hash").select("_hash", wanted.alias("_salts")).where("_salts > 1"))
+
+    salted, copies = (side.join(sized(hot.rows, hot.size), "_hash", "left").drop("_hash") for side in sides)
+    salts, cell = F.coalesce("_salts", F.lit(1)), [*keys, "_salt"]
+    salted = salted.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts)).drop("_salts")
+    copies = copies.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
+    return salted.repartition(tasks, *cell).join(copies.repartition(tasks, *cell).hint("merge"), cell).drop("_salt")
+
+
 def _salted_join(rows: DataFrame, table: DataFrame, key: str, spread: str, how: str) -> DataFrame:
     """Scatter the rows of each hot key over salts in proportion to their number, and copy its table row to each.
 

@@ -33,6 +33,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Sample tables of some twenty thousand invoice lines."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -56,6 +58,7 @@ def any_size(request, monkeypatch) -> None:
     """Run a test twice: as it is, and with limits so low that a few rows take the paths meant for large tables."""
     if request.param == "large":
         monkeypatch.setattr("caskbook.operators.joins.BROADCAST_ROWS", 2)
+        monkeypatch.setattr("caskbook.operators.joins.PRODUCT_ROWS_PER_SALT", 4)
         monkeypatch.setattr("caskbook.operators.skew.MIN_CHUNK_ROWS", 5)
         monkeypatch.setattr("caskbook.operators.itemsets.MAX_BASKET_LINES", 4)
         monkeypatch.setattr("caskbook.operators.neighbors.DIRECT_PAIRS", 30)
