@@ -61,7 +61,7 @@ def struct_sql(columns: Iterable[str]) -> str:
 
 
 def quoted_sql(name: str) -> str:
-    """Any text as a column name."""
+    """Any text as a column name. SQL text undergoes ``${...}`` substitution, so a name from data goes to ``F.col``."""
     return "`" + name.replace("`", "``") + "`"
 
 

@@ -47,7 +47,7 @@ def approx_known_keys(spark: SparkSession, data_dir: str, store: Store | None =
 def fact_sample(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """A repeatable sample of 1,000 invoice lines, also written to ``folder`` as CSV."""
     sample = sketches.sample_lines(invoice_facts(spark, data_dir))
-    sketches.write_csv(sample, folder or new_folder(spark, "sample").path)
+    sketches.write_csv(sample, folder or new_folder(spark, "sample").path + "/csv")
     return sample
 
 

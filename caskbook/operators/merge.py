@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,14 +50,6 @@ def fold(
     return folded.selectExpr(KEY, *values, *extras)
 
 
-def key_range() -> Column:
-    """An aggregate of the lowest and the highest key.
-
-    Invoice numbers rise with time, so a batch's range rules out most row groups of a stored table by their statistics.
-    """
-    return F.array(F.min(KEY), F.max(KEY))
-
-
 def latest_records(records: DataFrame, columns: Sequence[str] = AMENDABLE) -> DataFrame:
     """Per key, ``record_id`` and ``columns`` of its typed record that arrived last."""
     packed = records.selectExpr(KEY, "record_id", f"{struct_sql(['record_id', *columns])} AS record")
@@ -70,24 +62,28 @@ def merge(
     *,
     known_keys: DataFrame,
     known_count: int,
+    known_bytes: int = 0,
     updates: Mapping[str, str] = AMEND,
+    sparse: Collection[str] = (),
 ) -> DataFrame:
     """The ``stored`` rows after merging a ``batch`` of one row per key into them.
 
-    ``known_keys`` are the ``known_count`` keys of the batch that are stored. They split the batch into amendments and
-    new rows, which takes the place of a full outer join: however large the batch, the stored rows are not shuffled as
-    long as the amendments are few. Stored columns that the batch lacks are null in new rows.
+    ``known_keys`` are the ``known_count`` keys of the batch that are stored, whose new values take at most
+    ``known_bytes``. They split the batch into amendments and new rows, which takes the place of a full outer join:
+    however large the batch, the stored rows are not shuffled as long as the amendments are few. ``sparse`` columns,
+    which may have any name, take only values that are not null. Stored columns that the batch lacks are null in new
+    rows.
     """
 
-    def value(name: str) -> str:
-        column = quoted_sql(name)
-        if name not in updates:
-            return f"stored.{column}"
-        return f"IF(batch.{KEY} IS NOT NULL AND ({updates[name]}), batch.{column}, stored.{column}) AS {column}"
+    def value(name: str) -> Column:
+        if name in updates:
+            is_taken = f"batch.{KEY} IS NOT NULL AND ({updates[name]})"
+            return F.expr(f"IF({is_taken}, batch.{name}, stored.{name}) AS {name}")
+        kept = F.col(f"stored.{quoted_sql(name)}")
+        return F.coalesce(f"batch.{quoted_sql(name)}", kept).alias(name) if name in sparse else kept
 
-    known = sized(known_keys.select(KEY), known_count)
-    rows = batch.selectExpr(*(quoted_sql(name) for name in batch.columns if name in stored.columns))
-    amendments = sized(rows.join(known, KEY, "left_semi"), known_count)
+    known, names = sized(known_keys.select(KEY), known_count), stored.columns
+    rows = batch.drop(*set(batch.columns) - set(names))
+    amendments = sized(rows.join(known, KEY, "left_semi"), known_count, known_bytes)
     paired = stored.alias("stored").join(amendments.alias("batch"), F.expr(f"stored.{KEY} = batch.{KEY}"), "left")
-    amended = paired.selectExpr(*map(value, stored.columns))
-    return amended.unionByName(rows.join(known, KEY, "left_anti"), allowMissingColumns=True)
+    return paired.select(*map(value, names)).unionByName(rows.join(known, KEY, "left_anti"), allowMissingColumns=True)

@@ -1,4 +1,8 @@
-"""Load pages while the source's schema drifts: new fields become columns, renames and type changes halt their pull."""
+"""Load pages while the source's schema drifts: new fields become columns, renames and type changes halt their pull.
+
+Field names come from outside. They travel as values and become columns only at the write, and they are never part of
+SQL text, in which Spark would substitute ``${...}``.
+"""
 
 from __future__ import annotations
 
@@ -13,22 +17,21 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from caskbook.functions.common import quoted_sql
 from caskbook.operators.joins import sized
-from caskbook.operators.merge import AMEND
 from caskbook.operators.normalize import valid_records
 from caskbook.plans.page_load import PAGE_ARRIVAL
-from caskbook.plans.upsert import StagedBatch, stage, upsert
+from caskbook.plans.upsert import StagedBatch, TextSize, stage, upsert
 from caskbook.plans.warehouse import FACTS, Warehouse
 from caskbook.quality.drift import schema_changes
-from caskbook.schema import FACT_NAMES, KEY, LOADED_AT, RAW_FIELDS
-from caskbook.sources.pages import page_records, parse_pages
+from caskbook.schema import FACT_NAMES, KEY, LOADED_AT
+from caskbook.sources.pages import page_records, parse_pages, undeclared_members
 from caskbook.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
 HALTED_PULLS = "halted_pulls"
 
-# More new fields than this in one load are data in the place of names, not a schema change. The load is refused.
-MAX_NEW_FIELDS = 1_000
+# Names that no added column can have, as the merge and the writer use them.
+_RESERVED_NAMES = ("", "_file", "_metadata", "batch", "sale_month", "stored")
 
 
 def load_with_evolution(warehouse: Warehouse, pages: DataFrame) -> None:
@@ -44,11 +47,16 @@ def load_with_evolution(warehouse: Warehouse, pages: DataFrame) -> None:
         if changes.metrics["halting"]:
             log.warning("%d schema changes halted their pulls; see table %s", changes.metrics["halting"], HALTED_PULLS)
 
-        transaction.add_columns(FACTS, _new_columns(transaction.schema(FACTS), _added_fields(changes.rows)))
-        columns = added_columns(transaction.schema(FACTS))
         safe_pages = pages.join(sized(halted.select("pull_id"), changes.metrics["halting"]), "pull_id", "left_anti")
-        updates = AMEND | {column: f"batch.{quoted_sql(column)} IS NOT NULL" for column in columns.values()}
-        upsert(transaction, _stage_widened(safe_pages, columns, scratch), scratch, updates=updates)
+        batch = stage(_valid_page_records(safe_pages), scratch, PAGE_ARRIVAL)
+
+        added = changes.rows.where("pull_action = 'add' AND change_type = 'added'")
+        if fields := sorted(row.field_name for row in added.select("field_name").distinct().collect()):
+            transaction.add_columns(FACTS, _new_columns(transaction.schema(FACTS), fields))
+            column_of = added_columns(transaction.schema(FACTS))
+            adding_pages = pages.join(sized(added.select("pull_id"), changes.size), "pull_id", "left_semi")
+            batch = _widened(batch, adding_pages, {field: column_of[field] for field in fields}, scratch)
+        upsert(transaction, batch, scratch)
 
 
 def added_columns(schema: StructType) -> dict[str, str]:
@@ -67,18 +75,10 @@ def added_cells(facts: DataFrame) -> DataFrame:
     return rows.where("cell_value IS NOT NULL")
 
 
-def _added_fields(changes: DataFrame) -> list[str]:
-    added = changes.where("pull_action = 'add' AND change_type = 'added'").select("field_name").distinct()
-    fields = sorted(row.field_name for row in added.limit(MAX_NEW_FIELDS + 1).collect())
-    if len(fields) > MAX_NEW_FIELDS:
-        raise ValueError(f"the pages bring more than {MAX_NEW_FIELDS} unknown fields")
-    return fields
-
-
 def _new_columns(schema: StructType, fields: Iterable[str]) -> list[StructField]:
     """A column for each field that has none. A name that is taken, which to Spark ignores case, gets a number."""
     known = added_columns(schema)
-    taken = {name.lower() for name in [*schema.names, "sale_month", ""]}
+    taken = {name.lower() for name in [*schema.names, *_RESERVED_NAMES]}
     columns = []
     for field in fields:
         if field not in known:
@@ -89,12 +89,25 @@ def _new_columns(schema: StructType, fields: Iterable[str]) -> list[StructField]
     return columns
 
 
-def _stage_widened(pages: DataFrame, columns: dict[str, str], scratch: Scratch) -> StagedBatch:
-    """Stage the pages' records. Added fields travel under numbered names, which cannot clash with working columns."""
-    working = {field: f"_added_{number}" for number, field in enumerate(columns)}
-    parsed = parse_pages(pages, {field: field for field in RAW_FIELDS} | working)
-    raw = page_records(parsed, "page_id", "fetched_at")
-    typed = valid_records(raw, "page_id", "row_no", f"fetched_at AS {LOADED_AT}", *working.values())
-    batch = stage(typed, scratch, PAGE_ARRIVAL, sparse=list(working.values()))
-    renamed = [f"{working[field]} AS {quoted_sql(column)}" for field, column in columns.items()]
-    return replace(batch, rows=batch.rows.selectExpr(*FACT_NAMES, LOADED_AT, *renamed))
+def _valid_page_records(pages: DataFrame) -> DataFrame:
+    raw = page_records(parse_pages(pages), "page_id", "fetched_at")
+    return valid_records(raw, "page_id", "row_no", f"fetched_at AS {LOADED_AT}")
+
+
+def _widened(batch: StagedBatch, pages: DataFrame, columns: dict[str, str], scratch: Scratch) -> StagedBatch:
+    """The batch with a column for each added field, which holds the key's last value in ``pages``."""
+    keys = _valid_page_records(pages).select("page_id", "row_no", KEY)
+    members = undeclared_members(pages).join(keys.hint("merge"), ["page_id", "row_no"])
+    cells = members.groupBy(KEY, "field_name").agg(F.max_by("value", F.expr(PAGE_ARRIVAL)).alias("value"))
+    per_key = cells.groupBy(KEY).agg(
+        F.map_from_entries(F.collect_list(F.struct("field_name", "value"))).alias("cells"),
+        F.sum(F.octet_length("field_name") + F.octet_length("value")).alias("bytes"),
+    )
+    saved = scratch.save(per_key, text=TextSize.of(F.col("bytes")))
+    text = TextSize(*saved.metrics["text"])
+    rows = batch.rows.join(sized(saved.rows, saved.size, text.total), KEY, "left").select(
+        *FACT_NAMES,
+        LOADED_AT,
+        *(F.try_element_at("cells", F.lit(field)).alias(name) for field, name in columns.items()),
+    )
+    return replace(batch, rows=rows, sparse=set(columns.values()), sparse_text=text)

@@ -41,5 +41,4 @@ def load_admitted_runs(warehouse: Warehouse, raw: DataFrame, verdicts: DataFrame
 
     if refusals:
         log.warning("%d of %d runs were refused; see table %s", refusals, judged.size, ALERTS)
-    warehouse.replace_views()
     return transaction.read(GATE_RESULTS)

@@ -3,7 +3,7 @@
 1. :func:`stage` folds the records to one row per key and writes them. It is the only pass over the source.
 2. :func:`upsert` reads the keys and dates of the fact table to learn which staged keys are stored, and where. The match
    is on the key alone, because a correction may move a line to any other date.
-3. It rewrites only the months that hold a matched key. A month that merely gains rows gets more files.
+3. It rewrites only the files that hold a row to be changed, and gathers the small files of the months it adds to.
 4. Stored summaries are adjusted by the difference between the matched rows before and after.
 """
 
@@ -11,39 +11,69 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caskbook.functions.common import month_of
 from caskbook.operators.joins import sized
-from caskbook.operators.merge import AMEND, fold, key_range, merge
-from caskbook.plans.warehouse import FACTS, SUMMARIES, write_facts
-from caskbook.schema import KEY
+from caskbook.operators.key_ranges import near_keys
+from caskbook.operators.merge import AMEND, fold, merge
+from caskbook.plans.warehouse import FACTS, SUMMARIES, rewrite_facts
+from caskbook.schema import AMENDABLE, FACT_COLUMNS, KEPT, KEY
+from caskbook.sources.files import path_of
 from caskbook.sources.scratch import Scratch
 from caskbook.sources.store import Transaction, partition_name
 
-# A month that is spread over this many folders is rewritten as one by the next load that adds to it.
-MAX_FOLDERS_PER_MONTH = 8
+# What a value takes in a row of a broadcast, beside its text.
+_BYTES_PER_VALUE = 16
+
+
+class TextSize(NamedTuple):
+    """The bytes of text in some columns of a batch: in all its rows, and in the row that has most."""
+
+    total: int
+    largest: int
+
+    @staticmethod
+    def of(row_bytes: Column) -> Column:
+        """The aggregate that measures it."""
+        return F.array(F.coalesce(F.sum(row_bytes), F.lit(0)), F.coalesce(F.max(row_bytes), F.lit(0)))
+
+    def at_most_in(self, rows: int) -> int:
+        return min(self.total, rows * self.largest)
 
 
 @dataclass(frozen=True)
 class StagedBatch:
-    """A batch written as Parquet: its valid records as one row per key, and the ``rejected`` ones as they came."""
+    """A batch written as Parquet: its valid records as one row per key, and the ``rejected`` ones as they came.
+
+    ``sparse`` names the columns, beyond the declared ones, in which a null leaves the stored value alone.
+    """
 
     rows: DataFrame
     rejected: DataFrame | None
     keys: int
-    key_range: Sequence[str | None]
+    amendable_text: TextSize
+    kept_text: TextSize
     months: Collection[str]
     valid_records: int
     invalid_records: int
     out_of_window: int = 0
+    sparse: Collection[str] = ()
+    sparse_text: TextSize = TextSize(0, 0)
 
     @property
     def records(self) -> int:
         return self.valid_records + self.invalid_records
 
+    def most_bytes(self, rows: int, columns: Collection[str]) -> int:
+        """A bound on the size of any ``rows`` of the batch, with the key, ``columns`` and the sparse columns."""
+        texts = [self.amendable_text, self.sparse_text, *([self.kept_text] if set(KEPT) & set(columns) else [])]
+        values = rows * (1 + len(columns) + len(self.sparse))
+        return values * _BYTES_PER_VALUE + sum(text.at_most_in(rows) for text in texts)
+
 
 @dataclass(frozen=True)
 class MergeResult:
@@ -53,6 +83,7 @@ class MergeResult:
     before: DataFrame
     matched_keys: int = 0
     matched_months: Collection[str] = ()
+    changed_files: Collection[str] = ()
 
     @property
     def inserted(self) -> int:
@@ -74,7 +105,7 @@ class MergeResult:
         return self.batch.rows.join(sized(stored, self.matched_keys), KEY, "left")
 
 
-def stage(records: DataFrame, scratch: Scratch, arrival: str = "record_id", sparse: Sequence[str] = ()) -> StagedBatch:
+def stage(records: DataFrame, scratch: Scratch, arrival: str = "record_id") -> StagedBatch:
     """Fold typed records and write them to ``scratch``.
 
     Two more columns are heeded if present: ``rejected``, which a record has in place of a key (see
@@ -88,16 +119,18 @@ def stage(records: DataFrame, scratch: Scratch, arrival: str = "record_id", spar
         return F.coalesce(F.sum(F.when(rows, F.col(column))), F.lit(0))
 
     saved = scratch.save(
-        fold(records, arrival, sparse=[*sparse, *kept_whole], counted=counted),
+        fold(records, arrival, sparse=kept_whole, counted=counted),
         keys=F.count(KEY),
-        key_range=key_range(),
+        amendable_text=_text_size([KEY, *AMENDABLE]),
+        kept_text=_text_size(KEPT),
         months=F.collect_set(F.when(has_key, _month())),
         valid_records=count("record_count", has_key),
         invalid_records=count("record_count", ~has_key),
         **{flag: count(flag, has_key) for flag in counted},
     )
     rejected = saved.rows.where(~has_key).select("rejected.*") if kept_whole else None
-    return StagedBatch(saved.rows.where(has_key).drop("rejected"), rejected, **saved.metrics)
+    sizes = {name: TextSize(*saved.metrics[name]) for name in ("amendable_text", "kept_text")}
+    return StagedBatch(saved.rows.where(has_key).drop("rejected"), rejected, **saved.metrics | sizes)
 
 
 def upsert(
@@ -114,29 +147,47 @@ def upsert(
     """
     summaries = {name: summary for name, summary in SUMMARIES.items() if name in transaction}
     summed = [column for summary in summaries.values() for column in summary.inputs]
-    stored = transaction.read(FACTS).select(*dict.fromkeys([KEY, "sale_date", *track, *summed]))
-    result = MergeResult(batch, before=stored.limit(0))
+    stored, tracked = transaction.read(FACTS), list(dict.fromkeys([KEY, "sale_date", *track, *summed]))
+    result = MergeResult(batch, before=stored.select(*tracked).limit(0))
     if not batch.keys:
         return result
     if transaction.folders(FACTS):
-        result = _match(batch, stored, scratch)
+        result = _match(batch, stored, tracked, updates, scratch)
 
     def merged(rows: DataFrame) -> DataFrame:
-        return merge(rows, batch.rows, known_keys=result.before, known_count=result.matched_keys, updates=updates)
-
-    scattered = [month for month in batch.months if len(transaction.folders(FACTS, [month])) >= MAX_FOLDERS_PER_MONTH]
-    rewritten = {*result.matched_months, *scattered}
-    write_facts(transaction, merged(transaction.read(FACTS, rewritten)), rewritten)
+        return merge(
+            rows,
+            batch.rows,
+            known_keys=result.before,
+            known_count=result.matched_keys,
+            known_bytes=batch.most_bytes(result.matched_keys, updates),
+            updates=updates,
+            sparse=batch.sparse,
+        )
+
+    small_files = [file for month in batch.months for file in transaction.small_files(FACTS, month)]
+    rewrite_facts(transaction, {*result.changed_files, *small_files}, merged)
     for name, summary in summaries.items():
         transaction.replace(name, summary.refresh(transaction.read(name), result.before, merged(result.before)))
     return result
 
 
-def _match(batch: StagedBatch, stored: DataFrame, scratch: Scratch) -> MergeResult:
-    in_range = stored.where(F.col(KEY).between(*batch.key_range))
-    known = in_range.join(sized(batch.rows.select(KEY), batch.keys), KEY, "left_semi")
-    matched = scratch.save(known, months=F.collect_set(_month()))
-    return MergeResult(batch, matched.rows, matched.size, matched.metrics["months"])
+def _match(
+    batch: StagedBatch, stored: DataFrame, tracked: Sequence[str], updates: Mapping[str, str], scratch: Scratch
+) -> MergeResult:
+    """Find the batch's keys in the table. Of both sides only the key and what the conditions compare is joined."""
+    near = stored.withColumn("_file", F.col("_metadata.file_path")).where(near_keys(batch.rows, batch.keys))
+    known = near.alias("stored").join(sized(batch.rows, batch.keys).alias("batch"), KEY)
+    changes = " OR ".join(f"({condition})" for condition in dict.fromkeys(updates.values()))
+    rows = known.selectExpr(*(f"stored.{name}" for name in tracked), f"IF({changes}, _file, NULL) AS _file")
+    matched = scratch.save(rows, months=F.collect_set(_month()), files=F.collect_set("_file"))
+    files = [path_of(uri) for uri in matched.metrics["files"]]
+    return MergeResult(batch, matched.rows.drop("_file"), matched.size, matched.metrics["months"], files)
+
+
+def _text_size(names: Collection[str]) -> Column:
+    texts = (column.name for column in FACT_COLUMNS if column.limit and column.name in names)
+    return TextSize.of(F.expr(" + ".join(f"coalesce(octet_length({name}), 0)" for name in texts)))
 
 
 def _month() -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,16 +26,21 @@ CATEGORY_SUMMARY = "category_summary"
 
 SUMMARIES = {DAILY_SUMMARY: DAILY_SALES, CATEGORY_SUMMARY: CATEGORY_SALES}
 _SCHEMAS = {FACTS: FACT_SCHEMA, MARKS: MARK_SCHEMA}
+_MONTH = "sale_month"
+_NAMESPACES = "published_namespaces"
 
 
 class Warehouse(Store):
-    """A store that holds a fact table and its marks. Before set-up both read as empty."""
+    """A store that holds a fact table and its marks. Before set-up both read as empty.
+
+    Every commit that changes either table also replaces the views, in the session and wherever they are published.
+    """
 
     @classmethod
     def branched_from(cls, spark: SparkSession, data_dir: str) -> Warehouse:
         """A fresh warehouse that starts as the tables of a data folder. It copies no rows and never writes there."""
         warehouse, origin = cls.fresh(spark), Store(spark, data_dir).snapshot()
-        with warehouse.begin() as transaction:
+        with Store(spark, warehouse.root, sole_writer=True).begin() as transaction:
             for name, schema in _SCHEMAS.items():
                 if name in origin:
                     transaction.branch(name, origin)
@@ -52,20 +57,38 @@ class Warehouse(Store):
 
     def set_up(self) -> None:
         """Create the tables if absent and replace the views. Doing it again changes no row."""
-        self.begin().commit()
-        self.replace_views()
+        if all(name in self.snapshot() for name in _SCHEMAS):
+            self.after_commit(set(_SCHEMAS))
+        else:
+            self.begin().commit()
+
+    def after_commit(self, changed_tables: set[str]) -> None:
+        if changed_tables & _SCHEMAS.keys():
+            self.replace_views()
+            self._replace_published_views()
 
     def replace_views(self) -> None:
         """Point this session's views at the current state: the two reports, and ``v_<table>`` for both tables."""
-        facts = self.facts()
-        facts.createOrReplaceTempView(f"v_{FACTS}")
-        self.marks().createOrReplaceTempView(f"v_{MARKS}")
+        snapshot = self.begin()
+        for name in _SCHEMAS:
+            snapshot.read(name).createOrReplaceTempView(f"v_{name}")
         for name in VIEW_QUERIES:
-            replace_view(facts, name)
+            replace_view(snapshot.read(FACTS), name)
 
     def publish(self, namespace: str) -> None:
-        """Offer the current state to every user of the catalog, as views in a namespace that is created if absent."""
-        snapshot, prefix = self.begin(), quoted_sql(namespace)
+        """From now on offer tables and reports to all users of the catalog. The namespace is created if absent."""
+        with self.begin() as transaction:
+            self._replace_views_in(namespace, transaction)
+            transaction.properties[_NAMESPACES] = sorted({namespace, *transaction.properties.get(_NAMESPACES, [])})
+        self.replace_views()
+
+    def _replace_published_views(self) -> None:
+        snapshot = self.begin()
+        for namespace in snapshot.properties.get(_NAMESPACES, []):
+            self._replace_views_in(namespace, snapshot)
+
+    def _replace_views_in(self, namespace: str, snapshot: Snapshot) -> None:
+        prefix = quoted_sql(namespace)
         queries = {name: _scan_sql(snapshot, name) for name in _SCHEMAS}
         queries |= {name: query.format(facts=f"{prefix}.{FACTS}") for name, query in VIEW_QUERIES.items()}
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {prefix} LOCATION :root", {"root": f"{self.root}/_catalog"})
@@ -83,7 +106,7 @@ class Warehouse(Store):
         return mark_of(self.marks(), feed)
 
     def cluster(self) -> None:
-        """Rewrite the whole fact table by month, which loads otherwise do only for the months that they touch."""
+        """Rewrite the whole fact table by month, which loads otherwise do only for the files that they change."""
         with self.begin() as transaction:
             write_facts(transaction, transaction.read(FACTS))
 
@@ -101,15 +124,24 @@ def read_facts(snapshot: Snapshot, window: DateWindow | None = None) -> DataFram
     return snapshot.read(FACTS, months).where(window.holds(F.col("sale_date")))
 
 
-def write_facts(transaction: Transaction, facts: DataFrame, months: Collection[str] | None = None) -> None:
-    """Replace the fact table, or some of its months, by rows laid out one folder a month and sorted by date.
+def write_facts(transaction: Transaction, facts: DataFrame) -> None:
+    """Replace the whole fact table."""
+    transaction.replace(FACTS, _clustered(facts), partition_by=_MONTH)
+
+
+def rewrite_facts(transaction: Transaction, files: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
+    """Replace some files of the fact table by what ``change`` makes of their rows."""
+    transaction.rewrite(FACTS, files, lambda rows: _clustered(change(rows)), partition_by=_MONTH)
+
+
+def _clustered(facts: DataFrame) -> DataFrame:
+    """The rows laid out for one folder a month, sorted by date.
 
     Rebalancing, unlike repartitioning, lets Spark split a large month over as many tasks and files as it needs. Within
     a day the key keeps the lines of an invoice together, which makes the files a quarter smaller.
     """
-    by_month = facts.withColumn("sale_month", month_of()).hint("rebalance", "sale_month")
-    clustered = by_month.sortWithinPartitions("sale_month", "sale_date", KEY)
-    transaction.replace(FACTS, clustered, partition_by="sale_month", partitions=months)
+    by_month = facts.withColumn(_MONTH, month_of()).hint("rebalance", _MONTH)
+    return by_month.sortWithinPartitions(_MONTH, "sale_date", KEY)
 
 
 def _scan_sql(snapshot: Snapshot, name: str) -> str:

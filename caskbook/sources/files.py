@@ -3,10 +3,20 @@
 from __future__ import annotations
 
 import os
+import re
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+# File systems on which only one of several creators of a file succeeds. Object stores emulate a rename by copying.
+_EXCLUSIVE_SCHEMES = ("file", "hdfs", "swebhdfs", "webhdfs")
+
+
+def path_of(uri: str) -> str:
+    """A file as Spark names it in ``_metadata.file_path``, spelled as Hadoop lists it."""
+    return re.sub(r"^(\w+):///", r"\1:/", unquote(uri))
+
 
 class FileSystem:
     """The file system that holds ``root``."""
@@ -26,6 +36,16 @@ class FileSystem:
         """The names of the entries of a folder."""
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
 
+    def matching(self, pattern: str) -> list[str]:
+        """The paths that match a glob."""
+        return sorted(status.getPath().toString() for status in self._fs.globStatus(self._path(pattern)))
+
+    def data_files(self, path: str) -> dict[str, int]:
+        """The files directly in a folder that Spark would read, or the file itself, each with its bytes."""
+        files = (status for status in self._fs.listStatus(self._path(path)) if status.isFile())
+        sizes = {status.getPath().toString(): status.getLen() for status in files}
+        return {file: size for file, size in sizes.items() if not file.rpartition("/")[2].startswith(("_", "."))}
+
     def size(self, pattern: str) -> int:
         """The bytes in the files and folders that match a path or glob."""
         matches = self._fs.globStatus(self._path(pattern))
@@ -45,8 +65,13 @@ class FileSystem:
         finally:
             stream.close()
 
+    @property
+    def is_exclusive(self) -> bool:
+        """Whether, of several callers of :meth:`create_exclusive` at once, exactly one gets ``True``."""
+        return self._fs.getUri().getScheme() in _EXCLUSIVE_SCHEMES
+
     def create_exclusive(self, path: str, text: str) -> bool:
-        """Make a file appear whole, unless it exists. Of several callers at once, exactly one gets ``True``.
+        """Make a file appear whole, unless it exists.
 
         This rests on a rename that refuses to overwrite, as HDFS has. The local rename does overwrite, so a hard link
         takes its place there.

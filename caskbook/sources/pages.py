@@ -6,7 +6,7 @@ it came. Envelopes pack many pages into one splittable file, and keep a broken b
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,21 +52,18 @@ def read_extraction(spark: SparkSession, folder: str) -> DataFrame:
     return records.selectExpr(record_id, "bigint(NULL) AS run_id", "landed_at", *RAW_FIELDS)
 
 
-def parse_pages(pages: DataFrame, fields: Sequence[str] | Mapping[str, str] = RAW_FIELDS) -> DataFrame:
+def parse_pages(pages: DataFrame, fields: Sequence[str] = RAW_FIELDS) -> DataFrame:
     """Replace ``body`` by ``records``: an array of structs of text, or null unless the body is an array of objects.
 
-    ``fields`` is the declared schema: the JSON names to read, or a mapping from them to column names. Other fields
-    are dropped. A value that is no string gives its JSON text.
+    ``fields`` is the declared schema, and other fields are dropped. A value that is no string gives its JSON text.
     """
-    columns = fields if isinstance(fields, Mapping) else {field: field for field in fields}
 
     def records_of(text: str) -> str:
-        return f"CAST({json_text.json_objects_sql(text, list(columns))} AS {json_text.objects_type(columns.values())})"
+        return json_text.json_objects_sql(text, fields)
 
     # A second parse, of the few pages that need it, restores the spelling of numbers outside nested values.
     exact_fields = ", ".join(
-        f"IF(left(parsed.{name}, 1) IN ('{{', '['), parsed.{name}, spelled.{name}) AS {name}"
-        for name in map(quoted_sql, columns.values())
+        f"{_as_spelled_sql(f'parsed.{name}', f'spelled.{name}')} AS {name}" for name in map(quoted_sql, fields)
     )
     spelled = records_of(json_text.quote_number_members_sql("body"))
     restored = f"zip_with(page, {spelled}, (parsed, spelled) -> struct({exact_fields}))"
@@ -83,3 +80,23 @@ def page_records(parsed: DataFrame, *page_columns: str, keep_empty: bool = False
     explode = "posexplode_outer" if keep_empty else "posexplode"
     exploded = parsed.selectExpr(*page_columns, f"{explode}(records) AS (position, record)")
     return exploded.selectExpr("* EXCEPT (position, record)", "position + 1 AS row_no", "record.*")
+
+
+def undeclared_members(pages: DataFrame) -> DataFrame:
+    """``page_id``, ``row_no``, ``field_name`` and ``value`` of each field that :func:`parse_pages` drops.
+
+    Of a name that a record gives twice the last counts, and null values are left out.
+    """
+    parsed, spelled = map(json_text.json_objects_sql, ("body", json_text.quote_number_members_sql("body")))
+    records = pages.selectExpr("page_id", f"posexplode(arrays_zip({parsed}, {spelled})) AS (position, record)")
+    entries = "arrays_zip(map_keys(record.`0`), map_values(record.`0`), map_values(record.`1`))"
+    members = records.selectExpr("page_id", "position + 1 AS row_no", f"posexplode({entries}) AS (place, member)")
+    value = _as_spelled_sql("member.`1`", "member.`2`")
+    members = members.selectExpr("*", "member.`0` AS field_name", f"{value} AS value")
+    undeclared = members.where(~F.col("field_name").isin(*RAW_FIELDS)).groupBy("page_id", "row_no", "field_name")
+    return undeclared.agg(F.max_by("value", "place").alias("value")).where("value IS NOT NULL")
+
+
+def _as_spelled_sql(parsed: str, spelled: str) -> str:
+    """A value from the parse that keeps the spelling of numbers, unless it is nested."""
+    return f"IF(left({parsed}, 1) IN ('{{', '['), {parsed}, {spelled})"

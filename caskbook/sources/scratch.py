@@ -9,6 +9,7 @@ from __future__ import annotations
 import itertools
 import re
 import tempfile
+from pathlib import Path
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -25,14 +26,19 @@ def shared_root(spark: SparkSession) -> str:
         return root
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="caskbook-"))
+    context.setCheckpointDir(_passing_folder(spark, Path(tempfile.gettempdir()).as_uri(), "shared").path)
     return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, label: str) -> OwnFolder:
-    """A fresh folder in the shared folder."""
-    root = shared_root(spark)
-    return FileSystem(spark, root).new_folder(root, f"caskbook-{label}")
+    """A fresh folder in the shared folder, which is removed when the application ends."""
+    return _passing_folder(spark, shared_root(spark), label)
+
+
+def _passing_folder(spark: SparkSession, parent: str, label: str) -> OwnFolder:
+    folder = FileSystem(spark, parent).new_folder(parent, f"caskbook-{label}")
+    folder.remove_on_exit()
+    return folder
 
 
 class Saved(NamedTuple):
@@ -42,13 +48,17 @@ class Saved(NamedTuple):
     size: int
     metrics: dict[str, Any]
 
+    @property
+    def bytes(self) -> int:
+        """The metric ``bytes``, by which a table with long values states their total size."""
+        return self.metrics.get("bytes") or 0
+
 
 class Scratch:
     """A folder of working tables. It is removed at the end of a ``with`` block, or else when the application ends."""
 
     def __init__(self, spark: SparkSession):
         self._folder = new_folder(spark, "scratch")
-        self._folder.remove_on_exit()
         self._numbers = itertools.count()
 
     def __enter__(self) -> Scratch:

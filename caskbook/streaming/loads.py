@@ -14,7 +14,8 @@ from pyspark.sql.types import LongType, StructField
 
 from caskbook.functions.common import struct_sql
 from caskbook.operators.joins import sized
-from caskbook.operators.merge import key_range, latest_records
+from caskbook.operators.key_ranges import near_keys
+from caskbook.operators.merge import latest_records
 from caskbook.operators.normalize import convert_or_reject, valid_records
 from caskbook.operators.summary import DAILY_SALES
 from caskbook.plans.load import set_aside
@@ -84,7 +85,8 @@ def total_daily_sales(raw: DataFrame, store: Store, checkpoint: str) -> DataStre
     """Keep the summary ``live_daily_sales`` current, with each line counted once, by its latest record.
 
     ``line_versions`` logs each record that became its line's latest. A batch looks its keys up there, takes the amounts
-    that it supersedes out of the summary and puts its own in. Nothing but the summary is ever rewritten.
+    that it supersedes out of the summary and puts its own in. The log's files are sorted by key, so a look-up skips all
+    but the parts near its keys, and small ones are gathered without their superseded versions.
     """
     version = ["record_id", *DAILY_SALES.inputs]
     with store.begin() as setup:
@@ -93,8 +95,8 @@ def total_daily_sales(raw: DataFrame, store: Store, checkpoint: str) -> DataStre
 
     def apply(transaction: Transaction, batch: DataFrame, scratch: Scratch) -> None:
         latest = latest_records(valid_records(batch, "record_id"), DAILY_SALES.inputs)
-        arrived = scratch.save(latest, keys=key_range())
-        in_range = transaction.read(LINE_VERSIONS).where(F.col(KEY).between(*arrived.metrics["keys"]))
+        arrived = scratch.save(latest)
+        in_range = transaction.read(LINE_VERSIONS).where(near_keys(arrived.rows, arrived.size))
         logged = in_range.join(sized(arrived.rows.select(KEY), arrived.size), KEY, "left_semi")
         counted = latest_records(logged, DAILY_SALES.inputs).selectExpr(KEY, f"{struct_sql(version)} AS counted")
         newer = arrived.rows.join(counted, KEY, "left").where("counted IS NULL OR record_id > counted.record_id")
@@ -103,6 +105,12 @@ def total_daily_sales(raw: DataFrame, store: Store, checkpoint: str) -> DataStre
         superseded = newer.where("counted IS NOT NULL").select("counted.*")
         refreshed = DAILY_SALES.refresh(transaction.read(LIVE_DAILY_SALES), removed=superseded, added=newer)
         transaction.replace(LIVE_DAILY_SALES, refreshed)
-        transaction.append(LINE_VERSIONS, newer.drop("counted"))
+        transaction.append(LINE_VERSIONS, newer.drop("counted").sortWithinPartitions(KEY))
+        if small_files := transaction.small_files(LINE_VERSIONS):
+            transaction.rewrite(LINE_VERSIONS, small_files, _gathered_versions)
 
     return into_store(raw, store, checkpoint, apply)
+
+
+def _gathered_versions(versions: DataFrame) -> DataFrame:
+    return latest_records(versions, DAILY_SALES.inputs).sort(KEY)

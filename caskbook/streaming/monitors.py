@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from caskbook.functions.common import MONEY
 from caskbook.functions.conversion import is_blank_sql
 from caskbook.operators.joins import probe
-from caskbook.operators.merge import key_range
+from caskbook.operators.key_ranges import near_keys
 from caskbook.operators.normalize import convert, valid_records
 from caskbook.quality.facts import has_too_many_nulls
 from caskbook.schema import AMENDABLE, KEY
@@ -43,7 +43,7 @@ def alert_on_corrections(raw: DataFrame, facts: DataFrame, store: Store, checkpo
     """Append each valid record that gives a stored line another date or other dollars to ``correction_alerts``.
 
     A plain stream-static join would shuffle the fact table for every micro-batch. Here each batch is measured first,
-    and one of ordinary size is broadcast to a scan of three columns.
+    and one of ordinary size is broadcast to a scan of three columns, in the parts of the table near its keys.
     """
     stored = facts.selectExpr(KEY, "sale_date AS old_sale_date", "sale_dollars AS old_sale_dollars")
     records = valid_records(raw, "record_id").selectExpr(
@@ -53,8 +53,8 @@ def alert_on_corrections(raw: DataFrame, facts: DataFrame, store: Store, checkpo
         setup.create(CORRECTION_ALERTS, _restatements(records.join(stored, KEY)).schema)
 
     def apply(transaction: Transaction, batch: DataFrame, scratch: Scratch) -> None:
-        arrived = scratch.save(batch, keys=key_range())
-        in_range = stored.where(F.col(KEY).between(*arrived.metrics["keys"]))
+        arrived = scratch.save(batch)
+        in_range = stored.where(near_keys(arrived.rows, arrived.size))
         paired = probe(in_range, arrived.rows, KEY, size=arrived.size, spread="record_id")
         transaction.append(CORRECTION_ALERTS, _restatements(paired))
 

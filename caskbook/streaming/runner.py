@@ -82,7 +82,6 @@ class Replay:
 
     def __init__(self, spark: SparkSession, deliveries: int = 3):
         folder = new_folder(spark, "replay")
-        folder.remove_on_exit()
         self._spark, self._deliveries, self._files = spark, deliveries, FileSystem(spark, folder.path)
         self._waiting = f"{folder.path}/waiting"
         self.landing = f"{folder.path}/landing"

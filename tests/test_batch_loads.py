@@ -58,6 +58,20 @@ def test_added_columns_outlast_later_loads(spark, warehouse):
     assert rows_of(warehouse.read(HALTED_PULLS)) == [(2, "pack", "retyped", 1)]
 
 
+def test_any_field_name_becomes_a_column_of_just_that_name(spark, warehouse):
+    names = ["${env:HOME}", "a.`b` 'c'", "price_${usd}", "{facts}"]
+    load_with_evolution(warehouse, pages_of(spark, page(1, [complete_line("A") | {name: name for name in names}])))
+    load_pages(warehouse, pages_of(spark, page(2, [line("A", dollars="1.00")])))
+    assert warehouse.facts().columns[-len(names) :] == names
+    assert rows_of(added_cells(warehouse.facts())) == [("A", name, name, "1.00") for name in names]
+
+
+def test_over_a_thousand_new_fields_load(spark, warehouse):
+    fields = {f"extra_{number:04d}": str(number) for number in range(1_001)}
+    load_with_evolution(warehouse, pages_of(spark, page(1, [complete_line("A", **fields), complete_line("B")])))
+    assert rows_of(added_cells(warehouse.facts()), "column_name", "cell_value") == list(fields.items())
+
+
 def test_each_refused_run_raises_an_alert_and_loads_nothing(spark, warehouse, any_size):
     raw = records_of(
         spark,

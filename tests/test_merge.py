@@ -9,11 +9,12 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 
 from caskbook import DateWindow
+from caskbook.operators.key_ranges import near_keys
 from caskbook.plans.jobs import cluster_facts_by_date
 from caskbook.plans.load import merge_valid
 from caskbook.plans.warehouse import FACTS, SUMMARIES, Warehouse
 from caskbook.sources.tables import invoice_facts
-from tests.support import assert_matches_sql, line, records_of, rows_of
+from tests.support import assert_matches_sql, line, records_of, rows_of, setting
 
 RUN_AT = datetime(2019, 6, 1, 6)
 SHOWN = ("invoice_item_number", "city", "sale_date", "sale_dollars", "store_name")
@@ -66,8 +67,33 @@ def test_only_months_with_a_matched_key_are_rewritten(warehouse):
     ]
 
 
+def test_one_correction_replaces_one_file_of_a_month_of_many(spark, warehouse):
+    with setting(spark, "spark.sql.files.maxRecordsPerFile", "10"):
+        merge(warehouse, *(line(f"K{number:02d}") for number in range(50)))
+    before = set(warehouse.facts().inputFiles())
+
+    merge(warehouse, line("K25", dollars="1.00"))
+
+    after = set(warehouse.facts().inputFiles())
+    assert (len(before), len(before - after), len(after - before)) == (5, 1, 1)
+    assert rows_of(warehouse.facts(), "sale_dollars") == [("1.00",)] + [("10.00",)] * 49
+
+
+def test_old_keys_do_not_widen_the_scan_to_the_table(spark, tmp_path, capsys):
+    keys = spark.range(200_000).selectExpr("id", "printf('INV-%08d-001', id) AS invoice_item_number")
+    keys.write.parquet(f"{tmp_path}/t")
+    table = spark.read.parquet(f"{tmp_path}/t")
+    batch = table.where("id >= 195000 OR id % 10000 = 7")
+
+    near = table.where(near_keys(batch, batch.count()))
+
+    assert near.count() == batch.count() == 5_020
+    near.explain("formatted")
+    assert "LessThanOrEqual(invoice_item_number,INV-00000007-001)" in capsys.readouterr().out
+
+
 def test_a_month_of_many_appends_is_gathered_again(warehouse, monkeypatch):
-    monkeypatch.setattr("caskbook.plans.upsert.MAX_FOLDERS_PER_MONTH", 2)
+    monkeypatch.setattr("caskbook.sources.store.MAX_SMALL_FILES", 2)
     counts = []
     for key in "ABC":
         merge(warehouse, line(key))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import subprocess
+import sys
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from urllib.parse import urlparse
@@ -11,9 +13,9 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
-from caskbook.sources.files import FileSystem
+from caskbook.sources.files import FileSystem, path_of
 from caskbook.sources.scratch import Scratch
-from caskbook.sources.store import NULL_PARTITION, ConcurrentWriteError, Store
+from caskbook.sources.store import NULL_PARTITION, ConcurrentWriteError, Store, UnsafeCommitError
 from tests.support import rows_of
 
 
@@ -71,11 +73,46 @@ def test_partitions_are_replaced_one_by_one(spark, store):
     rows = spark.range(6).withColumn("part", F.nullif(F.col("id") % 3, F.lit(0)))
     with store.begin() as transaction:
         transaction.replace("a", rows, partition_by="part")
-        transaction.replace("a", rows.where("id = 1"), partition_by="part", partitions=["1", NULL_PARTITION])
+        files = [path_of(uri) for uri in transaction.read("a", ["1", NULL_PARTITION]).inputFiles()]
+        transaction.rewrite("a", files, lambda old: old.join(rows, "id").where("id = 1"), partition_by="part")
+        with pytest.raises(ValueError, match="is not a file of table a"):
+            transaction.rewrite("a", files, lambda old: old)
     assert rows_of(store.read("a")) == [(1,), (2,), (5,)]
     assert rows_of(store.snapshot().read("a", ["2"])) == [(2,), (5,)]
 
 
+def test_unused_paths_are_those_that_the_current_state_does_not_read(spark, store):
+    store.write(a=spark.range(2, numPartitions=2), b=spark.range(1))
+    replaced_file, replaced_folder = path_of(store.read("a").inputFiles()[0]), store.snapshot().folders("b")[0]
+    abandoned = store.begin()
+    abandoned.append("c", spark.range(1))
+    with store.begin() as transaction:
+        transaction.rewrite("a", [replaced_file], lambda rows: rows)
+        transaction.replace("b", spark.range(2))
+    assert store.unused_paths() == [replaced_file, replaced_folder, *abandoned.folders("c")]
+
+
+def test_a_file_system_that_cannot_refuse_a_writer_needs_a_sole_one(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.mounted.link./data", tmp_path.as_uri())
+    with pytest.raises(UnsafeCommitError):
+        Store(spark, "viewfs://mounted/data/store").write(a=spark.range(1))
+    assert list(tmp_path.iterdir()) == []
+    assert Store(spark, "viewfs://mounted/data/store", sole_writer=True).write(a=spark.range(1)).read("a").count() == 1
+
+
+def test_trial_stores_are_gone_when_the_application_ends(tmp_path):
+    program = f"""
+from caskbook import Warehouse, build_session
+trial = Warehouse.fresh(build_session("local[1]", {{"spark.checkpoint.dir": {str(tmp_path)!r}}}))
+trial.set_up()
+print(trial.version())
+"""
+    # The output ends only when the JVM, which shares it, has ended too.
+    repository = Path(__file__).parents[1]
+    ended = subprocess.run([sys.executable, "-c", program], cwd=repository, capture_output=True, timeout=300)
+    assert (ended.stdout.split()[-1:], list(tmp_path.glob("caskbook-*"))) == ([b"1"], [])
+
+
 def test_an_adopted_table_is_never_changed_in_place(spark, store, tmp_path):
     elsewhere = str(tmp_path / "elsewhere")
     spark.range(3).write.parquet(elsewhere)

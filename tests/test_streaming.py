@@ -49,6 +49,23 @@ def test_records_that_land_out_of_order_merge_in_order(warehouse, landing):
     assert rows_of(warehouse.facts(), *shown) == [("2019-03-01", None, "First", 10, 20)]
 
 
+def test_a_record_that_wins_no_column_rewrites_no_file(warehouse, landing):
+    writer = loads.merge_records(landing.records, warehouse, landing.checkpoint)
+    landing.deliver(writer, line("A"), line("A", record_id=30), first_id=10)
+    files = warehouse.facts().inputFiles()
+    landing.deliver(writer, line("A", dollars="1.00", city="Between"), first_id=20)
+    assert warehouse.facts().inputFiles() == files
+
+
+def test_the_log_of_versions_is_gathered_without_superseded_ones(warehouse, landing, monkeypatch):
+    monkeypatch.setattr("caskbook.sources.store.MAX_SMALL_FILES", 2)
+    writer = loads.total_daily_sales(landing.records, warehouse, landing.checkpoint)
+    for number in range(3):
+        landing.deliver(writer, line("A", dollars=str(number)), first_id=number)
+    assert rows_of(warehouse.read(loads.LINE_VERSIONS), "record_id") == [(2,)]
+    assert rows_of(warehouse.read(loads.LIVE_DAILY_SALES), "total_sale_dollars") == [("2.00",)]
+
+
 def test_a_batch_that_fails_leaves_nothing_and_is_applied_on_restart(spark, warehouse, landing, monkeypatch):
     def crash(*_):
         raise OSError("the disk is gone")
