@@ -8,13 +8,14 @@ from datetime import date
 import pytest
 
 from caskbook import DateWindow
-from caskbook.operators.joins import BROADCAST_ROWS
+from caskbook.operators.joins import BROADCAST_BYTES, BROADCAST_ROWS
 from caskbook.operators.merge import fold, merge
 from caskbook.operators.normalize import convert_or_reject, valid_records
 from caskbook.operators.window import in_window
 from caskbook.plans.page_load import typed_page_records
 from caskbook.quality.columns import constraint_report
 from caskbook.reports import jobs as reports
+from caskbook.sources.extract import extract_pages
 from caskbook.sources.tables import invoice_facts, landed_pages, source_records
 from tests.support import setting
 
@@ -65,12 +66,21 @@ def test_conversion_stays_small_enough_to_be_compiled(spark, sample_dir, plan_of
 
 
 def test_a_merge_broadcasts_few_amendments_and_never_many(spark, sample_dir, plan_of):
-    def merge_plan(known_count: int) -> str:
+    def merge_plan(known_count: int, known_bytes: int = 0) -> str:
         stored, batch, known = (invoice_facts(spark, sample_dir) for _ in range(3))
-        return plan_of(merge(stored, batch, known_keys=known, known_count=known_count))
+        return plan_of(merge(stored, batch, known_keys=known, known_count=known_count, known_bytes=known_bytes))
 
     assert shuffles(merge_plan(BROADCAST_ROWS)) == 0
     assert "Broadcast" not in merge_plan(BROADCAST_ROWS + 1)
+    assert "SortMergeJoin LeftOuter" in merge_plan(10, BROADCAST_BYTES + 1)
+
+
+def test_an_extraction_scans_its_source_once_and_numbers_it_once(plan_of, raw, tmp_path, monkeypatch):
+    plans, write = [], type(raw).write.fget
+    monkeypatch.setattr(type(raw), "write", property(lambda rows: plans.append(plan_of(rows)) or write(rows)))
+    plans.append(plan_of(extract_pages(raw, f"{tmp_path}/pages", date(2019, 4, 1), today=date(2019, 4, 7))))
+    assert ["source_records" in plan for plan in plans] == [True, False, False, False]
+    assert ["Window" in plan for plan in plans] == [False, True, False, False]
 
 
 def test_the_latest_days_read_four_columns_and_need_no_full_sort(spark, sample_dir, plan_of):
