@@ -28,19 +28,20 @@ RESTATED_DAYS = "restated_days"
 def repair(warehouse: Warehouse, raw: DataFrame, run_at: datetime, feed: str = FEED) -> DataFrame:
     """Merge the lines behind the feed's mark that the fact table lacks or holds in an outdated state.
 
-    Backfilling their windows would reload every line of those days and move the mark back. This merges only the stale
-    lines, of all days at once, and leaves the mark alone. Returns by how much that restates each day of the daily view,
-    as kept in the table ``restated_days`` until the next repair.
+    A line is behind the mark by its date at the source or by its stored one, so a correction that takes the date away
+    or sets a placeholder counts too. Backfilling would reload every line of those days and move the mark back. This
+    merges only the stale lines, of all days at once, and leaves the mark alone. Returns by how much that restates each
+    day of the daily view, as kept in the table ``restated_days`` until the next repair.
     """
     state = struct_sql(AMENDABLE)
     with Scratch(warehouse.spark) as scratch, warehouse.begin() as transaction:
         lines = fold(valid_records(raw, "record_id")).selectExpr("*", f"{state} AS source")
         stored = transaction.read(FACTS).selectExpr(KEY, f"{state} AS stored")
-        stale = lines.join(stored.hint("merge"), KEY, "left").where(is_stale(mark_of(transaction.read(MARKS), feed)))
+        mark = mark_of(transaction.read(MARKS), feed)
+        stale = lines.join(stored.hint("merge"), KEY, "left").where(is_stale(mark) | is_stale(mark, dated_by="stored"))
         batch = stage(stale.withColumn(LOADED_AT, utc_timestamp(run_at)), scratch, "last_arrival")
         result = upsert(transaction, batch, scratch, track=DAILY_SALES.inputs)
         transaction.replace(RESTATED_DAYS, restated_days(result))
 
     log.info("%s: %d missing lines inserted, %d outdated ones updated", feed, result.inserted, result.updated)
-    warehouse.replace_views()
     return transaction.read(RESTATED_DAYS)

@@ -1,5 +1,9 @@
 WITH {{paired}},
-stale AS (FROM paired WHERE source.sale_date BETWEEN '2012-01-01' AND {{mark}} AND source IS DISTINCT FROM stored),
+stale AS (
+    FROM paired
+    WHERE source IS NOT NULL AND source IS DISTINCT FROM stored
+      AND (source.sale_date BETWEEN '2012-01-01' AND {{mark}} OR stored.sale_date BETWEEN '2012-01-01' AND {{mark}})
+),
 signed AS (
     SELECT 1 AS sign, unnest(source) FROM stale
     UNION ALL

@@ -47,9 +47,9 @@ def dropped_corrections(raw: DataFrame, facts: DataFrame) -> DataFrame:
     )
 
 
-def is_stale(mark: date | None) -> Column:
-    """Whether a line's state at the ``source`` is dated behind the mark and is not the ``stored`` one."""
-    is_behind_mark = F.col("source.sale_date").between(date_literal(FIRST_SALE_DATE), date_literal(mark))
+def is_stale(mark: date | None, dated_by: str = "source") -> Column:
+    """Whether a line's state at the ``source`` is not the ``stored`` one, and one of them is dated behind the mark."""
+    is_behind_mark = F.col(dated_by)["sale_date"].between(date_literal(FIRST_SALE_DATE), date_literal(mark))
     return is_behind_mark & ~F.col("source").eqNullSafe(F.col("stored"))
 
 
