@@ -31,16 +31,32 @@ def check_table(facts: DataFrame, mark: date | None) -> DataFrame:
 
     ``lookalike_keys`` counts keys that differ from another only in case or outer spaces, which a merge keeps apart.
     """
-    return facts.agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct(KEY).alias("distinct_keys"),
-        (F.count("*") - F.count_distinct(plain_spelling(KEY))).alias("lookalike_keys"),
-        F.count_if(F.isnull("sale_date")).alias("undated_rows"),
-        F.min("sale_date").alias("first_sale_date"),
-        F.max("sale_date").alias("last_sale_date"),
-        F.max(LOADED_AT).alias("last_loaded_at"),
+    day = F.col("sale_date")
+    # Keys that look alike share a task, so one shuffle serves both distinct counts.
+    spelled = facts.select(KEY, day, LOADED_AT, plain_spelling(KEY).alias("spelling")).repartition("spelling")
+    spellings = spelled.groupBy("spelling").agg(
+        F.count("*").alias("rows"),
+        F.count_distinct(KEY).alias("keys"),
+        F.count_if(day.isNull()).alias("undated"),
+        F.count_if(day > date_literal(mark)).alias("after_mark"),
+        F.min(day).alias("first"),
+        F.max(day).alias("last"),
+        F.max(LOADED_AT).alias("loaded"),
+    )
+
+    def summed(count: str) -> Column:
+        return F.coalesce(F.sum(count), F.lit(0))
+
+    return spellings.agg(
+        summed("rows").alias("row_count"),
+        summed("keys").alias("distinct_keys"),
+        (summed("rows") - F.count("spelling")).alias("lookalike_keys"),
+        summed("undated").alias("undated_rows"),
+        F.min("first").alias("first_sale_date"),
+        F.max("last").alias("last_sale_date"),
+        F.max("loaded").alias("last_loaded_at"),
         date_literal(mark).alias("mark"),
-        F.count_if(F.col("sale_date") > date_literal(mark)).alias("rows_after_mark"),
+        summed("after_mark").alias("rows_after_mark"),
     )
 
 
