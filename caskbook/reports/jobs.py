@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caskbook.defaults import FIRST_SALE_DATE, YESTERDAY
 from caskbook.operators.window import DateWindow
-from caskbook.reports import baskets, dimensions, rankings, stores, trends, views
+from caskbook.reports import baskets, dimensions, gap_filling, rankings, restatements, stores, trends, views
+from caskbook.sources.scratch import Scratch
 from caskbook.sources.store import Store
-from caskbook.sources.tables import invoice_facts
+from caskbook.sources.tables import invoice_facts, source_records
+
+REPORT_DATES = DateWindow(date(2019, 4, 1), date(2020, 4, 1))
 
 
 def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,3 +105,16 @@ def store_trade_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store numbers grouped into businesses across renumberings and moves, with each group's sales."""
     return stores.identity_groups(invoice_facts(spark, data_dir))
+
+
+def sales_as_reported(spark: SparkSession, data_dir: str, report_dates: DateWindow = REPORT_DATES) -> DataFrame:
+    """Each month's sales as they were known at every month's close, and by how much each report restated them."""
+    raw, facts = source_records(spark, data_dir), invoice_facts(spark, data_dir)
+    return restatements.monthly_sales_as_known(raw, facts, *report_dates)
+
+
+def fill_missing_attributes(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Write and return ``filled_facts``: the lines with missing stores, places, categories and vendors recovered."""
+    with Scratch(spark) as scratch:
+        filled = gap_filling.fill_attributes(invoice_facts(spark, data_dir), scratch)
+        return (store or Store.fresh(spark)).write(filled_facts=filled).read("filled_facts")
