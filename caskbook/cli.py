@@ -19,12 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from caskbook.alerts import post_alert
 from caskbook.catalog import all_jobs
 from caskbook.defaults import FEED
-from caskbook.plans.load import LoadError, LoadRequest, load_from_api, load_history, run_load
+from caskbook.plans.history import load_history
+from caskbook.plans.load import LoadError, LoadRequest, load_from_api, run_load
+from caskbook.plans.reload import reload_facts
 from caskbook.plans.repair import repair
 from caskbook.plans.schedule import warehouse_status
 from caskbook.plans.warehouse import Warehouse
 from caskbook.session import build_session
 from caskbook.sources.api import PagedApi
+from caskbook.sources.export import read_export
 from caskbook.sources.pages import read_extraction
 from caskbook.sources.store import ConcurrentWriteError
 from caskbook.sources.tables import read_records
@@ -55,28 +58,33 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a window of raw records into a warehouse and print the run's summary."""
-    warehouse = Warehouse(spark, args.warehouse)
-    request = LoadRequest(**{field.name: getattr(args, field.name) for field in fields(LoadRequest)})
+    warehouse = _writable(spark, args)
+    options = (field.name for field in fields(LoadRequest) if field.name in args)
+    request = LoadRequest(**{name: getattr(args, name) for name in options})
     if args.url:
         api = PagedApi(args.url, os.environ.get("CASKBOOK_API_TOKEN"), args.page_size, args.connections)
-        summary = load_from_api(warehouse, api, request)
+        summary = load_from_api(warehouse, api, request, args.landing)
     else:
         raw = read_extraction(spark, args.pages) if args.pages else read_records(spark, args.records)
         summary = run_load(warehouse, raw, request)
-    if args.publish:
-        warehouse.publish(args.publish)
     print(json.dumps(asdict(summary), default=str))
 
 
+def _reload(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace the whole fact table by a full CSV export, and set the mark to yesterday."""
+    lines = read_export(spark, args.export, "\r\n" if args.crlf else "\n")
+    print(json.dumps({"records_loaded": reload_facts(_writable(spark, args), lines, args.run_at, args.feed)}))
+
+
 def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the corrections that are dated behind the mark, and show how they restate each day."""
-    restated = repair(Warehouse(spark, args.warehouse), read_records(spark, args.records), args.run_at, args.feed)
+    restated = repair(_writable(spark, args), read_records(spark, args.records), args.run_at, args.feed)
     _deliver(restated.orderBy("sale_date"), args)
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge raw records into a warehouse as they land in a folder."""
-    writer = merge_records(record_stream(spark, args.landing), Warehouse(spark, args.warehouse), args.checkpoint)
+    writer = merge_records(record_stream(spark, args.landing), _writable(spark, args), args.checkpoint)
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
     start(spark, writer.trigger(**trigger)).awaitTermination()
 
@@ -87,8 +95,14 @@ def _status(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _history(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Show the runs that have changed a warehouse, newest first."""
-    _deliver(load_history(Warehouse(spark, args.warehouse)).orderBy("version", ascending=False), args)
+    """Show every run of the load, failed and skipped ones too, newest first."""
+    _deliver(load_history(Warehouse(spark, args.warehouse)).orderBy("version", "run_at", ascending=False), args)
+
+
+def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the files and folders that the current state of a warehouse does not need. Nothing is removed."""
+    for path in Warehouse(spark, args.warehouse).unused_paths():
+        print(path)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -102,6 +116,13 @@ def _job(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(all_jobs()[args.name](spark, args.data_dir), args)
 
 
+def _writable(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    warehouse = Warehouse(spark, args.warehouse, sole_writer=args.sole_writer)
+    if args.publish:
+        warehouse.publish(args.publish)
+    return warehouse
+
+
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         result.write.save(args.output, args.format, header=True)
@@ -114,8 +135,10 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("caskbook", description="Load and analyse wholesale invoice lines on Spark.")
     commands = parser.add_subparsers(dest="command_name", required=True)
 
-    stored, timed, shown = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    stored, written, timed, shown = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     stored.add_argument("warehouse", help="the warehouse's folder")
+    written.add_argument("--publish", metavar="NAMESPACE", help="from now on, keep the views in this catalog namespace")
+    written.add_argument("--sole-writer", action="store_true", help="on an object store: no other run is writing")
     timed.add_argument("--feed", default=FEED, help="whose mark to use")
     timed.add_argument("--run-at", type=datetime.fromisoformat, default=now, metavar="TIME", help="default: now")
     shown.add_argument("--output", metavar="FOLDER", help="write the whole result to this new folder")
@@ -128,10 +151,14 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    _add_load_options(add(_load, stored, timed))
-    add(_repair, stored, timed, shown).add_argument("records", help="all raw records, in Parquet")
+    _add_load_options(add(_load, stored, written, timed))
+    add(_repair, stored, written, timed, shown).add_argument("records", help="all raw records, in Parquet")
+
+    reload = add(_reload, stored, written, timed)
+    reload.add_argument("export", help="CSV files with a header and the 24 fact columns")
+    reload.add_argument("--crlf", action="store_true", help="rows end with a carriage return and a line feed")
 
-    watch = add(_watch, stored)
+    watch = add(_watch, stored, written)
     watch.add_argument("landing", help="the folder in which raw records land, in Parquet")
     watch.add_argument("checkpoint", help="the folder in which the stream notes its progress")
     watch.add_argument("--every", metavar="INTERVAL", help="keep running, such as every '5 minutes' (default: once)")
@@ -141,6 +168,7 @@ def _parser() -> argparse.ArgumentParser:
     status.add_argument("--today", **_DATE, default=now.date(), help="default: today, in UTC")
 
     add(_history, stored, shown)
+    add(_unused, stored)
     add(_sql, stored, shown).add_argument("query")
 
     job = add(_job, shown)
@@ -154,6 +182,7 @@ def _add_load_options(load: argparse.ArgumentParser) -> None:
     source.add_argument("--url", help="the source's endpoint")
     source.add_argument("--records", metavar="PATH", help="raw records in Parquet")
     source.add_argument("--pages", metavar="FOLDER", help="numbered JSON pages, one per file")
+    load.add_argument("--landing", metavar="FOLDER", help="keep fetched pages here, so that a failed pull can resume")
     load.add_argument("--page-size", type=int, default=PagedApi.page_size, metavar="N", help="records per request")
     load.add_argument("--connections", type=int, default=PagedApi.connections, metavar="N", help="requests at a time")
     load.add_argument("--since", **_DATE, help="first day to load (default: the day after the mark)")
@@ -163,4 +192,3 @@ def _add_load_options(load: argparse.ArgumentParser) -> None:
     load.add_argument("--audit", action="store_true", help="fail on a day with a spike or too many null dollars")
     load.add_argument("--forward-only", action="store_true", help="never move the mark back")
     load.add_argument("--prefiltered", action="store_true", help="also load records dated outside the window")
-    load.add_argument("--publish", metavar="NAMESPACE", help="afterwards, replace the views in this catalog namespace")

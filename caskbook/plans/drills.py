@@ -7,28 +7,43 @@ from __future__ import annotations
 
 import functools
 import logging
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from contextlib import suppress
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caskbook.defaults import FEED, LATEST_RUN, YEAR_END_RUN
-from caskbook.functions.common import total
-from caskbook.operators.window import DateWindow, date_literal
-from caskbook.plans.load import LoadError, LoadRequest, LoadRun, RunSummary, attempt_load
+from caskbook.functions.common import quoted_sql, total
+from caskbook.operators.window import DateWindow, date_literal, in_window
+from caskbook.plans.history import load_history
+from caskbook.plans.jobs import WEEK_AFTER_MARK
+from caskbook.plans.load import LoadError, LoadRequest, LoadRun, RunSummary, attempt_load, merge_valid
+from caskbook.plans.page_load import load_pages
 from caskbook.plans.warehouse import Warehouse
-from caskbook.reports.views import DAILY_VIEW, replace_view
+from caskbook.reports.views import CATEGORY_VIEW, DAILY_VIEW, replace_view
 from caskbook.session import side_by_side
 from caskbook.sources import tables
+from caskbook.sources.scratch import materialize
 from caskbook.sources.store import ConcurrentWriteError
+from caskbook.streaming.loads import merge_records
+from caskbook.streaming.runner import Replay
 
 log = logging.getLogger(__name__)
 
 FIRST_WEEK = DateWindow(date(2019, 1, 1), date(2019, 1, 7))
 CONTESTED_MONTH = DateWindow(date(2019, 4, 1), date(2019, 4, 30))
 
+# A morning run, a second call that day, a run up to the present, and one that stops at the year's end.
+LOGGED_RUNS = (
+    LoadRequest(datetime(2019, 4, 8, 6)),
+    LoadRequest(datetime(2019, 4, 8, 15)),
+    LoadRequest(LATEST_RUN),
+    LoadRequest(datetime(2020, 3, 1, 9), until=date(2019, 12, 31)),
+)
+
 
 def load_rerun_sequence(
     spark: SparkSession, data_dir: str, week: DateWindow = FIRST_WEEK, run_at: datetime = YEAR_END_RUN
@@ -59,7 +74,7 @@ def restart_after_stop(spark: SparkSession, data_dir: str, run_at: datetime = YE
     with suppress(LoadError):
         LoadRun(stopped, request).write_facts(raw)
 
-    reopened = Warehouse(spark, stopped.root)
+    reopened = Warehouse(spark, stopped.root, sole_writer=True)
     mark_after_stop = _mark(reopened).alias("mark_after_stop")
     attempt_load(reopened, raw, request)
     daily = replace_view(reopened.facts(), DAILY_VIEW)
@@ -70,7 +85,8 @@ def single_writer_loads(
     spark: SparkSession, data_dir: str, window: DateWindow = CONTESTED_MONTH, run_at: datetime = YEAR_END_RUN
 ) -> DataFrame:
     """Let two loads of one window write and commit at the same time: one succeeds and the store refuses the other."""
-    warehouse, raw = Warehouse.branched_from(spark, data_dir), tables.source_records(spark, data_dir)
+    warehouse = Warehouse(spark, Warehouse.branched_from(spark, data_dir).root, sole_writer=False)
+    raw = tables.source_records(spark, data_dir)
     runs = [LoadRun(warehouse, LoadRequest(run_at, *window, quarantine=True)) for _ in range(2)]
 
     def finish(run: LoadRun) -> RunSummary:
@@ -86,6 +102,47 @@ def single_writer_loads(
     return _with_store_state(warehouse, F.inline(outcomes))
 
 
+def run_outcome_log(
+    spark: SparkSession,
+    data_dir: str,
+    runs: Iterable[LoadRequest] = LOGGED_RUNS,
+    on_failure: Callable[[str, float], None] = functools.partial(log.warning, "alert: %s, after %.2f seconds"),
+) -> DataFrame:
+    """Run the daily load several times, with an alert on each failure, and return the trace that the runs left."""
+    warehouse, raw = Warehouse.branched_from(spark, data_dir), tables.source_records(spark, data_dir)
+    for request in runs:
+        attempt_load(warehouse, raw, replace(request, on_failure=on_failure))
+    return load_history(warehouse).select(
+        F.col("run_at").alias("started_at"),
+        *("status", "since_date", "until_date", "invalid_records", "records_loaded", "mark_after", "fact_rows"),
+        *("alert_count", "error_text", "elapsed_seconds"),
+    )
+
+
+def views_follow_loads(
+    spark: SparkSession, data_dir: str, week: DateWindow = WEEK_AFTER_MARK, namespace: str = "caskbook_drill"
+) -> DataFrame:
+    """Publish the views once, then load a week, the pages and a stream. Returns both views as read at each stage."""
+    warehouse, raw = Warehouse.branched_from(spark, data_dir), tables.source_records(spark, data_dir)
+    replay = Replay(spark)
+    stages = (
+        lambda: warehouse.publish(namespace),
+        lambda: merge_valid(warehouse, in_window(raw, week), LATEST_RUN),
+        lambda: load_pages(warehouse, tables.landed_pages(spark, data_dir)),
+        lambda: replay.run(merge_records(replay.records(raw), warehouse, replay.checkpoint)),
+    )
+    seen = []
+    for stage, load in enumerate(stages):
+        load()
+        daily, by_category = (
+            spark.sql(f"SELECT {stage} AS stage, '{name}' AS view_name, * FROM {quoted_sql(namespace)}.{view}")
+            for name, view in (("daily", DAILY_VIEW), ("category", CATEGORY_VIEW))
+        )
+        seen.append(materialize(daily.unionByName(by_category, allowMissingColumns=True)).rows)
+    totals = ("total_sale_dollars", "total_bottles_sold", "total_volume_liters", "transaction_count")
+    return _union(seen).select("stage", "view_name", "sale_date", "category_name", *totals)
+
+
 def _fields(summary: RunSummary, *names: str) -> list[Column]:
     def literal(value: str | int | date) -> Column:
         if isinstance(value, date):

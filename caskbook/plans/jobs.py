@@ -66,11 +66,11 @@ def extract_and_load(spark: SparkSession, data_dir: str, run_at: datetime = YEAR
 
     The source serves a window by date, so of a key's records the one with the latest sale date arrives last.
     """
-    warehouse, folder = Warehouse.branched_from(spark, data_dir), new_folder(spark, "pages")
+    warehouse, folder = Warehouse.branched_from(spark, data_dir), new_folder(spark, "extraction")
     run = LoadRun(warehouse, LoadRequest(run_at, prefiltered=True))
     raw = tables.source_records(spark, data_dir, for_parsing=False)
     try:
-        extract_pages(raw, folder.path, *run.window, today=run_at.date())
+        extract_pages(raw, f"{folder.path}/pages", *run.window, today=run_at.date())
         run.attempt(read_extraction(spark, folder.path))
     finally:
         folder.remove()
@@ -78,11 +78,16 @@ def extract_and_load(spark: SparkSession, data_dir: str, run_at: datetime = YEAR
 
 
 def audited_load(spark: SparkSession, data_dir: str, run_at: datetime = YEAR_END_RUN) -> DataFrame:
-    """The daily job, committed only if no merged day has a spike or too many null dollars. Returns the days' audit."""
+    """The daily job, committed only if all records are valid and no merged day has a spike or too many null dollars.
+
+    Returns the audit of the merged days beside the outcome, or the outcome in one row if no day was merged.
+    """
     warehouse = Warehouse.branched_from(spark, data_dir)
-    run = LoadRun(warehouse, LoadRequest(run_at, quarantine=True, audit=True), keep_scratch=True)
-    summary = run.attempt(tables.source_records(spark, data_dir))
-    days = gates.audit_days(warehouse.facts(), run.window) if summary.status == "skipped" else run.audited_days
+    run = LoadRun(warehouse, LoadRequest(run_at, audit=True), keep_scratch=True)
+    summary, days = run.attempt(tables.source_records(spark, data_dir)), run.audited_days
+    if days is None:
+        no_day = F.lit(None).cast(gates.audit_days(warehouse.facts(), run.window).schema)
+        days = spark.range(1).select(no_day.alias("day")).select("day.*")
     return days.withColumns({"status": F.lit(summary.status), "mark_after": date_literal(warehouse.mark())})
 
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date, datetime
 
@@ -17,22 +18,18 @@ from caskbook.functions.conversion import date_text_sql, is_blank_sql, outside_w
 from caskbook.operators.marks import mark_of, with_mark
 from caskbook.operators.normalize import convert_or_reject, with_faults
 from caskbook.operators.window import DateWindow, in_window, next_window
+from caskbook.plans.history import note_idle_run
 from caskbook.plans.upsert import MergeResult, stage, upsert
-from caskbook.plans.warehouse import MARKS, QUARANTINE, Warehouse, read_facts
+from caskbook.plans.warehouse import FACTS, MARKS, QUARANTINE, Warehouse, read_facts
 from caskbook.quality.gates import audit_days, audited_span
 from caskbook.schema import LOADED_AT, RAW_KEY
-from caskbook.sources.api import PagedApi, fetch_records
-from caskbook.sources.scratch import Scratch
+from caskbook.sources.api import PagedApi
+from caskbook.sources.pull import Pull
+from caskbook.sources.scratch import Scratch, new_folder
 from caskbook.sources.store import Transaction
 
 log = logging.getLogger(__name__)
 
-_HISTORY_SCHEMA = (
-    "feed_name string, run_at timestamp_ntz, status string, since_date date, until_date date, records_loaded bigint, "
-    "inserted bigint, updated bigint, invalid_records bigint, out_of_window bigint, gap_days int, "
-    "elapsed_seconds double"
-)
-
 
 class LoadError(ValueError):
     """A load refused its data. Nothing of it has been stored. ``counts`` are the fields that its summary can fill."""
@@ -65,6 +62,7 @@ class LoadRequest:
         forward_only: Keep a backfill from moving the mark back, after which the next run would reload all later days.
         prefiltered: The records are the source's answer for this very window. All are loaded, and those dated outside
             it only raise a warning.
+        on_failure: Is told the error and the seconds of a run that fails, before the error is raised.
     """
 
     run_at: datetime
@@ -76,6 +74,7 @@ class LoadRequest:
     audit: bool = False
     forward_only: bool = False
     prefiltered: bool = False
+    on_failure: Callable[[str, float], None] | None = None
 
 
 @dataclass(frozen=True)
@@ -104,15 +103,22 @@ def run_load(warehouse: Warehouse, raw: DataFrame, request: LoadRequest) -> RunS
     """Load a window of ``raw`` records, whose ``record_id`` gives their order of arrival.
 
     Facts and mark change together or not at all, so after any error it is enough to run again. Raises
-    :class:`LoadError` for a bad batch and ``ConcurrentWriteError`` if another run got there first.
+    :class:`LoadError` for a bad batch and ``ConcurrentWriteError`` if another run got there first. Every outcome is
+    kept for :func:`caskbook.plans.history.load_history`.
     """
     return LoadRun(warehouse, request).complete(raw)
 
 
-def load_from_api(warehouse: Warehouse, api: PagedApi, request: LoadRequest) -> RunSummary:
-    """Like :func:`run_load`, with the window's records pulled from the source itself."""
-    run = LoadRun(warehouse, replace(request, prefiltered=True))
-    return run.complete(fetch_records(warehouse.spark, api, run.window, request.run_at))
+def load_from_api(warehouse: Warehouse, api: PagedApi, request: LoadRequest, landing: str | None = None) -> RunSummary:
+    """Like :func:`run_load`, with the window's records pulled from the source itself.
+
+    With a ``landing`` folder the pages are kept, and another run for the same window fetches only those still missing.
+    """
+    spark, run = warehouse.spark, LoadRun(warehouse, replace(request, prefiltered=True))
+    pull = Pull(spark, api, run.window, landing or new_folder(spark, "pull").path)
+    with run.noting_failure():
+        pull.fetch()
+    return run.complete(pull.records(request.run_at))
 
 
 def attempt_load(warehouse: Warehouse, raw: DataFrame, request: LoadRequest) -> RunSummary:
@@ -178,11 +184,11 @@ class LoadRun:
             return self.summary("failed", **error.counts)
 
     def write_facts(self, raw: DataFrame) -> None:
-        """Check the window's records and write the merged months, which stay invisible until :meth:`finish`."""
+        """Check the window's records and write the merged files, which stay invisible until :meth:`finish`."""
         if self.window.is_empty:
             return
         request = self._request
-        try:
+        with self.noting_failure():
             self.merge = load_records(
                 self._transaction,
                 raw if request.prefiltered else in_window(raw, self.window),
@@ -194,25 +200,64 @@ class LoadRun:
             )
             if request.audit:
                 self._audit()
-        except Exception:
-            self._transaction.roll_back()
-            raise
 
     def finish(self) -> RunSummary:
         """Set the mark, even if the window held no records, and commit it together with the facts."""
-        summary = self.summary("skipped") if self.window.is_empty else self._commit()
+        if self.window.is_empty:
+            summary = self.summary("skipped")
+            self._note_idle_run(summary)
+        else:
+            with self.noting_failure():
+                summary = self._commit()
         log.info("%s: %s", self._request.feed, summary)
         return summary
 
+    @contextmanager
+    def noting_failure(self) -> Iterator[None]:
+        """A step of the run. An error before the commit is rolled back, sent as an alert, noted and raised again."""
+        version = self._transaction.version
+        try:
+            yield
+        except Exception as error:
+            if self._transaction.version == version:
+                self._transaction.roll_back()
+                self._report(error)
+            raise
+
     def summary(self, status: str, **counts: int) -> RunSummary:
         """A summary of this run, with its window and the time that it has taken so far."""
         return RunSummary(status, *self.window, **counts, elapsed_seconds=round(time.monotonic() - self._started, 2))
 
+    def _report(self, error: Exception) -> None:
+        """Neither a broken receiver nor a broken store may hide the run's own error."""
+        summary = self.summary("failed", **(error.counts if isinstance(error, LoadError) else {}))
+        text, receiver = str(error) or type(error).__name__, self._request.on_failure
+        if receiver:
+            try:
+                receiver(text, summary.elapsed_seconds)
+            except Exception:
+                log.exception("the alert was not delivered")
+        try:
+            self._note_idle_run(summary, error_text=text, alert_count=int(receiver is not None))
+        except Exception:
+            log.exception("the failed run could not be noted")
+
+    def _note_idle_run(self, summary: RunSummary, **details: object) -> None:
+        state = self._warehouse.begin()
+        note = self._note(summary, mark_of(state.read(MARKS), self._request.feed), state)
+        note_idle_run(self._warehouse, state.version, note | details)
+
+    def _note(self, summary: RunSummary, mark: date | None, state: Transaction) -> dict[str, object]:
+        run = {"feed_name": self._request.feed, "run_at": as_utc(self._request.run_at), "alert_count": 0}
+        return {**run, **asdict(summary), "mark_after": mark, "fact_rows": state.read(FACTS).count()}
+
     def _audit(self) -> None:
+        """Judge the days on which the batch's lines end up. Other stored days are only their baseline."""
         days = audit_days(read_facts(self._transaction, audited_span(self.window)), self.window)
+        days = days.join(self.merge.batch.rows.select("sale_date").distinct(), "sale_date", "left_semi")
         finding = F.concat("finding", F.lit(" on "), F.col("sale_date").cast("string"))
         audited = self._scratch.save(days, failed=F.count("finding"), example=F.min(finding))
-        self.audited_days = audited.rows
+        self.audited_days = audited.rows if audited.size else None
         if failed := audited.metrics["failed"]:
             message = f"{failed} of {audited.size} days fail the audit, such as for {audited.metrics['example']}"
             raise AuditError(message, window_records=self.merge.batch.records)
@@ -233,8 +278,7 @@ class LoadRun:
                 out_of_window=batch.out_of_window,
                 gap_days=max((since - self._mark).days - 1, 0) if self._mark else 0,
             )
-            transaction.note = {"feed_name": request.feed, "run_at": as_utc(request.run_at), **asdict(summary)}
-        self._warehouse.replace_views()
+            transaction.note = self._note(summary, mark, transaction)
         return summary
 
 
@@ -283,8 +327,3 @@ def set_aside(transaction: Transaction, rejected: DataFrame) -> None:
         unseen = rejected.join(transaction.read(QUARANTINE), ["record_id", "landed_at"], "left_anti")
         rejected = unseen.selectExpr(*rejected.columns)
     transaction.append(QUARANTINE, with_faults(rejected))
-
-
-def load_history(warehouse: Warehouse) -> DataFrame:
-    """The summary of every successful run, with the ``version`` of the warehouse that it left."""
-    return warehouse.notes(_HISTORY_SCHEMA).where("status IS NOT NULL")

@@ -1,31 +1,21 @@
-"""Pull a date window of raw records from the source's HTTP endpoint, on the executors.
-
-Paging through a window one request after the other would leave the cluster idle. So the source is first asked how many
-records each day has. That fixes every page in advance, and the pages are fetched side by side, also those of one day.
-"""
+"""Requests to the source's HTTP endpoint, with retries. :mod:`caskbook.sources.pull` makes them on the executors."""
 
 from __future__ import annotations
 
 import json
 import time
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass, field
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 from http import HTTPStatus
 from http.client import HTTPException
+from typing import NamedTuple
 from urllib.error import HTTPError
 from urllib.parse import urlencode
 from urllib.request import Request, urlopen
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
 from caskbook.defaults import PAGE_SIZE
-from caskbook.functions.common import utc_timestamp
-from caskbook.operators.window import DateWindow
-from caskbook.schema import RAW_FIELDS, RAW_KEY
-from caskbook.sources.pages import page_records, parse_pages
+from caskbook.schema import RAW_KEY
 
 # The header in which the source expects an application's token, and the order that keeps its paging stable.
 _TOKEN_HEADER = "X-App-Token"
@@ -38,6 +28,14 @@ class SourceError(RuntimeError):
     """The source refused a request, or failed on every attempt."""
 
 
+class Answer(NamedTuple):
+    """What came of asking for something: the ``requests`` made, and either the whole ``body`` or the last ``error``."""
+
+    requests: int
+    body: str | None = None
+    error: str | None = None
+
+
 def _send(request: Request) -> str:
     with urlopen(request, timeout=_TIMEOUT_SECONDS) as response:
         return response.read().decode()
@@ -52,7 +50,9 @@ class PagedApi:
         token: Identifies the application, for a higher rate limit.
         page_size: The records asked for in one request.
         connections: The most requests that are under way at a time.
-        retry_waits: The seconds to wait before each further attempt of a request that may yet succeed.
+        days_per_query: How many days are paged through as one; ``None`` for a whole window. Few keep offsets small.
+        attempts: How often a request that may yet succeed is made.
+        first_wait: The seconds before the second attempt. Each further wait is twice as long.
         send: Carries out a request and returns the body of the response.
     """
 
@@ -60,65 +60,54 @@ class PagedApi:
     token: str | None = field(default=None, repr=False)
     page_size: int = PAGE_SIZE
     connections: int = 8
-    retry_waits: Sequence[float] = (5, 10)
+    days_per_query: int | None = 1
+    attempts: int = 3
+    first_wait: float = 5
     send: Callable[[Request], str] = _send
 
-    def count(self, day: date) -> int:
-        """The number of records with this sale date."""
-        return int(json.loads(self._ask(day, select="count(*) AS records"))[0]["records"])
+    def count(self, since: date, until: date) -> int:
+        """The number of records with these sale dates."""
+        answer = self._ask(since, until, 1, select="count(*) AS records")
+        if answer.error:
+            raise SourceError(answer.error)
+        return int(json.loads(answer.body)[0]["records"])
+
+    def page(self, since: date, until: date, offset: int, records: int) -> Answer:
+        """The page of these days' records that starts after ``offset`` others, and should hold ``records``."""
+        return self._ask(since, until, records, order=_PAGE_ORDER, limit=self.page_size, offset=offset)
 
-    def page(self, day: date, offset: int) -> str:
-        """The page of a day's records that starts after ``offset`` others, unparsed."""
-        return self._ask(day, order=_PAGE_ORDER, limit=self.page_size, offset=offset)
+    def _ask(self, since: date, until: date, expected: int, **clauses: str | int) -> Answer:
+        """An array of ``expected`` objects.
 
-    def _ask(self, day: date, **clauses: str | int) -> str:
-        clauses["where"] = f"date >= '{day}' AND date < '{day + timedelta(days=1)}'"
+        A cut-off body is asked for again. One of another size shows that the days have changed since they were counted,
+        and is final: offsets into them would miss or double records.
+        """
+        clauses["where"] = f"date >= '{since}' AND date < '{until + timedelta(days=1)}'"
         query = urlencode({f"${name}": value for name, value in clauses.items()})
         request = Request(f"{self.url}?{query}", headers={_TOKEN_HEADER: self.token} if self.token else {})
-        waits = list(self.retry_waits)
+        requests = 0
         while True:
+            requests += 1
             try:
-                return self.send(request)
-            except (OSError, HTTPException) as error:
-                if not (waits and _may_pass(error)):
-                    raise SourceError(f"{request.full_url}: {error}") from error
-            time.sleep(waits.pop(0))
-
-
-def fetch_records(spark: SparkSession, api: PagedApi, window: DateWindow, fetched_at: datetime) -> DataFrame:
-    """The window's raw records, with a ``record_id`` that ascends in the source's order. Each action asks anew.
-
-    A page that is unreadable, or whose size shows that its day has changed since it was counted, fails the job: offsets
-    into a changing day would miss or double records.
-    """
-
-    def count_days(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for days in batches:
-            yield days.assign(day_records=days["day"].map(api.count))
-
-    def fetch_pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for requests in batches:
-            for request in requests.itertuples(index=False):
-                yield pd.DataFrame([request]).assign(body=api.page(request.day, request.offset))
+                body = self.send(request)
+                if (found := _count_objects(body)) == expected:
+                    return Answer(requests, body)
+                return Answer(requests, error=f"{request.full_url}: {found} records instead of {expected}; pull anew")
+            except (OSError, HTTPException, ValueError) as error:
+                if requests >= self.attempts or not _may_pass(error):
+                    return Answer(requests, error=f"{request.full_url}: {type(error).__name__}: {error}")
+            time.sleep(self.first_wait * 2 ** (requests - 1))
 
-    counted = window.days(spark, "day", api.connections).mapInPandas(count_days, "day date, day_records bigint")
-    offsets = F.explode(F.sequence(F.lit(0), "day_records", F.lit(api.page_size))).alias("offset")
-    requests = counted.where("day_records > 0").select("*", offsets).repartition(api.connections, "day", "offset")
-    pages = parse_pages(requests.mapInPandas(fetch_pages, "day date, day_records bigint, offset bigint, body string"))
 
-    is_whole = F.array_size("records") == F.least(F.col("day_records") - F.col("offset"), F.lit(api.page_size))
-    complaint = F.expr("concat('the page at offset ', offset, ' of ', day, ' is unreadable or has the wrong size')")
-    checked = pages.withColumn("records", F.when(is_whole, F.col("records")).otherwise(F.raise_error(complaint)))
-    return page_records(checked, "day", "offset").select(
-        F.expr("shiftleft(bigint(unix_date(day)), 40) + offset + row_no").alias("record_id"),
-        F.lit(None).cast("bigint").alias("run_id"),
-        utc_timestamp(fetched_at).alias("landed_at"),
-        *RAW_FIELDS,
-    )
+def _count_objects(body: str) -> int:
+    values = json.loads(body, object_pairs_hook=lambda _members: {})
+    if not isinstance(values, list) or any(value != {} for value in values):
+        raise ValueError("the answer is not an array of records")
+    return len(values)
 
 
 def _may_pass(error: Exception) -> bool:
-    """Network faults, server errors and rate limits pass; any other refusal would only be repeated."""
+    """Network faults, broken bodies, server errors and rate limits pass; any other refusal would only be repeated."""
     if not isinstance(error, HTTPError):
         return True
     return error.code == HTTPStatus.TOO_MANY_REQUESTS or error.code >= HTTPStatus.INTERNAL_SERVER_ERROR

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import json
 import re
+from dataclasses import replace
 from datetime import date, datetime
 from urllib.error import HTTPError, URLError
 from urllib.parse import parse_qsl, urlparse
 
 import pytest
 
-from caskbook import DateWindow, LoadRequest, PagedApi, load_from_api
-from caskbook.sources.api import SourceError, fetch_records
+from caskbook import DateWindow, LoadRequest, PagedApi, load_from_api, load_history
+from caskbook.sources.api import SourceError
+from caskbook.sources.pull import Pull
 from tests.support import line, rows_of
 
 URL = "https://source.invalid/sales.json"
@@ -58,19 +60,43 @@ def waits(monkeypatch) -> list[float]:
     return slept
 
 
-def test_every_record_of_the_window_arrives_once_and_in_order(spark):
+@pytest.mark.parametrize("days_per_query", [1, 3, None])
+def test_every_record_of_the_window_arrives_once_and_in_order(spark, tmp_path, days_per_query):
     sizes = {"2018-12-31": 2, "2019-01-01": 6, "2019-01-03": 1, "2019-01-07": 8, "2019-01-08": 2}
     lines = [line(f"K{n}", f"{day}T00:00:00.000") for day, size in sizes.items() for n in range(size)]
-    fetched = rows_of(fetch_records(spark, serving(lines[::-1]), WEEK, RUN_AT), "record_id", "date", "invoice_line_no")
+    pull = Pull(spark, replace(serving(lines[::-1]), days_per_query=days_per_query), WEEK, str(tmp_path))
+    pull.fetch()
+    fetched = rows_of(pull.records(RUN_AT), "record_id", "date", "invoice_line_no")
     assert [row[1:] for row in fetched] == [(row["date"], row["invoice_line_no"]) for row in lines[2:-2]]
 
 
 @pytest.mark.parametrize("miscount", [-1, 1])
 def test_a_day_that_changes_during_the_pull_fails_the_load(warehouse, miscount):
     api = serving([line(key) for key in "ABCD"], miscount)
-    with pytest.raises(Exception, match="offset 3 of 2019-01-07 is unreadable or has the wrong size"):
+    with pytest.raises(SourceError, match="page 2 .* records instead of"):
         load_from_api(warehouse, api, LoadRequest(RUN_AT, *WEEK))
-    assert warehouse.mark() is None
+    assert (warehouse.mark(), rows_of(load_history(warehouse), "status")) == (None, [("failed",)])
+
+
+def test_a_second_call_fetches_only_what_the_first_did_not_land(spark, tmp_path):
+    sound = replace(serving([line(key) for key in "ABCDEFGH"]), first_wait=0)
+
+    def cut_off_last_page(request) -> str:
+        return sound.send(request)[: -1 if "offset=6" in request.full_url else None]
+
+    def serve_only_last_page(request) -> str:
+        return sound.send(request) if "offset=6" in request.full_url else "gone"
+
+    with pytest.raises(SourceError, match="page 3"):
+        Pull(spark, replace(sound, send=cut_off_last_page), WEEK, str(tmp_path)).fetch()
+    resumed = Pull(spark, replace(sound, send=serve_only_last_page), WEEK, str(tmp_path))
+    resumed.fetch()
+
+    assert rows_of(resumed.report()) == [
+        (1, 1, 1, 3, "A", "C", "30.00"),
+        (2, 1, 1, 3, "D", "F", "30.00"),
+        (3, 2, 4, 2, "G", "H", "20.00"),
+    ]
 
 
 def test_a_load_asks_for_the_days_after_its_mark(warehouse):
@@ -84,26 +110,26 @@ def test_a_load_asks_for_the_days_after_its_mark(warehouse):
 @pytest.mark.parametrize("error", [refusal(429), refusal(503), URLError("no route"), TimeoutError()])
 def test_a_passing_fault_is_retried_after_a_growing_wait(waits, error):
     api, requests = failing(error, error)
-    assert (api.page(WEEK.since, 0), waits) == ("[]", [5, 10])
+    assert (api.page(*WEEK, 0, 0), waits) == ((3, "[]", None), [5, 10])
     assert requests[-1].get_header("X-app-token") == "made-up-token"
 
 
 def test_an_answer_is_read_as_utf_8(tmp_path):
     file, body = tmp_path / "answer.json", '[{"city":"Z\u00fcrich"}]'
     file.write_text(body, encoding="utf-8")
-    assert PagedApi(f"{file.as_uri()}#").page(WEEK.since, 0) == body
+    assert PagedApi(f"{file.as_uri()}#").page(*WEEK, 0, 1).body == body
 
 
 def test_the_third_fault_is_final(waits):
     api, requests = failing(*[refusal(500)] * 3)
     with pytest.raises(SourceError, match="500"):
-        api.page(WEEK.since, 0)
+        api.count(*WEEK)
     assert len(requests) == 3
 
 
 def test_a_mistaken_request_is_not_repeated(waits):
     api, _ = failing(refusal(403))
     with pytest.raises(SourceError, match="403") as raised:
-        api.page(WEEK.since, 0)
+        api.count(*WEEK)
     assert waits == []
     assert "made-up-token" not in f"{raised.value} {api}"

@@ -20,10 +20,11 @@ from caskbook import (
     warehouse_status,
 )
 from caskbook.operators.window import in_window, next_window
+from caskbook.plans.jobs import audited_load
 from caskbook.plans.load import LoadRun
 from caskbook.plans.warehouse import QUARANTINE
 from caskbook.quality.reconcile import stale_windows
-from tests.support import line, records_of, rows_of
+from tests.support import fact, line, numbered, records_of, rows_of, write_tables
 
 RUN_AT = datetime(2019, 1, 20, 6)
 AMOUNTS = ("invoice_item_number", "sale_dollars")
@@ -79,10 +80,11 @@ def test_a_week_then_the_rest_then_nothing_then_the_week_again(spark, warehouse)
 
     assert rows_of(warehouse.facts(), *AMOUNTS) == [("A", "10.00"), ("B", "10.00")]
     assert rows_of(warehouse.marks()) == [("wholesale_daily", "2019-01-07", RUN_AT, "2")]
-    assert rows_of(load_history(warehouse), "version", "run_at", "until_date", "inserted") == [
-        (2, RUN_AT, "2019-01-07", 2),
-        (3, RUN_AT, "2019-01-19", 0),
-        (4, RUN_AT, "2019-01-07", 0),
+    assert rows_of(load_history(warehouse), "version", "status", "run_at", "until_date", "inserted") == [
+        (2, "success", RUN_AT, "2019-01-07", 2),
+        (3, "skipped", RUN_AT, "2019-01-19", 0),
+        (3, "success", RUN_AT, "2019-01-19", 0),
+        (4, "success", RUN_AT, "2019-01-07", 0),
     ]
 
 
@@ -117,6 +119,24 @@ def test_an_invalid_record_fails_the_load_and_changes_nothing(spark, warehouse):
     assert rows_of(warehouse.facts(), *AMOUNTS) == [("A", "10.00")]
 
 
+def test_a_failed_run_is_noted_and_raised_even_if_its_alert_fails(spark, warehouse):
+    alerts = []
+
+    def receiver(error: str, seconds: float) -> None:
+        alerts.append((error, seconds >= 0))
+        raise OSError("the chat is down")
+
+    backfill(warehouse, records_of(spark, line("A")), january(1), january(7), RUN_AT)
+    with pytest.raises(LoadError) as raised:
+        run_load(warehouse, records_of(spark, line("", "2019-01-08")), LoadRequest(RUN_AT, on_failure=receiver))
+
+    assert alerts == [(str(raised.value), True)]
+    assert rows_of(load_history(warehouse), "status", "mark_after", "fact_rows", "alert_count", "error_text") == [
+        ("failed", "2019-01-07", 1, 1, str(raised.value)),
+        ("success", "2019-01-07", 1, 0, None),
+    ]
+
+
 def test_quarantine_holds_each_invalid_record_once_and_whole(spark, warehouse):
     raw = records_of(spark, line("A"), line("A", dollars="NaN", city="Eastport"), line(None), line(None))
     for _ in range(2):
@@ -151,6 +171,17 @@ def test_an_audit_passes_exactly_three_times_the_average(spark, warehouse):
     assert run_load(warehouse, raw, LoadRequest(RUN_AT, audit=True)).status == "success"
 
 
+def test_the_audited_job_fails_on_an_invalid_record(spark, tmp_path):
+    folder = write_tables(tmp_path, source_records=numbered([line("A"), line("B", dollars="x")]))
+    assert rows_of(audited_load(spark, folder), "sale_date", "status", "mark_after") == [(None, "failed", None)]
+
+
+def test_the_audited_job_ignores_a_bad_day_that_it_does_not_touch(spark, tmp_path):
+    bad_day = [fact("old", "2019-01-02", None)]
+    folder = write_tables(tmp_path, invoice_facts=bad_day, source_records=numbered([line("A")]))
+    assert rows_of(audited_load(spark, folder)) == [("2019-01-07", 1, 0, 1.0, None, "success", "2019-12-31")]
+
+
 def test_a_stopped_run_leaves_nothing_and_cannot_finish_after_another(spark, warehouse):
     stopped = LoadRun(warehouse, LoadRequest(RUN_AT))
     stopped.write_facts(records_of(spark, line("lost")))
@@ -173,7 +204,6 @@ def test_published_views_show_the_live_rows_to_other_sessions(spark, warehouse):
     assert spark.table("published.v_daily_sales").count() == 0
     for lines in ([line("A", "2018-12-01"), line("B"), line("C", "2018-11-01")], [line("B", dollars="1.00")]):
         backfill(warehouse, records_of(spark, *lines), date(2018, 1, 1), january(7), RUN_AT)
-    warehouse.publish("published")
 
     other = spark.newSession()
     assert rows_of(other.table("published.invoice_facts")) == rows_of(warehouse.facts())
@@ -201,3 +231,9 @@ def test_a_repair_merges_only_stale_lines_and_leaves_the_mark(spark, warehouse):
     ]
     assert warehouse.mark() == january(10)
     assert stale_windows(raw, warehouse.facts(), warehouse.mark()).count() == 0
+
+
+def test_a_repair_takes_corrections_that_move_a_line_out_of_every_window(spark, warehouse):
+    backfill(warehouse, records_of(spark, line("A"), line("B")), january(1), january(10), RUN_AT)
+    repair(warehouse, records_of(spark, line("A", None), line("B", "2099-01-01"), line("unknown", None)), RUN_AT)
+    assert rows_of(warehouse.facts(), "invoice_item_number", "sale_date") == [("A", None), ("B", "2099-01-01")]
