@@ -118,8 +118,8 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with the tables of a data folder as views."""
     connection = duckdb.connect()
-    for name in TABLE_SCHEMAS:
-        connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+    for file in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(file)).create_view(file.stem)
     return connection
 
 
