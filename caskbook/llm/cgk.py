@@ -2,8 +2,8 @@
 
 The random walk of Chakraborty, Goldenberg and Koucky (2016) copies its current symbol at each step and moves on if a
 coin, fixed by step and symbol, says so. Two strings a few edits apart fall back into step soon after each edit, so
-their outputs differ in few places. Sampling some of those places gives keys that such strings are likely to share (Zhang
-and Zhang, "EmbedJoin", 2017).
+their outputs differ in few places. Sampling some of those places gives keys that such strings are likely to share
+(Zhang and Zhang, "EmbedJoin", 2017).
 """
 
 from __future__ import annotations

@@ -72,7 +72,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, criteria: LeakCriteria | N
         hits = (rows.select("digest", F.explode(leaks_of(block)).alias("leak")) for block in range(1, blocks))
         hits = stacked(scratch.save(found).rows for found in hits).groupBy("digest")
         more = scratch.save(hits.agg(F.collect_set("leak").alias("more")), bytes=F.sum(48 * F.size("more")))
-        rows = lookup(rows, more.rows, "digest", size=more.size, spread="spread", payload_bytes=more.metrics["bytes"] or 0)
+        rows = lookup(rows, more.rows, "digest", size=more.size, spread="spread", payload_bytes=more.bytes)
         leaks = F.concat(leaks, F.coalesce("more", F.array()))
     rows = computed(rows, leaks=F.sort_array(leaks))
     return carried.finish(rows, leaks=F.col("leaks"), contaminated=F.size("leaks") > 0)
@@ -109,7 +109,8 @@ def _build_index(items: pa.Table, criteria: LeakCriteria) -> _Index:
     words = plain_words(items["text"].combine_chunks())
     parts = np.where(words.counts >= criteria.min_words, -(-words.counts // criteria.passage_words), 0)
     item, part = owners_of(parts), ranges(0, parts)
-    start, end = (offsets_of(words.counts)[item] + words.counts[item] * edge // parts[item] for edge in (part, part + 1))
+    first_word, item_words = offsets_of(words.counts)[item], words.counts[item]
+    start, end = (first_word + item_words * edge // parts[item] for edge in (part, part + 1))
     passages, length = _windows(words.hashes(), start, end, criteria.passage_words), end - start
     edits = np.floor(np.round(length * criteria.max_edit_share, 6)).astype(np.int64)
 

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 # Where a byte-level tokenizer cuts a text before it merges bytes.
 _BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_BEYOND_LATIN = re.compile("[^\x00-ɏ]")
+_BEYOND_LATIN = re.compile(r"[^\x00-\u024f]")
 _ENDLESS_RUN = re.compile(r"(?<!\S)\S{5000}|(?<!\s)\s{5000}")
 _LONG_TEXT = 20_000
 

@@ -64,7 +64,7 @@ def identified(docs: DataFrame, *more: Column) -> DataFrame:
 
 def with_findings(docs: DataFrame, findings: Saved) -> DataFrame:
     """Left-join a table with a row per document. If its rows hold arrays, it has measured their ``bytes``."""
-    side = sized(findings.rows, findings.size, findings.metrics.get("bytes") or 0)
+    side = sized(findings.rows, findings.size, findings.bytes)
     return docs.withColumn("variant", F.hash("text")).join(side, DOCUMENT, "left")
 
 
@@ -96,7 +96,7 @@ def text_or_empty() -> Column:
 
 
 def words_of(text: Column) -> Column:
-    """The runs of characters between ASCII white space. Splitting at one character takes a third of a pattern's time."""
+    """The runs between ASCII white space. Splitting at one character takes a third of a pattern's time."""
     for space in "\t\n\x0b\x0c\r":
         text = F.replace(text, F.lit(space), F.lit(" "))
     return F.array_remove(F.split(text, " "), "")

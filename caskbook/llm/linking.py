@@ -72,7 +72,8 @@ def _crossed_tiles(members: DataFrame, steps: Steps) -> DataFrame:
     loose_tiles, other_tiles = (
         F.ceil(F.sum(F.when(wanted, F.col("tile_share")).otherwise(0))) for wanted in (is_loose, ~is_loose)
     )
-    groups = members.groupBy("group").agg(loose_tiles.alias("loose_tiles"), (loose_tiles + other_tiles).alias("all_tiles"))
+    counts = (loose_tiles.alias("loose_tiles"), (loose_tiles + other_tiles).alias("all_tiles"))
+    groups = members.groupBy("group").agg(*counts)
     groups = steps.save(groups.where(loose > 0))
 
     members = lookup(members, groups.rows, "group", size=groups.size, spread="node").where(loose > 0)
@@ -106,7 +107,8 @@ def _stars(tiled: DataFrame, similar: Similar) -> DataFrame:
         yield _as_batch(links)
 
     dealt = tiled.repartition(shuffle_partitions(tiled.sparkSession), "group", "cell")
-    return dealt.sortWithinPartitions("group", "cell", F.desc("leads"), "node").mapInArrow(link, "group long, a long, b long")
+    in_order = dealt.sortWithinPartitions("group", "cell", F.desc("leads"), "node")
+    return in_order.mapInArrow(link, "group long, a long, b long")
 
 
 def _as_batch(links: set[tuple[int, int, int]]) -> pa.RecordBatch:

@@ -46,7 +46,9 @@ RECOGNIZERS = (
     ),
     Recognizer("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", 0.7, ("address", "client", "host", "ip"), is_ipv4),
     Recognizer("card", r"[0-9](?:[\x20-]?[0-9])++", 0.8, ("card", "credit", "mastercard", "visa"), is_card_number),
-    Recognizer("phone", r"\+[0-9][\x20().0-9-]+[0-9]", 0.7, ("call", "fax", "mobile", "phone", "tel"), has_phone_length),
+    Recognizer(
+        "phone", r"\+[0-9][\x20().0-9-]+[0-9]", 0.7, ("call", "fax", "mobile", "phone", "tel"), has_phone_length
+    ),
     Recognizer(
         "iban",
         r"[A-Z](?<![A-Za-z0-9].)[A-Z][0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",

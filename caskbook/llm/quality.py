@@ -7,6 +7,7 @@ short text.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -35,7 +36,7 @@ HASHED_FEATURES = 2**16
 ROWS_PER_SHARD = 2048
 
 # The classes of characters whose shares describe a text.
-_CHARACTER_CLASSES = (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".,;:", b"!?", b"#$%&*+<=>@^_~", b"|/\\[]{}", b"\n")
+_CHARACTER_CLASSES = (string.ascii_uppercase, string.digits, ".,;:", "!?", "#$%&*+<=>@^_~", "|/\\[]{}", "\n")
 _STATISTICS = len(_CHARACTER_CLASSES) + 6
 _RANGES = 12
 _FEATURES = HASHED_FEATURES + _STATISTICS * (_RANGES + 1)
@@ -73,7 +74,8 @@ def learn_quality(
 
         inputs = F.struct(text_or_empty().alias("text"), _metadata_features(docs, metadata).alias("metadata"))
         rows = docs.select(F.col("doc_id").cast("long"), inputs.alias("inputs"))
-        rows = rows.join(sized(drawn.rows, drawn.size), "doc_id").groupBy("doc_id", "target").agg(F.min("inputs").alias("inputs"))
+        rows = rows.join(sized(drawn.rows, drawn.size), "doc_id")
+        rows = rows.groupBy("doc_id", "target").agg(F.min("inputs").alias("inputs"))
         shard = F.pmod(F.hash("doc_id"), F.lit(drawn.size // ROWS_PER_SHARD + 1)).cast("long")
         rows = rows.select(shard.alias("shard"), F.col("doc_id").alias("order"), "target", "inputs.*")
         examples = steps.save(rows.mapInArrow(_examples, _EXAMPLE_SCHEMA)).rows
@@ -160,8 +162,9 @@ def _character_shares(texts: pa.Array) -> np.ndarray:
     class_of = bytearray(256)
     for number, characters in enumerate(_CHARACTER_CLASSES, 1):
         for character in characters:
-            class_of[character] = number
+            class_of[ord(character)] = number
     classes = np.frombuffer(data.tobytes().translate(class_of), np.uint8)
     places, width = np.flatnonzero(classes > 0), len(_CHARACTER_CLASSES)
     cells = owners_of(np.diff(np.searchsorted(places, offsets))) * width + classes[places] - 1
-    return np.bincount(cells, minlength=len(texts) * width).reshape(-1, width) / np.maximum(np.diff(offsets), 1)[:, None]
+    counts = np.bincount(cells, minlength=len(texts) * width).reshape(-1, width)
+    return counts / np.maximum(np.diff(offsets), 1)[:, None]

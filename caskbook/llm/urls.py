@@ -60,12 +60,7 @@ def judge_urls(pages: DataFrame, listed: DataFrame, rules: Sequence[UrlRule] = (
     tested = with_bloom_test(computed(carried.rows, canonical=canonical_url(F.col("url"))), bloom, blocks)
     possible = tested.where("maybe_listed").withColumn("spread", F.spark_partition_id())
     confirmed = lookup(
-        possible,
-        entries.rows,
-        "canonical",
-        size=entries.size,
-        spread="spread",
-        payload_bytes=entries.metrics["bytes"] or 0,
+        possible, entries.rows, "canonical", size=entries.size, spread="spread", payload_bytes=entries.bytes
     )
     rows = confirmed.unionByName(tested.where("NOT maybe_listed"), allowMissingColumns=True)
 
