@@ -22,7 +22,7 @@ from caskbook.session import build_session
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or resemble none of the languages that the documents are labelled with."""
+    """Drop texts that are null, have no letter, or resemble none of the languages that documents are labelled with."""
     return keep_known_languages(docs, learn_profiles(docs)).select(*DOCUMENT_COLUMNS)
 
 
@@ -30,7 +30,8 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines that resemble an earlier one, and drop the documents that this leaves without a word."""
     cleaned, is_changed = remove_similar_lines(docs), F.col("n_lines_removed") > 0
     n_chars = F.when(is_changed, F.length("text")).otherwise(F.col("n_chars"))
-    return cleaned.where(~is_changed | F.col("text").rlike(WORD)).withColumn("n_chars", n_chars).select(*DOCUMENT_COLUMNS)
+    kept = cleaned.where(~is_changed | F.col("text").rlike(WORD))
+    return kept.withColumn("n_chars", n_chars).select(*DOCUMENT_COLUMNS)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
