@@ -77,7 +77,8 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
     tasks = shuffle_partitions(docs.sparkSession)
     buckets = tasks * (text_bytes(docs) // (tasks * BUCKET_TEXT_BYTES) + 1)
     pack = partial(_pack, window=window, frequent=_frequent_minimisers(docs, window), buckets=buckets)
-    parcels = docs.mapInArrow(pack, "bucket long, parcel binary")
+    # Which copies are settled depends on the order of the rows, which must be the same if a lost task is run again.
+    parcels = docs.sortWithinPartitions(*DOCUMENT).mapInArrow(pack, "bucket long, parcel binary")
     dealt = parcels.repartitionById(tasks, (F.col("bucket") % tasks).cast("int")).sortWithinPartitions("bucket")
     return dealt.mapInArrow(partial(_count_buckets, window=window), _SPAN_SCHEMA)
 
