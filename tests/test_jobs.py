@@ -18,6 +18,7 @@ MARK_DRIVEN = ["audited_load", "extract_and_load", "failed_load_summary", "overl
 SIZE_DEPENDENT = [
     "code_name_conflicts",
     "double_posted_invoices",
+    "fill_missing_attributes",
     "invoice_line_history",
     "item_abc_classes",
     "item_pair_affinity",
