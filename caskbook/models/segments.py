@@ -54,7 +54,8 @@ def cluster_profiles(profiles: DataFrame, segments: int, starts: int = 1, max_pa
     training = stores.repartition(tasks, "store_number").sortWithinPartitions("store_number").persist()
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, maxIter=max_passes, tol=1e-5).fit(training)
+        # The block solver fails on fewer distinct profiles than segments.
+        return KMeans(k=segments, seed=seed, maxIter=max_passes, tol=1e-5, solver="row").fit(training)
 
     try:
         models = side_by_side(profiles.sparkSession, fit, range(starts))
