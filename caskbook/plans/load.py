@@ -112,10 +112,12 @@ def run_load(warehouse: Warehouse, raw: DataFrame, request: LoadRequest) -> RunS
 def load_from_api(warehouse: Warehouse, api: PagedApi, request: LoadRequest, landing: str | None = None) -> RunSummary:
     """Like :func:`run_load`, with the window's records pulled from the source itself.
 
-    With a ``landing`` folder the pages are kept, and another run for the same window fetches only those still missing.
+    With a ``landing`` folder the pages are kept. Until the warehouse changes, another run for the same window fetches
+    only those still missing.
     """
     spark, run = warehouse.spark, LoadRun(warehouse, replace(request, prefiltered=True))
-    pull = Pull(spark, api, run.window, landing or new_folder(spark, "pull").path)
+    folder = f"{landing}/after-version-{warehouse.version()}" if landing else new_folder(spark, "pull").path
+    pull = Pull(spark, api, run.window, folder)
     with run.noting_failure():
         pull.fetch()
     return run.complete(pull.records(request.run_at))
