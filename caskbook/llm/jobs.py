@@ -1,4 +1,4 @@
-"""Each corpus operator applied to the whole of a corpus folder, as a report without the texts themselves."""
+"""Each corpus operator applied to the whole of a corpus folder, with the parameters used in production."""
 
 from __future__ import annotations
 
@@ -74,14 +74,8 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its lines, those with 0.8 of their words in common with an earlier line, and what is left."""
-    return remove_similar_lines(read_documents(spark, data_dir)).select(
-        "doc_id",
-        "n_lines",
-        "n_lines_removed",
-        F.length("text").cast("long").alias("kept_chars"),
-        F.sha2("text", 256).alias("kept_sha256"),
-    )
+    """Per document, its lines, those with 0.8 of their words in common with an earlier line, and the text left."""
+    return remove_similar_lines(read_documents(spark, data_dir)).select("doc_id", "n_lines", "n_lines_removed", "text")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
