@@ -6,8 +6,8 @@ Detection", 2008) and a bitmap filter (Sandes, Teodoro and Melo, 2017). No filte
 verified on the words themselves.
 
 A line goes as soon as one earlier match is known, so crowds are never paired up. Lines with equal token sets are one
-set in the join. Each set is then tried against the first set that shares two of its rare tokens, which settles most
-near copies, and only the others search for partners.
+set in the join. All sets are first joined with just the earliest set of each crowd, which settles most near copies, and
+only the others then search all sets.
 """
 
 from __future__ import annotations
@@ -42,6 +42,9 @@ _HASH_BITS = 56
 # The join runs over one share of the tokens at a time, so that only that share's shuffle is on disk.
 JOIN_PASSES = 2
 
+# So many sets with the same two prefix tokens are a crowd.
+MIN_CROWD = 8
+
 _PLACE = [*DOCUMENT, "line_no"]
 _SHAPE = ["size", "parity", "upper_parity"]
 
@@ -71,31 +74,30 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
 
 class _LineJoin:
-    """The self-join of a corpus's lines. ``_sets`` has a row per distinct token set, with its ``first`` place."""
+    """The self-join of a corpus's lines. ``_sets`` has the first line with each distinct set of tokens."""
 
     def __init__(self, docs: DataFrame, threshold: Fraction, steps: Steps):
         self._steps, self._part, self._whole = steps, threshold.numerator, threshold.denominator
         self._texts = docs.select(*DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         self._lines = steps.save(self._described(_in_rarity_order(self._texts, docs, steps))).rows
 
-        described = F.struct(F.struct(*_PLACE).alias("first"), *_SHAPE, "prefix")
-        distinct = self._lines.groupBy("fingerprint").agg(F.min(described).alias("set"), F.count("*").alias("lines"))
-        numbered = distinct.select(F.monotonically_increasing_id().alias("id"), "fingerprint", "lines", "set.*")
-        self._sets = steps.save(numbered).rows
+        self._repeated = steps.save(_earliest(self._lines, "fingerprint", at_least=2))
+        firsts = self._with_first().where("first IS NULL OR id = first.id")
+        self._sets = steps.save(firsts.drop("fingerprint", "first")).rows
 
     def later_matches(self) -> DataFrame:
         """The places of all lines that have an earlier match."""
-        settled = self._verified(self._likely_pairs())
-        sets = self._flag_sets(settled, "settled")
-        candidates = stacked(self._steps.save(self._prefix_pairs(sets, share)).rows for share in range(JOIN_PASSES))
-        searched = self._verified(candidates, skip=settled)
-
-        matched = Saved(settled.rows.union(searched.rows), settled.size + searched.size, {})
-        losing = self._flag_sets(matched, "matched").where("matched OR lines > 1")
-        losing = self._steps.save(losing.select("fingerprint", "first", "matched"))
-        lines = self._lines.select("fingerprint", *_PLACE)
-        judged = lookup(lines, losing.rows, "fingerprint", size=losing.size, spread="doc_id")
-        return judged.where(F.col("matched") | (F.struct(*_PLACE) != F.col("first"))).select(*_PLACE)
+        settled = self._verified(self._pairs_with_leaders())
+        flags = settled.rows.select("id", F.lit(True).alias("settled"))
+        sets = self._sets.join(sized(flags, settled.size), "id", "left")
+        shares = (self._open_pairs(sets.fillna(False, "settled"), share) for share in range(JOIN_PASSES))
+        searched = self._verified(stacked(self._steps.save(pairs).rows for pairs in shares), skip=settled)
+
+        copies = self._with_first().where(F.struct(*_PLACE) != F.col("first.place"))
+        return stacked(lines.select(*_PLACE) for lines in (copies, settled.rows, searched.rows))
+
+    def _with_first(self) -> DataFrame:
+        return lookup(self._lines, self._repeated.rows, "fingerprint", size=self._repeated.size, spread="id")
 
     def _described(self, lines: DataFrame) -> DataFrame:
         """What the filters need of each line.
@@ -104,93 +106,94 @@ class _LineJoin:
         """
 
         def flipped(bits: Column, token: Column, flip: Column) -> Column:
-            return bits.bitwiseXOR(F.call_function("shiftleft", flip, F.shiftright(token, 1).bitwiseAND(63).cast("int")))
+            return bits.bitwiseXOR(F.call_function("shiftleft", flip, F.hash(token)))
 
-        tokens, size, zero = F.col("tokens"), F.size("tokens"), F.lit(0).cast("long")
-        may_lack = F.floor(size.cast("long") * (self._whole - self._part) / self._whole).cast("int")
+        tokens, size, zero = F.col("tokens"), F.size("tokens").cast("long"), F.lit(0).cast("long")
+        parity = F.aggregate(tokens, zero, lambda bits, token: flipped(bits, token, zero + 1))
+        upper_parity = F.aggregate(tokens, zero, lambda bits, token: flipped(bits, token, token.bitwiseAND(1)))
+        may_lack = F.floor(size * (self._whole - self._part) / self._whole).cast("int")
         return lines.where(size > 0).select(
+            F.monotonically_increasing_id().alias("id"),
             *_PLACE,
             F.struct(F.xxhash64(tokens).alias("high"), F.xxhash64(size, tokens).alias("low")).alias("fingerprint"),
-            size.cast("long").alias("size"),
-            F.aggregate(tokens, zero, lambda bits, token: flipped(bits, token, zero + 1)).alias("parity"),
-            F.aggregate(tokens, zero, lambda bits, token: flipped(bits, token, token.bitwiseAND(1))).alias(
-                "upper_parity"
-            ),
+            size.alias("size"),
+            parity.alias("parity"),
+            upper_parity.alias("upper_parity"),
             F.transform(F.slice(tokens, 1, may_lack + 1), lambda token: F.hash(token)).alias("prefix"),
         )
 
-    def _likely_pairs(self) -> DataFrame:
-        """Each set with the first set that has the same two lowest, or two highest, prefix tokens by hash."""
-        by_hash = F.sort_array("prefix")
-        keys = F.array(*(F.xxhash64(F.slice(tokens, 1, 2)) for tokens in (by_hash, F.reverse(by_hash))))
-        keyed = self._sets.select(F.explode(F.array_distinct(keys)).alias("key"), "first", "id", *_SHAPE)
-        crowds = keyed.groupBy("key").agg(F.min(F.struct("first", "id", *_SHAPE)).alias("a"), F.count("*").alias("sets"))
-        leaders = self._steps.save(crowds.where("sets > 1").drop("sets"))
-
-        members = keyed.select("key", "id", F.struct("id", *_SHAPE).alias("b"))
-        pairs = lookup(members, leaders.rows, "key", size=leaders.size, spread="id")
-        return pairs.where((F.col("a.id") != F.col("b.id")) & self._shapes_agree()).select(_pair())
+    def _pairs_with_leaders(self) -> DataFrame:
+        """The candidate pairs of any set with the earliest set of a crowd."""
+        crowd = F.xxhash64(F.array_min("prefix"), F.array_max("prefix"))
+        crowds = self._steps.save(_earliest(self._sets.withColumn("crowd", crowd), "crowd", at_least=MIN_CROWD))
+        leaders = self._sets.join(sized(crowds.rows.select("first.id"), crowds.size), "id")
+        indexed = self._steps.save(_postings(leaders))
+        pairs = _postings(self._sets).alias("b").join(sized(indexed.rows.alias("a"), indexed.size), "token")
+        return self._candidates(pairs.where(F.col("a.id") != F.col("b.id")))
 
-    def _prefix_pairs(self, sets: DataFrame, share: int) -> DataFrame:
-        """The pairs that meet on a prefix token of one share and pass all filters, but for pairs of settled sets.
+    def _open_pairs(self, sets: DataFrame, share: int) -> DataFrame:
+        """The candidate pairs that meet on one share of the tokens, but for pairs of settled sets.
 
         Of two open sets the smaller is side ``a``, for which a shorter prefix is enough.
         """
-        postings = sets.select("id", "settled", *_SHAPE, F.posexplode("prefix").alias("position", "token"))
-        postings = postings.where(F.pmod("token", F.lit(JOIN_PASSES)) == share)
-        size = F.col("size")
+        postings, size = _postings(sets, "settled").where(F.pmod("token", F.lit(JOIN_PASSES)) == share), F.col("size")
         indexed = postings.where(F.col("settled") | self._suffices(size - F.col("position"), 2 * size))
         probing = postings.where("NOT settled").drop("settled")
 
         a_size, b_size = F.col("a.size"), F.col("b.size")
         is_smaller = (a_size < b_size) | ((a_size == b_size) & (F.col("a.id") < F.col("b.id")))
-        tokens_left = F.least(a_size - F.col("a.position"), b_size - F.col("b.position"))
-        passes = (F.col("a.settled") | is_smaller) & self._suffices(tokens_left, a_size + b_size) & self._shapes_agree()
-        pairs = probing.alias("b").join(indexed.alias("a").hint("merge"), "token").where(passes)
-        return pairs.select(_pair()).distinct()
+        pairs = probing.alias("b").join(indexed.alias("a").hint("merge"), "token")
+        return self._candidates(pairs.where(F.col("a.settled") | is_smaller))
 
-    def _shapes_agree(self) -> Column:
-        """The length and bitmap filters. Each bit in which two sets differ takes a token that only one of them has."""
+    def _candidates(self, pairs: DataFrame) -> DataFrame:
+        """Apply the filters, each a bound on the tokens that two sets share, to pairs that meet on a token.
+
+        They share no more than the smaller has, nor than either has from their first common token on. And each bit in
+        which they differ takes a token that only one of them has.
+        """
         a_size, b_size = F.col("a.size"), F.col("b.size")
+        by_length = F.least(a_size, b_size)
+        by_position = F.least(a_size - F.col("a.position"), b_size - F.col("b.position"))
         upper = F.col("a.upper_parity").bitwiseXOR(F.col("b.upper_parity"))
         lower = F.col("a.parity").bitwiseXOR(F.col("b.parity")).bitwiseXOR(upper)
-        most_shared = F.shiftright(a_size + b_size - F.bit_count(upper) - F.bit_count(lower), 1)
-        return self._suffices(F.least(a_size, b_size, most_shared), a_size + b_size)
+        by_bitmap = F.shiftright(a_size + b_size - F.bit_count(upper) - F.bit_count(lower), 1)
+        for most_shared in (by_length, by_position, by_bitmap):
+            pairs = pairs.where(self._suffices(most_shared, a_size + b_size))
+        return pairs.select(F.least("a.id", "b.id").alias("a_id"), F.greatest("a.id", "b.id").alias("b_id"))
 
     def _suffices(self, shared: Column, both_sizes: Column) -> Column:
         """Whether so many shared tokens reach the threshold, in whole numbers."""
         return shared * (self._part + self._whole) >= both_sizes * self._part
 
     def _verified(self, candidates: DataFrame, skip: Saved | None = None) -> Saved:
-        """The ``id`` of the later set of each pair that truly matches, unless it is among ``skip``."""
-        pairs = self._steps.save(candidates.distinct())
-        wanted = self._steps.save(pairs.rows.select(F.explode("pair").alias("id")).distinct())
-        places = self._sets.join(sized(wanted.rows, wanted.size), "id").select("id", "first", "first.*")
-        spelled = self._texts.join(sized(places, wanted.size), _PLACE).select("id", "first", "line").distinct()
-        spelled = self._steps.save(spelled, bytes=F.sum(F.octet_length("line")))
-
-        rows = pairs.rows
-        for index, side in enumerate("ab"):
-            table = spelled.rows.select("id", F.struct("id", "first", "line").alias(side))
-            table = sized(table, spelled.size, spelled.metrics["bytes"] or 0)
-            rows = rows.withColumn("id", F.col("pair")[index]).join(table, "id").drop("id")
-        later = F.when(F.col("a.first") > F.col("b.first"), F.col("a.id")).otherwise(F.col("b.id"))
-        rows = rows.withColumn("id", later)
+        """The ``id`` and place of the later set of each pair that truly matches, unless it is among ``skip``."""
+        rows = self._steps.save(candidates.distinct()).rows
+        wanted = self._steps.save(rows.select(F.explode(F.array("a_id", "b_id")).alias("id")).distinct())
+        places = self._sets.join(sized(wanted.rows, wanted.size), "id").select("id", "size", *_PLACE)
+        spelled = self._steps.save(self._texts.join(sized(places, wanted.size), _PLACE).distinct()).rows
+
+        for side in "ab":
+            line = F.struct(F.struct(*_PLACE, "id").alias("set"), "size", "line")
+            table = spelled.select(F.col("id").alias(f"{side}_id"), line.alias(side))
+            rows = rows.join(table.hint("merge"), f"{side}_id")
+        rows = rows.withColumn("later", F.greatest("a.set", "b.set")).select("later.*", "a", "b")
         if skip:
-            rows = rows.join(sized(skip.rows, skip.size), "id", "left_anti")
+            rows = rows.join(sized(skip.rows.select("id"), skip.size), "id", "left_anti")
+
+        shared = F.array_intersect(*(words_of(F.lower(f"{side}.line")) for side in "ab"))
+        rows = computed(rows, shared=F.size(shared).cast("long"))
+        matches = rows.where(self._suffices(F.col("shared"), F.col("a.size") + F.col("b.size")))
+        return self._steps.save(matches.select("id", *_PLACE).distinct())
 
-        rows = computed(rows, a_words=_token_set(F.col("a.line")), b_words=_token_set(F.col("b.line")))
-        shared = F.size(F.array_intersect("a_words", "b_words")).cast("long")
-        matches = rows.where(self._suffices(shared, F.size("a_words").cast("long") + F.size("b_words")))
-        return self._steps.save(matches.select("id").distinct())
 
-    def _flag_sets(self, ids: Saved, name: str) -> DataFrame:
-        flagged = self._sets.join(sized(ids.rows.withColumn(name, F.lit(True)), ids.size), "id", "left")
-        return flagged.withColumn(name, F.col(name).isNotNull())
+def _postings(sets: DataFrame, *more: str) -> DataFrame:
+    return sets.select("id", *_SHAPE, *more, F.posexplode("prefix").alias("position", "token"))
 
 
-def _pair() -> Column:
-    return F.array(F.least("a.id", "b.id"), F.greatest("a.id", "b.id")).alias("pair")
+def _earliest(lines: DataFrame, key: str, at_least: int) -> DataFrame:
+    """The ``first`` line, as its ``place`` and ``id``, of each ``key`` that has at least so many."""
+    first = F.min(F.struct(F.struct(*_PLACE).alias("place"), "id")).alias("first")
+    return lines.groupBy(key).agg(first, F.count("*").alias("lines")).where(F.col("lines") >= at_least).drop("lines")
 
 
 def _token_set(line: Column) -> Column:
