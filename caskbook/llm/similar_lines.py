@@ -24,7 +24,6 @@ from caskbook.llm.frames import (
     computed,
     identified,
     stacked,
-    text_bytes,
     with_findings,
     without_lines,
     words_of,
@@ -35,7 +34,7 @@ from caskbook.sources.scratch import Saved
 # Tokens are counted in hashed slots, a byte each, which every task holds. Tokens that share a slot seem more frequent
 # than they are; that costs candidates but no match, as any order that all lines share is sound.
 MAX_SLOT_BITS = 25
-_TEXT_BYTES_PER_SLOT = 512
+_SLOTS_PER_LINE = 0.5
 _SLOTS_PER_PAGE = 4096
 _HASH_BITS = 56
 
@@ -79,7 +78,8 @@ class _LineJoin:
     def __init__(self, docs: DataFrame, threshold: Fraction, steps: Steps):
         self._steps, self._part, self._whole = steps, threshold.numerator, threshold.denominator
         self._texts = docs.select(*DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        self._lines = steps.save(self._described(_in_rarity_order(self._texts, docs, steps))).rows
+        with Steps(docs.sparkSession) as passing:
+            self._lines = steps.save(self._described(_in_rarity_order(self._texts, passing))).rows
 
         self._repeated = steps.save(_earliest(self._lines, "fingerprint", at_least=2))
         firsts = self._with_first().where("first IS NULL OR id = first.id")
@@ -196,31 +196,28 @@ def _earliest(lines: DataFrame, key: str, at_least: int) -> DataFrame:
     return lines.groupBy(key).agg(first, F.count("*").alias("lines")).where(F.col("lines") >= at_least).drop("lines")
 
 
-def _token_set(line: Column) -> Column:
-    return F.array_distinct(words_of(F.lower(line)))
+def _in_rarity_order(lines: DataFrame, steps: Steps) -> DataFrame:
+    """Each line's ``tokens`` as ascending numbers: a token's frequency class, and below that its hash."""
+    hashes = F.array_distinct(F.transform(words_of(F.lower("line")), lambda word: F.xxhash64(word)))
+    hashed = steps.save(lines.select(*_PLACE, hashes.alias("hashes")))
+    slots = 2 ** min(int(hashed.size * _SLOTS_PER_LINE + _SLOTS_PER_PAGE).bit_length(), MAX_SLOT_BITS)
+    classes = steps.save(_frequency_classes(hashed.rows, slots)).rows
 
-
-def _in_rarity_order(lines: DataFrame, docs: DataFrame, steps: Steps) -> DataFrame:
-    """Add each line's ``tokens`` as ascending numbers: a token's frequency class, and below that its hash."""
-    slots = 2 ** min((text_bytes(docs) // _TEXT_BYTES_PER_SLOT + _SLOTS_PER_PAGE).bit_length(), MAX_SLOT_BITS)
-    classes = steps.save(_frequency_classes(docs, slots)).rows
-
-    def number(word: Column) -> Column:
-        frequency_class = F.col("classes")[_slot(word, slots)].cast("long")
-        numbered = F.shiftleft(frequency_class, _HASH_BITS) + F.shiftrightunsigned(F.xxhash64(word), 64 - _HASH_BITS)
+    def number(token: Column) -> Column:
+        frequency_class = F.col("classes")[_slot(token, slots)].cast("long")
+        numbered = F.shiftleft(frequency_class, _HASH_BITS).bitwiseOR(F.shiftrightunsigned(token, 64 - _HASH_BITS))
         # Spark sorts an array in place only if its type rules out nulls.
         return F.coalesce(numbered, F.lit(0))
 
-    tokens = F.sort_array(F.transform(_token_set(F.col("line")), number))
-    with_classes = lines.withColumn("classes", classes.scalar())
-    return computed(with_classes.select(*_PLACE, tokens.alias("ordered")), tokens=F.col("ordered"))
+    ordered = F.sort_array(F.transform("hashes", number)).alias("ordered")
+    rows = hashed.rows.withColumn("classes", classes.scalar()).select(*_PLACE, ordered)
+    return computed(rows, tokens=F.col("ordered"))
 
 
-def _frequency_classes(docs: DataFrame, slots: int) -> DataFrame:
-    """One row with one array: for each slot, twice the binary logarithm of its count of words in the whole corpus."""
-    words = docs.select(F.explode(words_of(F.lower("text"))).alias("word"))
-    every_slot = docs.sparkSession.range(slots).select(F.col("id").cast("int").alias("slot"))
-    counts = words.select(_slot(F.col("word"), slots).alias("slot")).union(every_slot).groupBy("slot").count()
+def _frequency_classes(lines: DataFrame, slots: int) -> DataFrame:
+    """One row with one array: for each slot, twice the binary logarithm of the count of its tokens in all lines."""
+    tokens = lines.select(F.explode("hashes").alias("id")).union(lines.sparkSession.range(slots))
+    counts = tokens.groupBy(_slot(F.col("id"), slots).alias("slot")).count()
 
     def in_order(key: str, value: Column) -> Column:
         return F.sort_array(F.collect_list(F.struct(key, value.alias("value"))))["value"]
@@ -230,5 +227,5 @@ def _frequency_classes(docs: DataFrame, slots: int) -> DataFrame:
     return pages.agg(F.flatten(in_order("page", F.col("classes"))).alias("classes"))
 
 
-def _slot(word: Column, slots: int) -> Column:
-    return F.hash(word).bitwiseAND(slots - 1)
+def _slot(token: Column, slots: int) -> Column:
+    return token.bitwiseAND(slots - 1).cast("int")
