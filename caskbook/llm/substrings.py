@@ -63,9 +63,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     """
     if window < _MINIMISER_WORDS:
         raise ValueError(f"a window has at least {_MINIMISER_WORDS} words")
-    spans = repeated_spans(identified(docs), window).groupBy(*DOCUMENT)
-    listed = spans.agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    findings = Steps(docs.sparkSession).save(listed, bytes=F.sum(32 * F.size("spans")))
+    spans = _merged(repeated_spans(identified(docs), window))
+    findings = Steps(docs.sparkSession).save(spans, bytes=F.sum(32 * F.size("spans")))
 
     carried = Carried(docs, "doc_id", "text")
     rows = computed(with_findings(carried.rows, findings), cut=_cut(F.col("text"), F.col("spans")))
@@ -83,6 +82,19 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
     return dealt.mapInArrow(partial(_count_buckets, window=window), _SPAN_SCHEMA)
 
 
+def _merged(spans: DataFrame) -> DataFrame:
+    """Each document's ``spans``, those that touch made one. Sorted apart, a start past the last end shows a gap."""
+    listed = spans.groupBy(*DOCUMENT).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    listed = computed(listed, starts=F.sort_array("spans.start"), ends=F.sort_array("spans.end"))
+
+    def is_apart(earlier: Column, later: Column) -> Column:
+        return F.coalesce(F.get("ends", earlier) < F.get("starts", later), F.lit(True))
+
+    starts = F.filter("starts", lambda _, place: is_apart(place - 1, place)).alias("start")
+    ends = F.filter("ends", lambda _, place: is_apart(place, place + 1)).alias("end")
+    return listed.select(*DOCUMENT, F.arrays_zip(starts, ends).alias("spans"))
+
+
 def _frequent_minimisers(docs: DataFrame, window: int) -> np.ndarray:
     def minimisers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
