@@ -42,7 +42,7 @@ from caskbook.session import shuffle_partitions
 
 # The share of the corpus that goes to one bucket, and the share that is packed into parcels at a time.
 BUCKET_TEXT_BYTES = 3 * 2**20
-PARCEL_TEXT_BYTES = 2 * 2**20
+PARCEL_TEXT_BYTES = 4 * 2**20
 
 # A minimiser is frequent if it has this many super-k-mers in a sample of the documents. That steers only the balance.
 SAMPLE_RATE = 1 / 256
