@@ -33,7 +33,7 @@ _NAMESPACES = "published_namespaces"
 class Warehouse(Store):
     """A store that holds a fact table and its marks. Before set-up both read as empty.
 
-    Every commit that changes either table also replaces the views, in the session and wherever they are published.
+    Every commit also replaces the views, in the session and wherever they are published.
     """
 
     @classmethod
@@ -58,14 +58,15 @@ class Warehouse(Store):
     def set_up(self) -> None:
         """Create the tables if absent and replace the views. Doing it again changes no row."""
         if all(name in self.snapshot() for name in _SCHEMAS):
-            self.after_commit(set(_SCHEMAS))
+            self.after_commit()
         else:
             self.begin().commit()
 
-    def after_commit(self, changed_tables: set[str]) -> None:
-        if changed_tables & _SCHEMAS.keys():
-            self.replace_views()
-            self._replace_published_views()
+    def after_commit(self) -> None:
+        self.replace_views()
+        snapshot = self.begin()
+        for namespace in snapshot.properties.get(_NAMESPACES, []):
+            self._replace_views_in(namespace, snapshot)
 
     def replace_views(self) -> None:
         """Point this session's views at the current state: the two reports, and ``v_<table>`` for both tables."""
@@ -82,11 +83,6 @@ class Warehouse(Store):
             transaction.properties[_NAMESPACES] = sorted({namespace, *transaction.properties.get(_NAMESPACES, [])})
         self.replace_views()
 
-    def _replace_published_views(self) -> None:
-        snapshot = self.begin()
-        for namespace in snapshot.properties.get(_NAMESPACES, []):
-            self._replace_views_in(namespace, snapshot)
-
     def _replace_views_in(self, namespace: str, snapshot: Snapshot) -> None:
         prefix = quoted_sql(namespace)
         queries = {name: _scan_sql(snapshot, name) for name in _SCHEMAS}

@@ -14,6 +14,8 @@ from tests.support import assert_matches_sql, write_tables
 
 JOBS = all_jobs()
 STATED = [name for name, job in JOBS.items() if sql_definition(job)]
+# These have a row per day or per run, whatever the tables hold.
+NEVER_EMPTY = ["expected_daily_volume", "run_outcome_log"]
 MARK_DRIVEN = ["audited_load", "extract_and_load", "failed_load_summary", "overlap_load", "restart_after_stop"]
 SIZE_DEPENDENT = [
     "code_name_conflicts",
@@ -67,7 +69,7 @@ def test_job_matches_its_statement(comparisons, name):
     comparisons[name].result()
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name not in STATED and name != "expected_daily_volume"])
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in STATED + NEVER_EMPTY])
 def test_estimate_of_empty_tables_is_empty(spark, empty_dir, name):
     assert JOBS[name](spark, empty_dir).collect() == []
 
