@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from contextlib import ExitStack
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -17,20 +18,25 @@ DOCUMENT = ["doc_id", "variant"]
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]+"
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 class Steps(Scratch):
-    """Working tables of a job with several large shuffles. A step's shuffle files go once its table is written."""
+    """Working tables of a job with large steps.
+
+    A step's shuffle files go once its table is written, and its tasks hand text to Python in small batches.
+    """
 
     def save(self, rows: DataFrame, **metrics: Column) -> Saved:
         settings = rows.sparkSession.conf
-        before = settings.get(_FREE_SHUFFLES)
-        settings.set(_FREE_SHUFFLES, "true")
-        try:
+        with ExitStack() as restore:
+            for name, value in _STEP_SETTINGS.items():
+                restore.callback(settings.set, name, settings.get(name))
+                settings.set(name, value)
             return super().save(rows, **metrics)
-        finally:
-            settings.set(_FREE_SHUFFLES, before)
 
 
 class Carried:
@@ -96,10 +102,15 @@ def text_or_empty() -> Column:
 
 
 def words_of(text: Column) -> Column:
-    """The runs between ASCII white space. Splitting at one character takes a third of a pattern's time."""
+    """The runs between ASCII white space."""
+    return F.array_remove(split_at_spaces(text), "")
+
+
+def split_at_spaces(text: Column) -> Column:
+    """The words, and empty text between neighbouring spaces. One character splits in a third of a pattern's time."""
     for space in "\t\n\x0b\x0c\r":
         text = F.replace(text, F.lit(space), F.lit(" "))
-    return F.array_remove(F.split(text, " "), "")
+    return F.split(text, " ")
 
 
 def without_lines(text: Column, numbers: Column) -> Column:

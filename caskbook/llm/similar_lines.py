@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +24,7 @@ from caskbook.llm.frames import (
     Steps,
     computed,
     identified,
+    split_at_spaces,
     stacked,
     with_findings,
     without_lines,
@@ -37,6 +39,7 @@ MAX_SLOT_BITS = 25
 _SLOTS_PER_LINE = 0.5
 _SLOTS_PER_PAGE = 4096
 _HASH_BITS = 56
+_SHORT_LINE_TOKENS = 72
 
 # The join runs over one share of the tokens at a time, so that only that share's shuffle is on disk.
 JOIN_PASSES = 2
@@ -64,10 +67,11 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         findings = Steps(docs.sparkSession).save(numbers, bytes=F.sum(4 * F.size("removed")))
 
     carried = Carried(docs, "doc_id", "text")
+    line_breaks = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
     return carried.finish(
         with_findings(carried.rows, findings),
         text=without_lines(F.col("text"), F.col("removed")),
-        n_lines=F.coalesce(F.array_size(F.split("text", "\n")), F.lit(0)).cast("long"),
+        n_lines=F.coalesce(line_breaks + 1, F.lit(0)).cast("long"),
         n_lines_removed=F.coalesce(F.array_size("removed"), F.lit(0)).cast("long"),
     )
 
@@ -77,11 +81,16 @@ class _LineJoin:
 
     def __init__(self, docs: DataFrame, threshold: Fraction, steps: Steps):
         self._steps, self._part, self._whole = steps, threshold.numerator, threshold.denominator
-        self._texts = docs.select(*DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        with Steps(docs.sparkSession) as passing:
-            self._lines = steps.save(self._described(_in_rarity_order(self._texts, passing))).rows
-
-        self._repeated = steps.save(_earliest(self._lines, "fingerprint", at_least=2))
+        self._docs = docs
+        # Both passes over the tokens read a copy on the executors' disks, which is made again if one is lost.
+        hashed = _hashed_lines(docs).persist(StorageLevel.DISK_ONLY)
+        try:
+            self._lines = steps.save(self._described(_in_rarity_order(hashed, steps))).rows
+        finally:
+            hashed.unpersist(blocking=True)
+
+        repeated = _earliest(self._lines, ["fingerprint.high", "fingerprint.low"], at_least=2)
+        self._repeated = steps.save(repeated.select(F.struct("high", "low").alias("fingerprint"), "first"))
         firsts = self._with_first().where("first IS NULL OR id = first.id")
         self._sets = steps.save(firsts.drop("fingerprint", "first")).rows
 
@@ -102,7 +111,8 @@ class _LineJoin:
     def _described(self, lines: DataFrame) -> DataFrame:
         """What the filters need of each line.
 
-        Each token flips one of 128 bits. ``upper_parity`` is their upper half, and ``parity`` both halves folded.
+        Each token flips one of 128 bits. ``parity`` is both halves folded into one, which says enough about a short
+        line, and a long one also has the ``upper_parity``.
         """
 
         def flipped(bits: Column, token: Column, flip: Column) -> Column:
@@ -112,20 +122,20 @@ class _LineJoin:
         parity = F.aggregate(tokens, zero, lambda bits, token: flipped(bits, token, zero + 1))
         upper_parity = F.aggregate(tokens, zero, lambda bits, token: flipped(bits, token, token.bitwiseAND(1)))
         may_lack = F.floor(size * (self._whole - self._part) / self._whole).cast("int")
-        return lines.where(size > 0).select(
+        return lines.select(
             F.monotonically_increasing_id().alias("id"),
             *_PLACE,
             F.struct(F.xxhash64(tokens).alias("high"), F.xxhash64(size, tokens).alias("low")).alias("fingerprint"),
             size.alias("size"),
             parity.alias("parity"),
-            upper_parity.alias("upper_parity"),
+            F.when(size > _SHORT_LINE_TOKENS, upper_parity).alias("upper_parity"),
             F.transform(F.slice(tokens, 1, may_lack + 1), lambda token: F.hash(token)).alias("prefix"),
         )
 
     def _pairs_with_leaders(self) -> DataFrame:
         """The candidate pairs of any set with the earliest set of a crowd."""
         crowd = F.xxhash64(F.array_min("prefix"), F.array_max("prefix"))
-        crowds = self._steps.save(_earliest(self._sets.withColumn("crowd", crowd), "crowd", at_least=MIN_CROWD))
+        crowds = self._steps.save(_earliest(self._sets.withColumn("crowd", crowd), ["crowd"], at_least=MIN_CROWD))
         leaders = self._sets.join(sized(crowds.rows.select("first.id"), crowds.size), "id")
         indexed = self._steps.save(_postings(leaders))
         pairs = _postings(self._sets).alias("b").join(sized(indexed.rows.alias("a"), indexed.size), "token")
@@ -154,7 +164,7 @@ class _LineJoin:
         a_size, b_size = F.col("a.size"), F.col("b.size")
         by_length = F.least(a_size, b_size)
         by_position = F.least(a_size - F.col("a.position"), b_size - F.col("b.position"))
-        upper = F.col("a.upper_parity").bitwiseXOR(F.col("b.upper_parity"))
+        upper = F.coalesce(F.col("a.upper_parity").bitwiseXOR(F.col("b.upper_parity")), F.lit(0))
         lower = F.col("a.parity").bitwiseXOR(F.col("b.parity")).bitwiseXOR(upper)
         by_bitmap = F.shiftright(a_size + b_size - F.bit_count(upper) - F.bit_count(lower), 1)
         for most_shared in (by_length, by_position, by_bitmap):
@@ -169,8 +179,12 @@ class _LineJoin:
         """The ``id`` and place of the later set of each pair that truly matches, unless it is among ``skip``."""
         rows = self._steps.save(candidates.distinct()).rows
         wanted = self._steps.save(rows.select(F.explode(F.array("a_id", "b_id")).alias("id")).distinct())
-        places = self._sets.join(sized(wanted.rows, wanted.size), "id").select("id", "size", *_PLACE)
-        spelled = self._steps.save(self._texts.join(sized(places, wanted.size), _PLACE).distinct()).rows
+        places = self._sets.join(sized(wanted.rows, wanted.size), "id").groupBy("doc_id")
+        places = places.agg(F.collect_list(F.struct("variant", "line_no", "id", "size")).alias("wanted"))
+        texts = self._docs.withColumnRenamed("variant", "own").join(sized(places, wanted.size), "doc_id")
+        lines = computed(texts, lines=F.split("text", "\n")).select("doc_id", "own", "lines", F.inline("wanted"))
+        spelled = lines.where("variant = own").selectExpr(*_PLACE, "id", "size", "lines[line_no] AS line")
+        spelled = self._steps.save(spelled.distinct()).rows
 
         for side in "ab":
             line = F.struct(F.struct(*_PLACE, "id").alias("set"), "size", "line")
@@ -190,18 +204,22 @@ def _postings(sets: DataFrame, *more: str) -> DataFrame:
     return sets.select("id", *_SHAPE, *more, F.posexplode("prefix").alias("position", "token"))
 
 
-def _earliest(lines: DataFrame, key: str, at_least: int) -> DataFrame:
-    """The ``first`` line, as its ``place`` and ``id``, of each ``key`` that has at least so many."""
+def _earliest(lines: DataFrame, keys: list[str], at_least: int) -> DataFrame:
+    """The ``first`` line, as its ``place`` and ``id``, of each group that has at least so many."""
     first = F.min(F.struct(F.struct(*_PLACE).alias("place"), "id")).alias("first")
-    return lines.groupBy(key).agg(first, F.count("*").alias("lines")).where(F.col("lines") >= at_least).drop("lines")
+    return lines.groupBy(keys).agg(first, F.count("*").alias("lines")).where(F.col("lines") >= at_least).drop("lines")
+
+
+def _hashed_lines(docs: DataFrame) -> DataFrame:
+    lines = docs.select(*DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    hashes = F.array_distinct(F.transform(split_at_spaces(F.lower("line")), lambda word: F.xxhash64(word)))
+    return lines.select(*_PLACE, F.array_remove(hashes, F.xxhash64(F.lit(""))).alias("hashes"))
 
 
 def _in_rarity_order(lines: DataFrame, steps: Steps) -> DataFrame:
-    """Each line's ``tokens`` as ascending numbers: a token's frequency class, and below that its hash."""
-    hashes = F.array_distinct(F.transform(words_of(F.lower("line")), lambda word: F.xxhash64(word)))
-    hashed = steps.save(lines.select(*_PLACE, hashes.alias("hashes")))
-    slots = 2 ** min(int(hashed.size * _SLOTS_PER_LINE + _SLOTS_PER_PAGE).bit_length(), MAX_SLOT_BITS)
-    classes = steps.save(_frequency_classes(hashed.rows, slots)).rows
+    """The ``tokens`` of each line that has any, as ascending numbers: a frequency class, and below that a hash."""
+    slots = 2 ** min(int(lines.count() * _SLOTS_PER_LINE + _SLOTS_PER_PAGE).bit_length(), MAX_SLOT_BITS)
+    classes = steps.save(_frequency_classes(lines, slots)).rows
 
     def number(token: Column) -> Column:
         frequency_class = F.col("classes")[_slot(token, slots)].cast("long")
@@ -209,9 +227,8 @@ def _in_rarity_order(lines: DataFrame, steps: Steps) -> DataFrame:
         # Spark sorts an array in place only if its type rules out nulls.
         return F.coalesce(numbered, F.lit(0))
 
-    ordered = F.sort_array(F.transform("hashes", number)).alias("ordered")
-    rows = hashed.rows.withColumn("classes", classes.scalar()).select(*_PLACE, ordered)
-    return computed(rows, tokens=F.col("ordered"))
+    filled = lines.where(F.size("hashes") > 0).withColumn("classes", classes.scalar())
+    return filled.select(*_PLACE, F.sort_array(F.transform("hashes", number)).alias("tokens"))
 
 
 def _frequency_classes(lines: DataFrame, slots: int) -> DataFrame:
