@@ -1,6 +1,6 @@
 """Preparation of text corpora for training language models: filtering, deduplication, decontamination and packing.
 
-Unless an operator says otherwise, it takes a table with the columns ``doc_id`` and ``text`` and follows these rules:
+Unless an operator says otherwise, it takes a table with an integer ``doc_id`` and a ``text``, and follows these rules:
 
 * It returns one row for each input row, with all input columns. A column that it adds replaces one of that name.
 * A null text counts as an empty one, and stays null where texts are returned. Texts are always read whole.
