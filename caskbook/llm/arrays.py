@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -19,7 +21,9 @@ def slice_bounds(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive ranges of rows with about ``limit`` bytes of text, and at most ``SLICE_ROWS`` rows."""
     sizes = np.maximum(pc.binary_length(texts).fill_null(0).to_numpy(), -(-limit // SLICE_ROWS))
     starts = run_starts(offsets_of(sizes)[:-1] // limit)
-    return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(texts)]))
+    for start, end in pairwise([*starts.tolist(), len(texts)]):
+        yield slice(start, end)
+    _release_memory()
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -35,6 +39,14 @@ def sorted_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[tup
         columns = [batch[key].to_numpy() for key in keys]
         for start, end in pairwise([*run_starts(*columns).tolist(), len(batch)]):
             yield tuple(column[start] for column in columns), batch.slice(start, end - start)
+    _release_memory()
+
+
+def _release_memory() -> None:
+    """Hand freed memory back. A worker outlives its task, and would carry its highest use into all later stages."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
