@@ -118,8 +118,11 @@ def _classed_bags(nodes: DataFrame, texts: DataFrame, likeness: Likeness, steps:
 
     # A node is in one neighbourhood only, so its star has already contracted most of the graph.
     leaders = sized(stars.rows.select(F.col("a").alias("node"), "b"), stars.size)
-    led = nodes.drop("buckets", "sketch").join(leaders, "node", "left").withColumn("leader", F.coalesce("b", "node"))
-    labelled = label_components(led, "leader", bridges, spread="node")
+    led = neighbours.rows.join(leaders, "node", "left").select("node", F.coalesce("b", "node").alias("leader"))
+    components = steps.save(label_components(led, "leader", bridges, spread="node").drop("leader"))
+
+    labelled = nodes.join(sized(components.rows, components.size), "node", "left")
+    labelled = labelled.select("node", "fingerprint", "rows", *DOCUMENT, F.expr("nvl(component, node) AS component"))
     classes = labelled.groupBy("component").agg(F.min(F.struct(*DOCUMENT)).alias("first"), F.sum("rows").alias("size"))
     classes = steps.save(classes.where("size > 1"))
     classed = lookup(labelled, classes.rows, "component", size=classes.size, spread="node").where("size > 1")
