@@ -22,6 +22,14 @@ class Bags(NamedTuple):
     element: np.ndarray
     weight: np.ndarray
 
+    def sizes(self) -> np.ndarray:
+        """The total weight of each bag."""
+        return np.bincount(self.bag, self.weight, self.count).astype(np.int64)
+
+    def units(self) -> tuple[np.ndarray, np.ndarray]:
+        """A bag and a hash for each unit of weight. As plain sets these overlap just as the bags do."""
+        return np.repeat(self.bag, self.weight), mix(np.repeat(self.element, self.weight), ranges(0, self.weight))
+
 
 def shingle_bags(texts: pa.Array, width: int) -> Bags:
     """Each text's runs of ``width`` lower-case words, hashed and counted. A shorter text is one shingle."""
@@ -71,10 +79,10 @@ def weighted_jaccard(bags: Bags) -> np.ndarray:
 
     Each unit of weight that occurs twice becomes a column of zeros and ones, so that overlaps are a matrix product.
     """
-    units = mix(np.repeat(bags.element, bags.weight), ranges(0, bags.weight))
+    bag, units = bags.units()
     order = np.argsort(units)
     _, holders = runs(units[order])
-    bag = np.repeat(bags.bag, bags.weight)[order][np.repeat(holders > 1, holders)]
+    bag = bag[order][np.repeat(holders > 1, holders)]
     column, offsets = owners_of(holders[holders > 1]), offsets_of(holders[holders > 1])
 
     overlap = np.zeros((bags.count, bags.count))
@@ -83,6 +91,6 @@ def weighted_jaccard(bags: Bags) -> np.ndarray:
         held, entries = np.zeros((bags.count, end - first), np.float32), slice(offsets[first], offsets[end])
         held[bag[entries], column[entries] - first] = 1
         overlap += held @ held.T
-    totals = np.bincount(bags.bag, bags.weight, bags.count)
+    totals = bags.sizes()
     np.fill_diagonal(overlap, totals)
     return overlap / np.maximum(totals[:, None] + totals - overlap, 1)

@@ -1,9 +1,10 @@
 """Group documents whose bags of word shingles are nearly the same.
 
 1. Every text gets a BagMinHash signature. Texts with equal bags become one node.
-2. Nodes that share a band of the signature meet in a bucket. Those whose whole signatures are close are connected into
-   neighbourhoods, which removes chance collisions and mere shared passages before any text moves.
-3. Each text in a neighbourhood travels there, and the exact overlap of the bags decides the links.
+2. Nodes that share a band of the signature meet in a bucket. A template fills a bucket with texts that are not alike
+   enough, so those with too many shingles of their own to resemble any other member leave it.
+3. Members whose whole signatures are close are connected into neighbourhoods.
+4. Each text in a neighbourhood travels there, and the exact overlap of the bags decides the links.
 
 Both comparisons return spanning links only, and the classes are their connected components.
 """
@@ -30,7 +31,7 @@ from caskbook.sources.scratch import Saved
 # Signatures are close unless they agree by this many standard deviations less than at the threshold.
 _TOLERATED_DEVIATIONS = 4
 
-_SIGNED_SCHEMA = "doc_id long, variant int, fingerprint binary, buckets array<long>, sketch binary"
+_SIGNED_SCHEMA = "doc_id long, variant int, fingerprint binary, shingles long, buckets array<long>, sketch binary"
 
 
 @dataclass(frozen=True)
@@ -92,7 +93,7 @@ def _classes(docs: DataFrame, likeness: Likeness) -> Saved:
     with Steps(docs.sparkSession) as steps:
         signed = steps.save(texts.mapInArrow(lambda batches: _sign(batches, likeness), _SIGNED_SCHEMA)).rows
         bags = signed.groupBy("fingerprint").agg(
-            F.min(F.struct(*DOCUMENT, "buckets", "sketch")).alias("first"), F.count("*").alias("rows")
+            F.min(F.struct(*DOCUMENT, "shingles", "buckets", "sketch")).alias("first"), F.count("*").alias("rows")
         )
         numbered = bags.select(F.monotonically_increasing_id().alias("node"), "fingerprint", "rows", "first.*")
         classed = _classed_bags(steps.save(numbered).rows, texts, likeness, steps)
@@ -111,8 +112,8 @@ def _classes(docs: DataFrame, likeness: Likeness) -> Saved:
 
 def _classed_bags(nodes: DataFrame, texts: DataFrame, likeness: Likeness, steps: Steps) -> Saved:
     """The ``fingerprint`` of each bag in a class of several rows, with the class's ``first`` document and ``size``."""
-    neighbours = _neighbourhoods(nodes, likeness, steps)
-    members = texts.join(sized(neighbours.rows, neighbours.size), DOCUMENT).dropDuplicates(["node"])
+    neighbours = _neighbourhoods(nodes, texts, likeness, steps)
+    members = _with_text(neighbours.rows, neighbours.size, texts)
     members = members.select("group", "node", "centrality", F.col("text").alias("payload"))
     stars, bridges = spanning_links(members, likeness.of_texts, steps)
 
@@ -129,27 +130,60 @@ def _classed_bags(nodes: DataFrame, texts: DataFrame, likeness: Likeness, steps:
     return steps.save(classed.select("fingerprint", "first", "size"))
 
 
-def _neighbourhoods(nodes: DataFrame, likeness: Likeness, steps: Steps) -> Saved:
-    """The nodes with a close signature in one of their buckets, each with its connected ``group``.
+def _neighbourhoods(nodes: DataFrame, texts: DataFrame, likeness: Likeness, steps: Steps) -> Saved:
+    """The nodes with a close signature in one of their buckets, each with its connected ``group``."""
+    met, size, _ = steps.save(_in_shared_buckets(nodes, steps))
+    own = _own_shingles(_with_text(met.select("node", *DOCUMENT), size, texts), likeness.shingle_words)
 
-    A node's ``centrality`` is the total size of its buckets, which is highest for the text that others vary.
-    """
-    entries = nodes.select("node", F.explode("buckets").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("members"))
-    # Near duplicates share many bands, and one bucket with the same members is enough.
-    shared = steps.save(buckets.where("size > 1").groupBy("members", "size").agg(F.min("bucket").alias("bucket")))
-    entries = lookup(entries, shared.rows.drop("members"), "bucket", size=shared.size, spread="node").where("size > 1")
-    met = entries.groupBy("node").agg(F.collect_list("bucket").alias("groups"), F.sum("size").alias("centrality"))
-    met = steps.save(nodes.select("node", *DOCUMENT, "sketch").join(met, "node")).rows
-
-    members = met.select(F.explode("groups").alias("group"), "node", "centrality", F.col("sketch").alias("payload"))
+    shingles, threshold = F.col("shingles"), likeness.threshold
+    least_overlap = (shingles + F.greatest("fewest", threshold * shingles)) * threshold / (1 + threshold)
+    may_link = shingles - F.coalesce("own", F.lit(0)) >= F.floor(least_overlap)
+    members = met.join(own, "node", "left").select("*", F.inline("buckets")).where(may_link)
+    members = members.selectExpr("bucket AS group", "node", "centrality", "sketch AS payload")
     stars, bridges = spanning_links(members, likeness.of_sketches, steps)
+
     links = stars.rows.union(bridges)
     linked = met.join(links.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "left_semi")
     labelled = label_components(linked.select("node", *DOCUMENT, "centrality"), "node", links, spread="node")
     return steps.save(labelled.withColumnRenamed("component", "group"))
 
 
+def _in_shared_buckets(nodes: DataFrame, steps: Steps) -> DataFrame:
+    """The nodes that meet another, with those ``buckets``, the ``size`` of each and the ``fewest`` shingles in it.
+
+    A node's ``centrality`` is the total size of its buckets, which is highest for the text that others vary.
+    """
+    entries = nodes.select("node", "shingles", F.explode("buckets").alias("bucket"))
+    buckets = entries.groupBy("bucket").agg(
+        F.count("*").alias("size"), F.min("shingles").alias("fewest"), F.bit_xor(F.xxhash64("node")).alias("members")
+    )
+    # Near duplicates share many bands, and one bucket with the same members is enough.
+    distinct = buckets.where("size > 1").groupBy("members", "size", "fewest").agg(F.min("bucket").alias("bucket"))
+    shared = steps.save(distinct.drop("members"))
+    entries = lookup(entries, shared.rows, "bucket", size=shared.size, spread="node").where("size > 1")
+    met = entries.groupBy("node").agg(
+        F.collect_list(F.struct("bucket", "size", "fewest")).alias("buckets"), F.sum("size").alias("centrality")
+    )
+    return nodes.select("node", *DOCUMENT, "shingles", "sketch").join(met, "node")
+
+
+def _own_shingles(nodes: DataFrame, width: int) -> DataFrame:
+    """For each ``node``, how many of its shingles are its ``own``: held by none of the other nodes."""
+
+    def units(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            bag, unit = shingle_bags(batch["text"], width).units()
+            yield pa.record_batch({"node": batch["node"].take(bag), "unit": unit.view(np.int64)})
+
+    holders = nodes.select("node", "text").mapInArrow(units, "node long, unit long").groupBy("unit")
+    sole = holders.agg(F.min("node").alias("node"), F.count("*").alias("holders")).where("holders = 1")
+    return sole.groupBy("node").agg(F.count("*").alias("own"))
+
+
+def _with_text(nodes: DataFrame, size: int, texts: DataFrame) -> DataFrame:
+    return texts.join(sized(nodes, size), DOCUMENT).dropDuplicates(["node"])
+
+
 def _sign(batches: Iterable[pa.RecordBatch], likeness: Likeness) -> Iterator[pa.RecordBatch]:
     """For each text with a word: a 128-bit hash of its bag, its bucket in each band, and a byte of each component."""
     for batch in text_slices(batches):
@@ -162,7 +196,8 @@ def _sign(batches: Iterable[pa.RecordBatch], likeness: Likeness) -> Iterator[pa.
         columns = {
             **{name: batch[name] for name in DOCUMENT},
             "fingerprint": [row.tobytes() for row in fingerprint.T],
+            "shingles": bags.sizes(),
             "buckets": pa.ListArray.from_arrays(np.arange(bags.count + 1) * likeness.bands, buckets.view(np.int64)),
             "sketch": [row.tobytes() for row in signature.astype(np.uint8)],
         }
-        yield pa.record_batch(columns).filter(np.bincount(bags.bag, minlength=bags.count) > 0)
+        yield pa.record_batch(columns).filter(columns["shingles"] > 0)

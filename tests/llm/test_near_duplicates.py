@@ -10,7 +10,7 @@ import pytest
 
 from caskbook.llm import linking
 from caskbook.llm.bag_minhash import Bags, signatures, weighted_jaccard
-from caskbook.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from caskbook.llm.near_duplicates import Likeness, drop_near_duplicates, find_near_duplicates
 from tests.llm.support import ODD_TEXTS, Prose, by_id, documents, words_in
 from tests.support import rows_of
 
@@ -62,6 +62,19 @@ def test_classes_are_the_components_of_all_similar_pairs(spark, monkeypatch, req
     assert found == [(first, expected.count(first), first != own) for own, first in enumerate(expected)]
 
 
+def test_texts_that_only_share_a_template_are_never_compared(spark):
+    class Watchful(Likeness):
+        def of_sketches(self, sketches):
+            assert len(sketches) <= 2
+            return super().of_sketches(sketches)
+
+    prose = Prose(0)
+    template = prose.text(100)
+    texts = [f"{template} n{number} {prose.text(19)}" for number in range(4_000)]
+    found = find_near_duplicates(documents(spark, [*texts, f"{texts[7]} more"]), Watchful())
+    assert rows_of(found.where("is_duplicate"), "doc_id", "class_id") == [(4_000, 7)]
+
+
 def test_one_row_of_a_class_stays_even_if_it_is_repeated(spark):
     text = Prose(0).text(80)
     rows = [{"doc_id": 1, "text": text}] * 3 + [{"doc_id": 2, "text": f"{text} more"}, {"doc_id": 3, "text": "other"}]
