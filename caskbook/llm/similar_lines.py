@@ -37,7 +37,7 @@ from caskbook.sources.scratch import Saved
 # than they are; that costs candidates but no match, as any order that all lines share is sound.
 MAX_SLOT_BITS = 25
 _SLOTS_PER_LINE = 0.5
-_SLOTS_PER_PAGE = 4096
+_SLOTS_PER_ROW = 16
 _HASH_BITS = 56
 _SHORT_LINE_TOKENS = 72
 
@@ -218,11 +218,11 @@ def _hashed_lines(docs: DataFrame) -> DataFrame:
 
 def _in_rarity_order(lines: DataFrame, steps: Steps) -> DataFrame:
     """The ``tokens`` of each line that has any, as ascending numbers: a frequency class, and below that a hash."""
-    slots = 2 ** min(int(lines.count() * _SLOTS_PER_LINE + _SLOTS_PER_PAGE).bit_length(), MAX_SLOT_BITS)
+    slots = 2 ** min(int(lines.count() * _SLOTS_PER_LINE + 256 * _SLOTS_PER_ROW).bit_length(), MAX_SLOT_BITS)
     classes = steps.save(_frequency_classes(lines, slots)).rows
 
     def number(token: Column) -> Column:
-        frequency_class = F.col("classes")[_slot(token, slots)].cast("long")
+        frequency_class = F.col("classes")[token.bitwiseAND(slots - 1)].cast("long")
         numbered = F.shiftleft(frequency_class, _HASH_BITS).bitwiseOR(F.shiftrightunsigned(token, 64 - _HASH_BITS))
         # Spark sorts an array in place only if its type rules out nulls.
         return F.coalesce(numbered, F.lit(0))
@@ -232,17 +232,16 @@ def _in_rarity_order(lines: DataFrame, steps: Steps) -> DataFrame:
 
 
 def _frequency_classes(lines: DataFrame, slots: int) -> DataFrame:
-    """One row with one array: for each slot, twice the binary logarithm of the count of its tokens in all lines."""
-    tokens = lines.select(F.explode("hashes").alias("id")).union(lines.sparkSession.range(slots))
-    counts = tokens.groupBy(_slot(F.col("id"), slots).alias("slot")).count()
+    """One row with one array: for each slot, twice the binary logarithm of the count of its tokens in all lines.
 
-    def in_order(key: str, value: Column) -> Column:
-        return F.sort_array(F.collect_list(F.struct(key, value.alias("value"))))["value"]
-
-    pages = counts.groupBy(F.floor(F.col("slot") / _SLOTS_PER_PAGE).alias("page"))
-    pages = pages.agg(in_order("slot", F.floor(2 * F.log2("count")).cast("tinyint")).alias("classes"))
-    return pages.agg(F.flatten(in_order("page", F.col("classes"))).alias("classes"))
-
-
-def _slot(token: Column, slots: int) -> Column:
-    return token.bitwiseAND(slots - 1).cast("int")
+    Neighbouring slots are counted in one row, as a shuffle costs by its rows.
+    """
+    slot = F.col("token").bitwiseAND(slots - 1)
+    lane = slot.bitwiseAND(_SLOTS_PER_ROW - 1)
+    tokens = lines.select(F.explode("hashes").alias("token")).select((slot - lane).alias("id"), lane.alias("lane"))
+    every_row = lines.sparkSession.range(0, slots, _SLOTS_PER_ROW).withColumn("lane", F.lit(-1))
+
+    counts = (F.count_if(F.col("lane") == number) for number in range(_SLOTS_PER_ROW))
+    classes = F.array(*(F.floor(2 * F.log2(count + 1)).cast("tinyint") for count in counts))
+    rows = tokens.union(every_row).groupBy("id").agg(classes.alias("classes"))
+    return rows.agg(F.flatten(F.sort_array(F.collect_list(F.struct("id", "classes")))["classes"]).alias("classes"))
