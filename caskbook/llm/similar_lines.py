@@ -33,12 +33,12 @@ from caskbook.llm.frames import (
 from caskbook.operators.joins import lookup, sized
 from caskbook.sources.scratch import Saved
 
-# Tokens are counted in hashed slots, a byte each, which every task holds. Tokens that share a slot seem more frequent
-# than they are; that costs candidates but no match, as any order that all lines share is sound.
-MAX_SLOT_BITS = 25
-_SLOTS_PER_LINE = 0.5
+# Tokens are counted in hashed slots, of which every task holds 64 MB at most. Tokens that share a slot seem more
+# frequent than they are; that costs candidates but no match, as any order that all lines share is sound.
+MIN_SLOT_BITS, MAX_SLOT_BITS = 12, 23
+_LINES_PER_SLOT = 4
 _SLOTS_PER_ROW = 16
-_HASH_BITS = 56
+_CLASS_BITS = 8
 _SHORT_LINE_TOKENS = 72
 
 # The join runs over one share of the tokens at a time, so that only that share's shuffle is on disk.
@@ -218,30 +218,31 @@ def _hashed_lines(docs: DataFrame) -> DataFrame:
 
 def _in_rarity_order(lines: DataFrame, steps: Steps) -> DataFrame:
     """The ``tokens`` of each line that has any, as ascending numbers: a frequency class, and below that a hash."""
-    slots = 2 ** min(int(lines.count() * _SLOTS_PER_LINE + 256 * _SLOTS_PER_ROW).bit_length(), MAX_SLOT_BITS)
-    classes = steps.save(_frequency_classes(lines, slots)).rows
+    bits = min(max((lines.count() // _LINES_PER_SLOT).bit_length(), MIN_SLOT_BITS), MAX_SLOT_BITS)
+    masks = steps.save(_class_masks(lines, bits)).rows
 
     def number(token: Column) -> Column:
-        frequency_class = F.col("classes")[token.bitwiseAND(slots - 1)].cast("long")
-        numbered = F.shiftleft(frequency_class, _HASH_BITS).bitwiseOR(F.shiftrightunsigned(token, 64 - _HASH_BITS))
         # Spark sorts an array in place only if its type rules out nulls.
-        return F.coalesce(numbered, F.lit(0))
+        return F.coalesce(token.bitwiseXOR(F.col("masks")[F.shiftrightunsigned(token, 64 - bits)]), F.lit(0))
 
-    filled = lines.where(F.size("hashes") > 0).withColumn("classes", classes.scalar())
+    filled = lines.where(F.size("hashes") > 0).withColumn("masks", masks.scalar())
     return filled.select(*_PLACE, F.sort_array(F.transform("hashes", number)).alias("tokens"))
 
 
-def _frequency_classes(lines: DataFrame, slots: int) -> DataFrame:
-    """One row with one array: for each slot, twice the binary logarithm of the count of its tokens in all lines.
+def _class_masks(lines: DataFrame, bits: int) -> DataFrame:
+    """One row with one array: for each slot, the mask that turns the top byte of its tokens into their class.
 
+    A token's slot is its top ``bits``, and a class is twice the binary logarithm of a slot's count in all lines.
     Neighbouring slots are counted in one row, as a shuffle costs by its rows.
     """
-    slot = F.col("token").bitwiseAND(slots - 1)
+    slot = F.shiftrightunsigned("token", 64 - bits)
     lane = slot.bitwiseAND(_SLOTS_PER_ROW - 1)
     tokens = lines.select(F.explode("hashes").alias("token")).select((slot - lane).alias("id"), lane.alias("lane"))
-    every_row = lines.sparkSession.range(0, slots, _SLOTS_PER_ROW).withColumn("lane", F.lit(-1))
+    every_row = lines.sparkSession.range(0, 2**bits, _SLOTS_PER_ROW).withColumn("lane", F.lit(-1))
 
-    counts = (F.count_if(F.col("lane") == number) for number in range(_SLOTS_PER_ROW))
-    classes = F.array(*(F.floor(2 * F.log2(count + 1)).cast("tinyint") for count in counts))
-    rows = tokens.union(every_row).groupBy("id").agg(classes.alias("classes"))
-    return rows.agg(F.flatten(F.sort_array(F.collect_list(F.struct("id", "classes")))["classes"]).alias("classes"))
+    def mask(number: int) -> Column:
+        frequency_class = F.floor(2 * F.log2(F.count_if(F.col("lane") == number) + 1))
+        return F.shiftleft(frequency_class.bitwiseXOR(F.shiftright("id", bits - _CLASS_BITS)), 64 - _CLASS_BITS)
+
+    rows = tokens.union(every_row).groupBy("id").agg(F.array(*map(mask, range(_SLOTS_PER_ROW))).alias("masks"))
+    return rows.agg(F.flatten(F.sort_array(F.collect_list(F.struct("id", "masks")))["masks"]).alias("masks"))
