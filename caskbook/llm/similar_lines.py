@@ -37,7 +37,7 @@ from caskbook.sources.scratch import Saved
 # frequent than they are; that costs candidates but no match, as any order that all lines share is sound.
 MIN_SLOT_BITS, MAX_SLOT_BITS = 12, 23
 _LINES_PER_SLOT = 4
-_SLOTS_PER_ROW = 16
+_LANE_BITS = 4
 _CLASS_BITS = 8
 _SHORT_LINE_TOKENS = 72
 
@@ -233,16 +233,19 @@ def _class_masks(lines: DataFrame, bits: int) -> DataFrame:
     """One row with one array: for each slot, the mask that turns the top byte of its tokens into their class.
 
     A token's slot is its top ``bits``, and a class is twice the binary logarithm of a slot's count in all lines.
-    Neighbouring slots are counted in one row, as a shuffle costs by its rows.
+    Neighbouring slots are counted as the lanes of one row, as a shuffle costs by its rows. The rows are numbered
+    consecutively, which keeps them in Spark's fast hash table, and nothing stands between the tokens and their count,
+    which makes both one generated loop.
     """
-    slot = F.shiftrightunsigned("token", 64 - bits)
-    lane = slot.bitwiseAND(_SLOTS_PER_ROW - 1)
-    tokens = lines.select(F.explode("hashes").alias("token")).select((slot - lane).alias("id"), lane.alias("lane"))
-    every_row = lines.sparkSession.range(0, 2**bits, _SLOTS_PER_ROW).withColumn("lane", F.lit(-1))
-
-    def mask(number: int) -> Column:
-        frequency_class = F.floor(2 * F.log2(F.count_if(F.col("lane") == number) + 1))
-        return F.shiftleft(frequency_class.bitwiseXOR(F.shiftright("id", bits - _CLASS_BITS)), 64 - _CLASS_BITS)
-
-    rows = tokens.union(every_row).groupBy("id").agg(F.array(*map(mask, range(_SLOTS_PER_ROW))).alias("masks"))
-    return rows.agg(F.flatten(F.sort_array(F.collect_list(F.struct("id", "masks")))["masks"]).alias("masks"))
+    slot, lanes, row_bits = F.shiftrightunsigned("token", 64 - bits), range(2**_LANE_BITS), bits - _LANE_BITS
+    tokens = lines.select(F.explode("hashes").alias("token"))
+    tokens = tokens.select(F.shiftright(slot, _LANE_BITS).alias("id"), slot.bitwiseAND(lanes[-1]).alias("lane"))
+    counted = tokens.groupBy("id").agg(F.array(*(F.count_if(F.col("lane") == lane) for lane in lanes)).alias("counts"))
+
+    def mask(lane: int) -> Column:
+        frequency_class = F.floor(2 * F.log2(F.coalesce(F.col("counts")[lane], F.lit(0)) + 1))
+        return F.shiftleft(frequency_class.bitwiseXOR(F.shiftright("id", row_bits - _CLASS_BITS)), 64 - _CLASS_BITS)
+
+    rows = lines.sparkSession.range(2**row_bits).join(counted.hint("merge"), "id", "left")
+    row = F.struct("id", F.array(*map(mask, lanes)).alias("masks"))
+    return rows.agg(F.flatten(F.sort_array(F.collect_list(row))["masks"]).alias("masks"))
