@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from contextlib import ExitStack
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caskbook.operators.joins import sized
@@ -17,6 +18,7 @@ DOCUMENT = ["doc_id", "variant"]
 
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]+"
+_OTHER_SPACES = "\n\r\t\x0b\x0c"
 
 _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -31,11 +33,7 @@ class Steps(Scratch):
     """
 
     def save(self, rows: DataFrame, **metrics: Column) -> Saved:
-        settings = rows.sparkSession.conf
-        with ExitStack() as restore:
-            for name, value in _STEP_SETTINGS.items():
-                restore.callback(settings.set, name, settings.get(name))
-                settings.set(name, value)
+        with configured(rows.sparkSession, _STEP_SETTINGS):
             return super().save(rows, **metrics)
 
 
@@ -62,6 +60,19 @@ class Carried:
         return rows.select(*columns, *(output.alias(name) for name, output in pending.items()))
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Give the session these settings for the length of a ``with`` block."""
+    with ExitStack() as restore:
+        for name, value in settings.items():
+            if (before := spark.conf.get(name, None)) is None:
+                restore.callback(spark.conf.unset, name)
+            else:
+                restore.callback(spark.conf.set, name, before)
+            spark.conf.set(name, value)
+        yield
+
+
 def identified(docs: DataFrame, *more: Column) -> DataFrame:
     """The ``doc_id``, ``variant`` and ``text`` of the rows that have an id and a text."""
     known = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
@@ -103,14 +114,17 @@ def text_or_empty() -> Column:
 
 def words_of(text: Column) -> Column:
     """The runs between ASCII white space."""
-    return F.array_remove(split_at_spaces(text), "")
+    return F.array_remove(F.split(spaced(text), " "), "")
 
 
-def split_at_spaces(text: Column) -> Column:
-    """The words, and empty text between neighbouring spaces. One character splits in a third of a pattern's time."""
-    for space in "\t\n\x0b\x0c\r":
-        text = F.replace(text, F.lit(space), F.lit(" "))
-    return F.split(text, " ")
+def spaced(text: Column) -> Column:
+    """The text with a space for all ASCII white space, as one character splits in a third of a pattern's time.
+
+    Looking for a character is much faster than replacing it, even where it is absent. So ``text`` is read several
+    times, and should be cheap to evaluate.
+    """
+    replaced = reduce(lambda so_far, space: F.replace(so_far, F.lit(space), F.lit(" ")), _OTHER_SPACES, text)
+    return F.when(reduce(or_, map(text.contains, _OTHER_SPACES)), replaced).otherwise(text)
 
 
 def without_lines(text: Column, numbers: Column) -> Column:

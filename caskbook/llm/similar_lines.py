@@ -23,12 +23,12 @@ from caskbook.llm.frames import (
     Carried,
     Steps,
     computed,
+    configured,
     identified,
-    split_at_spaces,
+    spaced,
     stacked,
     with_findings,
     without_lines,
-    words_of,
 )
 from caskbook.operators.joins import lookup, sized
 from caskbook.sources.scratch import Saved
@@ -47,6 +47,9 @@ JOIN_PASSES = 2
 # So many sets with the same two prefix tokens are a crowd.
 MIN_CROWD = 8
 
+# The working tables hold mostly hashes, for which a dictionary is built in vain.
+_HASH_TABLES = {"parquet.enable.dictionary": "false"}
+
 _PLACE = [*DOCUMENT, "line_no"]
 _SHAPE = ["size", "parity", "upper_parity"]
 
@@ -61,7 +64,7 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    with Steps(docs.sparkSession) as steps:
+    with Steps(docs.sparkSession) as steps, configured(docs.sparkSession, _HASH_TABLES):
         removed = _LineJoin(identified(docs), Fraction(threshold).limit_denominator(10_000), steps).later_matches()
         numbers = removed.groupBy(*DOCUMENT).agg(F.collect_set("line_no").alias("removed"))
         findings = Steps(docs.sparkSession).save(numbers, bytes=F.sum(4 * F.size("removed")))
@@ -194,7 +197,7 @@ class _LineJoin:
         if skip:
             rows = rows.join(sized(skip.rows.select("id"), skip.size), "id", "left_anti")
 
-        shared = F.array_intersect(*(words_of(F.lower(f"{side}.line")) for side in "ab"))
+        shared = F.array_remove(F.array_intersect(_words("a.line"), _words("b.line")), "")
         rows = computed(rows, shared=F.size(shared).cast("long"))
         matches = rows.where(self._suffices(F.col("shared"), F.col("a.size") + F.col("b.size")))
         return self._steps.save(matches.select("id", *_PLACE).distinct())
@@ -210,9 +213,14 @@ def _earliest(lines: DataFrame, keys: list[str], at_least: int) -> DataFrame:
     return lines.groupBy(keys).agg(first, F.count("*").alias("lines")).where(F.col("lines") >= at_least).drop("lines")
 
 
+def _words(line: str) -> Column:
+    """The words in lower case, and empty text between neighbouring spaces."""
+    return F.split(F.lower(spaced(F.col(line))), " ")
+
+
 def _hashed_lines(docs: DataFrame) -> DataFrame:
     lines = docs.select(*DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    hashes = F.array_distinct(F.transform(split_at_spaces(F.lower("line")), lambda word: F.xxhash64(word)))
+    hashes = F.array_distinct(F.transform(_words("line"), lambda word: F.xxhash64(word)))
     return lines.select(*_PLACE, F.array_remove(hashes, F.xxhash64(F.lit(""))).alias("hashes"))
 
 
