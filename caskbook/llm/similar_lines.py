@@ -47,8 +47,12 @@ JOIN_PASSES = 2
 # So many sets with the same two prefix tokens are a crowd.
 MIN_CROWD = 8
 
-# The working tables hold mostly hashes, for which a dictionary is built in vain.
-_HASH_TABLES = {"parquet.enable.dictionary": "false"}
+_JOIN_SETTINGS = {
+    # The working tables hold mostly hashes, for which a dictionary is built in vain.
+    "parquet.enable.dictionary": "false",
+    # Counts and sizes stay far below 64 bits, and checking each sum for overflow costs more than the sum.
+    "spark.sql.ansi.enabled": "false",
+}
 
 _PLACE = [*DOCUMENT, "line_no"]
 _SHAPE = ["size", "parity", "upper_parity"]
@@ -64,7 +68,7 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    with Steps(docs.sparkSession) as steps, configured(docs.sparkSession, _HASH_TABLES):
+    with Steps(docs.sparkSession) as steps, configured(docs.sparkSession, _JOIN_SETTINGS):
         removed = _LineJoin(identified(docs), Fraction(threshold).limit_denominator(10_000), steps).later_matches()
         numbers = removed.groupBy(*DOCUMENT).agg(F.collect_set("line_no").alias("removed"))
         findings = Steps(docs.sparkSession).save(numbers, bytes=F.sum(4 * F.size("removed")))
@@ -147,11 +151,16 @@ class _LineJoin:
     def _open_pairs(self, sets: DataFrame, share: int) -> DataFrame:
         """The candidate pairs that meet on one share of the tokens, but for pairs of settled sets.
 
-        Of two open sets the smaller is side ``a``, for which a shorter prefix is enough.
+        Of two open sets the smaller is side ``a``, for which a shorter prefix is enough. Sets meet only within a band
+        of sizes: side ``b`` waits in its own, and side ``a`` goes to all that the length and positional filters allow.
         """
         postings, size = _postings(sets, "settled").where(F.pmod("token", F.lit(JOIN_PASSES)) == share), F.col("size")
         indexed = postings.where(F.col("settled") | self._suffices(size - F.col("position"), 2 * size))
-        probing = postings.where("NOT settled").drop("settled")
+        smallest = F.when(F.col("settled"), F.ceil(size * self._part / self._whole)).otherwise(size)
+        largest = F.floor((size - F.col("position")) * (self._part + self._whole) / self._part) - size
+        indexed = indexed.withColumn("band", F.explode(F.sequence(_band(smallest), _band(largest))))
+        probing = postings.where("NOT settled").drop("settled").withColumn("band", _band(size))
+        indexed, probing = (side.withColumn("token", F.hash("token", "band")) for side in (indexed, probing))
 
         a_size, b_size = F.col("a.size"), F.col("b.size")
         is_smaller = (a_size < b_size) | ((a_size == b_size) & (F.col("a.id") < F.col("b.id")))
@@ -207,6 +216,10 @@ def _postings(sets: DataFrame, *more: str) -> DataFrame:
     return sets.select("id", *_SHAPE, *more, F.posexplode("prefix").alias("position", "token"))
 
 
+def _band(size: Column) -> Column:
+    return F.floor(F.log2(size))
+
+
 def _earliest(lines: DataFrame, keys: list[str], at_least: int) -> DataFrame:
     """The ``first`` line, as its ``place`` and ``id``, of each group that has at least so many."""
     first = F.min(F.struct(F.struct(*_PLACE).alias("place"), "id")).alias("first")

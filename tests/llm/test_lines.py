@@ -94,3 +94,20 @@ def test_a_crowd_of_near_copies_is_not_paired_up(spark, monkeypatch):
     result = remove_similar_lines(documents(spark, [f"{line} n{number}" for number in range(1_000)]))
     assert by_id(result, "n_lines_removed") == [0] + [1] * 999
     assert max(sizes) < 20_000
+
+
+def test_lines_at_the_threshold_meet_across_bands_of_size(spark):
+    texts = []
+    for size in (4, 7, 15, 28, 31, 52, 63, 104, 127):
+        for name, added in (("at", size // 4), ("below", size // 4 + 1)):
+            words = [f"{name}{size}w{place}" for place in range(size + added)]
+            texts.append(f"{' '.join(words)}\n{' '.join(words[:size])}")
+    assert by_id(remove_similar_lines(documents(spark, texts)), "n_lines_removed") == [1, 0] * 9
+
+
+def test_all_white_space_is_alike_and_the_session_keeps_its_settings(spark):
+    docs = documents(spark, [space.join(["One", "two", "", "three"]) for space in " \t\r\x0b\x0c"])
+    names = ["spark.sql.ansi.enabled", "parquet.enable.dictionary"]
+    before = [spark.conf.get(name, None) for name in names]
+    assert by_id(remove_similar_lines(docs), "n_lines_removed") == [0, 1, 1, 1, 1]
+    assert [spark.conf.get(name, None) for name in names] == before
