@@ -38,6 +38,7 @@ from caskbook.sources.scratch import Saved
 MIN_SLOT_BITS, MAX_SLOT_BITS = 12, 23
 _LINES_PER_SLOT = 4
 _LANE_BITS = 4
+_MAX_COUNT = 2**32 - 1
 _CLASS_BITS = 8
 _SHORT_LINE_TOKENS = 72
 
@@ -50,7 +51,7 @@ MIN_CROWD = 8
 _JOIN_SETTINGS = {
     # The working tables hold mostly hashes, for which a dictionary is built in vain.
     "parquet.enable.dictionary": "false",
-    # Counts and sizes stay far below 64 bits, and checking each sum for overflow costs more than the sum.
+    # Hashes are cut to 32 bits by a cast, and token counts may wrap around.
     "spark.sql.ansi.enabled": "false",
 }
 
@@ -123,11 +124,13 @@ class _LineJoin:
         """
 
         def flipped(bits: Column, token: Column, flip: Column) -> Column:
-            return bits.bitwiseXOR(F.call_function("shiftleft", flip, F.hash(token)))
+            return bits.bitwiseXOR(F.call_function("shiftleft", flip, token.cast("int")))
 
         tokens, size, zero = F.col("tokens"), F.size("tokens").cast("long"), F.lit(0).cast("long")
         parity = F.aggregate(tokens, zero, lambda bits, token: flipped(bits, token, zero + 1))
-        upper_parity = F.aggregate(tokens, zero, lambda bits, token: flipped(bits, token, token.bitwiseAND(1)))
+        upper_parity = F.aggregate(
+            tokens, zero, lambda bits, token: flipped(bits, token, F.shiftright(token, 32).bitwiseAND(1))
+        )
         may_lack = F.floor(size * (self._whole - self._part) / self._whole).cast("int")
         return lines.select(
             F.monotonically_increasing_id().alias("id"),
@@ -136,7 +139,7 @@ class _LineJoin:
             size.alias("size"),
             parity.alias("parity"),
             F.when(size > _SHORT_LINE_TOKENS, upper_parity).alias("upper_parity"),
-            F.transform(F.slice(tokens, 1, may_lack + 1), lambda token: F.hash(token)).alias("prefix"),
+            F.slice(tokens, 1, may_lack + 1).cast("array<int>").alias("prefix"),
         )
 
     def _pairs_with_leaders(self) -> DataFrame:
@@ -254,17 +257,22 @@ def _class_masks(lines: DataFrame, bits: int) -> DataFrame:
     """One row with one array: for each slot, the mask that turns the top byte of its tokens into their class.
 
     A token's slot is its top ``bits``, and a class is twice the binary logarithm of a slot's count in all lines.
-    Neighbouring slots are counted as the lanes of one row, as a shuffle costs by its rows. The rows are numbered
-    consecutively, which keeps them in Spark's fast hash table, and nothing stands between the tokens and their count,
-    which makes both one generated loop.
+    Neighbouring slots are counted as the lanes of one row, as a shuffle costs by its rows, and two lanes share a sum.
+    A count thus wraps around at 2**32, which like a shared slot can only cost candidates. The rows are numbered
+    consecutively, which keeps them in Spark's fast hash table.
     """
     slot, lanes, row_bits = F.shiftrightunsigned("token", 64 - bits), range(2**_LANE_BITS), bits - _LANE_BITS
-    tokens = lines.select(F.explode("hashes").alias("token"))
-    tokens = tokens.select(F.shiftright(slot, _LANE_BITS).alias("id"), slot.bitwiseAND(lanes[-1]).alias("lane"))
-    counted = tokens.groupBy("id").agg(F.array(*(F.count_if(F.col("lane") == lane) for lane in lanes)).alias("counts"))
+    tokens = lines.select(F.explode("hashes").alias("token")).select(
+        F.shiftright(slot, _LANE_BITS).alias("id"),
+        F.shiftright(slot.bitwiseAND(lanes[-1]), 1).alias("pair"),
+        (1 + slot.bitwiseAND(1) * _MAX_COUNT).alias("unit"),
+    )
+    sums = (F.sum(F.when(F.col("pair") == lane // 2, F.col("unit")).otherwise(0)) for lane in lanes[::2])
+    counted = tokens.groupBy("id").agg(F.array(*sums).alias("sums"))
 
     def mask(lane: int) -> Column:
-        frequency_class = F.floor(2 * F.log2(F.coalesce(F.col("counts")[lane], F.lit(0)) + 1))
+        count = F.shiftright(F.col("sums")[lane // 2], lane % 2 * 32).bitwiseAND(_MAX_COUNT)
+        frequency_class = F.floor(2 * F.log2(F.coalesce(count, F.lit(0)) + 1))
         return F.shiftleft(frequency_class.bitwiseXOR(F.shiftright("id", row_bits - _CLASS_BITS)), 64 - _CLASS_BITS)
 
     rows = lines.sparkSession.range(2**row_bits).join(counted.hint("merge"), "id", "left")
