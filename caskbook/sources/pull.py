@@ -26,6 +26,7 @@ from caskbook.sources.files import FileSystem
 from caskbook.sources.pages import page_records, parse_pages
 from caskbook.sources.scratch import Scratch
 from caskbook.sources.store import no_rows
+from caskbook.sources.tables import shared_among_cores
 
 # Answers are committed after this many pages per connection, which bounds what a lost executor has to fetch again.
 PAGES_PER_TASK = 50
@@ -34,6 +35,18 @@ _PLAN_SCHEMA = "page_no int, since date, until date, offset bigint, records int"
 _ANSWER_SCHEMA = "page_no int, requests int, body string, error string"
 _ANSWER_FIELDS = {"page_no": pa.int32(), "requests": pa.int32(), "body": pa.string(), "error": pa.string()}
 
+# A body has megabytes. Left alone, Parquet's writer holds 100 rows before it looks at their size, and its reader takes
+# thousands at once if their row group has so many. These row groups end after a few bodies, so files can be split too.
+_ANSWER_LAYOUT = {
+    "compression": "zstd",
+    "parquet.block.size": 2**20,
+    "parquet.block.row.count.limit": 4,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+    "parquet.enable.dictionary": False,
+    "parquet.column.statistics.enabled#body": False,
+}
+
 
 class Pull:
     """The pull of one window. All its state is in ``folder``, so another process can carry it on."""
@@ -57,7 +70,7 @@ class Pull:
             for number in sorted(wanted.metrics["waves"]):
                 requests = wanted.rows.where(wave == number).repartitionById(api.connections, F.col("page_no"))
                 answers = requests.mapInArrow(partial(_fetch_pages, api=api), _ANSWER_SCHEMA)
-                answers.write.mode("append").parquet(f"{self._answers}/call={call}")
+                answers.write.mode("append").options(**_ANSWER_LAYOUT).parquet(f"{self._answers}/call={call}")
                 if failed := self._tried().where(F.col("call") == call).select("page_no", "error").dropna().first():
                     raise SourceError(f"page {failed.page_no} could not be fetched: {failed.error}")
 
@@ -116,8 +129,9 @@ class Pull:
     def _page_records(self) -> DataFrame:
         """The landed pages' records. Few connections fetched them, but all cores parse them."""
         pages = self._tried().where("error IS NULL").select("page_no", "body")
-        shared = pages.repartitionById(self._spark.sparkContext.defaultParallelism, F.col("page_no"))
-        return page_records(parse_pages(shared), "page_no")
+        if self._files.exists(self._answers):
+            pages = shared_among_cores(pages, self._answers, "page_no")
+        return page_records(parse_pages(pages), "page_no")
 
 
 def _count_spans(batches: Iterable[pa.RecordBatch], api: PagedApi) -> Iterator[pa.RecordBatch]:

@@ -9,6 +9,7 @@ from datetime import date, datetime
 from urllib.error import HTTPError, URLError
 from urllib.parse import parse_qsl, urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from caskbook import DateWindow, LoadRequest, PagedApi, load_from_api, load_history
@@ -99,6 +100,14 @@ def test_a_second_call_fetches_only_what_the_first_did_not_land(spark, tmp_path)
     ]
 
 
+def test_few_bodies_share_a_row_group_so_no_task_holds_many(spark, tmp_path):
+    pull = Pull(spark, serving([line(f"K{number:02d}") for number in range(59)]), WEEK, str(tmp_path))
+    pull.fetch()
+    footers = [pq.read_metadata(file) for file in tmp_path.glob("*/answers/*/*.parquet")]
+    sizes = [footer.row_group(number).num_rows for footer in footers for number in range(footer.num_row_groups)]
+    assert (sum(sizes), max(sizes)) == (20, 4)
+
+
 def test_a_load_asks_for_the_days_after_its_mark(warehouse):
     api = serving([line("A"), line("B"), line("A", "2019-01-09", "1.00"), line("today", "2019-01-10")])
     requests = [LoadRequest(RUN_AT, *WEEK), LoadRequest(RUN_AT), LoadRequest(RUN_AT)]
