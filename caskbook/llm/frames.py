@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Iterable
 from functools import reduce
 from operator import or_
 
@@ -11,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caskbook.operators.joins import sized
+from caskbook.session import configured
 from caskbook.sources.scratch import Saved, Scratch
 
 # What identifies a document. The variant, a hash of the text, tells apart different texts that were given one id.
@@ -60,19 +60,6 @@ class Carried:
         return rows.select(*columns, *(output.alias(name) for name, output in pending.items()))
 
 
-@contextmanager
-def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Give the session these settings for the length of a ``with`` block."""
-    with ExitStack() as restore:
-        for name, value in settings.items():
-            if (before := spark.conf.get(name, None)) is None:
-                restore.callback(spark.conf.unset, name)
-            else:
-                restore.callback(spark.conf.set, name, before)
-            spark.conf.set(name, value)
-        yield
-
-
 def identified(docs: DataFrame, *more: Column) -> DataFrame:
     """The ``doc_id``, ``variant`` and ``text`` of the rows that have an id and a text."""
     known = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())

@@ -23,7 +23,6 @@ from caskbook.llm.frames import (
     Carried,
     Steps,
     computed,
-    configured,
     identified,
     spaced,
     stacked,
@@ -31,6 +30,7 @@ from caskbook.llm.frames import (
     without_lines,
 )
 from caskbook.operators.joins import lookup, sized
+from caskbook.session import configured
 from caskbook.sources.scratch import Saved
 
 # Tokens are counted in hashed slots, of which every task holds 64 MB at most. Tokens that share a slot seem more

@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caskbook.functions.common import quoted_sql, struct_sql
-from caskbook.operators.joins import sized
+from caskbook.operators.joins import can_broadcast, sized
+from caskbook.operators.key_sets import KeySet, split_by_join
 from caskbook.schema import AMENDABLE, FACT_NAMES, KEPT, KEY, LOADED_AT
+from caskbook.sources.scratch import Scratch
 
 # What a known key takes from the batch: each column with the condition, over ``stored`` and ``batch``, for doing so.
 AMEND = dict.fromkeys((*AMENDABLE, LOADED_AT), "true")
@@ -50,6 +52,36 @@ def fold(
     return folded.selectExpr(KEY, *values, *extras)
 
 
+def fold_repeats(
+    records: DataFrame,
+    scratch: Scratch,
+    arrival: str = "record_id",
+    *,
+    sparse: Sequence[str] = (),
+    counted: Sequence[str] = (),
+) -> DataFrame:
+    """The rows of :func:`fold`, by way of ``scratch``. Of many records, only those of repeated keys are shuffled."""
+    values = [*FACT_NAMES, *([LOADED_AT] if LOADED_AT in records.columns else []), *sparse]
+    typed = scratch.save(records.selectExpr(*values, *counted, f"{arrival} AS arrival"))
+    if can_broadcast(typed.size):
+        return fold(typed.rows, "arrival", sparse=sparse, counted=counted)
+    repeats, singles = sift_repeats(typed.rows, scratch)
+    alone = singles.selectExpr(
+        *values,
+        *(f"bigint({name} IS TRUE) AS {name}" for name in counted),
+        *("arrival AS first_arrival", "arrival AS last_arrival", "1L AS record_count"),
+    )
+    return fold(repeats, "arrival", sparse=sparse, counted=counted).unionByName(alone)
+
+
+def sift_repeats(records: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """Written records in two parts: those that may share their key or lack one, and those that are alone with it."""
+    keyed = records.where(F.isnotnull(KEY))
+    repeated = scratch.save(keyed.groupBy(KEY).count().where("count > 1").select(KEY))
+    repeats, singles = KeySet(repeated.rows, repeated.size, scratch).sift(keyed)
+    return repeats.union(records.where(F.isnull(KEY))), singles
+
+
 def latest_records(records: DataFrame, columns: Sequence[str] = AMENDABLE) -> DataFrame:
     """Per key, ``record_id`` and ``columns`` of its typed record that arrived last."""
     packed = records.selectExpr(KEY, "record_id", f"{struct_sql(['record_id', *columns])} AS record")
@@ -65,6 +97,7 @@ def merge(
     known_bytes: int = 0,
     updates: Mapping[str, str] = AMEND,
     sparse: Collection[str] = (),
+    key_set: KeySet | None = None,
 ) -> DataFrame:
     """The ``stored`` rows after merging a ``batch`` of one row per key into them.
 
@@ -72,7 +105,7 @@ def merge(
     ``known_bytes``. They split the batch into amendments and new rows, which takes the place of a full outer join:
     however large the batch, the stored rows are not shuffled as long as the amendments are few. ``sparse`` columns,
     which may have any name, take only values that are not null. Stored columns that the batch lacks are null in new
-    rows.
+    rows. With the known keys as a ``key_set``, many of them split the batch without a shuffle too.
     """
 
     def value(name: str) -> Column:
@@ -82,8 +115,16 @@ def merge(
         kept = F.col(f"stored.{quoted_sql(name)}")
         return F.coalesce(f"batch.{quoted_sql(name)}", kept).alias(name) if name in sparse else kept
 
-    known, names = sized(known_keys.select(KEY), known_count), stored.columns
+    names, is_same = stored.columns, F.expr(f"stored.{KEY} = batch.{KEY}")
     rows = batch.drop(*set(batch.columns) - set(names))
-    amendments = sized(rows.join(known, KEY, "left_semi"), known_count, known_bytes)
-    paired = stored.alias("stored").join(amendments.alias("batch"), F.expr(f"stored.{KEY} = batch.{KEY}"), "left")
-    return paired.select(*map(value, names)).unionByName(rows.join(known, KEY, "left_anti"), allowMissingColumns=True)
+    amendments, new = key_set.split(rows) if key_set else split_by_join(rows, known_keys, known_count)
+    if key_set and not can_broadcast(known_count, known_bytes):
+        stored, amendments = (side.repartition(_stem(KEY)) for side in (stored, amendments))
+        is_same &= _stem(f"stored.{KEY}") == _stem(f"batch.{KEY}")
+    paired = stored.alias("stored").join(sized(amendments, known_count, known_bytes).alias("batch"), is_same, "left")
+    return paired.select(*map(value, names)).unionByName(new, allowMissingColumns=True)
+
+
+def _stem(key: str) -> Column:
+    """A key less its last two characters. Lines with neighbouring keys are alike, and compress when together."""
+    return F.expr(f"substring({key}, 1, greatest(length({key}) - 2, 2))")

@@ -108,6 +108,7 @@ def _widened(batch: StagedBatch, pages: DataFrame, columns: dict[str, str], scra
     rows = batch.rows.join(sized(saved.rows, saved.size, text.total), KEY, "left").select(
         *FACT_NAMES,
         LOADED_AT,
+        "_file",
         *(F.try_element_at("cells", F.lit(field)).alias(name) for field, name in columns.items()),
     )
     return replace(batch, rows=rows, sparse=set(columns.values()), sparse_text=text)

@@ -4,6 +4,8 @@
 2. :func:`upsert` reads the keys and dates of the fact table to learn which staged keys are stored, and where. The match
    is on the key alone, because a correction may move a line to any other date.
 3. It rewrites only the files that hold a row to be changed, and gathers the small files of the months it adds to.
+   Unless the merge is small, a shuffle is spared the other rows of such a file, and new rows that already lie
+   together by month.
 4. Stored summaries are adjusted by the difference between the matched rows before and after.
 """
 
@@ -17,11 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caskbook.functions.common import month_of
-from caskbook.operators.joins import sized
+from caskbook.operators.joins import can_broadcast, sized
 from caskbook.operators.key_ranges import near_keys
-from caskbook.operators.merge import AMEND, fold, merge
-from caskbook.plans.warehouse import FACTS, SUMMARIES, rewrite_facts
+from caskbook.operators.key_sets import KeySet
+from caskbook.operators.merge import AMEND, fold_repeats, merge
+from caskbook.plans.warehouse import FACTS, MIN_FILE_ROWS, SUMMARIES, amend_facts, rewrite_facts
 from caskbook.schema import AMENDABLE, FACT_COLUMNS, KEPT, KEY
+from caskbook.session import tuned_for_wide_rows
 from caskbook.sources.files import path_of
 from caskbook.sources.scratch import Scratch
 from caskbook.sources.store import Transaction, partition_name
@@ -29,6 +33,9 @@ from caskbook.sources.store import Transaction, partition_name
 # What a value takes in a row of a broadcast, beside its text.
 _BYTES_PER_VALUE = 16
 
+# Changed files of up to this size in all are dealt out anew with the batch, which leaves the fewest files.
+SMALL_MERGE_BYTES = 8 * 2**20
+
 
 class TextSize(NamedTuple):
     """The bytes of text in some columns of a batch: in all its rows, and in the row that has most."""
@@ -49,11 +56,13 @@ class TextSize(NamedTuple):
 class StagedBatch:
     """A batch written as Parquet: its valid records as one row per key, and the ``rejected`` ones as they came.
 
-    ``sparse`` names the columns, beyond the declared ones, in which a null leaves the stored value alone.
+    ``sparse`` names the columns, beyond the declared ones, in which a null leaves the stored value alone. Rows with the
+    same ``_file`` are of one month and were written by one task.
     """
 
     rows: DataFrame
     rejected: DataFrame | None
+    key_set: KeySet
     keys: int
     amendable_text: TextSize
     kept_text: TextSize
@@ -81,9 +90,11 @@ class MergeResult:
 
     batch: StagedBatch
     before: DataFrame
+    known: KeySet
     matched_keys: int = 0
     matched_months: Collection[str] = ()
     changed_files: Collection[str] = ()
+    changed_bytes: int = 0
 
     @property
     def inserted(self) -> int:
@@ -101,8 +112,12 @@ class MergeResult:
 
     def changes(self) -> DataFrame:
         """The staged rows, each with a struct ``stored`` of its tracked columns before; null for an inserted key."""
+        return self.with_stored(self.batch.rows)
+
+    def with_stored(self, rows: DataFrame) -> DataFrame:
+        """Any rows, each with a struct ``stored`` of its tracked columns before; null unless its key was matched."""
         stored = self.before.selectExpr(KEY, f"struct(* EXCEPT ({KEY})) AS stored")
-        return self.batch.rows.join(sized(stored, self.matched_keys), KEY, "left")
+        return rows.join(sized(stored, self.matched_keys), KEY, "left")
 
 
 def stage(records: DataFrame, scratch: Scratch, arrival: str = "record_id") -> StagedBatch:
@@ -118,19 +133,22 @@ def stage(records: DataFrame, scratch: Scratch, arrival: str = "record_id") -> S
     def count(column: str, rows: Column) -> Column:
         return F.coalesce(F.sum(F.when(rows, F.col(column))), F.lit(0))
 
-    saved = scratch.save(
-        fold(records, arrival, sparse=kept_whole, counted=counted),
-        keys=F.count(KEY),
-        amendable_text=_text_size([KEY, *AMENDABLE]),
-        kept_text=_text_size(KEPT),
-        months=F.collect_set(F.when(has_key, _month())),
-        valid_records=count("record_count", has_key),
-        invalid_records=count("record_count", ~has_key),
-        **{flag: count(flag, has_key) for flag in counted},
-    )
+    with tuned_for_wide_rows(records.sparkSession):
+        folded = fold_repeats(records, scratch, arrival, sparse=kept_whole, counted=counted)
+        saved = scratch.save(
+            folded.withColumn("_file", F.xxhash64(F.spark_partition_id(), month_of())),
+            keys=F.count(KEY),
+            amendable_text=_text_size([KEY, *AMENDABLE]),
+            kept_text=_text_size(KEPT),
+            months=F.collect_set(F.when(has_key, _month())),
+            valid_records=count("record_count", has_key),
+            invalid_records=count("record_count", ~has_key),
+            **{flag: count(flag, has_key) for flag in counted},
+        )
     rejected = saved.rows.where(~has_key).select("rejected.*") if kept_whole else None
     sizes = {name: TextSize(*saved.metrics[name]) for name in ("amendable_text", "kept_text")}
-    return StagedBatch(saved.rows.where(has_key).drop("rejected"), rejected, **saved.metrics | sizes)
+    rows = saved.rows.where(has_key).drop("rejected")
+    return StagedBatch(rows, rejected, KeySet(rows, saved.metrics["keys"], scratch), **saved.metrics | sizes)
 
 
 def upsert(
@@ -148,13 +166,14 @@ def upsert(
     summaries = {name: summary for name, summary in SUMMARIES.items() if name in transaction}
     summed = [column for summary in summaries.values() for column in summary.inputs]
     stored, tracked = transaction.read(FACTS), list(dict.fromkeys([KEY, "sale_date", *track, *summed]))
-    result = MergeResult(batch, before=stored.select(*tracked).limit(0))
+    unmatched = stored.select(*tracked).limit(0)
+    result = MergeResult(batch, unmatched, KeySet(unmatched, 0, scratch))
     if not batch.keys:
         return result
     if transaction.folders(FACTS):
         result = _match(batch, stored, tracked, updates, scratch)
 
-    def merged(rows: DataFrame) -> DataFrame:
+    def merged(rows: DataFrame, key_set: KeySet | None = None) -> DataFrame:
         return merge(
             rows,
             batch.rows,
@@ -163,10 +182,23 @@ def upsert(
             known_bytes=batch.most_bytes(result.matched_keys, updates),
             updates=updates,
             sparse=batch.sparse,
+            key_set=key_set,
         )
 
-    small_files = [file for month in batch.months for file in transaction.small_files(FACTS, month)]
-    rewrite_facts(transaction, {*result.changed_files, *small_files}, merged)
+    def moved_and_unmoved(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        touched, untouched = result.known.sift(rows)
+        made = merged(touched.withColumn("_file", F.lit(None).cast("long")), result.known)
+        dense = batch.rows.groupBy("_file").count().where(F.col("count") >= MIN_FILE_ROWS).collect()
+        stays = F.isnotnull("_file") & F.col("_file").isin([file for file, _ in dense])
+        return made.where(~stays).drop("_file"), untouched.union(made.where(stays).drop("_file"))
+
+    small_files = {file for month in batch.months for file in transaction.small_files(FACTS, month)}
+    if result.changed_bytes <= SMALL_MERGE_BYTES and can_broadcast(result.matched_keys):
+        rewrite_facts(transaction, {*result.changed_files, *small_files}, merged)
+    else:
+        amend_facts(transaction, result.changed_files, moved_and_unmoved)
+        if unchanged := small_files.difference(result.changed_files):
+            rewrite_facts(transaction, unchanged, lambda rows: rows)
     for name, summary in summaries.items():
         transaction.replace(name, summary.refresh(transaction.read(name), result.before, merged(result.before)))
     return result
@@ -176,13 +208,17 @@ def _match(
     batch: StagedBatch, stored: DataFrame, tracked: Sequence[str], updates: Mapping[str, str], scratch: Scratch
 ) -> MergeResult:
     """Find the batch's keys in the table. Of both sides only the key and what the conditions compare is joined."""
-    near = stored.withColumn("_file", F.col("_metadata.file_path")).where(near_keys(batch.rows, batch.keys))
+    file = F.expr("array(_metadata.file_path, string(_metadata.file_size))")
+    near = stored.withColumn("_file", file).where(near_keys(batch.rows, batch.keys))
+    if not can_broadcast(batch.keys):
+        near, _ = batch.key_set.sift(near)
     known = near.alias("stored").join(sized(batch.rows, batch.keys).alias("batch"), KEY)
     changes = " OR ".join(f"({condition})" for condition in dict.fromkeys(updates.values()))
-    rows = known.selectExpr(*(f"stored.{name}" for name in tracked), f"IF({changes}, _file, NULL) AS _file")
+    rows = known.selectExpr(*(f"stored.{name}" for name in tracked), f"IF({changes}, stored._file, NULL) AS _file")
     matched = scratch.save(rows, months=F.collect_set(_month()), files=F.collect_set("_file"))
-    files = [path_of(uri) for uri in matched.metrics["files"]]
-    return MergeResult(batch, matched.rows.drop("_file"), matched.size, matched.metrics["months"], files)
+    sizes, months = {path_of(uri): int(size) for uri, size in matched.metrics["files"]}, matched.metrics["months"]
+    before, key_set = matched.rows.drop("_file"), KeySet(matched.rows, matched.size, scratch)
+    return MergeResult(batch, before, key_set, matched.size, months, list(sizes), sum(sizes.values()))
 
 
 def _text_size(names: Collection[str]) -> Column:

@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 
 from caskbook.defaults import FEED
 from caskbook.functions.common import month_of, quoted_sql
+from caskbook.operators.joins import sized
 from caskbook.operators.marks import mark_of
 from caskbook.operators.summary import CATEGORY_SALES, DAILY_SALES
 from caskbook.operators.window import DateWindow
 from caskbook.reports.views import VIEW_QUERIES, replace_view
 from caskbook.schema import FACT_SCHEMA, KEY, MARK_SCHEMA
+from caskbook.session import tuned_for_wide_rows
+from caskbook.sources.scratch import Scratch
 from caskbook.sources.store import Snapshot, Store, Transaction
 from caskbook.sources.tables import table_path
 
@@ -29,6 +32,10 @@ _SCHEMAS = {FACTS: FACT_SCHEMA, MARKS: MARK_SCHEMA}
 _MONTH = "sale_month"
 _NAMESPACES = "published_namespaces"
 
+# So many rows of a month, among about as many neighbours as one task reads, are worth a file of their own.
+MIN_FILE_ROWS = 25_000
+_TASK_ROWS = 500_000
+
 
 class Warehouse(Store):
     """A store that holds a fact table and its marks. Before set-up both read as empty.
@@ -125,18 +132,42 @@ def write_facts(transaction: Transaction, facts: DataFrame) -> None:
     transaction.replace(FACTS, _clustered(facts), partition_by=_MONTH)
 
 
+def import_facts(transaction: Transaction, facts: DataFrame) -> None:
+    """Like :func:`write_facts`, but of the rows of a month only those are shuffled that do not lie together already."""
+    spark = facts.sparkSession
+    with Scratch(spark) as scratch, tuned_for_wide_rows(spark):
+        stretch = F.xxhash64("_metadata.file_path", F.expr(f"_metadata.row_index DIV {_TASK_ROWS}"), month_of())
+        rows = scratch.save(facts).rows.withColumn("_file", stretch)
+        dense = scratch.save(rows.groupBy("_file").count().where(F.col("count") >= MIN_FILE_ROWS))
+        parts = (rows.join(sized(dense.rows, dense.size), "_file", how).drop("_file") for how in ("anti", "semi"))
+        transaction.replace(FACTS, _clustered(*parts), partition_by=_MONTH)
+
+
 def rewrite_facts(transaction: Transaction, files: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
     """Replace some files of the fact table by what ``change`` makes of their rows."""
     transaction.rewrite(FACTS, files, lambda rows: _clustered(change(rows)), partition_by=_MONTH)
 
 
-def _clustered(facts: DataFrame) -> DataFrame:
-    """The rows laid out for one folder a month, sorted by date.
+def amend_facts(
+    transaction: Transaction, files: Collection[str], change: Callable[[DataFrame], tuple[DataFrame, DataFrame]]
+) -> None:
+    """Like :func:`rewrite_facts`, for a ``change`` that returns scattered rows apart from those that lie well.
+
+    The latter are written by the task that reads them, so only the former are shuffled.
+    """
+    with tuned_for_wide_rows(transaction.store.spark):
+        transaction.rewrite(FACTS, files, lambda rows: _clustered(*change(rows)), partition_by=_MONTH)
+
+
+def _clustered(facts: DataFrame, unmoved: DataFrame | None = None) -> DataFrame:
+    """The rows laid out for one folder a month, sorted by date. The ``unmoved`` ones stay in their tasks.
 
     Rebalancing, unlike repartitioning, lets Spark split a large month over as many tasks and files as it needs. Within
     a day the key keeps the lines of an invoice together, which makes the files a quarter smaller.
     """
     by_month = facts.withColumn(_MONTH, month_of()).hint("rebalance", _MONTH)
+    if unmoved is not None:
+        by_month = by_month.union(unmoved.withColumn(_MONTH, month_of()))
     return by_month.sortWithinPartitions(_MONTH, "sale_date", KEY)
 
 

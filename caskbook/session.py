@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping
+import threading
+from collections import Counter
+from collections.abc import Callable, Collection, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -22,6 +25,19 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_WIDE_ROW_SETTINGS = {
+    # In memory an invoice line is twenty times its size in Parquet. A task can sort this much without spilling.
+    "spark.sql.files.maxPartitionBytes": "12m",
+    "parquet.block.size": str(8 * 2**20),
+    "spark.sql.parquet.compression.codec": "zstd",
+    # A join takes sides that are dealt out by a part of its key as they are.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+}
+
+_tuning_lock = threading.Lock()
+_tuned_blocks: Counter[SparkSession] = Counter()
+_tunings: dict[SparkSession, ExitStack] = {}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Leave ``master`` out under spark-submit; ``settings`` override the defaults."""
@@ -29,6 +45,37 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Give the session these settings for the length of a ``with`` block."""
+    with ExitStack() as restore:
+        for name, value in settings.items():
+            if (before := spark.conf.get(name, None)) is None:
+                restore.callback(spark.conf.unset, name)
+            else:
+                restore.callback(spark.conf.set, name, before)
+            spark.conf.set(name, value)
+        yield
+
+
+@contextmanager
+def tuned_for_wide_rows(spark: SparkSession) -> Iterator[None]:
+    """Settings for sorting and joining whole invoice lines. Of blocks that overlap, the last to end takes them back."""
+    with _tuning_lock:
+        if not _tuned_blocks[spark]:
+            _tunings[spark] = ExitStack()
+            _tunings[spark].enter_context(configured(spark, _WIDE_ROW_SETTINGS))
+        _tuned_blocks[spark] += 1
+    try:
+        yield
+    finally:
+        with _tuning_lock:
+            _tuned_blocks[spark] -= 1
+            if not _tuned_blocks[spark]:
+                del _tuned_blocks[spark]
+                _tunings.pop(spark).close()
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks a shuffle is cut into, which is how a cluster states the scale it works at."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

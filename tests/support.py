@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import random
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date, datetime
@@ -115,6 +116,18 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
         spark.conf.set(name, before)
 
 
+def shuffled_bytes(spark: SparkSession) -> int:
+    """The bytes that the application has written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
+def noise(seed: int) -> str:
+    """400 made-up characters that no shuffle can compress, so that a row which holds them shows in its size."""
+    return random.Random(seed).randbytes(200).hex()
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with the tables of a data folder as views."""
     connection = duckdb.connect()
