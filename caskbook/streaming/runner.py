@@ -90,7 +90,7 @@ class Replay:
 
     def records(self, raw: DataFrame) -> DataFrame:
         """Queue raw records and return the stream on which they will arrive."""
-        self._in_deliveries(raw, "record_id").parquet(self._waiting)
+        self._in_deliveries(raw, "record_id").parquet(self._waiting, compression="zstd")
         return record_stream(self._spark, self.landing)
 
     def pages(self, pages: DataFrame) -> DataFrame:

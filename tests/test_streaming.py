@@ -13,7 +13,7 @@ from caskbook.sources.pages import land_pages
 from caskbook.sources.store import Transaction
 from caskbook.streaming import loads, monitors
 from caskbook.streaming.runner import drain, page_stream, record_stream
-from tests.support import fact, facts_of, line, page, pages_of, records_of, rows_of
+from tests.support import fact, facts_of, line, noise, page, pages_of, records_of, rows_of, shuffled_bytes
 
 
 class Landing:
@@ -49,6 +49,20 @@ def test_records_that_land_out_of_order_merge_in_order(warehouse, landing):
     assert rows_of(warehouse.facts(), *shown) == [("2019-03-01", None, "First", 10, 20)]
 
 
+@pytest.mark.parametrize("any_size", ["large"], indirect=True)
+def test_many_late_records_supply_their_columns_and_leave_other_rows_unshuffled(spark, warehouse, landing, any_size):
+    writer = loads.merge_records(landing.records, warehouse, landing.checkpoint)
+    others = [line(f"K{number:03d}", address=noise(number)) for number in range(1_000)]
+    landing.deliver(writer, *(line(key, city="Second") for key in "ABC"), *others, first_id=20)
+    before = shuffled_bytes(spark)
+
+    landing.deliver(writer, *(line(key, dollars="1.00", city="First") for key in "ABC"), first_id=10)
+
+    assert shuffled_bytes(spark) - before < 100_000
+    late = rows_of(warehouse.facts().where("address IS NULL"), "sale_dollars", "city", "first_record_id")
+    assert (late, warehouse.facts().count()) == ([("10.00", "First", number) for number in (10, 11, 12)], 1_003)
+
+
 def test_a_record_that_wins_no_column_rewrites_no_file(warehouse, landing):
     writer = loads.merge_records(landing.records, warehouse, landing.checkpoint)
     landing.deliver(writer, line("A"), line("A", record_id=30), first_id=10)
