@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caskbook.defaults import FEED
-from caskbook.functions.common import as_utc, struct_sql, utc_timestamp
+from caskbook.functions.common import as_utc, utc_timestamp
+from caskbook.operators.key_sets import KeySet
 from caskbook.operators.marks import with_mark
 from caskbook.operators.window import add_days
 from caskbook.plans.load import InvalidRecordsError
-from caskbook.plans.warehouse import FACTS, MARKS, SUMMARIES, Warehouse, write_facts
+from caskbook.plans.warehouse import FACTS, MARKS, SUMMARIES, Warehouse, import_facts
 from caskbook.schema import FACT_NAMES, KEY, LOADED_AT
+from caskbook.sources.scratch import Scratch
 
 
 def reload_facts(warehouse: Warehouse, lines: DataFrame, run_at: datetime, feed: str = FEED) -> int:
@@ -24,7 +27,7 @@ def reload_facts(warehouse: Warehouse, lines: DataFrame, run_at: datetime, feed:
     """
     with warehouse.begin() as transaction:
         stamped = lines.select(*FACT_NAMES, utc_timestamp(run_at).alias(LOADED_AT))
-        write_facts(transaction, transaction.read(FACTS).limit(0).unionByName(stamped, allowMissingColumns=True))
+        import_facts(transaction, transaction.read(FACTS).limit(0).unionByName(stamped, allowMissingColumns=True))
 
         facts = transaction.read(FACTS)
         rows, keys = facts.agg(F.count("*"), F.count_distinct(KEY)).first()
@@ -40,9 +43,14 @@ def reload_facts(warehouse: Warehouse, lines: DataFrame, run_at: datetime, feed:
 
 
 def with_change_type(facts: DataFrame, before: DataFrame) -> DataFrame:
-    """The facts, each marked ``inserted``, ``changed`` or ``same`` by all 24 columns of an earlier table."""
-    earlier = before.selectExpr(KEY, f"{struct_sql(FACT_NAMES)} AS earlier").hint("merge")
-    is_same = f"earlier = {struct_sql(FACT_NAMES)}"
-    change_type = f"CASE WHEN earlier IS NULL THEN 'inserted' WHEN {is_same} THEN 'same' ELSE 'changed' END"
-    paired = facts.select(*FACT_NAMES, LOADED_AT).join(earlier, KEY, "left")
-    return paired.selectExpr(*FACT_NAMES, LOADED_AT, f"{change_type} AS change_type")
+    """The facts, each marked ``inserted``, ``changed`` or ``same`` by all 24 columns of an earlier table.
+
+    Lines are compared by their SHA-256, so that neither table is shuffled whole.
+    """
+    scratch, digest = Scratch(facts.sparkSession), F.unhex(F.sha2(F.to_json(F.struct(*FACT_NAMES)), 256))
+    stored, inserted = KeySet(before, before.count(), scratch).split(facts.select(*FACT_NAMES, LOADED_AT))
+    paired = stored.select(KEY, digest.alias("now")).join(before.select(KEY, digest.alias("then")).hint("merge"), KEY)
+    differing = scratch.save(paired.where(F.col("now") != F.col("then")).select(KEY))
+    changed, same = KeySet(differing.rows, differing.size, scratch).split(stored)
+    parts = {"inserted": inserted, "changed": changed, "same": same}
+    return reduce(DataFrame.union, (rows.withColumn("change_type", F.lit(name)) for name, rows in parts.items()))

@@ -20,9 +20,9 @@ _FORMAT = {
 }
 
 
-def write_export(lines: DataFrame, folder: str) -> None:
-    """Write the fact columns of ``lines`` to a new folder."""
-    lines.select(*FACT_NAMES).write.options(**_FORMAT, lineSep="\n").csv(folder)
+def write_export(lines: DataFrame, folder: str, compression: str | None = None) -> None:
+    """Write the fact columns of ``lines`` to a new folder. ``compression`` names a codec, such as ``gzip``."""
+    lines.select(*FACT_NAMES).write.options(**_FORMAT, lineSep="\n").csv(folder, compression=compression)
 
 
 def read_export(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:

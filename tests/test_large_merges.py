@@ -88,3 +88,12 @@ def test_a_merge_shuffles_neither_untouched_rows_nor_new_ones_of_one_month(spark
         ("2019-03-01", "10.00"): LINES,
     }
     assert rows_of(filled.facts(), "address") == sorted((noise(number),) for number in range(2 * LINES))
+
+
+def test_a_reload_and_its_comparison_shuffle_no_whole_lines(spark, filled):
+    stored, before = filled.facts(), shuffled_bytes(spark)
+    lines = [row | {"city": ""} if number < 100 else row for number, row in enumerate(stored_facts())]
+    reload_facts(filled, facts_of(spark, *lines, fact("new", None)), RUN_AT)
+    marked = Counter(rows_of(with_change_type(filled.facts(), stored), "change_type", "city"))
+    assert shuffled_bytes(spark) - before < ONE_SHUFFLE / 2
+    assert marked == {("changed", ""): 100, ("same", None): LINES - 100, ("inserted", None): 1}
