@@ -8,25 +8,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caskbook.functions.common import MONEY, WHOLE, month_of, struct_sql, total, utc_timestamp
-from caskbook.operators.joins import sized
 from caskbook.plans.upsert import MergeResult
-from caskbook.schema import AMENDABLE, FACT_NAMES, KEY, LOADED_AT
+from caskbook.schema import AMENDABLE, FACT_NAMES, LOADED_AT
 from caskbook.sources.store import partition_name
 
 
 def with_merge_action(result: MergeResult, facts: DataFrame, loaded_at: datetime) -> DataFrame:
-    """All facts, marked ``inserted``, ``updated`` or ``untouched``. Only those with the merge's stamp are joined."""
-    actions = result.changes().selectExpr(KEY, "IF(stored IS NULL, 'inserted', 'updated') AS merge_action")
+    """All facts, marked ``inserted``, ``updated`` or ``untouched``. Only those with the merge's stamp are sought."""
     has_stamp = F.col(LOADED_AT).eqNullSafe(utc_timestamp(loaded_at))
-    marked = facts.where(has_stamp).join(sized(actions, result.batch.keys), KEY, "left")
-    return marked.unionByName(facts.where(~has_stamp), allowMissingColumns=True).fillna("untouched", "merge_action")
+    merged, others = _split_merged(result, facts.where(has_stamp))
+    marked = merged.withColumn("merge_action", F.expr("IF(stored IS NULL, 'inserted', 'updated')")).drop("stored")
+    return marked.unionByName(others.union(facts.where(~has_stamp)).withColumn("merge_action", F.lit("untouched")))
 
 
 def merged_lines(result: MergeResult, facts: DataFrame) -> DataFrame:
     """The merged keys' facts, marked ``inserted``, ``changed`` or ``same``. Needs the amendable columns tracked."""
     unchanged = f"{struct_sql(AMENDABLE)} = {struct_sql(f'stored.{name}' for name in AMENDABLE)}"
     change_type = f"CASE WHEN stored IS NULL THEN 'inserted' WHEN {unchanged} THEN 'same' ELSE 'changed' END"
-    merged = facts.join(sized(result.changes().select(KEY, "stored"), result.batch.keys), KEY)
+    merged, _ = _split_merged(result, facts)
     return merged.selectExpr(*FACT_NAMES, f"{change_type} AS change_type")
 
 
@@ -85,6 +84,13 @@ def restated_days(result: MergeResult) -> DataFrame:
     )
 
 
+def _split_merged(result: MergeResult, facts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The facts of merged keys, with the struct ``stored``, and the others. Only those of matched keys are joined."""
+    merged, others = result.batch.key_set.split(facts)
+    matched, inserted = result.known.sift(merged)
+    return result.with_stored(matched).unionByName(inserted, allowMissingColumns=True), others
+
+
 def _by_month(parts: list[DataFrame], counts: list[str]) -> DataFrame:
     """Line up tables of one row per month, the null month included; a count that a month lacks is 0."""
     combined = parts[0]

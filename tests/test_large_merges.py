@@ -97,3 +97,15 @@ def test_a_reload_and_its_comparison_shuffle_no_whole_lines(spark, filled):
     marked = Counter(rows_of(with_change_type(filled.facts(), stored), "change_type", "city"))
     assert shuffled_bytes(spark) - before < ONE_SHUFFLE / 2
     assert marked == {("changed", ""): 100, ("same", None): LINES - 100, ("inserted", None): 1}
+
+
+def test_reports_on_a_merge_shuffle_no_inserted_lines(spark, filled):
+    raw = records_of(spark, *corrections(), *new_lines())
+    with filled.begin() as transaction:
+        result = load_records(transaction, raw, RUN_AT, Scratch(spark), track=AMENDABLE)
+    before = shuffled_bytes(spark)
+    reports = with_merge_action(result, filled.facts(), RUN_AT), merged_lines(result, filled.facts())
+    actions, changes = (Counter(row[-1] for row in rows_of(report)) for report in reports)
+    assert shuffled_bytes(spark) - before < ONE_SHUFFLE / 2
+    assert actions == {"inserted": LINES, "updated": 100, "untouched": LINES - 100}
+    assert changes == {"inserted": LINES, "changed": 100}
