@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 
 from caskbook.defaults import FEED
 from caskbook.functions.common import struct_sql, utc_timestamp
+from caskbook.operators.key_sets import KeySet
 from caskbook.operators.marks import mark_of
-from caskbook.operators.merge import fold
 from caskbook.operators.normalize import valid_records
 from caskbook.operators.summary import DAILY_SALES
 from caskbook.plans.effects import restated_days
@@ -35,10 +35,12 @@ def repair(warehouse: Warehouse, raw: DataFrame, run_at: datetime, feed: str = F
     """
     state = struct_sql(AMENDABLE)
     with Scratch(warehouse.spark) as scratch, warehouse.begin() as transaction:
-        lines = fold(valid_records(raw, "record_id")).selectExpr("*", f"{state} AS source")
-        stored = transaction.read(FACTS).selectExpr(KEY, f"{state} AS stored")
+        lines = stage(valid_records(raw, "record_id"), scratch)
+        stored, _ = lines.key_set.sift(transaction.read(FACTS).selectExpr(KEY, f"{state} AS stored"))
+        paired = lines.rows.selectExpr(KEY, f"{state} AS source").join(stored.hint("merge"), KEY, "left")
         mark = mark_of(transaction.read(MARKS), feed)
-        stale = lines.join(stored.hint("merge"), KEY, "left").where(is_stale(mark) | is_stale(mark, dated_by="stored"))
+        keys = scratch.save(paired.where(is_stale(mark) | is_stale(mark, dated_by="stored")).select(KEY))
+        stale, _ = KeySet(keys.rows, keys.size, scratch).split(lines.rows)
         batch = stage(stale.withColumn(LOADED_AT, utc_timestamp(run_at)), scratch, "last_arrival")
         result = upsert(transaction, batch, scratch, track=DAILY_SALES.inputs)
         transaction.replace(RESTATED_DAYS, restated_days(result))

@@ -109,3 +109,10 @@ def test_reports_on_a_merge_shuffle_no_inserted_lines(spark, filled):
     assert shuffled_bytes(spark) - before < ONE_SHUFFLE / 2
     assert actions == {"inserted": LINES, "updated": 100, "untouched": LINES - 100}
     assert changes == {"inserted": LINES, "changed": 100}
+
+
+def test_a_repair_shuffles_no_lines_that_it_leaves_alone(spark, filled):
+    before = shuffled_bytes(spark)
+    restated = repair(filled, records_of(spark, *corrections(), *new_lines()), RUN_AT)
+    assert shuffled_bytes(spark) - before < ONE_SHUFFLE / 2
+    assert rows_of(restated, "sale_date", "lines_out", "lines_in") == [("2019-01-07", 100, 0), ("2019-02-01", 0, 100)]
