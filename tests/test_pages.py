@@ -13,7 +13,7 @@ from caskbook.quality.pages import audit_paging, check_pages
 from caskbook.schema import RAW_FIELDS
 from caskbook.sources.extract import extract_pages
 from caskbook.sources.pages import land_pages, parse_pages, read_extraction, read_landing
-from tests.support import line, page, pages_of, records_of, rows_of
+from tests.support import line, noise, page, pages_of, records_of, rows_of, shuffled_bytes
 
 COMPLETE = dict.fromkeys(RAW_FIELDS, "1")
 UNREADABLE = [
@@ -148,6 +148,13 @@ def test_extracted_pages_hold_the_window_once_and_in_order(spark, tmp_path, any_
     assert [name for _, name in read_back] == [row["name"] for row in expected]
 
 
+def test_an_extracted_record_is_shuffled_once(spark, tmp_path):
+    raw = records_of(spark, *(line(f"K{number:03d}", address=noise(number)) for number in range(1_000)))
+    before = shuffled_bytes(spark)
+    extract_pages(raw, f"{tmp_path}/pages", date(2019, 1, 1), today=date(2019, 1, 31), page_size=300)
+    assert 400_000 < shuffled_bytes(spark) - before < 600_000
+
+
 @pytest.mark.parametrize(
     ("file_name", "body", "complaint"),
     [("page-2.json", '[{"store": "1"}', "page 2 is not a JSON array"), ("notes.json", "[{}]", "no page number")],
