@@ -70,7 +70,7 @@ def extract_and_load(spark: SparkSession, data_dir: str, run_at: datetime = YEAR
     run = LoadRun(warehouse, LoadRequest(run_at, prefiltered=True))
     raw = tables.source_records(spark, data_dir, for_parsing=False)
     try:
-        extract_pages(raw, f"{folder.path}/pages", *run.window, today=run_at.date())
+        extract_pages(raw, f"{folder.path}/pages", *run.window, today=run_at.date(), compression="gzip")
         run.attempt(read_extraction(spark, folder.path))
     finally:
         folder.remove()

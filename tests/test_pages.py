@@ -155,6 +155,13 @@ def test_an_extracted_record_is_shuffled_once(spark, tmp_path):
     assert 400_000 < shuffled_bytes(spark) - before < 600_000
 
 
+def test_compressed_pages_are_read_back_in_order(spark, tmp_path):
+    raw, folder = records_of(spark, *map(line, "CAB")), tmp_path / "pages"
+    extract_pages(raw, str(folder), date(2019, 1, 1), today=date(2019, 1, 31), page_size=2, compression="gzip")
+    assert [file.suffix for file in folder.glob("*/part-*")] == [".gz", ".gz"]
+    assert [key for _, key in rows_of(read_extraction(spark, str(folder)), "record_id", "invoice_line_no")] == [*"ABC"]
+
+
 @pytest.mark.parametrize(
     ("file_name", "body", "complaint"),
     [("page-2.json", '[{"store": "1"}', "page 2 is not a JSON array"), ("notes.json", "[{}]", "no page number")],
