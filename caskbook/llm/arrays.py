@@ -23,7 +23,7 @@ def slice_bounds(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     starts = run_starts(offsets_of(sizes)[:-1] // limit)
     for start, end in pairwise([*starts.tolist(), len(texts)]):
         yield slice(start, end)
-    _release_memory()
+    release_memory()
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -39,10 +39,10 @@ def sorted_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[tup
         columns = [batch[key].to_numpy() for key in keys]
         for start, end in pairwise([*run_starts(*columns).tolist(), len(batch)]):
             yield tuple(column[start] for column in columns), batch.slice(start, end - start)
-    _release_memory()
+    release_memory()
 
 
-def _release_memory() -> None:
+def release_memory() -> None:
     """Hand freed memory back. A worker outlives its task, and would carry its highest use into all later stages."""
     pa.default_memory_pool().release_unused()
     if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):

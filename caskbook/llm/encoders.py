@@ -34,6 +34,11 @@ class Encoder:
         """The ids of a whole text, without special tokens around them."""
         return self._fast.encode_ordinary(text) if self._is_ordinary(text) else self._encode_as_defined(text)
 
+    def unload(self) -> None:
+        """Let go of the libraries' tokenizers. They are loaded again if another text comes."""
+        for name in ("_defined", "_fast"):
+            vars(self).pop(name, None)
+
     def _is_ordinary(self, text: str) -> bool:
         return (
             self._ranks is not None

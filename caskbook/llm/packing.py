@@ -19,9 +19,13 @@ from pyspark.sql import functions as F
 from caskbook.llm.frames import Carried, Steps, stacked
 from caskbook.operators.joins import sized
 from caskbook.operators.ordered import OrderedGroups
+from caskbook.session import configured
 
 _SWEEP_ORDER = ["negated_size", "is_piece", "id", "part"]
 
+# Pieces may carry kilobytes of token ids. A task holds a whole row group of them while it writes or reads it.
+_PIECE_SETTINGS = {"parquet.block.size": str(2**20), "parquet.page.size": str(2**17)}
+
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a ``length``. A sequence's pieces lie end to end from 0.
@@ -30,11 +34,12 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     error. Sequence numbers are not consecutive.
     """
     steps, carried, length = Steps(pieces.sparkSession), Carried(pieces, "length"), F.col("length")
-    numbered = steps.save(
-        carried.rows.withColumn("id", F.monotonically_increasing_id()),
-        short=F.count_if(length.between(1, capacity - 1)),
-        full=F.count_if(length == capacity),
-    )
+    with configured(pieces.sparkSession, _PIECE_SETTINGS):
+        numbered = steps.save(
+            carried.rows.withColumn("id", F.monotonically_increasing_id()),
+            short=F.count_if(length.between(1, capacity - 1)),
+            full=F.count_if(length == capacity),
+        )
     short = numbered.metrics["short"]
     if short + numbered.metrics["full"] < numbered.size:
         raise ValueError(f"every length must be from 1 to {capacity}")

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caskbook.llm.arrays import offsets_of, owners_of, ranges, text_slices
+from caskbook.llm.arrays import offsets_of, owners_of, ranges, release_memory, text_slices
 from caskbook.llm.encoders import Encoder
 from caskbook.llm.frames import text_or_empty
 
@@ -31,6 +31,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, *, capacity: int, end_id:
         for batch in text_slices(batches):
             documents = [np.array([*encoder.encode(text), end_id], _ID) for text in batch["text"].to_pylist()]
             yield _pieces(batch["doc_id"], documents, capacity)
+        encoder.unload()
+        release_memory()
 
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")

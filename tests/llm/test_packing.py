@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import weakref
 import zlib
 from collections import defaultdict
 
@@ -11,6 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from caskbook.llm.encoders import Encoder
 from caskbook.llm.jobs import pack_documents
 from caskbook.llm.packing import assemble_sequences, pack_pieces
 from caskbook.llm.tokens import token_pieces
@@ -79,6 +81,13 @@ def test_pieces_hold_the_ids_of_the_whole_text(spark, tokenizer_dir, name):
     assert pieces == expected
 
 
+def test_an_unloaded_encoder_frees_its_tokenizer_and_can_go_on(tokenizer_dir):
+    encoder = Encoder((tokenizer_dir / "byte_bpe_50k.json").read_text(encoding="utf-8"))
+    ids, loaded = encoder.encode("a few words"), weakref.ref(encoder._fast)
+    encoder.unload()
+    assert (loaded(), encoder.encode("a few words")) == (None, ids)
+
+
 def test_sequences_hold_every_piece_where_it_is_said_to_be(spark, tokenizer_dir):
     prose = Prose(0)
     rows = [*ODD_TEXTS, prose.text(30_000), *[{"doc_id": None, "text": prose.text(150)}] * 3]
