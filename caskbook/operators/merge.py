@@ -11,14 +11,22 @@ from caskbook.functions.common import quoted_sql, struct_sql
 from caskbook.operators.joins import can_broadcast, sized
 from caskbook.operators.key_sets import KeySet, split_by_join
 from caskbook.schema import AMENDABLE, FACT_NAMES, KEPT, KEY, LOADED_AT
-from caskbook.sources.scratch import Scratch
+from caskbook.sources.scratch import Saved, Scratch
 
 # What a known key takes from the batch: each column with the condition, over ``stored`` and ``batch``, for doing so.
 AMEND = dict.fromkeys((*AMENDABLE, LOADED_AT), "true")
 
+# A key with more records than this is folded in part by every task that reads some, so that none gets them all.
+FREQUENT_RECORDS = 256
+
 
 def fold(
-    records: DataFrame, arrival: str = "record_id", *, sparse: Sequence[str] = (), counted: Sequence[str] = ()
+    records: DataFrame,
+    arrival: str = "record_id",
+    *,
+    sparse: Sequence[str] = (),
+    counted: Sequence[str] = (),
+    keep_neighbours: bool = False,
 ) -> DataFrame:
     """Collapse typed records to one row per key, with the effect of merging them one by one in ``arrival`` order.
 
@@ -26,6 +34,9 @@ def fold(
     ``sparse`` take their last value that is not null, and the flags in ``counted`` become counts. ``first_arrival``,
     ``last_arrival`` and ``record_count`` are added. This is an aggregate, not a window, so a key that is delivered very
     often shrinks before the shuffle. A record without a key stays a row of its own.
+
+    Where no key is frequent, ``keep_neighbours`` moves fewer bytes: records are not folded before the shuffle, but
+    those with neighbouring keys travel and stay together.
     """
     stamp = [LOADED_AT] if LOADED_AT in records.columns else []
     extras = {
@@ -38,8 +49,10 @@ def fold(
     aggregates = {"_first": "min_by(_kept, _arrival)", "_last": "max_by(_amendable, _arrival)", **extras}
     # Aggregating text means sorting. A hash in front spares comparing keys, which all begin alike, and structs that are
     # packed beforehand are copied as one block. Together they halve the cost.
-    packed = records.selectExpr(
-        f"IF({KEY} IS NULL, xxhash64({arrival}), xxhash64({KEY})) AS _hash",
+    key_hash = F.xxhash64(_stem(KEY) if keep_neighbours else KEY)
+    hashed = records.withColumn("_hash", F.when(F.isnull(KEY), F.xxhash64(F.expr(arrival))).otherwise(key_hash))
+    packed = hashed.selectExpr(
+        "_hash",
         KEY,
         f"{arrival} AS _arrival",
         f"{struct_sql(KEPT)} AS _kept",
@@ -47,6 +60,8 @@ def fold(
         *sparse,
         *counted,
     )
+    if keep_neighbours:
+        packed = packed.repartition("_hash")
     folded = packed.groupBy("_hash", KEY).agg(*(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
     values = [f"_first.{name}" if name in KEPT else f"_last.{name}" for name in [*FACT_NAMES, *stamp] if name != KEY]
     return folded.selectExpr(KEY, *values, *extras)
@@ -65,20 +80,32 @@ def fold_repeats(
     typed = scratch.save(records.selectExpr(*values, *counted, f"{arrival} AS arrival"))
     if can_broadcast(typed.size):
         return fold(typed.rows, "arrival", sparse=sparse, counted=counted)
-    repeats, singles = sift_repeats(typed.rows, scratch)
-    alone = singles.selectExpr(
+    repeated = _repeated_keys(typed.rows, scratch)
+    repeats, singles = _sift(typed.rows, repeated, scratch)
+    others = singles.selectExpr(
         *values,
         *(f"bigint({name} IS TRUE) AS {name}" for name in counted),
         *("arrival AS first_arrival", "arrival AS last_arrival", "1L AS record_count"),
     )
-    return fold(repeats, "arrival", sparse=sparse, counted=counted).unionByName(alone)
+    if frequent_keys := repeated.metrics["frequent"]:
+        frequent, repeats = split_by_join(repeats, repeated.rows.where("is_frequent"), frequent_keys)
+        others = others.unionByName(fold(frequent, "arrival", sparse=sparse, counted=counted))
+    return fold(repeats, "arrival", sparse=sparse, counted=counted, keep_neighbours=True).unionByName(others)
 
 
 def sift_repeats(records: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """Written records in two parts: those that may share their key or lack one, and those that are alone with it."""
-    keyed = records.where(F.isnotnull(KEY))
-    repeated = scratch.save(keyed.groupBy(KEY).count().where("count > 1").select(KEY))
-    repeats, singles = KeySet(repeated.rows, repeated.size, scratch).sift(keyed)
+    return _sift(records, _repeated_keys(records, scratch), scratch)
+
+
+def _repeated_keys(records: DataFrame, scratch: Scratch) -> Saved:
+    counts = records.where(F.isnotnull(KEY)).groupBy(KEY).count().where("count > 1")
+    keys = counts.select(KEY, (F.col("count") > FREQUENT_RECORDS).alias("is_frequent"))
+    return scratch.save(keys, frequent=F.count_if("is_frequent"))
+
+
+def _sift(records: DataFrame, repeated: Saved, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    repeats, singles = KeySet(repeated.rows, repeated.size, scratch).sift(records.where(F.isnotnull(KEY)))
     return repeats.union(records.where(F.isnull(KEY))), singles
 
 

@@ -116,3 +116,14 @@ def test_a_repair_shuffles_no_lines_that_it_leaves_alone(spark, filled):
     restated = repair(filled, records_of(spark, *corrections(), *new_lines()), RUN_AT)
     assert shuffled_bytes(spark) - before < ONE_SHUFFLE / 2
     assert rows_of(restated, "sale_date", "lines_out", "lines_in") == [("2019-01-07", 100, 0), ("2019-02-01", 0, 100)]
+
+
+def test_redelivered_invoices_travel_together_and_a_frequent_key_shrinks_first(spark):
+    lines = [line(f"I{number // 16}-{number % 8:02d}", address=noise(number // 16)) for number in range(2 * LINES)]
+    lines += [line("frequent", dollars=str(number), address=noise(number)) for number in range(LINES)]
+    records = convert_or_reject(records_of(spark, *lines), "record_id")
+    with Scratch(spark) as scratch:
+        before = shuffled_bytes(spark)
+        found = rows_of(fold_repeats(records, scratch))
+        assert shuffled_bytes(spark) - before < ONE_SHUFFLE / 2
+    assert found == rows_of(fold(records))
