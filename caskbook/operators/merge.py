@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -74,10 +74,17 @@ def fold_repeats(
     *,
     sparse: Sequence[str] = (),
     counted: Sequence[str] = (),
+    check: Callable[[Saved], None] | None = None,
 ) -> DataFrame:
-    """The rows of :func:`fold`, by way of ``scratch``. Of many records, only those of repeated keys are shuffled."""
+    """The rows of :func:`fold`, by way of ``scratch``. Of many records, only those of repeated keys are shuffled.
+
+    ``check`` sees the written records and their metric ``keyless`` before any is shuffled, and may raise.
+    """
     values = [*FACT_NAMES, *([LOADED_AT] if LOADED_AT in records.columns else []), *sparse]
-    typed = scratch.save(records.selectExpr(*values, *counted, f"{arrival} AS arrival"))
+    keyless = F.count_if(F.isnull(KEY))
+    typed = scratch.save(records.selectExpr(*values, *counted, f"{arrival} AS arrival"), keyless=keyless)
+    if check:
+        check(typed)
     if can_broadcast(typed.size):
         return fold(typed.rows, "arrival", sparse=sparse, counted=counted)
     repeated = _repeated_keys(typed.rows, scratch)

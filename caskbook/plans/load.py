@@ -25,7 +25,7 @@ from caskbook.quality.gates import audit_days, audited_span
 from caskbook.schema import LOADED_AT, RAW_KEY
 from caskbook.sources.api import PagedApi
 from caskbook.sources.pull import Pull
-from caskbook.sources.scratch import Scratch, new_folder
+from caskbook.sources.scratch import Saved, Scratch, new_folder
 from caskbook.sources.store import Transaction
 
 log = logging.getLogger(__name__)
@@ -299,15 +299,7 @@ def load_records(
     if expected:
         flags.append(outside_window_sql(date_text_sql(), *(f"'{day}'" for day in expected)) + " AS out_of_window")
     records = convert_or_reject(raw, "record_id", *flags).withColumn(LOADED_AT, utc_timestamp(loaded_at))
-    batch = stage(records, scratch)
-    if batch.invalid_records and not quarantine:
-        missing_key = batch.rejected.where(is_blank_sql(RAW_KEY)).count()
-        raise InvalidRecordsError(
-            f"{batch.invalid_records} of {batch.records} records are invalid; {missing_key} of them lack {RAW_KEY}",
-            window_records=batch.records,
-            invalid_records=batch.invalid_records,
-            missing_key_records=missing_key,
-        )
+    batch = stage(records, scratch, check=None if quarantine else _refuse_invalid)
     if batch.invalid_records:
         set_aside(transaction, batch.rejected)
     if batch.out_of_window:
@@ -323,6 +315,18 @@ def load_records(
     return result
 
 
+def _refuse_invalid(typed: Saved) -> None:
+    if invalid := typed.metrics["keyless"]:
+        rejected = typed.rows.where("rejected IS NOT NULL").select("rejected.*")
+        missing_key = rejected.where(is_blank_sql(RAW_KEY)).select("record_id").distinct().count()
+        raise InvalidRecordsError(
+            f"{invalid} of {typed.size} records are invalid; {missing_key} of them lack {RAW_KEY}",
+            window_records=typed.size,
+            invalid_records=invalid,
+            missing_key_records=missing_key,
+        )
+
+
 def set_aside(transaction: Transaction, rejected: DataFrame) -> None:
     """Add raw records to the quarantine table, each with its faults, except those that are there already."""
     if QUARANTINE in transaction:

@@ -11,7 +11,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -27,7 +27,7 @@ from caskbook.plans.warehouse import FACTS, MIN_FILE_ROWS, SUMMARIES, amend_fact
 from caskbook.schema import AMENDABLE, FACT_COLUMNS, KEPT, KEY
 from caskbook.session import tuned_for_wide_rows
 from caskbook.sources.files import path_of
-from caskbook.sources.scratch import Scratch
+from caskbook.sources.scratch import Saved, Scratch
 from caskbook.sources.store import Transaction, partition_name
 
 # What a value takes in a row of a broadcast, beside its text.
@@ -120,11 +120,14 @@ class MergeResult:
         return rows.join(sized(stored, self.matched_keys), KEY, "left")
 
 
-def stage(records: DataFrame, scratch: Scratch, arrival: str = "record_id") -> StagedBatch:
+def stage(
+    records: DataFrame, scratch: Scratch, arrival: str = "record_id", *, check: Callable[[Saved], None] | None = None
+) -> StagedBatch:
     """Fold typed records and write them to ``scratch``.
 
     Two more columns are heeded if present: ``rejected``, which a record has in place of a key (see
     :func:`caskbook.operators.normalize.convert_or_reject`), and the flag ``out_of_window``, which is counted.
+    ``check`` can refuse the records before they are folded; see :func:`caskbook.operators.merge.fold_repeats`.
     """
     kept_whole = [name for name in records.columns if name == "rejected"]
     counted = [name for name in records.columns if name == "out_of_window"]
@@ -134,7 +137,7 @@ def stage(records: DataFrame, scratch: Scratch, arrival: str = "record_id") -> S
         return F.coalesce(F.sum(F.when(rows, F.col(column))), F.lit(0))
 
     with tuned_for_wide_rows(records.sparkSession):
-        folded = fold_repeats(records, scratch, arrival, sparse=kept_whole, counted=counted)
+        folded = fold_repeats(records, scratch, arrival, sparse=kept_whole, counted=counted, check=check)
         saved = scratch.save(
             folded.withColumn("_file", F.xxhash64(F.spark_partition_id(), month_of())),
             keys=F.count(KEY),

@@ -12,7 +12,7 @@ from caskbook.operators.key_sets import KeySet
 from caskbook.operators.merge import fold, fold_repeats
 from caskbook.operators.normalize import convert_or_reject
 from caskbook.plans.effects import merged_lines, with_merge_action
-from caskbook.plans.load import load_records, merge_valid
+from caskbook.plans.load import InvalidRecordsError, load_records, merge_valid
 from caskbook.plans.reload import with_change_type
 from caskbook.plans.warehouse import Warehouse
 from caskbook.schema import AMENDABLE, KEY
@@ -127,3 +127,12 @@ def test_redelivered_invoices_travel_together_and_a_frequent_key_shrinks_first(s
         found = rows_of(fold_repeats(records, scratch))
         assert shuffled_bytes(spark) - before < ONE_SHUFFLE / 2
     assert found == rows_of(fold(records))
+
+
+def test_a_batch_is_refused_before_its_records_are_shuffled(spark, filled):
+    raw = records_of(spark, *new_lines(), *new_lines(), line(None), line("K1", dollars="x"))
+    before = shuffled_bytes(spark)
+    with pytest.raises(InvalidRecordsError) as refusal, Scratch(spark) as scratch, filled.begin() as transaction:
+        load_records(transaction, raw, RUN_AT, scratch)
+    assert shuffled_bytes(spark) - before < ONE_SHUFFLE / 100
+    assert refusal.value.counts == {"window_records": 2 * LINES + 2, "invalid_records": 2, "missing_key_records": 1}
