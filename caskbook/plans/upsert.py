@@ -202,8 +202,11 @@ def upsert(
         amend_facts(transaction, result.changed_files, moved_and_unmoved)
         if unchanged := small_files.difference(result.changed_files):
             rewrite_facts(transaction, unchanged, lambda rows: rows)
-    for name, summary in summaries.items():
-        transaction.replace(name, summary.refresh(transaction.read(name), result.before, merged(result.before)))
+    if summaries:
+        with tuned_for_wide_rows(stored.sparkSession):
+            after = merged(result.before, result.known)
+            for name, summary in summaries.items():
+                transaction.replace(name, summary.refresh(transaction.read(name), result.before, after))
     return result
 
 

@@ -14,8 +14,9 @@ from caskbook.operators.normalize import convert_or_reject
 from caskbook.plans.effects import merged_lines, with_merge_action
 from caskbook.plans.load import InvalidRecordsError, load_records, merge_valid
 from caskbook.plans.reload import with_change_type
-from caskbook.plans.warehouse import Warehouse
-from caskbook.schema import AMENDABLE, KEY
+from caskbook.plans.upsert import stage, upsert
+from caskbook.plans.warehouse import DAILY_SUMMARY, Warehouse
+from caskbook.schema import AMENDABLE, KEY, LOADED_AT
 from caskbook.session import tuned_for_wide_rows
 from caskbook.sources.scratch import Scratch
 from tests.support import fact, facts_of, line, noise, records_of, rows_of, shuffled_bytes, write_tables
@@ -136,3 +137,23 @@ def test_a_batch_is_refused_before_its_records_are_shuffled(spark, filled):
         load_records(transaction, raw, RUN_AT, scratch)
     assert shuffled_bytes(spark) - before < ONE_SHUFFLE / 100
     assert refusal.value.counts == {"window_records": 2 * LINES + 2, "invalid_records": 2, "missing_key_records": 1}
+
+
+def test_refreshing_a_summary_shuffles_no_inserted_keys(spark, filled):
+    keys = [noise(number)[:30] for number in range(LINES)]
+    raw = records_of(spark, *corrections(), *(line(key, "2019-03-01") for key in keys))
+    with Scratch(spark) as scratch:
+        batches = [stage(convert_or_reject(raw, "record_id", f"landed_at AS {LOADED_AT}"), scratch) for _ in range(2)]
+        plain = filled.begin()
+        filled.keep_summary(DAILY_SUMMARY)
+        summarized, shuffled = filled.begin(), []
+        for transaction, batch in zip((plain, summarized), batches, strict=True):
+            before = shuffled_bytes(spark)
+            upsert(transaction, batch, scratch)
+            shuffled.append(shuffled_bytes(spark) - before)
+    assert shuffled[1] - shuffled[0] < sum(map(len, keys))
+    assert rows_of(summarized.read(DAILY_SUMMARY), "sale_date", "transaction_count", "total_sale_dollars") == [
+        ("2019-01-07", LINES - 100, "19000.00"),
+        ("2019-02-01", 100, "100.00"),
+        ("2019-03-01", LINES, "20000.00"),
+    ]
