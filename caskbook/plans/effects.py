@@ -87,8 +87,7 @@ def restated_days(result: MergeResult) -> DataFrame:
 def _split_merged(result: MergeResult, facts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The facts of merged keys, with the struct ``stored``, and the others. Only those of matched keys are joined."""
     merged, others = result.batch.key_set.split(facts)
-    matched, inserted = result.known.sift(merged)
-    return result.with_stored(matched).unionByName(inserted, allowMissingColumns=True), others
+    return result.with_stored(merged), others
 
 
 def _by_month(parts: list[DataFrame], counts: list[str]) -> DataFrame:

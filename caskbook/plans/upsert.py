@@ -115,9 +115,16 @@ class MergeResult:
         return self.with_stored(self.batch.rows)
 
     def with_stored(self, rows: DataFrame) -> DataFrame:
-        """Any rows, each with a struct ``stored`` of its tracked columns before; null unless its key was matched."""
+        """Any rows, each with a struct ``stored`` of its tracked columns before; null unless its key was matched.
+
+        Rows that certainly have no matched key are not shuffled.
+        """
         stored = self.before.selectExpr(KEY, f"struct(* EXCEPT ({KEY})) AS stored")
-        return rows.join(sized(stored, self.matched_keys), KEY, "left")
+        stored = sized(stored, self.matched_keys)
+        if can_broadcast(self.matched_keys):
+            return rows.join(stored, KEY, "left")
+        candidates, others = self.known.sift(rows)
+        return candidates.join(stored, KEY, "left").unionByName(others, allowMissingColumns=True)
 
 
 def stage(

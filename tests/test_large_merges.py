@@ -157,3 +157,12 @@ def test_refreshing_a_summary_shuffles_no_inserted_keys(spark, filled):
         ("2019-02-01", 100, "100.00"),
         ("2019-03-01", LINES, "20000.00"),
     ]
+
+
+def test_the_changes_of_a_merge_shuffle_no_inserted_lines(spark, filled):
+    with filled.begin() as transaction:
+        result = load_records(transaction, records_of(spark, *corrections(), *new_lines()), RUN_AT, Scratch(spark))
+    before = shuffled_bytes(spark)
+    changes = rows_of(result.changes().select("stored.sale_date", "address"))
+    assert shuffled_bytes(spark) - before < ONE_SHUFFLE / 2
+    assert Counter(day for day, _ in changes) == {"2019-01-07": 100, None: LINES}
