@@ -166,7 +166,8 @@ def cluster_facts_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_landed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the pages by way of a landing folder, each pull up to its first bad page. Returns the fact table."""
     warehouse = Warehouse.branched_from(spark, data_dir)
-    load_pages(warehouse, read_landing(spark, land_pages(tables.landed_pages(spark, data_dir))))
+    landing = land_pages(tables.landed_pages(spark, data_dir), compression="gzip")
+    load_pages(warehouse, read_landing(spark, landing))
     return warehouse.facts()
 
 

@@ -20,10 +20,10 @@ from caskbook.sources.scratch import new_folder
 ENVELOPE_OPTIONS = {"mode": "FAILFAST", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
 
 
-def land_pages(pages: DataFrame, folder: str | None = None) -> str:
-    """Add pages to a landing folder, by default a new one, and return its path."""
+def land_pages(pages: DataFrame, folder: str | None = None, *, compression: str = "none") -> str:
+    """Add pages to a landing folder, by default a new one, and return its path. Readers detect the ``compression``."""
     folder = folder or new_folder(pages.sparkSession, "landing").path
-    pages.write.mode("append").options(**ENVELOPE_OPTIONS).json(folder)
+    pages.write.mode("append").options(compression=compression, **ENVELOPE_OPTIONS).json(folder)
     return folder
 
 

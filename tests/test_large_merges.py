@@ -11,6 +11,7 @@ from caskbook import reload_facts, repair
 from caskbook.operators.key_sets import KeySet
 from caskbook.operators.merge import fold, fold_repeats
 from caskbook.operators.normalize import convert_or_reject
+from caskbook.plans import jobs
 from caskbook.plans.effects import merged_lines, with_merge_action
 from caskbook.plans.load import InvalidRecordsError, load_records, merge_valid
 from caskbook.plans.reload import with_change_type
@@ -18,8 +19,10 @@ from caskbook.plans.upsert import stage, upsert
 from caskbook.plans.warehouse import DAILY_SUMMARY, Warehouse
 from caskbook.schema import AMENDABLE, KEY, LOADED_AT
 from caskbook.session import tuned_for_wide_rows
+from caskbook.sources.files import FileSystem
+from caskbook.sources.pages import read_landing
 from caskbook.sources.scratch import Scratch
-from tests.support import fact, facts_of, line, noise, records_of, rows_of, shuffled_bytes, write_tables
+from tests.support import fact, facts_of, line, noise, page, records_of, rows_of, shuffled_bytes, write_tables
 
 RUN_AT = datetime(2019, 6, 1, 6)
 LINES = 2_000
@@ -166,3 +169,15 @@ def test_the_changes_of_a_merge_shuffle_no_inserted_lines(spark, filled):
     changes = rows_of(result.changes().select("stored.sale_date", "address"))
     assert shuffled_bytes(spark) - before < ONE_SHUFFLE / 2
     assert Counter(day for day, _ in changes) == {"2019-01-07": 100, None: LINES}
+
+
+def test_pages_on_their_way_to_a_load_take_a_fraction_of_their_text(spark, tmp_path, monkeypatch):
+    sizes, landed = [], page(1, [line(f"K{number}") for number in range(40)])
+
+    def watched(session, folder):
+        sizes.append(FileSystem(session, folder).size(folder))
+        return read_landing(session, folder)
+
+    monkeypatch.setattr(jobs, "read_landing", watched)
+    assert jobs.load_landed_pages(spark, write_tables(tmp_path, landed_pages=[landed])).count() == 40
+    assert sizes[0] < len(landed["body"]) / 4
