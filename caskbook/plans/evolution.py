@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from caskbook.functions.common import quoted_sql
-from caskbook.operators.joins import sized
+from caskbook.functions.common import month_of, quoted_sql
+from caskbook.operators.joins import can_broadcast, sized
+from caskbook.operators.key_sets import KeySet
 from caskbook.operators.normalize import valid_records
 from caskbook.plans.page_load import PAGE_ARRIVAL
 from caskbook.plans.upsert import StagedBatch, TextSize, stage, upsert
@@ -24,7 +25,7 @@ from caskbook.plans.warehouse import FACTS, Warehouse
 from caskbook.quality.drift import schema_changes
 from caskbook.schema import FACT_NAMES, KEY, LOADED_AT
 from caskbook.sources.pages import page_records, parse_pages, undeclared_members
-from caskbook.sources.scratch import Scratch
+from caskbook.sources.scratch import Saved, Scratch
 
 log = logging.getLogger(__name__)
 
@@ -105,10 +106,21 @@ def _widened(batch: StagedBatch, pages: DataFrame, columns: dict[str, str], scra
     )
     saved = scratch.save(per_key, text=TextSize.of(F.col("bytes")))
     text = TextSize(*saved.metrics["text"])
-    rows = batch.rows.join(sized(saved.rows, saved.size, text.total), KEY, "left").select(
+    rows = _with_cells(batch.rows.select(*FACT_NAMES, LOADED_AT, "_file"), saved, text.total, scratch).select(
         *FACT_NAMES,
         LOADED_AT,
         "_file",
         *(F.try_element_at("cells", F.lit(field)).alias(name) for field, name in columns.items()),
     )
     return replace(batch, rows=rows, sparse=set(columns.values()), sparse_text=text)
+
+
+def _with_cells(rows: DataFrame, cells: Saved, cell_bytes: int, scratch: Scratch) -> DataFrame:
+    """Left-join staged rows to their ``cells``. A shuffle moves only the rows that may have some, and only once."""
+    side = sized(cells.rows, cells.size, cell_bytes)
+    if can_broadcast(cells.size, cell_bytes):
+        return rows.join(side, KEY, "left")
+    candidates, others = KeySet(cells.rows, cells.size, scratch).sift(rows)
+    file = F.xxhash64(F.lit("widened"), F.spark_partition_id(), month_of())
+    joined = scratch.save(candidates.join(side, KEY, "left").withColumn("_file", file))
+    return joined.rows.unionByName(others, allowMissingColumns=True)

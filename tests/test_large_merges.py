@@ -13,16 +13,17 @@ from caskbook.operators.merge import fold, fold_repeats
 from caskbook.operators.normalize import convert_or_reject
 from caskbook.plans import jobs
 from caskbook.plans.effects import merged_lines, with_merge_action
+from caskbook.plans.evolution import added_cells, load_with_evolution
 from caskbook.plans.load import InvalidRecordsError, load_records, merge_valid
 from caskbook.plans.reload import with_change_type
 from caskbook.plans.upsert import stage, upsert
 from caskbook.plans.warehouse import DAILY_SUMMARY, Warehouse
-from caskbook.schema import AMENDABLE, KEY, LOADED_AT
+from caskbook.schema import AMENDABLE, KEY, LOADED_AT, RAW_FIELDS
 from caskbook.session import tuned_for_wide_rows
 from caskbook.sources.files import FileSystem
 from caskbook.sources.pages import read_landing
 from caskbook.sources.scratch import Scratch
-from tests.support import fact, facts_of, line, noise, page, records_of, rows_of, shuffled_bytes, write_tables
+from tests.support import fact, facts_of, line, noise, page, pages_of, records_of, rows_of, shuffled_bytes, write_tables
 
 RUN_AT = datetime(2019, 6, 1, 6)
 LINES = 2_000
@@ -181,3 +182,13 @@ def test_pages_on_their_way_to_a_load_take_a_fraction_of_their_text(spark, tmp_p
     monkeypatch.setattr(jobs, "read_landing", watched)
     assert jobs.load_landed_pages(spark, write_tables(tmp_path, landed_pages=[landed])).count() == 40
     assert sizes[0] < len(landed["body"]) / 4
+
+
+def test_an_added_field_shuffles_no_lines_that_lack_it(spark, filled):
+    widened = [dict.fromkeys(RAW_FIELDS, "1") | record | {"note": "new"} for record in corrections()]
+    before = shuffled_bytes(spark)
+    load_with_evolution(filled, pages_of(spark, page(1, widened), page(2, new_lines(), pull_id=2)))
+    assert shuffled_bytes(spark) - before < ONE_SHUFFLE / 2
+    cells = [(f"K{number:04d}", "note", "new", "1.00") for number in range(0, LINES, 20)]
+    assert rows_of(added_cells(filled.facts())) == cells
+    assert filled.facts().count() == 2 * LINES
