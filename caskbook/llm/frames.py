@@ -116,9 +116,11 @@ def spaced(text: Column) -> Column:
 
 def without_lines(text: Column, numbers: Column) -> Column:
     """The text less the lines with the given numbers, which count from 0. Null numbers leave it as it is."""
+    remaining = let(F.split(text, "\n"), lambda lines: joined_without(lines, numbers))
+    return F.when(numbers.isNull(), text).otherwise(remaining)
 
-    def remaining(lines: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
-        return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
 
-    return F.when(numbers.isNull(), text).otherwise(let(F.split(text, "\n"), remaining))
+def joined_without(lines: Column, numbers: Column) -> Column:
+    """The text made of ``lines``, less those with the given numbers."""
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
+    return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")

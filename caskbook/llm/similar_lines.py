@@ -20,14 +20,14 @@ from pyspark.sql import functions as F
 
 from caskbook.llm.frames import (
     DOCUMENT,
+    SPACE,
     Carried,
     Steps,
     computed,
     identified,
-    spaced,
+    joined_without,
     stacked,
     with_findings,
-    without_lines,
 )
 from caskbook.operators.joins import lookup, sized
 from caskbook.session import configured
@@ -41,6 +41,7 @@ _LANE_BITS = 4
 _MAX_COUNT = 2**32 - 1
 _CLASS_BITS = 8
 _SHORT_LINE_TOKENS = 72
+_UNROLLED_TOKENS, _BLOCK_TOKENS = 160, 8
 
 # The join runs over one share of the tokens at a time, so that only that share's shuffle is on disk.
 JOIN_PASSES = 2
@@ -53,6 +54,9 @@ _JOIN_SETTINGS = {
     "parquet.enable.dictionary": "false",
     # Hashes are cut to 32 bits by a cast, and token counts may wrap around.
     "spark.sql.ansi.enabled": "false",
+    # Batches of texts and of token arrays that are this small stay in the processor's cache.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+    "spark.sql.inMemoryColumnarStorage.batchSize": "500",
 }
 
 _PLACE = [*DOCUMENT, "line_no"]
@@ -75,11 +79,10 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         findings = Steps(docs.sparkSession).save(numbers, bytes=F.sum(4 * F.size("removed")))
 
     carried = Carried(docs, "doc_id", "text")
-    line_breaks = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
     return carried.finish(
-        with_findings(carried.rows, findings),
-        text=without_lines(F.col("text"), F.col("removed")),
-        n_lines=F.coalesce(line_breaks + 1, F.lit(0)).cast("long"),
+        with_findings(carried.rows, findings).withColumn("lines", F.split("text", "\n")),
+        text=F.when(F.isnull("removed"), F.col("text")).otherwise(joined_without(F.col("lines"), F.col("removed"))),
+        n_lines=F.coalesce(F.array_size("lines"), F.lit(0)).cast("long"),
         n_lines_removed=F.coalesce(F.array_size("removed"), F.lit(0)).cast("long"),
     )
 
@@ -122,15 +125,9 @@ class _LineJoin:
         Each token flips one of 128 bits. ``parity`` is both halves folded into one, which says enough about a short
         line, and a long one also has the ``upper_parity``.
         """
-
-        def flipped(bits: Column, token: Column, flip: Column) -> Column:
-            return bits.bitwiseXOR(F.call_function("shiftleft", flip, token.cast("int")))
-
-        tokens, size, zero = F.col("tokens"), F.size("tokens").cast("long"), F.lit(0).cast("long")
-        parity = F.aggregate(tokens, zero, lambda bits, token: flipped(bits, token, zero + 1))
-        upper_parity = F.aggregate(
-            tokens, zero, lambda bits, token: flipped(bits, token, F.shiftright(token, 32).bitwiseAND(1))
-        )
+        tokens, size = F.col("tokens"), F.size("tokens").cast("long")
+        parity = _xor_of_tokens("shiftleft(1L, int({token}))")
+        upper_parity = _xor_of_tokens("shiftleft(shiftright({token}, 32) & 1L, int({token}))")
         may_lack = F.floor(size * (self._whole - self._part) / self._whole).cast("int")
         return lines.select(
             F.monotonically_increasing_id().alias("id"),
@@ -215,6 +212,21 @@ class _LineJoin:
         return self._steps.save(matches.select("id", *_PLACE).distinct())
 
 
+def _xor_of_tokens(term: str) -> Column:
+    """The exclusive or of a term over all ``tokens``. The term is SQL for a ``{token}``, and null where that is.
+
+    Spark interprets the lambda of ``aggregate``. So the first tokens are spelled out, in blocks that a shorter line
+    skips, which Spark compiles; only the tokens behind them go through the lambda.
+    """
+    parts = []
+    for first in range(0, _UNROLLED_TOKENS, _BLOCK_TOKENS):
+        terms = (term.format(token=f"get(tokens, {first + place})") for place in range(_BLOCK_TOKENS))
+        parts.append((first, " ^ ".join(f"coalesce({each}, 0L)" for each in terms)))
+    rest = f"slice(tokens, {_UNROLLED_TOKENS + 1}, size(tokens))"
+    parts.append((_UNROLLED_TOKENS, f"aggregate({rest}, 0L, (bits, token) -> bits ^ {term.format(token='token')})"))
+    return F.expr(" ^ ".join(f"IF(size(tokens) > {first}, {part}, 0L)" for first, part in parts))
+
+
 def _postings(sets: DataFrame, *more: str) -> DataFrame:
     return sets.select("id", *_SHAPE, *more, F.posexplode("prefix").alias("position", "token"))
 
@@ -230,14 +242,15 @@ def _earliest(lines: DataFrame, keys: list[str], at_least: int) -> DataFrame:
 
 
 def _words(line: str) -> Column:
-    """The words in lower case, and empty text between neighbouring spaces."""
-    return F.split(F.lower(spaced(F.col(line))), " ")
+    """The words in lower case, and perhaps empty text. Most lines hold only spaces, at which splitting is fastest."""
+    lowered, has_other_space = F.lower(line), F.col(line).rlike(r"[\x09-\x0D]")
+    return F.when(has_other_space, F.split(lowered, SPACE)).otherwise(F.split(lowered, " "))
 
 
 def _hashed_lines(docs: DataFrame) -> DataFrame:
     lines = docs.select(*DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    hashes = F.array_distinct(F.transform(_words("line"), lambda word: F.xxhash64(word)))
-    return lines.select(*_PLACE, F.array_remove(hashes, F.xxhash64(F.lit(""))).alias("hashes"))
+    hashes = F.transform(_words("line"), lambda word: F.xxhash64(word))
+    return lines.select(*_PLACE, F.array_except(hashes, F.array(F.xxhash64(F.lit("")))).alias("hashes"))
 
 
 def _in_rarity_order(lines: DataFrame, steps: Steps) -> DataFrame:

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import reduce
+from operator import xor
 
 import pytest
 
 from caskbook.llm.boilerplate import find_frequent_lines, remove_frequent_lines
 from caskbook.llm.frames import Steps
 from caskbook.llm.jobs import quality_rules
-from caskbook.llm.similar_lines import remove_similar_lines
+from caskbook.llm.similar_lines import _xor_of_tokens, remove_similar_lines
 from caskbook.llm.text_stats import with_text_stats
 from tests.llm.support import ODD_TEXTS, Prose, by_id, documents, words_in, write_corpus
 
@@ -111,3 +113,18 @@ def test_all_white_space_is_alike_and_the_session_keeps_its_settings(spark):
     before = [spark.conf.get(name, None) for name in names]
     assert by_id(remove_similar_lines(docs), "n_lines_removed") == [0, 1, 1, 1, 1]
     assert [spark.conf.get(name, None) for name in names] == before
+
+
+def test_the_compiled_parity_takes_in_every_token_of_a_line_of_any_length(spark):
+    prose = Prose(0)
+    lines = [[prose.getrandbits(63) for _ in range(size)] for size in (1, 7, 8, 9, 159, 160, 161, 400)]
+    rows = spark.createDataFrame([(tokens,) for tokens in lines], "tokens array<long>")
+    assert [bits for (bits,) in rows.select(_xor_of_tokens("{token}")).collect()] == [reduce(xor, own) for own in lines]
+
+
+def test_a_text_is_split_once_to_count_and_to_remove_its_lines(spark, capsys):
+    result = remove_similar_lines(documents(spark, ["a b\n\nB\t\ta\r\n", "", None]))
+    assert by_id(result, "text", "n_lines", "n_lines_removed") == [("a b\n\n", 4, 1), ("", 1, 0), (None, 0, 0)]
+    result.explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("split("), plan.count("replace(")) == (1, 0)
