@@ -31,6 +31,9 @@ from caskbook.sources.scratch import Saved
 # Signatures are close unless they agree by this many standard deviations less than at the threshold.
 _TOLERATED_DEVIATIONS = 4
 
+# About so many members of a bucket have their shingles counted together.
+_COUNTED_TOGETHER = 64
+
 _SIGNED_SCHEMA = "doc_id long, variant int, fingerprint binary, shingles long, buckets array<long>, sketch binary"
 
 
@@ -133,7 +136,7 @@ def _classed_bags(nodes: DataFrame, texts: DataFrame, likeness: Likeness, steps:
 def _neighbourhoods(nodes: DataFrame, texts: DataFrame, likeness: Likeness, steps: Steps) -> Saved:
     """The nodes with a close signature in one of their buckets, each with its connected ``group``."""
     met, size, _ = steps.save(_in_shared_buckets(nodes, steps))
-    own = _own_shingles(_with_text(met.select("node", *DOCUMENT), size, texts), likeness.shingle_words)
+    own = _own_shingles(_texts_by_bucket(met, size, texts), likeness.shingle_words)
 
     shingles, threshold = F.col("shingles"), likeness.threshold
     least_overlap = (shingles + F.greatest("fewest", threshold * shingles)) * threshold / (1 + threshold)
@@ -167,17 +170,34 @@ def _in_shared_buckets(nodes: DataFrame, steps: Steps) -> DataFrame:
     return nodes.select("node", *DOCUMENT, "shingles", "sketch").join(met, "node")
 
 
+def _texts_by_bucket(met: DataFrame, size: int, texts: DataFrame) -> DataFrame:
+    """The text of each node, beside others of its largest bucket. A crowd is cut into parts of bounded size."""
+    largest = F.expr("array_max(transform(buckets, entry -> struct(entry.size AS size, entry.bucket AS bucket)))")
+    part = F.pmod(F.xxhash64("node"), F.ceil(largest["size"] / _COUNTED_TOGETHER))
+    placed = met.select("node", *DOCUMENT, F.xxhash64(largest["bucket"], part).alias("part"))
+    return _with_text(placed, size, texts).repartition("part").sortWithinPartitions("part")
+
+
 def _own_shingles(nodes: DataFrame, width: int) -> DataFrame:
     """For each ``node``, how many of its shingles are its ``own``: held by none of the other nodes."""
+    holders = _counted_shingles(nodes, width).groupBy("unit")
+    sole = holders.agg(F.min("node").alias("node"), F.sum("holders").alias("holders")).where("holders = 1")
+    return sole.groupBy("node").agg(F.count("*").alias("own"))
+
+
+def _counted_shingles(nodes: DataFrame, width: int) -> DataFrame:
+    """Each ``unit`` once per slice of texts, with the number of its ``holders`` there and the ``node`` of one.
+
+    What a crowd has in common thus leaves a slice once, however many of its members lie there.
+    """
 
     def units(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             bag, unit = shingle_bags(batch["text"], width).units()
-            yield pa.record_batch({"node": batch["node"].take(bag), "unit": unit.view(np.int64)})
+            distinct, first, holders = np.unique(unit.view(np.int64), return_index=True, return_counts=True)
+            yield pa.record_batch({"node": batch["node"].take(bag[first]), "unit": distinct, "holders": holders})
 
-    holders = nodes.select("node", "text").mapInArrow(units, "node long, unit long").groupBy("unit")
-    sole = holders.agg(F.min("node").alias("node"), F.count("*").alias("holders")).where("holders = 1")
-    return sole.groupBy("node").agg(F.count("*").alias("own"))
+    return nodes.select("node", "text").mapInArrow(units, "node long, unit long, holders long")
 
 
 def _with_text(nodes: DataFrame, size: int, texts: DataFrame) -> DataFrame:

@@ -7,10 +7,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 
 from caskbook.llm import linking
 from caskbook.llm.bag_minhash import Bags, signatures, weighted_jaccard
-from caskbook.llm.near_duplicates import Likeness, drop_near_duplicates, find_near_duplicates
+from caskbook.llm.near_duplicates import Likeness, _own_shingles, drop_near_duplicates, find_near_duplicates
 from tests.llm.support import ODD_TEXTS, Prose, by_id, documents, words_in
 from tests.support import rows_of
 
@@ -79,3 +80,18 @@ def test_one_row_of_a_class_stays_even_if_it_is_repeated(spark):
     text = Prose(0).text(80)
     rows = [{"doc_id": 1, "text": text}] * 3 + [{"doc_id": 2, "text": f"{text} more"}, {"doc_id": 3, "text": "other"}]
     assert rows_of(drop_near_duplicates(documents(spark, rows)), "doc_id", "text") == [(1, text), (3, "other")]
+
+
+def test_the_shingles_that_a_crowd_shares_are_listed_once_per_task(spark, monkeypatch):
+    template = Prose(0).text(104)
+    texts = [*(f"{template} n{number}" for number in range(300)), f"{template} n7 more"]
+    nodes = documents(spark, texts).withColumnRenamed("doc_id", "node")
+    listed, map_in_arrow = [], type(nodes).mapInArrow
+
+    def watched(*arguments) -> DataFrame:
+        listed.append(map_in_arrow(*arguments))
+        return listed[-1]
+
+    monkeypatch.setattr(type(nodes), "mapInArrow", watched)
+    assert rows_of(_own_shingles(nodes, 5)) == [(node, 1) for node in range(301) if node != 7]
+    assert listed[0].count() <= 3 * 100 + 302
