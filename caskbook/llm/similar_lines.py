@@ -12,6 +12,8 @@ only the others then search all sets.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from fractions import Fraction
 
 from pyspark import StorageLevel
@@ -52,6 +54,7 @@ MIN_CROWD = 8
 _JOIN_SETTINGS = {
     # The working tables hold mostly hashes, for which a dictionary is built in vain.
     "parquet.enable.dictionary": "false",
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # Hashes are cut to 32 bits by a cast, and token counts may wrap around.
     "spark.sql.ansi.enabled": "false",
     # Batches of texts and of token arrays that are this small stay in the processor's cache.
@@ -93,25 +96,21 @@ class _LineJoin:
     def __init__(self, docs: DataFrame, threshold: Fraction, steps: Steps):
         self._steps, self._part, self._whole = steps, threshold.numerator, threshold.denominator
         self._docs = docs
-        # Both passes over the tokens read a copy on the executors' disks, which is made again if one is lost.
-        hashed = _hashed_lines(docs).persist(StorageLevel.DISK_ONLY)
-        try:
+        with _on_disk(_hashed_lines(docs)) as hashed:
             self._lines = steps.save(self._described(_in_rarity_order(hashed, steps))).rows
-        finally:
-            hashed.unpersist(blocking=True)
 
-        repeated = _earliest(self._lines, ["fingerprint.high", "fingerprint.low"], at_least=2)
+        repeated = _earliest(self._lines.select("*", "fingerprint.*"), ["high", "low"], 2, steps)
         self._repeated = steps.save(repeated.select(F.struct("high", "low").alias("fingerprint"), "first"))
-        firsts = self._with_first().where("first IS NULL OR id = first.id")
-        self._sets = steps.save(firsts.drop("fingerprint", "first")).rows
+        self._sets = self._with_first().where("first IS NULL OR id = first.id").drop("fingerprint", "first")
 
     def later_matches(self) -> DataFrame:
         """The places of all lines that have an earlier match."""
-        settled = self._verified(self._pairs_with_leaders())
-        flags = settled.rows.select("id", F.lit(True).alias("settled"))
-        sets = self._sets.join(sized(flags, settled.size), "id", "left")
-        shares = (self._open_pairs(sets.fillna(False, "settled"), share) for share in range(JOIN_PASSES))
-        searched = self._verified(stacked(self._steps.save(pairs).rows for pairs in shares), skip=settled)
+        with _on_disk(self._sets):
+            settled = self._verified(self._pairs_with_leaders())
+            flags = settled.rows.select("id", F.lit(True).alias("settled"))
+            sets = self._sets.join(sized(flags, settled.size), "id", "left")
+            shares = (self._open_pairs(sets.fillna(False, "settled"), share) for share in range(JOIN_PASSES))
+            searched = self._verified(stacked(self._steps.save(pairs).rows for pairs in shares), skip=settled)
 
         copies = self._with_first().where(F.struct(*_PLACE) != F.col("first.place"))
         return stacked(lines.select(*_PLACE) for lines in (copies, settled.rows, searched.rows))
@@ -142,7 +141,7 @@ class _LineJoin:
     def _pairs_with_leaders(self) -> DataFrame:
         """The candidate pairs of any set with the earliest set of a crowd."""
         crowd = F.xxhash64(F.array_min("prefix"), F.array_max("prefix"))
-        crowds = self._steps.save(_earliest(self._sets.withColumn("crowd", crowd), ["crowd"], at_least=MIN_CROWD))
+        crowds = self._steps.save(_earliest(self._sets.withColumn("crowd", crowd), ["crowd"], MIN_CROWD, self._steps))
         leaders = self._sets.join(sized(crowds.rows.select("first.id"), crowds.size), "id")
         indexed = self._steps.save(_postings(leaders))
         pairs = _postings(self._sets).alias("b").join(sized(indexed.rows.alias("a"), indexed.size), "token")
@@ -235,10 +234,28 @@ def _band(size: Column) -> Column:
     return F.floor(F.log2(size))
 
 
-def _earliest(lines: DataFrame, keys: list[str], at_least: int) -> DataFrame:
-    """The ``first`` line, as its ``place`` and ``id``, of each group that has at least so many."""
-    first = F.min(F.struct(F.struct(*_PLACE).alias("place"), "id")).alias("first")
-    return lines.groupBy(keys).agg(first, F.count("*").alias("lines")).where(F.col("lines") >= at_least).drop("lines")
+@contextmanager
+def _on_disk(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that are read repeatedly on the executors' disks, where a lost part is made again.
+
+    An array is copied there as one block, whereas Parquet takes it apart and puts it together element by element.
+    """
+    try:
+        yield rows.persist(StorageLevel.DISK_ONLY)
+    finally:
+        rows.unpersist(blocking=True)
+
+
+def _earliest(lines: DataFrame, keys: list[str], at_least: int, steps: Steps) -> DataFrame:
+    """The ``first`` line, as its ``place`` and ``id``, of each group that has at least so many.
+
+    Spark sorts rows to find the least struct, but not the least number. So a group's first document is found first,
+    and only the lines in that are compared.
+    """
+    groups = lines.groupBy(keys).agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("lines"))
+    large = steps.save(groups.where(F.col("lines") >= at_least).drop("lines"))
+    leading = lines.join(sized(large.rows, large.size), [*keys, "doc_id"], "left_semi")
+    return leading.groupBy(keys).agg(F.min(F.struct(F.struct(*_PLACE).alias("place"), "id")).alias("first"))
 
 
 def _words(line: str) -> Column:

@@ -128,3 +128,16 @@ def test_a_text_is_split_once_to_count_and_to_remove_its_lines(spark, capsys):
     result.explain()
     plan = capsys.readouterr().out
     assert (plan.count("split("), plan.count("replace(")) == (1, 0)
+
+
+def test_prefixes_are_written_once_and_the_first_copy_stays_in_any_input_order(spark, any_size, monkeypatch):
+    columns, save = [], Steps.save
+
+    def watched(steps, rows, **metrics):
+        columns.extend(rows.columns)
+        return save(steps, rows, **metrics)
+
+    monkeypatch.setattr(Steps, "save", watched)
+    rows = [{"doc_id": doc_id, "text": text} for doc_id, text in [(9, "a b"), *[(-4, "c\nb a\nA b")] * 2, (2, "c")]]
+    assert by_id(remove_similar_lines(documents(spark, rows)), "text") == ["c\nb a", "c\nb a", "", ""]
+    assert columns.count("prefix") == 1
