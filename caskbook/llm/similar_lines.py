@@ -13,8 +13,10 @@ only the others then search all sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
@@ -31,7 +33,7 @@ from caskbook.llm.frames import (
     stacked,
     with_findings,
 )
-from caskbook.operators.joins import lookup, sized
+from caskbook.operators.joins import can_broadcast, lookup, sized
 from caskbook.session import configured
 from caskbook.sources.scratch import Saved
 
@@ -104,8 +106,11 @@ class _LineJoin:
         self._sets = self._with_first().where("first IS NULL OR id = first.id").drop("fingerprint", "first")
 
     def later_matches(self) -> DataFrame:
-        """The places of all lines that have an earlier match."""
-        with _on_disk(self._sets):
+        """The places of all lines that have an earlier match.
+
+        A kept copy of the sets is read with all its columns, so it pays only where picking them takes a shuffle.
+        """
+        with nullcontext() if can_broadcast(self._repeated.size) else _on_disk(self._sets):
             settled = self._verified(self._pairs_with_leaders())
             flags = settled.rows.select("id", F.lit(True).alias("settled"))
             sets = self._sets.join(sized(flags, settled.size), "id", "left")
@@ -128,6 +133,7 @@ class _LineJoin:
         parity = _xor_of_tokens("shiftleft(1L, int({token}))")
         upper_parity = _xor_of_tokens("shiftleft(shiftright({token}, 32) & 1L, int({token}))")
         may_lack = F.floor(size * (self._whole - self._part) / self._whole).cast("int")
+        prefix = F.slice(tokens, 1, may_lack + 1).cast("array<int>")
         return lines.select(
             F.monotonically_increasing_id().alias("id"),
             *_PLACE,
@@ -135,14 +141,14 @@ class _LineJoin:
             size.alias("size"),
             parity.alias("parity"),
             F.when(size > _SHORT_LINE_TOKENS, upper_parity).alias("upper_parity"),
-            F.slice(tokens, 1, may_lack + 1).cast("array<int>").alias("prefix"),
+            prefix.alias("prefix"),
+            F.xxhash64(F.array_min(prefix), F.array_max(prefix)).alias("crowd"),
         )
 
     def _pairs_with_leaders(self) -> DataFrame:
         """The candidate pairs of any set with the earliest set of a crowd."""
-        crowd = F.xxhash64(F.array_min("prefix"), F.array_max("prefix"))
-        crowds = self._steps.save(_earliest(self._sets.withColumn("crowd", crowd), ["crowd"], MIN_CROWD, self._steps))
-        leaders = self._sets.join(sized(crowds.rows.select("first.id"), crowds.size), "id")
+        crowds = self._steps.save(_earliest(self._sets, ["crowd"], MIN_CROWD, self._steps))
+        leaders = self._lines.join(sized(crowds.rows.select("first.id"), crowds.size), "id")
         indexed = self._steps.save(_postings(leaders))
         pairs = _postings(self._sets).alias("b").join(sized(indexed.rows.alias("a"), indexed.size), "token")
         return self._candidates(pairs.where(F.col("a.id") != F.col("b.id")))
@@ -152,13 +158,16 @@ class _LineJoin:
 
         Of two open sets the smaller is side ``a``, for which a shorter prefix is enough. Sets meet only within a band
         of sizes: side ``b`` waits in its own, and side ``a`` goes to all that the length and positional filters allow.
+        Bands are worked out before a set is split into its tokens, as logarithms are slow.
         """
-        postings, size = _postings(sets, "settled").where(F.pmod("token", F.lit(JOIN_PASSES)) == share), F.col("size")
-        indexed = postings.where(F.col("settled") | self._suffices(size - F.col("position"), 2 * size))
+        size, is_in_share = F.col("size"), F.pmod("token", F.lit(JOIN_PASSES)) == share
         smallest = F.when(F.col("settled"), F.ceil(size * self._part / self._whole)).otherwise(size)
-        largest = F.floor((size - F.col("position")) * (self._part + self._whole) / self._part) - size
-        indexed = indexed.withColumn("band", F.explode(F.sequence(_band(smallest), _band(largest))))
-        probing = postings.where("NOT settled").drop("settled").withColumn("band", _band(size))
+        largest = F.floor(size * self._whole / self._part)
+        banded = sets.withColumn("band", F.explode(F.sequence(_band(smallest), _band(largest))))
+        banded = banded.withColumn("smallest", F.greatest(smallest, F.expr("shiftleft(1L, int(band))")))
+        may_match = self._suffices(size - F.col("position"), size + F.col("smallest"))
+        indexed = _postings(banded, "settled", "band", "smallest").where(is_in_share & may_match)
+        probing = _postings(sets.where("NOT settled").withColumn("band", _band(size)), "band").where(is_in_share)
         indexed, probing = (side.withColumn("token", F.hash("token", "band")) for side in (indexed, probing))
 
         a_size, b_size = F.col("a.size"), F.col("b.size")
@@ -190,7 +199,7 @@ class _LineJoin:
         """The ``id`` and place of the later set of each pair that truly matches, unless it is among ``skip``."""
         rows = self._steps.save(candidates.distinct()).rows
         wanted = self._steps.save(rows.select(F.explode(F.array("a_id", "b_id")).alias("id")).distinct())
-        places = self._sets.join(sized(wanted.rows, wanted.size), "id").groupBy("doc_id")
+        places = self._lines.join(sized(wanted.rows, wanted.size), "id").groupBy("doc_id")
         places = places.agg(F.collect_list(F.struct("variant", "line_no", "id", "size")).alias("wanted"))
         texts = self._docs.withColumnRenamed("variant", "own").join(sized(places, wanted.size), "doc_id")
         lines = computed(texts, lines=F.split("text", "\n")).select("doc_id", "own", "lines", F.inline("wanted"))
@@ -259,8 +268,12 @@ def _earliest(lines: DataFrame, keys: list[str], at_least: int, steps: Steps) ->
 
 
 def _words(line: str) -> Column:
-    """The words in lower case, and perhaps empty text. Most lines hold only spaces, at which splitting is fastest."""
-    lowered, has_other_space = F.lower(line), F.col(line).rlike(r"[\x09-\x0D]")
+    """The words in lower case, and perhaps empty text. Most lines hold only spaces, at which splitting is fastest.
+
+    Other white space is sought in the bytes, which is several times faster than a pattern on the decoded text.
+    """
+    lowered, encoded = F.lower(line), F.col(line).cast("binary")
+    has_other_space = reduce(or_, (F.contains(encoded, F.lit(space.encode())) for space in "\t\x0b\x0c\r"))
     return F.when(has_other_space, F.split(lowered, SPACE)).otherwise(F.split(lowered, " "))
 
 

@@ -141,3 +141,21 @@ def test_prefixes_are_written_once_and_the_first_copy_stays_in_any_input_order(s
     rows = [{"doc_id": doc_id, "text": text} for doc_id, text in [(9, "a b"), *[(-4, "c\nb a\nA b")] * 2, (2, "c")]]
     assert by_id(remove_similar_lines(documents(spark, rows)), "text") == ["c\nb a", "c\nb a", "", ""]
     assert columns.count("prefix") == 1
+
+
+def test_the_join_needs_no_search_by_pattern_no_copy_of_the_sets_and_no_logarithm_per_token(spark, monkeypatch, capsys):
+    plans, save = [], Steps.save
+
+    def watched(steps, rows, **metrics):
+        rows.explain()
+        plans.append((rows.columns, capsys.readouterr().out))
+        return save(steps, rows, **metrics)
+
+    monkeypatch.setattr(Steps, "save", watched)
+    result = remove_similar_lines(documents(spark, ["a b c d e f g", "a\tb c d e f g h", "a b c d e x y"]))
+    assert by_id(result, "n_lines_removed") == [0, 1, 0]
+    pairing = "".join(plan for columns, plan in plans if columns == ["a_id", "b_id"])
+    assert "LOG2" in pairing
+    patterns, copies = sum("RLIKE" in plan for _, plan in plans), pairing.count("InMemoryTableScan")
+    logarithms = sum("LOG2" in step and "position#" in step for step in pairing.splitlines())
+    assert (patterns, copies, logarithms) == (0, 0, 0)
